@@ -16,11 +16,11 @@ from docmirror.operators.staging import staging_scope
 from docmirror.plans.sync.engine import Mode, SyncOptions, run_full_load, run_sync
 from docmirror.plans.sync.extraction import changed_rows
 from docmirror.plans.sync.metrics import report_run
-from docmirror.plans.sync.remote import receipt_totals, refusals, run_remote_sync
-from docmirror.plans.sync.runs import open_state
+from docmirror.plans.sync.remote import OUTBOX, RECEIPTS, deliver, run_requests
 from docmirror.session import build_session
 from docmirror.sources import document_server
 from docmirror.sources.database import SETTINGS_PREFIX, Database
+from docmirror.sources.state import open_state
 from docmirror.sources.store import Store
 from docmirror.sources.tables import Shop, read_shop
 from docmirror.streaming.mirror import follow_feeds
@@ -28,9 +28,6 @@ from docmirror.streaming.periodic import repeat_until_signalled
 
 log = logging.getLogger(__name__)
 
-# The address holds a password, and Spark hides settings with "secret" in their name from logs.
-SERVER_SETTING = "spark.docmirror.server.secretUri"
-
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -185,12 +182,12 @@ def _daemon(spark: SparkSession, args: argparse.Namespace) -> None:
 def _send(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send the changes since the saved mark to a MongoDB server, and record what it refuses."""
     clock, store = args.clock or datetime.now(), Store(spark, args.target)
-    connect = document_server.mongodb(spark.conf.get(SERVER_SETTING))
+    connect = document_server.mongodb(spark.conf.get(document_server.SERVER_SETTING))
     shop, state = _source(spark, args), open_state(store, args.state)
-    receipts = run_remote_sync(shop, connect, state, clock, _sync_options(args), args.batch_size)
-    receipt_totals(receipts).show()
-    if not store.save("refusals", refusals(receipts)).isEmpty():
-        raise RuntimeError(f"operations were refused; see the table 'refusals' in {store.path}")
+    requests = run_requests(shop, state.load(clock), clock, _sync_options(args), args.batch_size)
+    store.save(OUTBOX, requests)
+    if errors := deliver(store, connect, state, clock):
+        raise RuntimeError(f"{errors} errors; see the table {RECEIPTS!r} in {store.path}")
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:

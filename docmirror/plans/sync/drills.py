@@ -14,10 +14,9 @@ from docmirror.functions.times import instant
 from docmirror.operators.keyed import union_all
 from docmirror.operators.unnesting import document_heads, held_orders
 from docmirror.plans.sync.engine import Mode, SyncOptions, run_sync
-from docmirror.plans.sync.runs import open_state
 from docmirror.session import side_by_side
 from docmirror.sources.collection import DOCUMENTS, read_documents
-from docmirror.sources.state import StateFile
+from docmirror.sources.state import StateFile, open_state
 from docmirror.sources.store import Store
 from docmirror.sources.tables import Shop, read_shop
 

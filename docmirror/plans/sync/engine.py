@@ -17,6 +17,7 @@ from docmirror.operators.changes import (
     narrow_to,
     newly_deleted,
     orders_of,
+    with_deletions_at,
     with_live_orders,
 )
 from docmirror.operators.content import compare_content

@@ -1,39 +1,49 @@
-"""A run whose target is a live document server instead of a table."""
+"""A run whose target is a live document server instead of a table.
+
+The run first writes its bulk requests to the table ``outbox``, so that a retried task sends
+exactly the same commands and a person can inspect them. The server's answers go to the table
+``receipts``.
+"""
 
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmirror.defaults import BATCH_SIZE
+from docmirror.defaults import BATCH_SIZE, CLOCK, MARK
+from docmirror.functions.values import or_zero
 from docmirror.operators.changes import newly_deleted
 from docmirror.operators.keyed import union_all
 from docmirror.operators.nesting import build_documents
+from docmirror.plans.quality.emails import conflicting_upserts
 from docmirror.plans.sync.engine import Mode, SyncOptions, extract
 from docmirror.sources import document_server
-from docmirror.sources.state import StateFile
-from docmirror.sources.tables import Shop
+from docmirror.sources.collection import read_documents
+from docmirror.sources.state import StateFile, open_state
+from docmirror.sources.store import Store
+from docmirror.sources.tables import Shop, read_shop
 
 log = logging.getLogger(__name__)
 
+OUTBOX = "outbox"
+RECEIPTS = "receipts"
 
-def run_remote_sync(
-    shop: Shop,
-    connect: document_server.Connect,
-    state: StateFile,
-    clock: datetime,
-    options: SyncOptions = SyncOptions(),
-    batch_size: int = BATCH_SIZE,
+_KIND = ["op", "collection"]
+_OUTCOMES = ("matched", "modified", "upserted", "errors")
+
+
+def run_requests(
+    shop: Shop, mark: datetime, clock: datetime, options: SyncOptions, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Send the changes since the saved mark as bulk writes, and return their receipts.
+    """The bulk requests of one run.
 
     The upserts already reflect the run's deletions, so the server may apply all operations
-    in any order. The mark moves only if none was refused.
+    in any order.
     """
     if options.skip_unchanged:
         raise ValueError("skipping unchanged documents needs a collection that Spark can read")
-    since = state.load(clock) - options.lookback
+    since = mark - options.lookback
     sent = extract(shop, since, clock, options)
     documents = build_documents(sent, clock, part_size=options.part_size)
     statements = [document_server.upsert_statements(documents)]
@@ -41,13 +51,17 @@ def run_remote_sync(
         deleted = newly_deleted(since)
         statements.append(document_server.mark_statements(shop.customers.where(deleted), clock))
         statements.append(document_server.pull_statements(shop.orders.where(deleted)))
+    return document_server.bulk_requests(union_all(statements), batch_size)
 
-    receipts = document_server.send(union_all(statements), connect, batch_size)
-    if refused := refusals(receipts).count():
-        log.error("The server refused %d operations; the mark stays where it was", refused)
+
+def deliver(store: Store, connect: document_server.Connect, state: StateFile, clock: datetime) -> int:
+    """Send the store's outbox and return the number of errors; only without any, move the mark."""
+    receipts = store.save(RECEIPTS, document_server.send(store.read(OUTBOX), connect))
+    if errors := refusals(receipts).count():
+        log.error("The server reported %d errors; the mark stays where it was", errors)
     else:
         state.save(clock)
-    return receipts
+    return errors
 
 
 def refusals(receipts: DataFrame) -> DataFrame:
@@ -55,10 +69,48 @@ def refusals(receipts: DataFrame) -> DataFrame:
     return receipts.select("op", F.inline("errors"))
 
 
-def receipt_totals(receipts: DataFrame) -> DataFrame:
-    """Requests, operations, outcomes and errors for each kind of operation."""
-    return receipts.groupBy("op").agg(
+def sync_to_document_server(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    collection: str | None = None,
+    target: str | None = None,
+    mark: datetime = MARK,
+    clock: datetime = CLOCK,
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
+    """Send a run in replace mode to the document server, and report on each kind of operation.
+
+    The session names the server in ``spark.docmirror.server.secretUri``. Without one this is
+    a dry run: the outbox is written, ``sent`` is false, the outcomes are null and the mark
+    stays. ``email_conflicts`` counts the upserts that the server may refuse, judging by the
+    last known state of its collection.
+    """
+    shop, store = read_shop(spark, data_dir), Store(spark, target)
+    state = open_state(store, mark=mark)
+    mark = state.load(clock)
+    requests = run_requests(shop, mark, clock, SyncOptions(Mode.REPLACE), batch_size)
+    report = store.save(OUTBOX, requests).groupBy(*_KIND).agg(
         F.count("*").alias("requests"),
-        *(F.sum(name).alias(name) for name in ("operations", "matched", "modified", "upserted")),
-        F.sum(F.array_size("errors")).alias("errors"),
+        F.sum(F.array_size("customer_ids")).alias("operations"),
+        F.sum(F.octet_length("command")).alias("bytes"),
+    )
+
+    known = read_documents(spark, data_dir, collection)
+    conflicts = conflicting_upserts(shop.customers, shop.orders, known, mark).selectExpr(
+        "'upsert' AS op",
+        f"'{document_server.COLLECTION}' AS collection",
+        "count(DISTINCT id) AS email_conflicts",
+    )
+    uri = spark.conf.get(document_server.SERVER_SETTING, None)
+    report = report.join(conflicts, _KIND, "left").withColumns(
+        {"email_conflicts": or_zero("email_conflicts"), "sent": F.lit(uri is not None)}
     )
+    if uri is None:
+        log.warning("%s is not set, so nothing was sent", document_server.SERVER_SETTING)
+        return report.withColumns({name: F.lit(None).cast("bigint") for name in _OUTCOMES})
+
+    deliver(store, document_server.mongodb(uri), state, clock)
+    receipts = store.read(RECEIPTS).withColumn("errors", F.array_size("errors"))
+    outcomes = receipts.groupBy(*_KIND).agg(*(F.sum(name).alias(name) for name in _OUTCOMES))
+    return report.join(outcomes, _KIND)

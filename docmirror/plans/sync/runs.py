@@ -24,19 +24,11 @@ from docmirror.operators.unnesting import (
 from docmirror.plans.sync.engine import Mode, SyncOptions, SyncRun, run_full_load, run_sync
 from docmirror.plans.sync.metrics import report_run
 from docmirror.sources.collection import open_collection
-from docmirror.sources.state import StateFile
+from docmirror.sources.state import open_state
 from docmirror.sources.store import Store
 from docmirror.sources.tables import Shop, read_shop
 
 
-def open_state(store: Store, path: str | None = None, mark: datetime | None = None) -> StateFile:
-    """The state file at ``path`` or inside ``store``; a missing one starts at ``mark``."""
-    state = StateFile(store.spark, path or f"{store.path}/state.json")
-    if mark is not None:
-        state.start_at(mark)
-    return state
-
-
 def full_load_documents(
     spark: SparkSession,
     data_dir: str,
@@ -93,7 +85,7 @@ def sync_run(
         *fields,
         "order_id",
         F.col("element.status").alias("order_status"),
-        length(F.col("element.products")).alias("order_lines"),
+        F.when(F.isnotnull("element"), length(F.col("element.products"))).alias("order_lines"),
     )
 
 

@@ -1,21 +1,28 @@
 """Unordered bulk writes to a document server that speaks MongoDB's ``update`` command.
 
-Statements are rendered as JSON by Spark, and every task sends its own share. They all set
-or remove by key, so a task that is run again after a failure does no harm.
+Spark renders the statements as JSON and packs them into requests where they lie, and every
+task sends its own share. All statements set or remove by key, so a task that is run again
+after a failure does no harm.
+
+The functions that tasks run are nested, and so travel by value: executors need no copy of
+this library.
 """
 
 from collections.abc import Callable
 from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 
+import pyarrow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmirror.defaults import BATCH_SIZE
-from docmirror.operators.staging import stage
 
-Connect = Callable[[], AbstractContextManager[Callable[[str], dict]]]
-"""Opens a connection: a function from a command in JSON to the server's reply."""
+Connect = Callable[[], AbstractContextManager[Callable[[str], str]]]
+"""Opens a connection: a function from a command to the server's reply, both in JSON."""
+
+# The address holds a password, and Spark hides settings with "secret" in their name from logs.
+SERVER_SETTING = "spark.docmirror.server.secretUri"
 
 COLLECTION = "customers"
 OVERFLOW_COLLECTION = "customers_overflow"
@@ -23,10 +30,10 @@ OVERFLOW_COLLECTION = "customers_overflow"
 # Half of the 16 MiB that a server accepts in one command, as BSON can be larger than JSON.
 MAX_REQUEST_BYTES = 8 * 1024 * 1024
 
-_RECEIPT = (
-    "op string, operations bigint, matched bigint, modified bigint, upserted bigint, "
-    "errors array<struct<customer_id bigint, code int, message string>>"
-)
+_REQUEST = "op string, collection string, customer_ids array<bigint>"
+_REPLY = """n bigint, nModified bigint, upserted array<struct<index int>>,
+            writeErrors array<struct<index int, code int, errmsg string>>,
+            writeConcernError struct<index int, code int, errmsg string>"""
 
 
 def mongodb(uri: str) -> Connect:
@@ -38,7 +45,7 @@ def mongodb(uri: str) -> Connect:
 
         with MongoClient(uri) as client:
             database = client.get_default_database()
-            yield lambda command: database.command(json_util.loads(command))
+            yield lambda command: json_util.dumps(database.command(json_util.loads(command)))
 
     return lambda: contextmanager(connection)()
 
@@ -71,55 +78,62 @@ def pull_statements(orders: DataFrame) -> DataFrame:
     return _addressed(owned, "pull_order", "customer_id", statement, F.lit(COLLECTION))
 
 
-def send(statements: DataFrame, connect: Connect, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Send all ``statements`` now, and return one receipt per bulk request."""
+def bulk_requests(
+    statements: DataFrame, batch_size: int = BATCH_SIZE, max_bytes: int = MAX_REQUEST_BYTES
+) -> DataFrame:
+    """Pack ``statements`` into commands of one kind, within both limits, without a shuffle."""
+
+    def request(rows):
+        op, collection = rows[0]["op"], rows[0]["collection"]
+        updates = ",".join(row["statement"] for row in rows)
+        command = f'{{"update": "{collection}", "ordered": false, "updates": [{updates}]}}'
+        return pyarrow.record_batch(
+            [[op], [collection], [[row["customer_id"] for row in rows]], [command]],
+            ["op", "collection", "customer_ids", "command"],
+        )
 
-    # Nested functions travel to the executors by value, so those need no copy of this library.
-    def requests(batches):
-        request, size = [], 0
+    def pack(batches):
+        filling = {}
         for row in (row for batch in batches for row in batch.to_pylist()):
-            full = len(request) == batch_size or size + row["bytes"] > MAX_REQUEST_BYTES
-            if request and (full or request[0]["address"] != row["address"]):
-                yield request
-                request, size = [], 0
-            request.append(row)
-            size += row["bytes"]
-        if request:
-            yield request
-
-    def receipt(request, execute):
-        address = request[0]["address"]
-        updates = ",".join(row["statement"] for row in request)
-        reply = execute(
-            f'{{"update": "{address["collection"]}", "ordered": false, "updates": [{updates}]}}'
-        )
-        errors = [
-            (request[error["index"]]["customer_id"], error["code"], error["errmsg"])
-            for error in reply.get("writeErrors", [])
-        ]
-        if doubt := reply.get("writeConcernError"):
-            errors.append((None, doubt["code"], doubt["errmsg"]))
-        upserted = len(reply.get("upserted", []))
-        return {
-            "op": address["op"],
-            "operations": len(request),
-            "matched": reply["n"] - upserted,
-            "modified": reply["nModified"],
-            "upserted": upserted,
-            "errors": [dict(zip(("customer_id", "code", "message"), error)) for error in errors],
-        }
-
-    def send_partition(batches):
-        import json
-
-        import pyarrow
+            kind = row["op"], row["collection"]
+            rows, size = filling.get(kind, ([], 0))
+            if rows and (len(rows) == batch_size or size + row["bytes"] > max_bytes):
+                yield request(rows)
+                rows, size = [], 0
+            rows.append(row)
+            filling[kind] = rows, size + row["bytes"]
+        yield from (request(rows) for rows, _ in filling.values())
 
-        with connect() as execute:
-            for request in requests(batches):
-                yield pyarrow.record_batch({"receipt": [json.dumps(receipt(request, execute))]})
+    measured = statements.withColumn("bytes", F.octet_length("statement"))
+    return measured.mapInArrow(pack, f"{_REQUEST}, command string")
 
-    receipts = statements.sortWithinPartitions("address").mapInArrow(send_partition, "receipt string")
-    return stage(receipts).select(F.inline(F.array(F.from_json("receipt", _RECEIPT))))
+
+def send(requests: DataFrame, connect: Connect) -> DataFrame:
+    """One receipt per request. Every evaluation sends again, so write the result once."""
+
+    def exchange(batches):
+        with connect() as execute:
+            for batch in batches:
+                replies = [execute(command.as_py()) for command in batch["command"]]
+                yield batch.drop_columns("command").append_column(
+                    "reply", pyarrow.array(replies, pyarrow.string())
+                )
+
+    answered = requests.mapInArrow(exchange, f"{_REQUEST}, reply string")
+    upserted = "bigint(coalesce(array_size(reply.upserted), 0))"
+    # A doubt about durability concerns the whole request, and so names no customer.
+    errors = "array_append(coalesce(reply.writeErrors, array()), reply.writeConcernError)"
+    return answered.withColumn("reply", F.from_json("reply", _REPLY)).selectExpr(
+        "op",
+        "collection",
+        f"reply.n - {upserted} AS matched",
+        "reply.nModified AS modified",
+        f"{upserted} AS upserted",
+        f"""transform(array_compact({errors}), error -> struct(
+                get(customer_ids, error.index) AS customer_id,
+                error.code AS code,
+                error.errmsg AS message)) AS errors""",
+    )
 
 
 def _statement(key: Column, change: Column, upsert: bool = False) -> Column:
@@ -133,7 +147,8 @@ def _addressed(
     rows: DataFrame, op: str, customer: str, statement: Column, collection: Column
 ) -> DataFrame:
     return rows.select(
-        F.struct(F.lit(op).alias("op"), collection.alias("collection")).alias("address"),
+        F.lit(op).alias("op"),
+        collection.alias("collection"),
         F.col(customer).alias("customer_id"),
         statement.alias("statement"),
-    ).withColumn("bytes", F.octet_length("statement"))
+    )
