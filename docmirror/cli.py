@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from docmirror import catalog
-from docmirror.defaults import BATCH_SIZE, PART_SIZE, SYNC_INTERVAL
+from docmirror.defaults import BATCH_SIZE, SYNC_INTERVAL
 from docmirror.operators.staging import staging_scope
 from docmirror.plans.sync.engine import Mode, SyncOptions, run_full_load, run_sync
 from docmirror.plans.sync.extraction import changed_rows
@@ -147,7 +147,6 @@ def _add_locations(command: argparse.ArgumentParser) -> None:
     command.add_argument("--target", required=True, help="folder that the command writes to")
     command.add_argument("--state", help="state file (default: state.json in the target)")
     command.add_argument("--clock", type=local_time, help="time of the run (default: now)")
-    command.add_argument("--part-size", type=int, default=PART_SIZE, help="most orders in a row")
 
 
 def _add_sync_options(command: argparse.ArgumentParser) -> None:
@@ -161,7 +160,7 @@ def _add_sync_options(command: argparse.ArgumentParser) -> None:
 def _full_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the whole collection from the source, and set the mark."""
     clock, store = args.clock or datetime.now(), Store(spark, args.target)
-    run_full_load(_source(spark, args), store, open_state(store, args.state), clock, args.part_size)
+    run_full_load(_source(spark, args), store, open_state(store, args.state), clock)
     log.info("Loaded %s as of %s", store.path, clock)
 
 
@@ -212,6 +211,4 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Shop:
 
 
 def _sync_options(args: argparse.Namespace) -> SyncOptions:
-    return SyncOptions(
-        args.mode, args.lookback, args.track_products, args.skip_unchanged, args.part_size
-    )
+    return SyncOptions(args.mode, args.lookback, args.track_products, args.skip_unchanged)

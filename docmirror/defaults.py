@@ -18,6 +18,3 @@ SYNC_INTERVAL = timedelta(minutes=5)
 
 BATCH_SIZE = 1000
 """Rows per database fetch and operations per bulk write."""
-
-PART_SIZE = 5000
-"""Most orders in one stored row; a larger document continues in further parts."""

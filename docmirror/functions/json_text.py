@@ -18,11 +18,13 @@ def parse_object(text: Column) -> Column:
     """The members of a JSON object as a map of texts; null if ``text`` is anything else.
 
     A map tells an omitted member from an explicit null. Spark's reader stops after the first
-    value, so the text is read as the first of two array items to expose trailing garbage.
+    value, so the text is read as the first of two array items to expose trailing garbage. The
+    second item holds the text's hash, which the text itself cannot imitate.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",{}]"))
+    seal = F.md5(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     items = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
-    return F.when(F.array_size(items) == 2, F.get(items, 0))
+    return F.when(F.get(items, 1)["seal"] == seal, F.get(items, 0))
 
 
 def portable_string(text: Column) -> Column:

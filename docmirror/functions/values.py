@@ -1,6 +1,8 @@
 """Checks and conversions of single values, and exact totals."""
 
+import json
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,6 +77,11 @@ def money_total(amount: Column) -> Column:
     return F.coalesce(amount, F.lit(0)).cast(MONEY_TOTAL)
 
 
+def number_array(numbers: Iterable[int]) -> Column:
+    """A constant array of ``bigint`` that is one node of a plan, whatever its length."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")
+
+
 def id_list(ids: Column) -> Column:
     """An array of ids as decimal numbers separated by commas."""
     return F.array_join(ids.cast("array<string>"), ",", "null")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from docmirror.functions.times import instant
 from docmirror.operators.keyed import flag_matches, union_all
+from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage
 from docmirror.sources.tables import Shop
 
@@ -60,7 +61,7 @@ def with_deletions_at(customers: DataFrame, mark: datetime, clock: datetime) ->
 def orders_of(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """The ``orders`` that belong to one of ``customers``."""
     owners = customers.selectExpr("id AS customer_id")
-    return orders.join(owners, "customer_id", "left_semi").select(orders.columns)
+    return lookup(orders, owners, "customer_id", "left_semi", spread="id").select(orders.columns)
 
 
 def with_live_orders(shop: Shop) -> Shop:
@@ -87,14 +88,14 @@ def attached_orders(customers: DataFrame, orders: DataFrame, mark: datetime) ->
 def lone_orders(customers: DataFrame, orders: DataFrame, mark: datetime) -> DataFrame:
     """The touched orders whose customer is untouched, unknown or null."""
     owners = customers.where(touched(mark)).selectExpr("id AS customer_id")
-    return orders.where(touched(mark)).join(owners, "customer_id", "left_anti")
+    return lookup(orders.where(touched(mark)), owners, "customer_id", "left_anti", spread="id")
 
 
 def carried_orders(customers: DataFrame, orders: DataFrame, mark: datetime) -> DataFrame:
     """The attached and lone orders of ``customers``, each once, found in a single join."""
-    owners = customers.select(F.col("id").alias("customer_id"), customer_changed(mark).alias("_own"))
-    candidates = orders.where(order_attached(mark)).join(owners, "customer_id")
-    return candidates.where(F.col("_own") | touched(mark)).select(orders.columns)
+    owners = customers.select("id", customer_changed(mark)).toDF("customer_id", "_owner_changed")
+    candidates = lookup(orders.where(order_attached(mark)), owners, "customer_id", spread="id")
+    return candidates.where(F.col("_owner_changed") | touched(mark)).select(orders.columns)
 
 
 def flag_affected(
@@ -119,6 +120,6 @@ def affected_customers(
 def lines_of_changed_products(shop: Shop, mark: datetime) -> DataFrame:
     """``product_id``, ``order_id`` and ``customer_id`` of live orders with a changed product."""
     changed = shop.products.where(product_changed(mark)).selectExpr("id AS product_id")
-    lines = shop.lines.join(changed, "product_id", "left_semi").select("product_id", "order_id")
+    lines = lookup(shop.lines, changed, "product_id", "left_semi", spread="order_id")
     orders = shop.orders.where(LIVE).selectExpr("id AS order_id", "customer_id")
-    return lines.join(orders, "order_id")
+    return lines.select("product_id", "order_id").join(orders, "order_id")

@@ -9,6 +9,7 @@ See Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Con
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage
 
 
@@ -23,15 +24,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Keeping the hashes for two passes lets a star collapse whichever node leads it.
         choice = stage(_choose_leaders(edges, seed=len(choices) // 2))
         choices.append(choice)
-        for end in ("a", "b"):
-            leaders = choice.withColumnRenamed("node", end)
-            edges = edges.join(leaders, end).drop(end).withColumnRenamed("leader", end)
-        edges = _simplified(edges)
+        half_led = lookup(edges, choice.toDF("a", "a_leader"), "a", spread="b")
+        led = lookup(half_led, choice.toDF("b", "b_leader"), "b", spread="a", drawn_from=edges)
+        edges = _simplified(led.selectExpr("a_leader AS a", "b_leader AS b"))
 
     components = edges.toDF("node", "component").limit(0)
     for choice in reversed(choices):
-        components = choice.join(components.toDF("leader", "component"), "leader", "left")
-        components = components.selectExpr("node", "coalesce(component, leader) AS component")
+        of_leaders = components.toDF("leader", "component")
+        components = lookup(choice, of_leaders, "leader", "left", spread="node").selectExpr(
+            "node", "coalesce(component, leader) AS component"
+        )
     return components
 
 
@@ -42,8 +44,8 @@ def link_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
     Nodes that share nothing are left out.
     """
     spans = rows.groupBy(value).agg(F.min(node).alias("a"), F.max(node).alias("last"))
-    hubs = stage(spans.where("a < last").drop("last"))
-    edges = rows.join(hubs, value).select("a", F.col(node).alias("b"))
+    hubs = spans.where("a < last")
+    edges = lookup(rows, hubs, value, spread=node).select("a", F.col(node).alias("b"))
     return connected_components(edges).withColumnRenamed("node", node)
 
 

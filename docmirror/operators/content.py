@@ -35,14 +35,17 @@ def compare_content(shop: Shop, stored: DataFrame, narrow_lines: bool = True) ->
         document_heads(stored),
         elements.select("_id", "order_id", "element.status", "element.products"),
     )
-    sides = union_all([source.toDF("_id", "customer", "source"), copy.toDF("_id", "document", "copy")])
-    compared = sides.groupBy("_id").agg(
+    sides = [source.toDF("_id", "customer", "source"), copy.toDF("_id", "document", "copy")]
+    compared = union_all(sides).groupBy("_id").agg(
         F.expr("count_if(customer) > 0 AS customer"),
         F.expr("count_if(document) > 0 AS document"),
         (add_checksums(F.col("source")) == add_checksums(F.col("copy"))).alias("same"),
     )
     action = first_label(
-        insert=~F.col("document"), remove=~F.col("customer"), keep=F.col("same"), rewrite=F.lit(True)
+        insert=~F.col("document"),
+        remove=~F.col("customer"),
+        keep=F.col("same"),
+        rewrite=F.lit(True),
     )
     return compared.where("customer OR document").select("_id", action.alias("action"))
 

@@ -11,10 +11,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docmirror.defaults import PART_SIZE
 from docmirror.functions.values import differs
 from docmirror.operators.keyed import union_all
 from docmirror.operators.nesting import Parts, build_documents, content_hash, customer_fields
+from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage
 from docmirror.operators.unnesting import (
     document_heads,
@@ -22,7 +22,7 @@ from docmirror.operators.unnesting import (
     order_elements,
     product_elements,
 )
-from docmirror.sources.collection import DOCUMENTS
+from docmirror.sources.collection import DOCUMENTS, as_single_parts
 from docmirror.sources.store import Transaction, Version
 from docmirror.sources.tables import Shop
 
@@ -49,13 +49,11 @@ class Edit:
         return tx.read(DOCUMENTS)
 
 
-def upsert_documents(
-    stored: DataFrame, sent: Shop, clock: datetime, part_size: int = PART_SIZE
-) -> Edit:
+def upsert_documents(stored: DataFrame, sent: Shop, clock: datetime) -> Edit:
     """Create or overwrite the documents of the ``sent`` customers; copy-only fields survive."""
     ids = sent.customers.selectExpr("id AS _id")
     kept = document_heads(stored).join(ids, "_id", "left_semi")
-    return Edit(ids, build_documents(sent, clock, extra_fields=kept, part_size=part_size))
+    return Edit(ids, build_documents(sent, clock, extra_fields=kept))
 
 
 def upsert_fields(stored: DataFrame, customers: DataFrame) -> Edit:
@@ -64,13 +62,10 @@ def upsert_fields(stored: DataFrame, customers: DataFrame) -> Edit:
     A customer without a document gets one with no orders.
     """
     sent = customer_fields(customers)
-    ids = sent.select("_id")
-    kept = stored.drop(*customers.columns).join(ids, "_id", "left_semi")
-    merged = sent.join(kept, "_id", "left").withColumn(
-        "orders", F.expr("if(_part IS NULL, array(), orders)")
-    )
-    merged = merged.fillna({"_part": 1, "_parts": 1, "_offset": 0})
-    return Edit(ids, merged.withColumn("_hash", content_hash(customers.columns)))
+    updated = stored.drop(*customers.columns).join(sent, "_id")
+    created = sent.join(document_heads(stored), "_id", "left_anti").withColumn("orders", F.array())
+    merged = union_all([updated, as_single_parts(created)])
+    return Edit(sent.select("_id"), merged.withColumn("_hash", content_hash(customers.columns)))
 
 
 def mark_deleted(stored: DataFrame, customers: DataFrame, clock: datetime) -> Edit:
@@ -80,22 +75,18 @@ def mark_deleted(stored: DataFrame, customers: DataFrame, clock: datetime) -> Ed
     return Edit(ids, marked.withColumn("deleted_at", F.lit(clock.isoformat())))
 
 
-def pull_orders(stored: DataFrame, orders: DataFrame, part_size: int = PART_SIZE) -> Edit:
+def pull_orders(stored: DataFrame, orders: DataFrame) -> Edit:
     """Remove every copy of each order from the document that its ``customer_id`` names."""
     pair = ["_id", "order_id"]
     pulled = orders.selectExpr("customer_id AS _id", "id AS order_id")
     ids = stage(held_orders(stored).join(pulled, pair, "left_semi").select("_id").distinct())
     holders = stored.join(ids, "_id", "left_semi")
     remaining = order_elements(holders).join(pulled, pair, "left_anti")
-    return Edit(ids, renest(document_heads(holders), remaining, part_size))
+    return Edit(ids, renest(document_heads(holders), remaining))
 
 
 def patch_orders(
-    stored: DataFrame,
-    outdated: DataFrame,
-    added: DataFrame,
-    customers: DataFrame,
-    part_size: int = PART_SIZE,
+    stored: DataFrame, outdated: DataFrame, added: DataFrame, customers: DataFrame
 ) -> Edit:
     """Drop null elements and the ``outdated`` order ids everywhere, then append ``added``.
 
@@ -121,20 +112,20 @@ def patch_orders(
             added.selectExpr("_id", "array(1, order_id) AS order_pos", "element"),
         ]
     )
-    return Edit(ids, renest(heads, elements, part_size))
+    return Edit(ids, renest(heads, elements))
 
 
 def outdated_products(stored: DataFrame, products: DataFrame) -> DataFrame:
     """The stored ``product`` elements that differ from ``products`` in name or price."""
     current = products.selectExpr("id AS product_id", "name AS new_name", "price AS new_price")
     embedded = product_elements(order_elements(stored)).selectExpr("*", "product.product_id")
-    return embedded.join(current, "product_id").where(
+    return lookup(embedded, current, "product_id", spread=F.struct("_id", "order_pos")).where(
         differs(F.col("product.name"), F.col("new_name"))
         | differs(F.col("product.price"), F.col("new_price"))
     )
 
 
-def refresh_products(stored: DataFrame, outdated: DataFrame, part_size: int = PART_SIZE) -> Edit:
+def refresh_products(stored: DataFrame, outdated: DataFrame) -> Edit:
     """Write the new names and prices found by ``outdated_products`` into their elements."""
     ids = stage(outdated.select("_id").distinct())
     holders = stored.join(ids, "_id", "left_semi")
@@ -152,10 +143,10 @@ def refresh_products(stored: DataFrame, outdated: DataFrame, part_size: int = PA
         "element",
         F.col("element").withField("products", F.transform("element.products", refreshed)),
     )
-    return Edit(ids, renest(document_heads(holders), elements, part_size))
+    return Edit(ids, renest(document_heads(holders), elements))
 
 
-def renest(heads: DataFrame, elements: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
+def renest(heads: DataFrame, elements: DataFrame) -> DataFrame:
     """Documents from their top-level fields and their ``element`` rows, by ``order_pos``."""
     rows = elements.select("_id", "order_pos", "element")
-    return Parts.cut(heads, rows, ["order_pos"], part_size).nest(F.col("element"))
+    return Parts.cut(heads, rows, ["order_pos"]).nest(F.col("element"))

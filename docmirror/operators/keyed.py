@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmirror.functions.values import holds
+from docmirror.operators.skew import lookup
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -19,9 +20,18 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return _pick(rows, keys, order, F.max_by)
 
 
-def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add the column ``flag``: whether a row's key is among ``keys``, which hold no repeats."""
-    flagged = rows.join(keys.withColumn(flag, F.lit(True)), keys.columns, "left")
+def flag_matches(
+    rows: DataFrame, keys: DataFrame, flag: str, spread: str | None = None
+) -> DataFrame:
+    """Add the column ``flag``: whether a row's key is among ``keys``, one column without repeats.
+
+    If very many rows may share a key, name a column that can ``spread`` them over tasks.
+    """
+    (key,), known = keys.columns, keys.withColumn(flag, F.lit(True))
+    if spread is None:
+        flagged = rows.join(known, key, "left")
+    else:
+        flagged = lookup(rows, known, key, "left", spread=spread)
     return flagged.withColumn(flag, holds(F.col(flag)))
 
 

@@ -1,8 +1,8 @@
 """From flat tables to nested documents.
 
 Children are aggregated before they meet their parents: lines by order, then orders by
-document part. An order has at most one line per product of the catalogue, and a part at
-most ``part_size`` orders, so a customer with any share of all orders is spread over tasks.
+document part. An order has at most one line per product of the catalogue, and a part a
+limited number of orders, so a customer with any share of all orders is spread over tasks.
 """
 
 from collections.abc import Sequence
@@ -12,13 +12,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docmirror.defaults import PART_SIZE
 from docmirror.functions.times import iso_text
 from docmirror.functions.values import or_zero
+from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage
-from docmirror.operators.timeline import numbered
+from docmirror.operators.timeline import Timeline, total
 from docmirror.schemas import TIME_COLUMNS
-from docmirror.sources.collection import as_single_parts
+from docmirror.sources.collection import as_single_parts, orders_per_part
 from docmirror.sources.tables import Shop
 
 PRODUCT_FIELDS = ("product_id", "name", "price", "quantity", "price_at_time")
@@ -30,19 +30,21 @@ def priced_lines(
     """The lines whose product exists, with its current name and price.
 
     ``of_orders`` narrows the lines before they are shuffled by product. The catalogue grows
-    with the shop, so it is left to Spark to broadcast it or to split a best seller's lines.
+    with the shop: Spark broadcasts it while it is small, and later best sellers are salted.
     """
+    wanted = lines
     if of_orders is not None:
-        lines = lines.join(of_orders.selectExpr("id AS order_id"), "order_id", "left_semi")
+        wanted = lines.join(of_orders.selectExpr("id AS order_id"), "order_id", "left_semi")
     catalogue = products.selectExpr("id AS product_id", "name", "price")
-    return lines.join(catalogue, "product_id").select("order_id", *PRODUCT_FIELDS)
+    priced = lookup(wanted, catalogue, "product_id", spread="order_id", drawn_from=lines)
+    return priced.select("order_id", *PRODUCT_FIELDS)
 
 
 def with_products(orders: DataFrame, priced: DataFrame) -> DataFrame:
     """Add ``products``: each order's priced lines by product id, empty if it has none."""
-    nested = priced.groupBy(F.col("order_id").alias("id")).agg(
-        F.sort_array(F.collect_list(F.struct(*PRODUCT_FIELDS))).alias("products")
-    )
+    # Lists do not shrink when built before the shuffle, so the lines travel as plain rows.
+    by_order = priced.repartition("order_id").groupBy(F.col("order_id").alias("id"))
+    nested = by_order.agg(F.sort_array(F.collect_list(F.struct(*PRODUCT_FIELDS))).alias("products"))
     return orders.join(nested, "id", "left").withColumn(
         "products", F.coalesce("products", F.array())
     )
@@ -99,20 +101,28 @@ class Parts:
 
     @classmethod
     def cut(
-        cls, heads: DataFrame, rows: DataFrame, order: Sequence[str], size: int = PART_SIZE
+        cls, heads: DataFrame, rows: DataFrame, order: Sequence[str], size: int | None = None
     ) -> "Parts":
         """Cut the ``rows`` of each ``_id``, in ``order``, into consecutive parts of ``size``.
 
-        Only the rows of documents that overflow are sorted and numbered.
+        The size defaults to the session's. Only the rows of documents that overflow are
+        sorted and numbered.
         """
+        size = orders_per_part(rows.sparkSession) if size is None else size
+        if size < 1:
+            raise ValueError("a part must hold at least one order")
         counts = rows.groupBy("_id").count().where(F.col("count") > size)
         if counts.isEmpty():
-            return cls(as_single_parts(heads), rows.selectExpr("*", "1L AS _part"), tuple(order), False)
+            in_one_part = rows.selectExpr("*", "1L AS _part")
+            return cls(as_single_parts(heads), in_one_part, tuple(order), False)
 
         large = stage(counts.selectExpr("_id", f"(count - 1) div {size} + 1 AS _parts"))
-        overflow = numbered(rows.join(large, "_id", "left_semi"), "_part", order, ["_id"], start=0)
+        overflow, ordinary = (
+            lookup(rows, large, "_id", how, spread=order[-1]) for how in ("left_semi", "left_anti")
+        )
+        overflow = Timeline.of(overflow, "_id", order).scan(_part=total(F.lit(1))).rows
         overflow = overflow.withColumn("_part", F.expr(f"_part div {size} + 1"))
-        ordinary = rows.join(large, "_id", "left_anti").selectExpr("*", "1L AS _part")
+        ordinary = ordinary.selectExpr("*", "1L AS _part")
         heads = (
             heads.join(large, "_id", "left")
             .withColumn("_parts", F.expr("coalesce(_parts, 1)"))
@@ -127,16 +137,16 @@ class Parts:
         ``rows`` stands in for the cut rows after more columns have been joined to them.
         """
         rows = self.rows if rows is None else rows
-        slots = rows.select("_id", "_part", F.struct(*self.order, element.alias("_item")).alias("slot"))
+        slots = rows.withColumn("_slot", F.struct(*self.order, element.alias("_item")))
         arrays = slots.groupBy("_id", "_part").agg(
-            F.expr("sort_array(collect_list(slot))._item AS orders")
+            F.expr("sort_array(collect_list(_slot))._item AS orders")
         )
         return self.heads.join(arrays, ["_id", "_part"], "left").withColumn(
             "orders", F.coalesce("orders", F.array())
         )
 
 
-def cut_orders(heads: DataFrame, orders: DataFrame, size: int = PART_SIZE) -> Parts:
+def cut_orders(heads: DataFrame, orders: DataFrame, size: int | None = None) -> Parts:
     """Cut source orders into the parts of their customers' documents, by ascending id."""
     owned = orders.where("customer_id IS NOT NULL").selectExpr("customer_id AS _id", "*")
     return Parts.cut(heads, owned, ["id"], size)
@@ -155,7 +165,7 @@ def build_documents(
     *,
     extra_fields: DataFrame | None = None,
     narrow_lines: bool = True,
-    part_size: int = PART_SIZE,
+    part_size: int | None = None,
 ) -> DataFrame:
     """One stamped document for each customer of ``shop``, holding all its orders in ``shop``.
 

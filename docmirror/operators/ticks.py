@@ -1,11 +1,10 @@
 """Place the rows of a large table among the times of a short log, such as the starts of runs."""
 
-import json
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmirror.functions.times import epoch_micros
+from docmirror.functions.values import number_array
 from docmirror.operators.keyed import union_all
 from docmirror.operators.timeline import Timeline, total
 
@@ -21,26 +20,25 @@ class Ticks:
 
     def __init__(self, log: DataFrame, column: str, inline_limit: int = MAX_INLINE_TICKS):
         self._ticks = log.select(epoch_micros(F.col(column)).alias("_at")).dropna().distinct()
-        found = [tick for (tick,) in self._ticks.limit(inline_limit + 1).collect()]
+        found = [tick for (tick,) in self._ticks.take(inline_limit + 1)]
         self._inline = sorted(found) if len(found) <= inline_limit else None
 
     def rank(self, rows: DataFrame, time: str, name: str) -> DataFrame:
         """Add the column ``name``: the number of ticks strictly before ``time``, 0 if null."""
-        rows = rows.withColumn("_at", epoch_micros(F.col(time)))
-        if self._inline is not None:
-            return rows.withColumn(name, self._search(F.col("_at"))).drop("_at")
-        merged = union_all(
-            [rows.withColumn("_tick", F.lit(0)), self._ticks.withColumn("_tick", F.lit(1))]
-        )
-        counted = Timeline.of(merged, [], ["_at", "_tick"]).scan(**{name: total(F.col("_tick"))})
-        return counted.rows.where("_tick = 0").drop("_at", "_tick")
-
-    def _search(self, at: Column) -> Column:
-        """Binary search: advance by halving steps while the tick stepped over is earlier."""
-        ticks = F.from_json(F.lit(json.dumps(self._inline)), "array<bigint>")
-        steps = [1 << power for power in reversed(range(len(self._inline).bit_length()))]
-        return F.aggregate(
-            F.from_json(F.lit(json.dumps(steps)), "array<int>"),
-            F.lit(0),
-            lambda rank, step: rank + F.when(F.get(ticks, rank + step - 1) < at, step).otherwise(0),
-        ).cast("bigint")
+        timed = rows.withColumn("_at", epoch_micros(F.col(time)))
+        ranked = self._merge(timed) if self._inline is None else self._search(timed)
+        return ranked.select(*rows.columns, F.col("_rank").cast("bigint").alias(name))
+
+    def _search(self, rows: DataFrame) -> DataFrame:
+        """Binary search as a chain of projections, each of which finds one bit of the rank."""
+        rows, rank = rows.withColumn("_rank", F.lit(0)), F.col("_rank")
+        for bit in reversed(range(len(self._inline).bit_length())):
+            middles = number_array(self._inline[2**bit - 1 :: 2 ** (bit + 1)])
+            is_later = F.when(F.get(middles, rank) < F.col("_at"), 1).otherwise(0)
+            rows = rows.withColumn("_rank", 2 * rank + is_later)
+        return rows
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        merged = union_all([rows, self._ticks.withColumn("_tick", F.lit(1))])
+        timeline = Timeline.of(merged.withColumn("_all", F.lit(0)), "_all", ["_at", "_tick"])
+        return timeline.scan(_rank=total(F.col("_tick"))).rows.where("_tick IS NULL")

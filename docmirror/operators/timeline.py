@@ -1,29 +1,20 @@
 """Running aggregates over the ordered rows of each key, however many rows a key has.
 
-A plain window sorts all rows of a key in one task. ``Timeline`` first measures the largest
-key. If that key is hot, the rows are cut into even slices of consecutive rows, each slice
-runs its own window, and a small summary carries the aggregates across the slice borders.
+A plain window sorts all rows of a key in one task, which is right for all keys but the hot
+ones. Their rows are cut into even slices of consecutive rows. Each slice runs its own window,
+and a small summary carries the aggregates across the borders.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from docmirror.operators.skew import hot_keys
 from docmirror.operators.staging import stage
 
-HOT_KEY_SETTING = "spark.docmirror.hotKeyRows"
-_HOT_KEY_ROWS = 10_000
 _SLICE = "_slice"
-_WHOLE = "_whole"
-
-
-def hot_key_rows(spark: SparkSession, total_rows: int) -> float:
-    """The most rows that one key may bring to a task: by default, a task's fair share."""
-    if configured := spark.conf.get(HOT_KEY_SETTING, None):
-        return int(configured)
-    return max(_HOT_KEY_ROWS, total_rows / int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 @dataclass(frozen=True)
@@ -60,62 +51,70 @@ def nearest(value: Column, after: bool = False) -> Running:
 class Timeline:
     """Rows prepared for any number of running aggregates in one order."""
 
-    _rows: DataFrame
-    _keys: tuple[str, ...]
+    _key: str
     _order: tuple[str, ...]
-    _borders: DataFrame | None = None
+    _ordinary: DataFrame
+    _sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Order the rows of each key by ``order``; without keys, all rows are one sequence."""
-        if keys and not _has_hot_key(rows, keys):
-            return cls(rows, tuple(keys), tuple(order))
-        # Range borders come from a sample, so the slices are written before anything uses them.
-        sliced = stage(
-            rows.repartitionByRange(*keys, *order).withColumns(
-                {_SLICE: F.spark_partition_id(), _WHOLE: F.lit(0)}
-            )
-        )
-        keys = tuple(keys) or (_WHOLE,)
-        ends = F.array_distinct(F.array(F.min(F.struct(*keys)), F.max(F.struct(*keys))))
-        borders = sliced.groupBy(_SLICE).agg(ends.alias("ends")).select(_SLICE, F.inline("ends"))
-        return cls(sliced, keys, tuple(order), borders)
+    def of(
+        cls, rows: DataFrame, key: str, order: Sequence[str], distinct: bool = False
+    ) -> "Timeline":
+        """Order the rows of each ``key``; with ``distinct``, repeated rows count once."""
+        sliced = None
+        if (is_hot := hot_keys(rows, key)) is not None:
+            hot, rows = rows.where(is_hot), rows.where(~is_hot)
+            ranges = (hot.distinct() if distinct else hot).repartitionByRange(key, *order)
+            # Range borders come from a sample, so the slices are written before any use.
+            sliced = stage(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        # One shuffle by key serves both the removal of repeats and the windows.
+        ordinary = rows.repartition(key).distinct() if distinct else rows
+        return cls(key, tuple(order), ordinary, sliced)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE, _WHOLE)
+        if self._sliced is None:
+            return self._ordinary
+        return self._ordinary.unionByName(self._sliced.drop(_SLICE))
 
     def with_columns(self, **columns: Column) -> "Timeline":
         """Add columns that are computed from each row alone."""
-        return replace(self, _rows=self._rows.withColumns(columns))
+        sliced = None if self._sliced is None else self._sliced.withColumns(columns)
+        return replace(self, _ordinary=self._ordinary.withColumns(columns), _sliced=sliced)
 
     def scan(self, **aggregates: Running) -> "Timeline":
         """Add one column for each running aggregate."""
-        rows, group = self._rows, self._keys
-        carried = {name: F.lit(None) for name in aggregates}
-        if self._borders is not None:
-            group = (_SLICE, *self._keys)
-            rows = _attach(rows, self._carried_over(aggregates), group, "left")
-            carried = {name: F.col("_carried")[name] for name in aggregates}
+        ordinary = self._run(self._ordinary, [self._key], aggregates, lambda _: F.lit(None))
+        sliced = None if self._sliced is None else self._run_sliced(aggregates)
+        return replace(self, _ordinary=ordinary, _sliced=sliced)
+
+    def _run(
+        self,
+        rows: DataFrame,
+        group: Sequence[str],
+        aggregates: Mapping[str, Running],
+        carried: Callable[[str], Column],
+    ) -> DataFrame:
         columns = {}
         for name, running in aggregates.items():
             local = running.fold(running.value).over(_frame(group, self._order, running.after))
-            columns[name] = running.merge(local, carried[name])
-        return replace(self, _rows=rows.withColumns(columns).drop("_carried"))
-
-    def _carried_over(self, aggregates: dict[str, Running]) -> DataFrame:
-        """For the first and last key of each slice, its aggregates over the other slices."""
-        group = (_SLICE, *self._keys)
-        summaries = (
-            _attach(self._rows, self._borders, group, "left_semi")
-            .groupBy(*group)
-            .agg(*(self._summary(running).alias(name) for name, running in aggregates.items()))
+            columns[name] = running.merge(local, carried(name))
+        return rows.withColumns(columns)
+
+    def _run_sliced(self, aggregates: Mapping[str, Running]) -> DataFrame:
+        group = (self._key, _SLICE)
+        summaries = self._sliced.groupBy(*group).agg(
+            *(self._summary(running).alias(name) for name, running in aggregates.items())
         )
-        carried = (
-            running.fold(F.col(name)).over(_frame(self._keys, [_SLICE], running.after)).alias(name)
+        others = (
+            running.fold(F.col(name)).over(_frame([self._key], [_SLICE], running.after)).alias(name)
             for name, running in aggregates.items()
         )
-        return summaries.select(*group, F.struct(*carried).alias("_carried"))
+        carried = summaries.select(F.struct(*group), F.struct(*others)).toDF("_group", "_carried")
+        # Hot keys and slices are each no more than the shuffle partitions, which bounds this.
+        rows = self._sliced.join(F.broadcast(carried), F.struct(*group) == F.col("_group"))
+        scanned = self._run(rows, group, aggregates, lambda name: F.col("_carried")[name])
+        return scanned.drop("_group", "_carried")
 
     def _summary(self, running: Running) -> Column:
         if running.fold is not _last_present:
@@ -124,27 +123,6 @@ class Timeline:
         return (F.min_by if running.after else F.max_by)(running.value, position)
 
 
-def numbered(
-    rows: DataFrame, name: str, order: Sequence[str], keys: Sequence[str] = (), start: int = 1
-) -> DataFrame:
-    """Add the column ``name``, counting the rows of each key in ``order`` from ``start``."""
-    counted = Timeline.of(rows, keys, order).scan(**{name: total(F.lit(1))}).rows
-    return counted.withColumn(name, F.col(name) + start)
-
-
-def _has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    largest, all_rows = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    return largest is not None and largest > hot_key_rows(rows.sparkSession, all_rows)
-
-
-def _attach(rows: DataFrame, per_border: DataFrame, group: Sequence[str], how: str) -> DataFrame:
-    """Join a table of at most two rows per slice, which is what makes its broadcast safe."""
-    renamed = {column: f"_border_{column}" for column in group}
-    same_group = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
-    small = F.broadcast(per_border.withColumnsRenamed(renamed))
-    return rows.join(small, same_group, how).drop(*renamed.values())
-
-
 def _frame(group: Sequence[str], order: Sequence[str], after: bool) -> WindowSpec:
     direction = F.desc if after else F.asc
     ordered = Window.partitionBy(*group).orderBy(*map(direction, order))

@@ -42,22 +42,22 @@ def order_elements(documents: DataFrame, *fields: Column | str, outer: bool = Fa
 
 def present_orders(documents: DataFrame, *fields: str) -> DataFrame:
     """One row per ``element`` that is not null; a document without any gives one row."""
-    rows = documents.select("_id", *fields, F.expr("explode_outer(array_compact(orders)) AS element"))
+    element = F.explode_outer(F.array_compact("orders")).alias("element")
+    rows = documents.select("_id", *fields, element)
     return rows.withColumn("order_id", order_key(F.col("element")))
 
 
 def held_orders(documents: DataFrame) -> DataFrame:
     """``_id`` and ``order_id`` of every element that has a key, repeats included."""
-    keys = F.expr("zip_with(orders.order_id, orders.id, (current, legacy) -> coalesce(current, legacy))")
+    keys = F.zip_with("orders.order_id", "orders.id", lambda key, legacy: F.coalesce(key, legacy))
     rows = documents.select("_id", F.explode(keys).alias("order_id"))
     return rows.where("order_id IS NOT NULL")
 
 
-def first_copies(documents: DataFrame, *element_fields: str) -> DataFrame:
-    """``element_fields`` of the first element of each ``order_id`` in each document."""
+def first_copies(documents: DataFrame, *values: Column | str) -> DataFrame:
+    """``values`` drawn from the first ``element`` of each ``order_id`` in each document."""
     keyed = order_elements(documents).where("order_id IS NOT NULL")
-    fields = (f"element.{name}" for name in element_fields)
-    narrow = keyed.select("_id", "order_id", "order_pos", *fields)
+    narrow = keyed.select("_id", "order_id", "order_pos", *values)
     return first_per_key(narrow, ["_id", "order_id"], ["order_pos"]).drop("order_pos")
 
 

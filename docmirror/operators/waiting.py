@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmirror.operators.keyed import union_all
+from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage
 
 _NEVER = f"{2**61}L"
@@ -41,13 +42,14 @@ def release_turns(holders: DataFrame) -> DataFrame:
 
 
 def _skip_ahead(waiting: DataFrame, everyone: DataFrame) -> DataFrame:
-    values = everyone.groupBy(F.col("holds").alias("value")).agg(
+    values = everyone.groupBy("holds").agg(
         F.max("earliest").alias("held_until"),
         F.min("wants").alias("next"),
         F.expr("min(wants) = max(wants) AS unanimous"),
         F.expr("max(if(wants IS NULL, NULL, steps)) AS next_steps"),
     )
-    informed = waiting.join(values, F.col("wants") == F.col("value"), "left").withColumn(
+    values = values.withColumnRenamed("holds", "wants")
+    informed = lookup(waiting, values, "wants", "left", spread="id").withColumn(
         "earliest", F.expr(f"least(greatest(earliest, steps + coalesce(held_until, 0)), {_NEVER})")
     )
     return informed.selectExpr(

@@ -5,10 +5,12 @@ of a document with several parts is rendered in parallel and then streamed, part
 through one digest; it is never held whole.
 """
 
+import hashlib
+
+import pyarrow
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmirror.defaults import PART_SIZE
 from docmirror.functions.json_text import (
     portable_array,
     portable_object,
@@ -17,16 +19,17 @@ from docmirror.functions.json_text import (
     portable_time,
 )
 from docmirror.operators.changes import with_live_orders
-from docmirror.operators.nesting import cut_orders
+from docmirror.operators.nesting import cut_orders, priced_lines
 from docmirror.operators.staging import stage
 from docmirror.schemas import TIME_COLUMNS
 from docmirror.sources.tables import Shop, read_shop
 
 # Portable JSON escapes every line break, so a raw one can stand for the orders to come.
 _ORDERS_GO_HERE = "\n"
+_DIGEST = ["customer_id", "content_hash", "json_length"]
 
 
-def hash_documents(shop: Shop, part_size: int = PART_SIZE) -> DataFrame:
+def hash_documents(shop: Shop) -> DataFrame:
     """``content_hash`` and ``json_length`` of each customer with all its orders in ``shop``."""
     head = portable_object(
         id=F.col("id"),
@@ -38,7 +41,7 @@ def hash_documents(shop: Shop, part_size: int = PART_SIZE) -> DataFrame:
     heads = shop.customers.select(
         F.col("id").alias("_id"), F.split(head, _ORDERS_GO_HERE).alias("frame")
     )
-    parts = cut_orders(heads, shop.orders, part_size)
+    parts = cut_orders(heads, shop.orders)
     order = portable_object(
         order_id=F.col("id"),
         status=portable_string(F.col("status")),
@@ -53,11 +56,18 @@ def hash_documents(shop: Shop, part_size: int = PART_SIZE) -> DataFrame:
                   array_join(orders, ', '),
                   if(_part = _parts, frame[1], '')) AS text""",
     )
+    pieces = pieces.withColumns(
+        {
+            "content_hash": F.md5("text"),
+            "json_length": F.octet_length("text").cast("bigint"),
+            "text": F.expr("if(_parts > 1, text, NULL)"),
+        }
+    )
     if not parts.overflowing:
-        return _digest_whole(pieces)
+        return pieces.select(*_DIGEST)
     pieces = stage(pieces)
     whole, split = pieces.where("_parts = 1"), pieces.where("_parts > 1")
-    return _digest_whole(whole).unionByName(_digest_in_parts(split))
+    return whole.select(*_DIGEST).unionByName(_digest_in_parts(split))
 
 
 def document_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,35 +81,24 @@ def _times() -> dict[str, Column]:
 
 def _product_texts(shop: Shop) -> DataFrame:
     """The JSON texts of each order's products; a name is escaped once, not once per line."""
-    catalogue = shop.products.select(
-        F.col("id").alias("product_id"),
-        portable_string(F.col("name")).alias("name"),
-        portable_price(F.col("price")).alias("price"),
+    catalogue = shop.products.withColumns(
+        {"name": portable_string(F.col("name")), "price": portable_price(F.col("price"))}
     )
     text = portable_object(
         price_at_time=portable_price(F.col("price_at_time")),
         **{name: F.col(name) for name in ("product_id", "name", "price", "quantity")},
     )
     return (
-        shop.lines.join(catalogue, "product_id")
+        priced_lines(shop.lines, catalogue)
+        .repartition("order_id")
         .select(F.col("order_id").alias("id"), "product_id", text.alias("text"))
         .groupBy("id")
         .agg(F.expr("sort_array(collect_list((product_id, text))).text AS products"))
     )
 
 
-def _digest_whole(pieces: DataFrame) -> DataFrame:
-    return pieces.selectExpr(
-        "customer_id", "md5(text) AS content_hash", "bigint(octet_length(text)) AS json_length"
-    )
-
-
 def _digest_in_parts(pieces: DataFrame) -> DataFrame:
     def digest(batches):
-        import hashlib
-
-        import pyarrow
-
         for batch in batches:
             places = zip(*(batch[name].to_pylist() for name in ("customer_id", "_part", "_parts")))
             for (customer, part, parts), text in zip(places, batch["text"]):
@@ -108,10 +107,7 @@ def _digest_in_parts(pieces: DataFrame) -> DataFrame:
                 md5.update(text.as_buffer())
                 length += text.as_buffer().size
                 if part == parts:
-                    yield pyarrow.record_batch(
-                        [[customer], [md5.hexdigest()], [length]],
-                        ["customer_id", "content_hash", "json_length"],
-                    )
+                    yield pyarrow.record_batch([[customer], [md5.hexdigest()], [length]], _DIGEST)
 
     in_order = pieces.repartition("customer_id").sortWithinPartitions("customer_id", "_part")
-    return in_order.mapInArrow(digest, "customer_id bigint, content_hash string, json_length bigint")
+    return in_order.mapInArrow(digest, pieces.select(*_DIGEST).schema)

@@ -7,6 +7,7 @@ from docmirror.functions.elements import count_lines, length, order_value, sum_o
 from docmirror.functions.times import epoch_micros, parse_iso
 from docmirror.operators.editing import renest
 from docmirror.operators.keyed import first_per_key
+from docmirror.operators.skew import lookup
 from docmirror.operators.staging import scratch_folder, stage
 from docmirror.operators.unnesting import document_heads, order_elements, product_elements
 from docmirror.schemas import MONEY_TOTAL, TIME_COLUMNS
@@ -110,7 +111,7 @@ def restore_tables_from_documents(
         for name, rows in shop.tables().items():
             tx.overwrite(name, rows)
     products = tx.read("products").selectExpr("id AS product_id", "name AS product_name", "price")
-    lines = tx.read("order_products").join(products, "product_id")
+    lines = lookup(tx.read("order_products"), products, "product_id", spread="order_id")
     orders = tx.read("orders").selectExpr("id AS order_id", "customer_id", "status")
     return orders.join(lines, "order_id", "left")
 

@@ -15,13 +15,15 @@ from docmirror.sources.collection import read_documents
 def summarize_customers(documents: DataFrame) -> DataFrame:
     """Order counts, spend on completed orders and the latest order of each live customer."""
     live = documents.where(LIVE)
-    orders = first_copies(live, "status", "created_at", "deleted_at", "products").where(LIVE)
+    value = order_value(F.col("element.products")).alias("value")
+    fields = ("element.status", "element.created_at", "element.deleted_at")
+    orders = first_copies(live, *fields, value).where(LIVE)
     completed = F.col("status") == COMPLETED
     totals = orders.groupBy("_id").agg(
         F.count("*").alias("orders"),
         F.count_if(F.col("status").isin(*OPEN_STATUSES)).alias("open_orders"),
         F.count_if(completed).alias("completed_orders"),
-        F.sum(F.when(completed, order_value(F.col("products")))).alias("spend"),
+        F.sum(F.when(completed, F.col("value"))).alias("spend"),
         F.max(parse_iso(F.col("created_at"))).alias("last_order_at"),
     )
     customers = document_heads(live).join(totals, "_id", "left")
@@ -36,8 +38,9 @@ def summarize_customers(documents: DataFrame) -> DataFrame:
 
 def monthly_product_sales(documents: DataFrame) -> DataFrame:
     """Sales in completed live orders for each product and month."""
-    orders = first_copies(documents, "status", "created_at", "deleted_at", "products")
-    sold = orders.where(LIVE).where(F.col("status") == COMPLETED)
+    is_sale = (F.col("element.status") == COMPLETED) & F.isnull("element.deleted_at")
+    products = F.when(is_sale, F.col("element.products")).alias("products")
+    sold = first_copies(documents, "element.created_at", products)
     sold = sold.withColumn("month", F.trunc(parse_iso(F.col("created_at")).cast("date"), "month"))
     lines = sold.select("_id", "month", F.inline("products")).where("product_id IS NOT NULL")
     return lines.groupBy("product_id", "month").agg(

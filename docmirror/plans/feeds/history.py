@@ -29,7 +29,7 @@ def order_versions(order_changes: DataFrame) -> DataFrame:
     state = F.struct("customer_id", "status", "is_deleted")
     opens = F.col("opens")
     timeline = (
-        Timeline.of(images.distinct(), ["order_id"], POSITION)
+        Timeline.of(images, "order_id", POSITION, distinct=True)
         .scan(previous=nearest(state), later_images=total(F.lit(1), after=True))
         .with_columns(opens=differs(state, F.col("previous")))
         .scan(
@@ -67,12 +67,13 @@ def with_customer_as_of(
             ),
             customer_changes.selectExpr(
                 "customer_id", *POSITION, f"(change_id AS customer_change_id, {profile}) AS image"
-            ).distinct(),
-            changes.distinct().withColumn("is_order", F.lit(True)),
+            ),
+            changes.withColumn("is_order", F.lit(True)),
         ]
     )
     # Nulls sort first: a table row precedes all images, and an image precedes orders of its time.
-    timeline = Timeline.of(sequence, ["customer_id"], ["committed_at", "is_order", "change_id"])
+    order = ["committed_at", "is_order", "change_id"]
+    timeline = Timeline.of(sequence, "customer_id", order, distinct=True)
     attached = timeline.scan(customer=nearest(F.col("image"))).rows.where("is_order")
     origin = first_label(
         none=F.isnull("customer"), table=F.isnull("customer.customer_change_id"), feed=F.lit(True)

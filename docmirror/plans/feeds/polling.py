@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from docmirror.defaults import MARK, SYNC_INTERVAL
 from docmirror.functions.times import instant, micros_between, span_micros
 from docmirror.functions.values import holds, or_zero
+from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage
 from docmirror.operators.ticks import Ticks
 from docmirror.sources.feeds import POSITION, read_feeds
@@ -43,13 +44,15 @@ class GoodRuns:
 
 def lost_changes(order_changes: DataFrame, good_runs: GoodRuns) -> DataFrame:
     """The changes whose stamp was already behind the mark of the first run that could see them."""
-    seen = good_runs.first_to_see(order_changes.selectExpr("order_id", *POSITION, STAMP))
+    changes = order_changes.selectExpr("order_id", *POSITION, STAMP)
     caught = holds(F.expr("stamp > mark"))
-    lost = stage(seen.where(~caught).distinct())
+    lost = stage(good_runs.first_to_see(changes).where(~caught).distinct())
     position = F.struct(*POSITION)
-    healers = seen.where(caught).join(lost, "order_id", "left_semi").groupBy("order_id")
-    healers = stage(healers.agg(F.max(position).alias("last_caught")))
-    return lost.join(healers, "order_id", "left").select(
+    harmed = lost.select("order_id").distinct()
+    related = lookup(changes, harmed, "order_id", "left_semi", spread="change_id")
+    healers = good_runs.first_to_see(related).where(caught).groupBy("order_id")
+    healers = healers.agg(F.max(position).alias("last_caught"))
+    return lookup(lost, healers, "order_id", "left", spread="change_id").select(
         "change_id",
         "order_id",
         "run_id",

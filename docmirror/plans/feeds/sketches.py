@@ -63,14 +63,17 @@ def approx_hot_customers(spark: SparkSession, data_dir: str, *, share: float = 0
     """Find the customers with at least ``share`` of all deliveries, without counting everyone.
 
     A frequent-items summary with ``2 / share`` counters names the candidates and misses none;
-    a second scan counts just those.
+    a second scan counts each of those, and all other customers together.
     """
     deliveries = read_feeds(spark, data_dir).select("customer_id").dropna()
     (candidates,) = deliveries.stat.freqItems(["customer_id"], share / 2).first()
-    total = deliveries.count()
-    counts = deliveries.where(F.col("customer_id").isin(candidates)).groupBy("customer_id").count()
-    return counts.where(F.col("count") >= share * total).selectExpr(
-        "customer_id", "count AS deliveries", f"{total}L AS total"
+    candidate = F.when(F.col("customer_id").isin(candidates), F.col("customer_id"))
+    counts = deliveries.groupBy(candidate.alias("customer_id")).count()
+    summary = counts.selectExpr(
+        "collect_list((customer_id, count AS deliveries)) AS counts", "sum(count) AS total"
+    )
+    return summary.selectExpr("inline(counts)", "total").where(
+        F.isnotnull("customer_id") & (F.col("deliveries") >= share * F.col("total"))
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from docmirror.functions.times import instant
 from docmirror.operators.nesting import priced_lines, with_line_totals
+from docmirror.operators.skew import lookup
 from docmirror.operators.staging import scratch_folder, stage
 from docmirror.schemas import CANCELLED, COMPLETED
 from docmirror.sources.tables import read_tables
@@ -64,7 +65,7 @@ class CancellationModel:
 
         # An example must not see its own label in its customer's record.
         own_share = {"past_orders": F.lit(1), "past_cancelled": F.col("label")}
-        others = examples.join(records, "customer_id", "left").withColumns(
+        others = _with_records(examples, records).withColumns(
             {name: F.col(name) - own for name, own in own_share.items()}
         )
         assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
@@ -80,7 +81,7 @@ class CancellationModel:
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add ``score``, the chance of cancellation, to rows of ``labelled_orders``."""
-        features = _with_features(orders.join(self.records, "customer_id", "left"))
+        features = _with_features(_with_records(orders, self.records))
         # Six decimals hide the last bits, which depend on the order in which tasks finish.
         chance = F.round(vector_to_array(F.col("probability"))[1], 6)
         return self.regression.transform(features).select(*orders.columns, chance.alias("score"))
@@ -107,6 +108,10 @@ def predict_order_cancellation(
     return scored.select("order_id", "label", "line_count", "score")
 
 
+def _with_records(orders: DataFrame, records: DataFrame) -> DataFrame:
+    return lookup(orders, records, "customer_id", "left", spread="order_id")
+
+
 def _with_features(orders: DataFrame) -> DataFrame:
     known = orders.fillna(0, subset=["past_orders", "past_cancelled"])
     return known.withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})

@@ -10,6 +10,7 @@ from docmirror.functions.values import normal_email
 from docmirror.operators.changes import flag_affected
 from docmirror.operators.components import link_by_shared_value
 from docmirror.operators.keyed import union_all
+from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage
 from docmirror.operators.unnesting import document_heads
 from docmirror.operators.waiting import release_turns
@@ -28,7 +29,7 @@ def conflicting_upserts(
     states = flagged.selectExpr(
         "id AS holder_id", "if(_affected, 'sent', 'not_sent') AS holder_state"
     )
-    conflicts = sent.join(holders, "email").where("holder_id != id")
+    conflicts = lookup(holders, sent, "email", spread="holder_id").where("holder_id != id")
     return conflicts.join(states, "holder_id", "left").fillna({"holder_state": "no_customer"})
 
 
@@ -37,12 +38,13 @@ def retry_schedule(customers: DataFrame, documents: DataFrame) -> DataFrame:
     held = document_heads(documents).selectExpr("_id AS id", "email AS holds")
     pending = customers.join(held, "id", "left").where("NOT (holds <=> email)")
     pending = stage(pending.selectExpr("id", "email AS wants"))
-    in_the_way = held.join(pending.selectExpr("wants AS holds"), "holds", "left_semi")
+    wanted = pending.selectExpr("wants AS holds").distinct()
+    in_the_way = lookup(held, wanted, "holds", "left_semi", spread="id")
     turns = release_turns(in_the_way.join(pending, "id", "left"))
     emails = turns.groupBy(F.col("holds").alias("wants")).agg(
         F.max("turn").alias("free_after"), F.expr("min(if(turn IS NULL, id, NULL)) AS blocked_by")
     )
-    return pending.join(stage(emails), "wants", "left").selectExpr(
+    return lookup(pending, emails, "wants", "left", spread="id").selectExpr(
         "id AS customer_id",
         "wants AS email",
         "if(blocked_by IS NULL, coalesce(free_after, 0) + 1, NULL) AS round",
@@ -58,7 +60,7 @@ def account_groups(sightings: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("customer_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    grouped = members.join(stage(groups), "component")
+    grouped = lookup(members, groups, "component", spread="customer_id")
     accounts = pairs.groupBy("customer_id").agg(F.count("email").alias("emails"))
     return accounts.join(grouped, "customer_id", "left").selectExpr(
         "customer_id",

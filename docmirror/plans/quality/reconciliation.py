@@ -74,7 +74,7 @@ def compare_orders(
     customers: DataFrame, orders: DataFrame, documents: DataFrame, mark: datetime
 ) -> DataFrame:
     """The pairs of document and order that are wrong; ``pending`` if the order changed lately."""
-    orders = orders.withColumn("pending", touched(mark)).withColumnRenamed("id", "order_id")
+    orders = orders.withColumns({"order_id": F.col("id"), "pending": touched(mark)})
     keyed = order_elements(documents).where("order_id IS NOT NULL")
     stored = keyed.groupBy(*_PAIR).agg(
         F.count("*").alias("copies"), F.max("element.status").alias("stored_status")
@@ -106,7 +106,7 @@ def compare_lines(
 ) -> DataFrame:
     """The products that are wrong in the first copy of each known order in each document."""
     known = orders.selectExpr("id AS order_id")
-    copies = first_copies(documents, "products").join(known, "order_id", "left_semi")
+    copies = first_copies(documents, "element.products").join(known, "order_id", "left_semi")
     embedded = copies.select(*_PAIR, F.inline("products")).where("product_id IS NOT NULL")
     held = held_orders(documents).distinct().join(known, "order_id", "left_semi")
     due = held.join(priced_lines(lines, products), "order_id")

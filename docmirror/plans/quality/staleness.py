@@ -9,6 +9,7 @@ from docmirror.defaults import MARK
 from docmirror.functions.times import micros_between, parse_iso
 from docmirror.functions.values import first_label, or_zero
 from docmirror.operators.changes import flag_affected, lines_of_changed_products, product_changed
+from docmirror.operators.skew import lookup
 from docmirror.operators.unnesting import document_heads
 from docmirror.schemas import TIME_COLUMNS
 from docmirror.sources.collection import read_documents
@@ -42,15 +43,11 @@ def document_lag(customers: DataFrame, orders: DataFrame, documents: DataFrame)
 
 
 def product_fanout(shop: Shop, mark: datetime) -> DataFrame:
-    """The orders and documents that embed each changed product, and those a run would miss.
-
-    Lines are counted per product and customer first, so a busy customer meets its row once
-    per product rather than once per line.
-    """
+    """The orders and documents that embed each changed product, and those a run would miss."""
     owners = flag_affected(shop.customers, shop.orders, mark).withColumnRenamed("id", "customer_id")
     pairs = lines_of_changed_products(shop, mark).groupBy("product_id", "customer_id").count()
     reach = (
-        pairs.join(owners, "customer_id")
+        lookup(pairs, owners, "customer_id", spread="product_id", drawn_from=shop.orders)
         .groupBy("product_id")
         .agg(
             F.sum("count").alias("orders"),

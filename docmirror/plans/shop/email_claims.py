@@ -10,6 +10,7 @@ An *event* is a stored email or a claim. ``place`` is where it stands in the seq
 ``until`` the place by which its customer has certainly moved on to another address.
 """
 
+import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +18,9 @@ from docmirror.functions.times import epoch_micros
 from docmirror.functions.values import first_label
 from docmirror.operators.components import link_by_shared_value
 from docmirror.operators.keyed import union_all
+from docmirror.operators.skew import hot_key_rows, lookup
 from docmirror.operators.staging import stage
-from docmirror.operators.timeline import Timeline, greatest, hot_key_rows, least, nearest
+from docmirror.operators.timeline import Timeline, greatest, least, nearest
 
 _MAX_SETTLING_PASSES = 6
 _BEFORE_ALL = f"array({-(2**62)}L, 0L)"
@@ -31,7 +33,7 @@ def refused_claims(customers: DataFrame, claims: DataFrame) -> DataFrame:
     ``claims`` has ``statement_id``, ``executed_at``, the customer's ``id`` and the ``email``.
     """
     place = F.array(epoch_micros(F.col("executed_at")), "statement_id")
-    stored = customers.join(claims, "email", "left_semi")
+    stored = customers.join(claims.select("email").distinct(), "email", "left_semi")
     events = union_all(
         [
             stored.selectExpr("id", "email", f"{_BEFORE_ALL} AS place", "'granted' AS state"),
@@ -46,7 +48,7 @@ def refused_claims(customers: DataFrame, claims: DataFrame) -> DataFrame:
         refused.append(settled.where("state = 'refused'").selectExpr("place[1] AS statement_id"))
         events = settled.where("state != 'refused'")
         still_open = events.where("state = 'open'").count()
-        if still_open <= hot_key_rows(events.sparkSession, still_open):
+        if still_open <= hot_key_rows(events.sparkSession):
             break
     if still_open:
         refused.append(stage(_replay(_contested(events))))
@@ -55,7 +57,7 @@ def refused_claims(customers: DataFrame, claims: DataFrame) -> DataFrame:
 
 def _contested(events: DataFrame) -> DataFrame:
     """The events about emails with an open claim, with what is known about how long they last."""
-    by_customer = Timeline.of(events, ["id"], ["place"]).scan(
+    by_customer = Timeline.of(events, "id", ["place"]).scan(
         next_event=nearest(F.col("place"), after=True),
         next_grant=nearest(F.expr("if(state = 'granted', place, NULL)"), after=True),
     )
@@ -68,11 +70,11 @@ def _contested(events: DataFrame) -> DataFrame:
         "least(until, next_event) AS at_least_until",
     )
     wanted = events.where("state = 'open'").select("email").distinct()
-    return stage(bounded.join(wanted, "email", "left_semi"))
+    return stage(lookup(bounded, wanted, "email", "left_semi", spread="place", drawn_from=events))
 
 
 def _settle(events: DataFrame) -> DataFrame:
-    by_email = Timeline.of(events, ["email"], ["place", "id"]).scan(
+    by_email = Timeline.of(events, "email", ["place", "id"]).scan(
         surely_held=greatest(F.expr("if(state = 'granted', at_least_until, NULL)")),
         maybe_held=greatest(F.col("until")),
         highest_holder=greatest(F.col("id")),
@@ -93,8 +95,6 @@ def _replay(events: DataFrame) -> DataFrame:
     """Stream each group's events in order; only its current holds are kept in memory."""
 
     def replay(batches):
-        import pyarrow
-
         group, holders, email_of = None, {}, {}
         for batch in batches:
             refused = []
@@ -112,9 +112,15 @@ def _replay(events: DataFrame) -> DataFrame:
                 holds[customer], email_of[customer] = event["until"], event["email"]
             yield pyarrow.record_batch({"statement_id": pyarrow.array(refused, pyarrow.int64())})
 
-    linked = events.join(link_by_shared_value(events, "id", "email"), "id", "left")
-    grouped = linked.selectExpr(
-        "coalesce(component, id) AS `group`", "id", "email", "place", "until", "state"
-    )
+    grouped = _in_groups(events).select("group", "id", "email", "place", "until", "state")
     in_order = grouped.repartition("group").sortWithinPartitions("group", "place")
     return in_order.mapInArrow(replay, "statement_id bigint")
+
+
+def _in_groups(events: DataFrame) -> DataFrame:
+    """Add ``group`` so that no two groups share a customer or an email; a few events need one."""
+    if events.count() <= hot_key_rows(events.sparkSession):
+        return events.withColumn("group", F.lit(0))
+    components = link_by_shared_value(events.select("id", "email").distinct(), "id", "email")
+    linked = lookup(events, components, "id", "left", spread="place")
+    return linked.withColumn("group", F.coalesce("component", "id"))

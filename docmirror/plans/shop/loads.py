@@ -16,8 +16,8 @@ from docmirror.defaults import CLOCK
 from docmirror.functions.times import instant
 from docmirror.functions.values import first_label, is_decimal_number, parse_price, too_long
 from docmirror.operators.keyed import flag_matches, union_all
-from docmirror.operators.staging import stage
-from docmirror.operators.timeline import Timeline, total
+from docmirror.operators.numbering import numbered
+from docmirror.operators.skew import lookup
 from docmirror.session import side_by_side
 from docmirror.sources.shop_copy import SHOP_TABLES, open_shop_copy, shop_in
 from docmirror.sources.store import Version
@@ -77,8 +77,10 @@ def prepare_orders(file: DataFrame, shop: Shop, clock: datetime) -> Load:
     """Judge order lines whole, and fix each basket entry at its product's current price."""
     prices = shop.products.selectExpr("id AS product_id", "price AS price_at_time")
     entries = file.selectExpr("line_no", "explode(basket.product_id) AS product_id")
-    unpriced = entries.join(prices, "product_id", "left_anti").select("line_no").distinct()
-    judged = flag_matches(file, shop.customers.selectExpr("id AS customer_id"), "known")
+    unpriced = lookup(entries, prices, "product_id", "left_anti", spread="line_no")
+    customer_ids = shop.customers.selectExpr("id AS customer_id")
+    judged = flag_matches(file, customer_ids, "known", spread="line_no")
+    judged = flag_matches(judged, unpriced.select("line_no").distinct(), "unpriced")
     outcome = first_label(
         too_long=too_long(F.col("status"), schemas.STATUS_LENGTH),
         unknown_customer=F.expr("customer_id IS NOT NULL AND NOT known"),
@@ -86,9 +88,9 @@ def prepare_orders(file: DataFrame, shop: Shop, clock: datetime) -> Load:
         duplicate_product=F.expr("size(array_distinct(basket.product_id)) < size(basket)"),
         loaded=F.lit(True),
     )
-    judged = flag_matches(judged, unpriced, "unpriced").withColumn("outcome", outcome)
+    judged = judged.withColumn("outcome", outcome).drop("known", "unpriced")
 
-    lines = _with_new_ids(judged.drop("known", "unpriced"), shop.orders)
+    lines = _with_new_ids(judged, shop.orders)
     loaded = lines.where(LOADED)
     orders = loaded.select(
         "id",
@@ -96,11 +98,9 @@ def prepare_orders(file: DataFrame, shop: Shop, clock: datetime) -> Load:
         F.coalesce("status", F.lit(schemas.DEFAULT_STATUS)).alias("status"),
         *_times(clock, F.col("created_at")),
     )
-    order_products = (
-        loaded.selectExpr("id AS order_id", "inline(basket)")
-        .fillna({"quantity": schemas.DEFAULT_QUANTITY})
-        .join(prices, "product_id")
-    )
+    bought = loaded.selectExpr("id AS order_id", "inline(basket)")
+    bought = bought.fillna({"quantity": schemas.DEFAULT_QUANTITY})
+    order_products = lookup(bought, prices, "product_id", spread="order_id")
     return Load("orders", lines, {"orders": orders, "order_products": order_products})
 
 
@@ -207,8 +207,8 @@ def bulk_load_shop(
 def _with_new_ids(judged: DataFrame, table: DataFrame) -> DataFrame:
     highest = table.agg(F.max("id")).first()[0] or 0
     loaded = F.expr(LOADED)
-    counted = Timeline.of(judged, [], ["line_no"]).scan(id=total(loaded.cast("int"))).rows
-    return stage(counted.withColumn("id", F.when(loaded, F.col("id") + highest + 1)))
+    loaded_first = numbered(judged, "id", [~loaded, "line_no"], start=highest + 1)
+    return loaded_first.withColumn("id", F.when(loaded, F.col("id")))
 
 
 def _times(clock: datetime, created_at: Column) -> list[Column]:

@@ -10,6 +10,7 @@ from docmirror.functions.values import or_zero
 from docmirror.operators.changes import LIVE, affected_customers, narrow_to
 from docmirror.operators.editing import upsert_documents
 from docmirror.operators.keyed import flag_matches
+from docmirror.operators.skew import lookup
 from docmirror.operators.unnesting import document_heads, document_sizes, held_orders
 from docmirror.plans.shop.deletes import soft_delete
 from docmirror.plans.shop.statements import replay_lines
@@ -41,7 +42,7 @@ def delete_source_to_document(
         edit.write(tx)
 
     before, after = (
-        held_orders(documents.join(edit.ids, "_id", "left_semi"))
+        lookup(held_orders(documents), edit.ids, "_id", "left_semi", spread="order_id")
         for documents in (stored, tx.read(DOCUMENTS))
     )
     held = before.selectExpr("*", "false AS kept").union(after.selectExpr("*", "true"))
@@ -72,9 +73,8 @@ def resync_changed_lines(
         owners = shop.orders.where(LIVE).selectExpr("id AS order_id", "customer_id AS id")
         touched = altered.join(owners, "order_id").groupBy("id").count()
         sent = narrow_to(shop, shop.customers.join(touched, "id", "left_semi"))
-        edit = upsert_documents(tx.read(DOCUMENTS), sent, clock)
-        edit.write(tx)
-    rebuilt = document_sizes(tx.read(DOCUMENTS).join(edit.ids, "_id", "left_semi"))
-    return rebuilt.join(touched.toDF("_id", "altered_lines"), "_id").selectExpr(
+        upsert_documents(tx.read(DOCUMENTS), sent, clock).write(tx)
+    rebuilt = touched.join(sent.customers, "id", "left_semi").toDF("_id", "altered_lines")
+    return rebuilt.join(document_sizes(tx.read(DOCUMENTS)), "_id").selectExpr(
         "_id AS customer_id", "altered_lines", "order_count", "line_count"
     )

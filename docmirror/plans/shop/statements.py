@@ -21,6 +21,7 @@ from docmirror.functions.values import (
     too_long,
 )
 from docmirror.operators.keyed import flag_matches, union_all
+from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage
 from docmirror.operators.timeline import Timeline, total
 from docmirror.plans.shop.email_claims import refused_claims
@@ -92,7 +93,8 @@ def replay_customers(statements: DataFrame, customers: DataFrame) -> tuple[DataF
         | too_long(_value("email"), schemas.EMAIL_LENGTH),
     )
     wanted = queued(statements, "customers", ["update", "delete"], "customer_id AS id")
-    checked = stage(wanted.join(customers, "id", "left_semi").withColumn("reason", reason))
+    known = lookup(wanted, customers.select("id"), "id", "left_semi", spread="statement_id")
+    checked = stage(known.withColumn("reason", reason))
     claims = checked.where(F.expr("verb = 'update' AND reason IS NULL") & _names("email"))
     refused = refused_claims(customers, claims.withColumn("email", _value("email")))
     judged = flag_matches(checked, refused, "refused").withColumn(
@@ -110,8 +112,9 @@ def replay_orders(
     """
     verbs = ["insert", "update", "delete"]
     wanted = queued(statements, "orders", verbs, "order_id AS id", "customer_id")
-    wanted = flag_matches(wanted, customers.selectExpr("id AS customer_id"), "customer_known")
-    wanted = flag_matches(wanted, orders.select("id"), "stored")
+    customer_ids = customers.selectExpr("id AS customer_id")
+    wanted = flag_matches(wanted, customer_ids, "customer_known", spread="statement_id")
+    wanted = flag_matches(wanted, orders.select("id"), "stored", spread="statement_id")
     inserts = F.col("verb") == "insert"
     reason = _reason(
         too_long=too_long(_value("status"), schemas.STATUS_LENGTH),
@@ -121,7 +124,7 @@ def replay_orders(
     checked = stage(wanted.withColumn("reason", reason))
 
     sound_insert = (inserts & F.col("reason").isNull()).cast("int")
-    history = Timeline.of(checked, ["id"], SEQUENCE).scan(earlier_inserts=total(sound_insert)).rows
+    history = Timeline.of(checked, "id", SEQUENCE).scan(earlier_inserts=total(sound_insert)).rows
     present = F.expr("stored OR earlier_inserts > 0")
     judged = history.where(inserts | present).withColumn(
         "reason", F.coalesce("reason", first_label(duplicate_id=inserts & present))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from docmirror.defaults import BATCH_SIZE, CLOCK, MARK
 from docmirror.functions.times import instant
 from docmirror.functions.values import or_zero
-from docmirror.operators.changes import affected_customers, narrow_to, orders_of
+from docmirror.operators.changes import affected_customers, narrow_to
 from docmirror.operators.keyed import union_all
 from docmirror.operators.nesting import build_documents
-from docmirror.operators.timeline import numbered
+from docmirror.operators.numbering import numbered
 from docmirror.operators.unnesting import document_sizes
 from docmirror.schemas import TIME_COLUMNS
 from docmirror.sources.store import Store
@@ -93,11 +93,9 @@ def backfill_daily_windows(
             by_day = rows.hint("rebalance", "window_day")
             tx.replace(name, windows.select("window_day"), by_day, partition_by=["window_day"])
 
-    owners = [
-        tx.read("customers").selectExpr("window_day", "id AS customer_id"),
-        orders_of(customers, tx.read("orders").select("window_day", "customer_id").distinct()),
-    ]
-    documents = union_all(owners).distinct().groupBy("window_day")
+    buyers = tx.read("orders").selectExpr("window_day", "customer_id AS id").distinct()
+    owners = union_all([tx.read("customers"), buyers.join(customers, "id", "left_semi")])
+    documents = owners.select("window_day", "id").distinct().groupBy("window_day")
     report = windows.join(documents.agg(F.count("*").alias("documents")), "window_day", "left")
     for name in changes:
         sizes = [F.count("*").alias(name), F.count("deleted_at").alias(f"deleted_{name}")]

@@ -8,7 +8,6 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docmirror.defaults import PART_SIZE
 from docmirror.functions.values import holds
 from docmirror.operators.changes import (
     affected_customers,
@@ -16,13 +15,13 @@ from docmirror.operators.changes import (
     lines_of_changed_products,
     narrow_to,
     newly_deleted,
-    orders_of,
     with_deletions_at,
     with_live_orders,
 )
 from docmirror.operators.content import compare_content
 from docmirror.operators.editing import Edit, pull_orders, upsert_documents
 from docmirror.operators.nesting import build_documents
+from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage
 from docmirror.operators.unnesting import document_heads
 from docmirror.sources.collection import DOCUMENTS, no_documents
@@ -56,7 +55,6 @@ class SyncOptions:
     lookback: timedelta = timedelta(0)
     track_products: bool = False
     skip_unchanged: bool = False
-    part_size: int = PART_SIZE
 
     def __post_init__(self):
         if self.lookback < timedelta(0):
@@ -95,9 +93,9 @@ def run_sync(
 
     found = extract(shop, since, clock, options)
     sent = _without_unchanged(found, stored) if options.skip_unchanged else found
-    edit = upsert_documents(stored, sent, clock, options.part_size)
+    edit = upsert_documents(stored, sent, clock)
     if options.mode == Mode.REPLACE:
-        edit = _with_stray_removals(edit, stored, shop, found, since, options.part_size)
+        edit = _with_stray_removals(edit, stored, shop, found, since)
 
     if edit.ids.isEmpty():
         log.info("Nothing to send since %s", since)
@@ -109,9 +107,7 @@ def run_sync(
     return SyncRun(mark, found, edit.ids, stored, after)
 
 
-def run_full_load(
-    shop: Shop, store: Store, state: StateFile, clock: datetime, part_size: int = PART_SIZE
-) -> DataFrame:
+def run_full_load(shop: Shop, store: Store, state: StateFile, clock: datetime) -> DataFrame:
     """Write the whole collection anew, keeping copy-only fields, then save ``clock`` as mark."""
     version = store.version()
     documents = build_documents(
@@ -119,7 +115,6 @@ def run_full_load(
         clock,
         extra_fields=document_heads(version.read(DOCUMENTS, like=no_documents(store.spark))),
         narrow_lines=False,
-        part_size=part_size,
     )
     with version.transaction() as tx:
         tx.overwrite(DOCUMENTS, documents)
@@ -147,15 +142,15 @@ def extract(shop: Shop, since: datetime, clock: datetime, options: SyncOptions)
 def _without_unchanged(found: Shop, stored: DataFrame) -> Shop:
     addressed = stored.join(found.customers.selectExpr("id AS _id"), "_id", "left_semi")
     differing = compare_content(found, addressed).where("action != 'keep'")
-    customers = stage(found.customers.join(differing.selectExpr("_id AS id"), "id", "left_semi"))
-    return replace(found, customers=customers, orders=orders_of(customers, found.orders))
+    customers = found.customers.join(differing.selectExpr("_id AS id"), "id", "left_semi")
+    return narrow_to(found, customers)
 
 
 def _with_stray_removals(
-    edit: Edit, stored: DataFrame, shop: Shop, found: Shop, since: datetime, part_size: int
+    edit: Edit, stored: DataFrame, shop: Shop, found: Shop, since: datetime
 ) -> Edit:
     """A deleted order also leaves a document whose customer is gone and so is never sent."""
-    strays = shop.orders.where(newly_deleted(since) & F.col("customer_id").isNotNull()).join(
-        found.customers.selectExpr("id AS customer_id"), "customer_id", "left_anti"
-    )
-    return edit if strays.isEmpty() else edit.plus(pull_orders(stored, stage(strays), part_size))
+    deleted = shop.orders.where(newly_deleted(since) & F.col("customer_id").isNotNull())
+    sent = found.customers.selectExpr("id AS customer_id")
+    strays = lookup(deleted, sent, "customer_id", "left_anti", spread="id")
+    return edit if strays.isEmpty() else edit.plus(pull_orders(stored, stage(strays)))

@@ -44,8 +44,7 @@ def run_requests(
     if options.skip_unchanged:
         raise ValueError("skipping unchanged documents needs a collection that Spark can read")
     since = mark - options.lookback
-    sent = extract(shop, since, clock, options)
-    documents = build_documents(sent, clock, part_size=options.part_size)
+    documents = build_documents(extract(shop, since, clock, options), clock)
     statements = [document_server.upsert_statements(documents)]
     if options.mode == Mode.REPLACE:
         deleted = newly_deleted(since)
@@ -54,7 +53,9 @@ def run_requests(
     return document_server.bulk_requests(union_all(statements), batch_size)
 
 
-def deliver(store: Store, connect: document_server.Connect, state: StateFile, clock: datetime) -> int:
+def deliver(
+    store: Store, connect: document_server.Connect, state: StateFile, clock: datetime
+) -> int:
     """Send the store's outbox and return the number of errors; only without any, move the mark."""
     receipts = store.save(RECEIPTS, document_server.send(store.read(OUTBOX), connect))
     if errors := refusals(receipts).count():

@@ -206,10 +206,9 @@ def _present_lines(documents: DataFrame, *fields: str) -> DataFrame:
 
 def _beyond_plain_run(shop: Shop, run: SyncRun, flag: str) -> DataFrame:
     """The sizes of a run's documents, with ``flag`` set where a plain run would not send one."""
-    written = document_sizes(run.after.join(run.written_ids, "_id", "left_semi"))
-    written = flag_matches(written, document_heads(run.before).select("_id"), "stored")
-    plain = flag_affected(run.found.customers, shop.orders, run.mark)
-    return written.join(plain.selectExpr("id AS _id", "_affected"), "_id").selectExpr(
+    sent = flag_affected(run.found.customers, shop.orders, run.mark).withColumnRenamed("id", "_id")
+    sent = flag_matches(sent, document_heads(run.before).select("_id"), "stored")
+    return sent.join(document_sizes(run.after), "_id").selectExpr(
         "_id AS customer_id",
         f"NOT _affected AS {flag}",
         "NOT stored AS created",

@@ -16,6 +16,14 @@ from docmirror.sources.tables import read_table
 DOCUMENTS = "documents"
 LAYOUT = ("_part", "_parts", "_offset")
 
+PART_SIZE_SETTING = "spark.docmirror.ordersPerPart"
+_PART_SIZE = 5000
+
+
+def orders_per_part(spark: SparkSession) -> int:
+    """The most orders that a newly written row of a collection holds."""
+    return int(spark.conf.get(PART_SIZE_SETTING, str(_PART_SIZE)))
+
 
 def as_single_parts(documents: DataFrame) -> DataFrame:
     """Give rows that are whole documents the layout columns of a collection."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docmirror.functions.elements import length, order_value
 from docmirror.functions.values import first_label, id_list
 from docmirror.operators.nesting import order_element, priced_lines, with_products
+from docmirror.operators.skew import lookup
 from docmirror.operators.staging import scratch_folder, stage
 from docmirror.sources.feeds import POSITION, stream_feeds
 from docmirror.sources.store import Store, Transaction
@@ -40,9 +41,10 @@ def append_elements(
     fresh = stage(fresh.withColumnRenamed("order_id", "id"))
 
     orders = fresh.select("id").distinct()
-    baskets = stage(with_products(orders, priced_lines(lines, products, orders)))
+    baskets = with_products(orders, priced_lines(lines, products, orders))
     parents = customers.selectExpr("id AS customer_id", "email")
-    enriched = fresh.join(parents, "customer_id", "left").join(baskets, "id")
+    owned = lookup(fresh, parents, "customer_id", "left", spread="change_id")
+    enriched = lookup(owned, baskets, "id", spread="change_id", drawn_from=fresh)
     element = order_element().alias("element")
     tx.append(ELEMENTS, enriched.select(*POSITION, "commit_day", "customer_id", "email", element))
 

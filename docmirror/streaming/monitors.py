@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from docmirror.defaults import SYNC_INTERVAL
 from docmirror.functions.times import epoch_micros, floor_time, interval, span_micros
 from docmirror.operators.keyed import union_all
+from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage
 from docmirror.operators.timeline import Timeline, nearest, total
 from docmirror.sources.feeds import CUSTOMER_FEED, ORDER_FEED, POSITION, commit_lag, stream_feeds
@@ -25,20 +26,30 @@ TRANSITIONS = "order_transitions"
 BURSTS = "bursts"
 OVERLAPS = "overlaps"
 
+_WINDOW = ["feed", "window_start"]
 
-def merge_window_counts(window: timedelta, batch: Batch, tx: Transaction) -> None:
-    """Recount the windows that the batch has rows in."""
-    key, start = ["feed", "window_start"], F.col("window_start")
-    touched = stage(batch.rows.select(*key).distinct())
-    journal = during(batch.journal, touched, start, start + interval(window))
-    changes = journal.join(touched, key, "left_semi").select(batch.rows.columns).distinct()
-    counts = changes.groupBy(*key).agg(
+
+def window_counts(changes: DataFrame) -> DataFrame:
+    """Changes, deletions, changed rows and the worst lag for each ``feed`` and ``window_start``."""
+    windows = changes.distinct().groupBy(*_WINDOW)
+    return windows.agg(
         F.count("*").alias("changes"),
         F.count("deleted_at").alias("deletions"),
         F.count_distinct("row_id").alias("changed_rows"),
         F.max("lag_micros").alias("max_lag_micros"),
     )
-    tx.replace(WINDOW_COUNTS, touched, counts)
+
+
+def merge_window_counts(window: timedelta, batch: Batch, tx: Transaction) -> None:
+    """Recount the windows that the batch has rows in."""
+    if not tx.has(WINDOW_COUNTS):
+        tx.overwrite(WINDOW_COUNTS, window_counts(batch.rows))
+        return
+
+    touched, start = stage(batch.rows.select(*_WINDOW).distinct()), F.col("window_start")
+    journal = during(batch.journal, touched, start, start + interval(window))
+    changes = journal.join(touched, _WINDOW, "left_semi").select(batch.rows.columns)
+    tx.replace(WINDOW_COUNTS, touched, window_counts(changes))
 
 
 def status_transitions(images: DataFrame, orders: DataFrame) -> DataFrame:
@@ -47,8 +58,9 @@ def status_transitions(images: DataFrame, orders: DataFrame) -> DataFrame:
     An order's row in ``orders`` has no commit time, and so precedes all its images.
     """
     states = union_all([images, orders.selectExpr("id AS order_id", "status")])
-    history = Timeline.of(states, ["order_id"], POSITION).scan(previous=nearest(F.struct("status")))
-    moves = history.rows.where("previous IS NOT NULL AND NOT (previous.status <=> status)")
+    history = Timeline.of(states, "order_id", POSITION, distinct=True)
+    steps = history.scan(previous=nearest(F.struct("status"))).rows
+    moves = steps.where("previous IS NOT NULL AND NOT (previous.status <=> status)")
     pair = F.col("previous.status").alias("from_status"), F.col("status").alias("to_status")
     return moves.groupBy("order_id", *pair).agg(
         F.count("*").alias("transitions"), F.max("committed_at").alias("last_at")
@@ -58,9 +70,10 @@ def status_transitions(images: DataFrame, orders: DataFrame) -> DataFrame:
 def merge_transitions(orders: DataFrame, batch: Batch, tx: Transaction) -> None:
     """Retrace the orders that the batch has images of."""
     touched = stage(batch.rows.select("order_id").distinct())
-    images = batch.journal.join(touched, "order_id", "left_semi").select(batch.rows.columns)
+    journal = batch.journal.select(batch.rows.columns)
+    images = lookup(journal, touched, "order_id", "left_semi", spread="change_id")
     starts = orders.join(touched.toDF("id"), "id", "left_semi")
-    tx.replace(TRANSITIONS, touched, status_transitions(images.distinct(), starts))
+    tx.replace(TRANSITIONS, touched, status_transitions(images, starts))
 
 
 def bursts(changes: DataFrame, gap: timedelta) -> DataFrame:
@@ -68,7 +81,7 @@ def bursts(changes: DataFrame, gap: timedelta) -> DataFrame:
     at = F.col("committed_at")
     opens = F.isnull("previous") | (at - F.col("previous") > interval(gap))
     timeline = (
-        Timeline.of(changes, ["customer_id"], [*POSITION, "feed"])
+        Timeline.of(changes, "customer_id", [*POSITION, "feed"], distinct=True)
         .scan(previous=nearest(at))
         .with_columns(opened_at=F.when(opens, at))
         .scan(last_opened_at=nearest(F.col("opened_at")))
@@ -85,7 +98,7 @@ def bursts(changes: DataFrame, gap: timedelta) -> DataFrame:
 def merge_bursts(gap: timedelta, batch: Batch, tx: Transaction) -> None:
     """Reopen the bursts within reach of each customer's new rows, and cut that stretch anew."""
     if not tx.has(BURSTS):
-        tx.overwrite(BURSTS, bursts(batch.rows.distinct(), gap))
+        tx.overwrite(BURSTS, bursts(batch.rows, gap))
         return
 
     def stretches(rows: DataFrame, start: str, end: str) -> DataFrame:
@@ -98,9 +111,10 @@ def merge_bursts(gap: timedelta, batch: Batch, tx: Transaction) -> None:
     covered = new.union(reopened.select("customer_id", "first_at", "last_at"))
     widened = stretches(covered, "since", "until")
 
-    changes = during(batch.journal, widened, "since", "until").join(widened, "customer_id")
+    journal = during(batch.journal, widened, "since", "until")
+    changes = lookup(journal, widened, "customer_id", spread="change_id")
     changes = changes.where("committed_at BETWEEN since AND until").select(batch.rows.columns)
-    tx.replace(BURSTS, reopened.select("customer_id", "first_at"), bursts(changes.distinct(), gap))
+    tx.replace(BURSTS, reopened.select("customer_id", "first_at"), bursts(changes, gap))
 
 
 def overlaps(changes: DataFrame, reach: timedelta) -> DataFrame:
@@ -116,7 +130,9 @@ def overlaps(changes: DataFrame, reach: timedelta) -> DataFrame:
     low, own, high, middle = range(4)
     moments = changes.where(CUSTOMER_FEED).groupBy("customer_id", "micros")
     moments = moments.agg(
-        F.lit(own).alias("kind"), F.count("*").alias("weight"), F.min("change_id").alias("first_id")
+        F.lit(own).alias("kind"),
+        F.count_distinct("change_id").alias("weight"),
+        F.min("change_id").alias("first_id"),
     )
     places = f"micros - {span}, {low}, micros, {middle}, micros + {span}, {high}"
     probes = changes.where(ORDER_FEED).selectExpr(
@@ -124,7 +140,8 @@ def overlaps(changes: DataFrame, reach: timedelta) -> DataFrame:
     )
     moment = F.expr(f"if(kind = {own}, (micros, first_id), NULL)")
     sequence = union_all([moments, probes])
-    probed = Timeline.of(sequence, ["customer_id"], ["micros", "kind", "change_id"]).scan(
+    order = ["micros", "kind", "change_id"]
+    probed = Timeline.of(sequence, "customer_id", order, distinct=True).scan(
         seen=total(F.col("weight")), earlier=nearest(moment), later=nearest(moment, after=True)
     )
 
@@ -158,7 +175,7 @@ def merge_overlaps(reach: timedelta, batch: Batch, tx: Transaction) -> None:
     away, and those depend on customer changes one cell further.
     """
     if not tx.has(OVERLAPS):
-        tx.overwrite(OVERLAPS, overlaps(batch.rows.distinct(), reach))
+        tx.overwrite(OVERLAPS, overlaps(batch.rows, reach))
         return
 
     cell, step = floor_time(F.col("committed_at"), reach), interval(reach)
@@ -169,7 +186,7 @@ def merge_overlaps(reach: timedelta, batch: Batch, tx: Transaction) -> None:
     journal = during(batch.journal, cells, "cell", F.col("cell") + step)
     nearby = journal.withColumn("cell", cell).join(cells, ["customer_id", "cell"])
     nearby = nearby.where(f"altered OR {CUSTOMER_FEED}").select(batch.rows.columns)
-    matched = stage(overlaps(nearby.distinct(), reach))
+    matched = stage(overlaps(nearby, reach))
     tx.replace(OVERLAPS, matched.select("change_id"), matched)
 
 
