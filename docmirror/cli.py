@@ -5,6 +5,7 @@ import inspect
 import logging
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -12,13 +13,14 @@ from pyspark.sql import SparkSession
 
 from docmirror import catalog
 from docmirror.defaults import BATCH_SIZE, SYNC_INTERVAL
-from docmirror.operators.staging import staging_scope
+from docmirror.operators.staging import stage, staging_scope
 from docmirror.plans.sync.engine import Mode, SyncOptions, run_full_load, run_sync
 from docmirror.plans.sync.extraction import changed_rows
 from docmirror.plans.sync.metrics import report_run
 from docmirror.plans.sync.remote import OUTBOX, RECEIPTS, deliver, run_requests
 from docmirror.session import build_session
 from docmirror.sources import document_server
+from docmirror.sources.collection import DOCUMENTS
 from docmirror.sources.database import SETTINGS_PREFIX, Database
 from docmirror.sources.state import open_state
 from docmirror.sources.store import Store
@@ -80,7 +82,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The five operating commands, followed by one command for each job of the catalog."""
+    """The operating commands, followed by one command for each job of the catalog."""
     parser = argparse.ArgumentParser(prog="docmirror", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -96,8 +98,13 @@ def build_parser() -> argparse.ArgumentParser:
     sync = command("sync", _sync)
     _add_locations(sync)
     _add_sync_options(sync)
+    sync.add_argument("--follow-moves", action="store_true", help="clear out orders that moved")
     sync.add_argument("--skip-unchanged", action="store_true", help="write only what differs")
 
+    compact = command("compact", _compact)
+    compact.add_argument("--target", required=True, help="folder of the store")
+    compact.add_argument("--table", default=DOCUMENTS, help="default: %(default)s")
+
     daemon = command("daemon", _daemon)
     daemon.add_argument("--source", required=True, help="folder of the shop tables and feeds")
     daemon.add_argument("--target", required=True, help="folder of the collection")
@@ -107,7 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_locations(send)
     _add_sync_options(send)
     send.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="operations per request")
-    send.set_defaults(skip_unchanged=False)
+    send.set_defaults(follow_moves=False, skip_unchanged=False)
 
     extract = command("extract", _extract)
     extract.add_argument("--mark", type=local_time, required=True, help="read changes after this")
@@ -167,9 +174,16 @@ def _full_load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the changes since the saved mark into the collection, and advance the mark."""
     clock, store = args.clock or datetime.now(), Store(spark, args.target)
-    shop = _source(spark, args)
-    run = run_sync(shop, store, open_state(store, args.state), clock, _sync_options(args))
-    report_run(shop, run.before, run.after, run.mark - args.lookback)
+    state, options = open_state(store, args.state), _sync_options(args)
+    shop = _source(spark, args, options.needs_rows_since(state.load(clock)))
+    run = run_sync(shop, store, state, clock, options)
+    report_run(shop, run.before, run.after, run.mark - options.lookback)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a table whole again, so that readers no longer merge its changes."""
+    with Store(spark, args.target).transaction() as tx:
+        tx.overwrite(args.table, tx.read(args.table))
 
 
 def _daemon(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -182,9 +196,10 @@ def _send(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send the changes since the saved mark to a MongoDB server, and record what it refuses."""
     clock, store = args.clock or datetime.now(), Store(spark, args.target)
     connect = document_server.mongodb(spark.conf.get(document_server.SERVER_SETTING))
-    shop, state = _source(spark, args), open_state(store, args.state)
-    requests = run_requests(shop, state.load(clock), clock, _sync_options(args), args.batch_size)
-    store.save(OUTBOX, requests)
+    state, options = open_state(store, args.state), _sync_options(args)
+    mark = state.load(clock)
+    shop = _source(spark, args, options.needs_rows_since(mark))
+    store.save(OUTBOX, run_requests(shop, mark, clock, options, args.batch_size))
     if errors := deliver(store, connect, state, clock):
         raise RuntimeError(f"{errors} errors; see the table {RECEIPTS!r} in {store.path}")
 
@@ -204,11 +219,13 @@ def _run_job(job: catalog.Job, spark: SparkSession, args: argparse.Namespace) ->
         report.show()
 
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> Shop:
+def _source(spark: SparkSession, args: argparse.Namespace, since: datetime | None = None) -> Shop:
     if args.source:
         return read_shop(spark, args.source, added_columns=True)
-    return Database.from_settings(spark.conf.getAll).read_shop(spark)
+    # A run reads each table several times, but the database is asked only once.
+    fetched = Database.from_settings(spark.conf.getAll).read_shop(spark, since)
+    return Shop(*map(stage, fetched.tables().values()))
 
 
 def _sync_options(args: argparse.Namespace) -> SyncOptions:
-    return SyncOptions(args.mode, args.lookback, args.track_products, args.skip_unchanged)
+    return SyncOptions(**{field.name: getattr(args, field.name) for field in fields(SyncOptions)})

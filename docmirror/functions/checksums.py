@@ -1,28 +1,54 @@
 """Checksums of sets of rows that ignore row order but not repeats.
 
-A row's checksum is a pair of 64-bit hashes, and a group's is their sum. Sums are combined
-before a shuffle and can be added up again, so no group is ever gathered in one place.
+A row's checksum is 128 bits of hash in four words, and a group's is their word-by-word sum.
+Sums are combined before a shuffle and can be added up again, so no group is ever sorted or
+gathered in one place.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HALVES = ("low", "high")
+_WORDS = ("a", "b", "c", "d")
 
 
 def row_checksum(*fields: Column | str) -> Column:
-    """The checksum of one row; JSON keeps nulls and field boundaries apart."""
-    text = F.to_json(F.struct(*fields))
-    return F.struct(
-        *(F.xxhash64(F.lit(half), text).cast("decimal(38,0)").alias(half) for half in _HALVES)
-    )
+    """The checksum of one row."""
+    # Spark's hash skips nulls, so each field goes along with a flag that tells them.
+    flagged = [part for field in fields for part in (field, F.isnull(field))]
+    hashes = [F.xxhash64(F.lit(seed), *flagged) for seed in range(2)]
+    halves = (F.shiftright(F.shiftleft(code, skip), 32) for code in hashes for skip in (0, 32))
+    return F.struct(*(half.alias(word) for word, half in zip(_WORDS, halves)))
 
 
 def add_checksums(checksum: Column) -> Column:
     """Aggregate the checksums of rows, or of smaller groups, into that of their group."""
-    return F.struct(*(F.coalesce(F.sum(checksum[half]), F.lit(0)).alias(half) for half in _HALVES))
+    return _by_word(lambda word: F.coalesce(F.sum(checksum[word]), F.lit(0)))
+
+
+def add_up(checksums: Column) -> Column:
+    """The checksum of a group from an array with those of its rows; a null array is empty."""
+
+    def add(total: Column, checksum: Column) -> Column:
+        return _by_word(lambda word: total[word] + checksum[word])
+
+    return or_empty(F.aggregate(checksums, _empty(), add))
+
+
+def or_empty(checksum: Column) -> Column:
+    """``checksum``, with that of no rows in place of null."""
+    return F.coalesce(checksum, _empty())
 
 
 def checksum_text(checksum: Column) -> Column:
     """A checksum as 32 hexadecimal digits."""
-    return F.md5(F.concat_ws(":", *(checksum[half].cast("string") for half in _HALVES)))
+    return F.md5(F.concat_ws(":", *(checksum[word].cast("string") for word in _WORDS)))
+
+
+def _empty() -> Column:
+    return _by_word(lambda _: F.expr("0L"))
+
+
+def _by_word(value: Callable[[str], Column]) -> Column:
+    return F.struct(*(value(word).alias(word) for word in _WORDS))

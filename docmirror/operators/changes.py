@@ -4,6 +4,7 @@ All comparisons with the mark are strict, and a null time is never after it. The
 are plain disjunctions of column comparisons, so that a database can answer them by index.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import reduce
@@ -99,10 +100,10 @@ def carried_orders(customers: DataFrame, orders: DataFrame, mark: datetime) -> D
 
 
 def flag_affected(
-    customers: DataFrame, orders: DataFrame, mark: datetime, also: DataFrame | None = None
+    customers: DataFrame, orders: DataFrame, mark: datetime, also: Sequence[DataFrame] = ()
 ) -> DataFrame:
     """Add ``_affected``: whether a customer changed, has a touched order, or is in ``also``."""
-    owners = [orders.where(touched(mark))] + ([] if also is None else [also])
+    owners = [orders.where(touched(mark)), *also]
     ids = union_all(rows.selectExpr("customer_id AS id") for rows in owners).distinct()
     flagged = flag_matches(customers, ids, "_affected")
     return flagged.withColumn(
@@ -111,7 +112,7 @@ def flag_affected(
 
 
 def affected_customers(
-    customers: DataFrame, orders: DataFrame, mark: datetime, also: DataFrame | None = None
+    customers: DataFrame, orders: DataFrame, mark: datetime, also: Sequence[DataFrame] = ()
 ) -> DataFrame:
     """The customers whose documents a run from ``mark`` sends."""
     return flag_affected(customers, orders, mark, also).where("_affected").drop("_affected")

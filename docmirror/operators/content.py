@@ -9,51 +9,58 @@ so no document is shuffled, or even built, only to be compared.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docmirror.functions.checksums import add_checksums, row_checksum
+from docmirror.functions.checksums import add_checksums, add_up, or_empty, row_checksum
 from docmirror.functions.values import first_label
-from docmirror.operators.keyed import union_all
-from docmirror.operators.nesting import priced_lines, with_products
+from docmirror.operators.nesting import PRODUCT_FIELDS, priced_lines
 from docmirror.operators.unnesting import document_heads, order_elements
 from docmirror.sources.tables import Shop
 
 
-def compare_content(shop: Shop, stored: DataFrame, narrow_lines: bool = True) -> DataFrame:
-    """For each ``_id`` on either side, the ``action`` that makes ``stored`` agree with ``shop``.
-
-    The action is ``insert``, ``remove``, ``keep`` or ``rewrite``. Every order of ``shop`` is
-    expected in the document of its customer.
-    """
+def source_checksums(shop: Shop, narrow_lines: bool = True) -> DataFrame:
+    """``_id`` and ``checksum`` of the document that each customer and its orders would give."""
     priced = priced_lines(shop.lines, shop.products, shop.orders if narrow_lines else None)
-    source = _checksums(
-        shop.customers.withColumnRenamed("id", "_id"),
-        with_products(shop.orders, priced).withColumnsRenamed(
-            {"customer_id": "_id", "id": "order_id"}
-        ),
-    )
-    elements = order_elements(stored).where("element IS NOT NULL")
-    copy = _checksums(
-        document_heads(stored),
-        elements.select("_id", "order_id", "element.status", "element.products"),
+    baskets = priced.groupBy("order_id").agg(
+        add_checksums(row_checksum(*PRODUCT_FIELDS)).alias("basket")
     )
-    sides = [source.toDF("_id", "customer", "source"), copy.toDF("_id", "document", "copy")]
-    compared = union_all(sides).groupBy("_id").agg(
-        F.expr("count_if(customer) > 0 AS customer"),
-        F.expr("count_if(document) > 0 AS document"),
-        (add_checksums(F.col("source")) == add_checksums(F.col("copy"))).alias("same"),
+    orders = shop.orders.selectExpr("customer_id AS _id", "id AS order_id", "status")
+    orders = orders.join(baskets, "order_id", "left")
+    heads = shop.customers.withColumnRenamed("id", "_id")
+    return _by_document(heads, orders.withColumn("basket", or_empty(F.col("basket"))))
+
+
+def stored_checksums(documents: DataFrame) -> DataFrame:
+    """``_id`` and ``checksum`` of each stored document."""
+    products = F.transform(
+        F.array_compact("element.products"),
+        lambda product: row_checksum(*(product[field] for field in PRODUCT_FIELDS)),
     )
+    elements = order_elements(documents).where("element IS NOT NULL")
+    orders = elements.select("_id", "order_id", "element.status", add_up(products).alias("basket"))
+    return _by_document(document_heads(documents), orders)
+
+
+def compare_content(wanted: DataFrame, found: DataFrame) -> DataFrame:
+    """For each ``_id`` among two sets of checksums, the ``action`` that makes them agree.
+
+    The action is ``insert``, ``remove``, ``keep`` or ``rewrite``.
+    """
+    both = wanted.toDF("_id", "wanted").join(found.toDF("_id", "found"), "_id", "full")
     action = first_label(
-        insert=~F.col("document"),
-        remove=~F.col("customer"),
-        keep=F.col("same"),
+        insert=F.isnull("found"),
+        remove=F.isnull("wanted"),
+        keep=F.expr("wanted = found"),
         rewrite=F.lit(True),
     )
-    return compared.where("customer OR document").select("_id", action.alias("action"))
+    return both.select("_id", action.alias("action"))
 
 
-def _checksums(heads: DataFrame, orders: DataFrame) -> DataFrame:
-    """One checksum for each head and each order, with a flag that tells the heads."""
-    head = row_checksum("name", "email", F.expr("deleted_at IS NOT NULL AS deleted"))
-    products = F.expr("sort_array(array_compact(coalesce(products, array()))) AS products")
-    return heads.select("_id", F.lit(True), head).union(
-        orders.select("_id", F.lit(False), row_checksum("order_id", "status", products))
+def _by_document(heads: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add up the checksums of each head and its orders; orders without a head go nowhere."""
+    head = row_checksum("name", "email", F.isnotnull("deleted_at"))
+    rows = heads.select("_id", F.lit(True).alias("has_head"), head.alias("checksum")).union(
+        orders.select("_id", F.lit(False), row_checksum("order_id", "status", "basket"))
+    )
+    sums = rows.groupBy("_id").agg(
+        F.bool_or("has_head").alias("has_head"), add_checksums(F.col("checksum")).alias("checksum")
     )
+    return sums.where("has_head").drop("has_head")

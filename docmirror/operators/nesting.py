@@ -162,8 +162,8 @@ def stamped(documents: DataFrame, source_fields: Sequence[str], clock: datetime)
 def build_documents(
     shop: Shop,
     clock: datetime,
-    *,
     extra_fields: DataFrame | None = None,
+    *,
     narrow_lines: bool = True,
     part_size: int | None = None,
 ) -> DataFrame:

@@ -5,13 +5,20 @@ partitioning, and otherwise gives up on every join of the plan. Joins on a key t
 hot, such as a best seller or a wholesale customer, therefore salt that key themselves.
 """
 
+from dataclasses import dataclass
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docmirror.functions.values import number_array
+
 HOT_KEY_SETTING = "spark.docmirror.hotKeyRows"
 _HOT_KEY_ROWS = 50_000
 # How many rows of a barely hot key the search for hot keys gets to see.
 _ROWS_TO_NOTICE = 500
+# Salts land on tasks by hash, so several small ones per task even out better than one.
+_SALTS_PER_TASK = 8
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -19,19 +26,40 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
 
 
-def hot_keys(rows: DataFrame, key: str) -> Column | None:
-    """A condition that picks the rows of the hot keys, or ``None`` if there are none.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of the column ``key``, by hash, and the number of salts that each needs."""
 
-    The counts are estimates, since they decide only where rows go. No more keys than there
-    are tasks can exceed a task's fair share, so no more are fetched. Null counts as a key.
-    """
-    spark, code = rows.sparkSession, F.xxhash64(key)
-    limit = hot_key_rows(spark)
-    share = min(1.0, _ROWS_TO_NOTICE / max(limit, 1))
-    counts = rows.select(key).sample(share, seed=0).groupBy(code).count()
-    heaviest = counts.where(F.col("count") > limit * share).orderBy(F.desc("count"))
-    codes = [found for found, _ in heaviest.take(_tasks(spark))]
-    return code.isin(codes) if codes else None
+    key: str
+    salts: dict[int, int]
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: str) -> "HotKeys | None":
+        """The hot keys of ``rows``, if there are any. Null counts as a key.
+
+        The counts are estimates, since they decide only where rows go. No more keys than
+        there are tasks can exceed a task's fair share, so no more are fetched.
+        """
+        limit = hot_key_rows(rows.sparkSession)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = min(1.0, _ROWS_TO_NOTICE / max(limit, 1))
+        counts = rows.select(key).sample(share, seed=0).groupBy(F.xxhash64(key)).count()
+        found = counts.where(F.col("count") > limit * share).orderBy(F.desc("count")).take(tasks)
+        if not found:
+            return None
+        rows_per_salt = sum(count for _, count in found) / (tasks * _SALTS_PER_TASK)
+        return cls(key, {code: ceil(count / rows_per_salt) for code, count in found})
+
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row has one of these keys; never null."""
+        return F.expr(f"xxhash64(`{self.key}`) IN ({', '.join(map(str, self.salts))})")
+
+    @property
+    def salt_count(self) -> Column:
+        """The number of salts of a row's key, which is 1 unless it is hot."""
+        counts = F.map_from_arrays(number_array(self.salts), number_array(self.salts.values()))
+        return F.when(self.is_hot, counts[F.xxhash64(self.key)]).otherwise(1)
 
 
 def lookup(
@@ -45,16 +73,18 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per ``key``: inner, left, semi or anti.
 
-    The rows of a hot key are dealt out to all tasks by their value of ``spread``, and its rows
-    in ``table`` are copied to each. If ``rows`` are costly to compute, hot keys are sought in
+    The rows of a hot key are dealt out to tasks by their value of ``spread``, and its rows in
+    ``table`` are copied to each. If ``rows`` are costly to compute, hot keys are sought in
     the table that they are ``drawn_from``. None are sought where Spark finds a side small.
     """
     counted = rows if drawn_from is None else drawn_from
-    if _is_small(table) or _is_small(counted) or (is_hot := hot_keys(counted, key)) is None:
+    hot = None if _is_small(table) or _is_small(counted) else HotKeys.find(counted, key)
+    if hot is None:
         return rows.join(table, key, how)
-    shares = F.when(is_hot, _tasks(rows.sparkSession)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), shares))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    if rows.schema[key].dataType != table.schema[key].dataType:
+        raise TypeError(f"{key} must have one type on both sides, or its hashes would differ")
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), hot.salt_count))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salt_count - 1)))
     return dealt.join(copies, [key, "_salt"], how).drop("_salt")
 
 
@@ -67,10 +97,6 @@ def with_children(
     return childless.unionByName(families, allowMissingColumns=True)
 
 
-def _tasks(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _is_small(rows: DataFrame) -> bool:
     """Whether Spark's own estimate puts ``rows`` within its limit for broadcasts."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

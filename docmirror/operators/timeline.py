@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from docmirror.operators.skew import hot_keys
+from docmirror.operators.skew import HotKeys
 from docmirror.operators.staging import stage
 
 _SLICE = "_slice"
@@ -62,8 +62,8 @@ class Timeline:
     ) -> "Timeline":
         """Order the rows of each ``key``; with ``distinct``, repeated rows count once."""
         sliced = None
-        if (is_hot := hot_keys(rows, key)) is not None:
-            hot, rows = rows.where(is_hot), rows.where(~is_hot)
+        if found := HotKeys.find(rows, key):
+            hot, rows = rows.where(found.is_hot), rows.where(~found.is_hot)
             ranges = (hot.distinct() if distinct else hot).repartitionByRange(key, *order)
             # Range borders come from a sample, so the slices are written before any use.
             sliced = stage(ranges.withColumn(_SLICE, F.spark_partition_id()))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from docmirror.defaults import CLOCK
 from docmirror.functions.times import instant
 from docmirror.functions.values import differs, first_label
-from docmirror.operators.changes import with_live_orders
+from docmirror.operators.changes import LIVE
 from docmirror.operators.images import latest_images, overlay
 from docmirror.operators.keyed import union_all
 from docmirror.operators.nesting import build_documents
+from docmirror.operators.staging import stage
 from docmirror.operators.timeline import Timeline, nearest, total
 from docmirror.operators.unnesting import document_sizes
 from docmirror.sources.collection import DOCUMENTS
@@ -123,7 +124,8 @@ def documents_as_of(
     Returns one row per document with its size.
     """
     feeds = read_tables(spark, data_dir, "customer_changes", "order_changes")
-    shop = with_live_orders(shop_as_of(read_shop(spark, data_dir), *feeds, moment))
+    shop = shop_as_of(read_shop(spark, data_dir), *feeds, moment)
+    shop = replace(shop, orders=stage(shop.orders.where(LIVE)))
     documents = build_documents(shop, moment, narrow_lines=False)
     written = Store(spark, target).save(DOCUMENTS, documents)
     return document_sizes(written, "name", "email", "deleted_at").selectExpr(

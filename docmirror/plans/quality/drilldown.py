@@ -49,11 +49,10 @@ def checksum_drilldown(
 
 
 def _entries(rows: DataFrame, key: str, side: str) -> DataFrame:
-    fields = (F.col(key).alias("id"), "name", "email", F.expr("deleted_at IS NULL AS live"))
     return rows.select(
         F.col(key).alias("range_start"),
         F.lit(1).alias(f"{side}_rows"),
-        row_checksum(*fields).alias(f"{side}_sum"),
+        row_checksum(key, "name", "email", F.isnull("deleted_at")).alias(f"{side}_sum"),
     )
 
 

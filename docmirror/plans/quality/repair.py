@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docmirror.defaults import CLOCK
 from docmirror.operators.changes import narrow_to, with_live_orders
-from docmirror.operators.content import compare_content
+from docmirror.operators.content import compare_content, source_checksums, stored_checksums
 from docmirror.operators.editing import Edit, upsert_documents
 from docmirror.operators.staging import stage
 from docmirror.operators.unnesting import document_sizes
@@ -22,7 +22,8 @@ def repair(shop: Shop, store: Store, clock: datetime) -> DataFrame:
     """
     version = store.version()
     stored = version.read(DOCUMENTS)
-    actions = stage(compare_content(with_live_orders(shop), stored, narrow_lines=False))
+    wanted = source_checksums(with_live_orders(shop), narrow_lines=False)
+    actions = stage(compare_content(wanted, stored_checksums(stored)))
     wrong = actions.where("action != 'keep'").select("_id")
     customers = shop.customers.join(wrong.toDF("id"), "id", "left_semi")
     rebuilt = upsert_documents(stored, narrow_to(shop, customers), clock).documents

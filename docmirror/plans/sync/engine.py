@@ -1,6 +1,7 @@
 """One incremental run, and the full load that it builds on."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from enum import StrEnum
@@ -15,15 +16,17 @@ from docmirror.operators.changes import (
     lines_of_changed_products,
     narrow_to,
     newly_deleted,
+    orders_of,
+    touched,
     with_deletions_at,
     with_live_orders,
 )
-from docmirror.operators.content import compare_content
+from docmirror.operators.content import compare_content, source_checksums, stored_checksums
 from docmirror.operators.editing import Edit, pull_orders, upsert_documents
 from docmirror.operators.nesting import build_documents
 from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage
-from docmirror.operators.unnesting import document_heads
+from docmirror.operators.unnesting import document_heads, held_orders
 from docmirror.sources.collection import DOCUMENTS, no_documents
 from docmirror.sources.state import StateFile
 from docmirror.sources.store import Store
@@ -48,19 +51,26 @@ class SyncOptions:
 
     ``lookback`` rereads that long before the mark, to catch slow transactions.
     ``track_products`` also sends customers whose live orders hold a changed product.
+    ``follow_moves`` also sends those whose document holds a changed order, which may have
+    moved to another customer.
     ``skip_unchanged`` leaves documents alone whose content is already right.
     """
 
     mode: Mode = Mode.REBUILD
     lookback: timedelta = timedelta(0)
     track_products: bool = False
+    follow_moves: bool = False
     skip_unchanged: bool = False
 
     def __post_init__(self):
         if self.lookback < timedelta(0):
             raise ValueError("a negative lookback would skip changes")
-        if self.track_products and self.mode == Mode.REPLACE:
-            raise ValueError("tracking products in replace mode would empty their documents")
+        if (self.track_products or self.follow_moves) and self.mode == Mode.REPLACE:
+            raise ValueError("sending unchanged customers in replace mode would empty their orders")
+
+    def needs_rows_since(self, mark: datetime) -> datetime | None:
+        """A run needs only customers changed after this time; ``None`` if it may need any."""
+        return None if self.track_products or self.follow_moves else mark - self.lookback
 
 
 @dataclass(frozen=True)
@@ -91,13 +101,14 @@ def run_sync(
     version = store.version()
     stored = version.read(DOCUMENTS, like=no_documents(store.spark))
 
-    found = extract(shop, since, clock, options)
+    holders = [_holders(stored, shop.orders.where(touched(since)))] if options.follow_moves else []
+    found = extract(shop, since, clock, options, holders)
     sent = _without_unchanged(found, stored) if options.skip_unchanged else found
     edit = upsert_documents(stored, sent, clock)
-    if options.mode == Mode.REPLACE:
+    if options.mode == Mode.REPLACE and version.has(DOCUMENTS):
         edit = _with_stray_removals(edit, stored, shop, found, since)
 
-    if edit.ids.isEmpty():
+    if version.has(DOCUMENTS) and edit.ids.isEmpty():
         log.info("Nothing to send since %s", since)
         after = stored
     else:
@@ -110,25 +121,29 @@ def run_sync(
 def run_full_load(shop: Shop, store: Store, state: StateFile, clock: datetime) -> DataFrame:
     """Write the whole collection anew, keeping copy-only fields, then save ``clock`` as mark."""
     version = store.version()
-    documents = build_documents(
-        with_live_orders(shop),
-        clock,
-        extra_fields=document_heads(version.read(DOCUMENTS, like=no_documents(store.spark))),
-        narrow_lines=False,
-    )
+    kept = document_heads(version.read(DOCUMENTS, like=no_documents(store.spark)))
+    documents = build_documents(with_live_orders(shop), clock, kept, narrow_lines=False)
     with version.transaction() as tx:
         tx.overwrite(DOCUMENTS, documents)
     state.save(clock)
     return tx.read(DOCUMENTS)
 
 
-def extract(shop: Shop, since: datetime, clock: datetime, options: SyncOptions) -> Shop:
+def extract(
+    shop: Shop,
+    since: datetime,
+    clock: datetime,
+    options: SyncOptions,
+    also: Sequence[DataFrame] = (),
+) -> Shop:
     """The shop cut down to the customers that a run sends and the orders that they carry.
 
-    In replace mode the deletion marks and order removals are already folded in, so that a
-    document is written once, however many operations address it.
+    Every ``customer_id`` in the tables ``also`` is sent too. In replace mode the deletion
+    marks and order removals are already folded in, so that a document is written once,
+    however many operations address it.
     """
-    also = lines_of_changed_products(shop, since) if options.track_products else None
+    if options.track_products:
+        also = [*also, lines_of_changed_products(shop, since)]
     customers = affected_customers(shop.customers, shop.orders, since, also)
     if options.mode == Mode.REBUILD:
         return narrow_to(shop, customers)
@@ -139,11 +154,17 @@ def extract(shop: Shop, since: datetime, clock: datetime, options: SyncOptions)
     return replace(shop, customers=with_deletions_at(customers, since, clock), orders=orders)
 
 
+def _holders(stored: DataFrame, orders: DataFrame) -> DataFrame:
+    held = held_orders(stored).join(orders.selectExpr("id AS order_id"), "order_id", "left_semi")
+    return held.selectExpr("_id AS customer_id")
+
+
 def _without_unchanged(found: Shop, stored: DataFrame) -> Shop:
     addressed = stored.join(found.customers.selectExpr("id AS _id"), "_id", "left_semi")
-    differing = compare_content(found, addressed).where("action != 'keep'")
-    customers = found.customers.join(differing.selectExpr("_id AS id"), "id", "left_semi")
-    return narrow_to(found, customers)
+    actions = compare_content(source_checksums(found), stored_checksums(addressed))
+    differing = actions.where("action != 'keep'").selectExpr("_id AS id")
+    customers = stage(found.customers.join(differing, "id", "left_semi"))
+    return replace(found, customers=customers, orders=stage(orders_of(customers, found.orders)))
 
 
 def _with_stray_removals(
@@ -152,5 +173,6 @@ def _with_stray_removals(
     """A deleted order also leaves a document whose customer is gone and so is never sent."""
     deleted = shop.orders.where(newly_deleted(since) & F.col("customer_id").isNotNull())
     sent = found.customers.selectExpr("id AS customer_id")
-    strays = lookup(deleted, sent, "customer_id", "left_anti", spread="id")
+    unsent = lookup(deleted, sent, "customer_id", "left_anti", spread="id")
+    strays = orders_of(document_heads(stored).selectExpr("_id AS id"), unsent)
     return edit if strays.isEmpty() else edit.plus(pull_orders(stored, stage(strays)))

@@ -41,8 +41,8 @@ def run_requests(
     The upserts already reflect the run's deletions, so the server may apply all operations
     in any order.
     """
-    if options.skip_unchanged:
-        raise ValueError("skipping unchanged documents needs a collection that Spark can read")
+    if options.skip_unchanged or options.follow_moves:
+        raise ValueError("these options need a collection that Spark can read")
     since = mark - options.lookback
     documents = build_documents(extract(shop, since, clock, options), clock)
     statements = [document_server.upsert_statements(documents)]

@@ -160,6 +160,24 @@ def sync_tracking_products(
     return _beyond_plain_run(shop, run, "only_by_products")
 
 
+def sync_following_moves(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    mark: datetime = MARK,
+    clock: datetime = CLOCK,
+) -> DataFrame:
+    """Rebuild, in one run, the changed customers and those from whom a changed order moved away.
+
+    Returns one row per rebuilt document, and says whether only a move caught it.
+    """
+    shop, store = read_shop(spark, data_dir), open_collection(spark, data_dir, target)
+    options = SyncOptions(follow_moves=True)
+    run = run_sync(shop, store, open_state(store, mark=mark), clock, options)
+    return _beyond_plain_run(shop, run, "only_by_moves")
+
+
 def sync_skip_unchanged(
     spark: SparkSession,
     data_dir: str,

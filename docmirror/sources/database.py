@@ -1,6 +1,7 @@
-"""Parallel reads of the shop tables from a relational database over JDBC."""
+"""Parallel reads and batched writes of the shop tables in a relational database, over JDBC."""
 
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from docmirror.sources.tables import Shop
 
 SETTINGS_PREFIX = "spark.docmirror.database."
 
+_RANGE_KEYS = {"customers": "id", "orders": "id", "order_products": "order_id", "products": "id"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -39,35 +42,56 @@ class Database:
             options=options,
         )
 
-    def read_table(self, spark: SparkSession, table: str, key: str = "id") -> DataFrame:
-        """Read one shop table in parallel ranges of ``key``, with the declared column types.
+    def read_table(self, spark: SparkSession, table: str, where: str | None = None) -> DataFrame:
+        """Read one shop table in parallel ranges of its key, with the declared column types.
 
-        Filters on the result are evaluated by the database. Columns beyond the declared
-        ones are kept.
+        The database evaluates the SQL condition ``where``, and filters on the result.
+        Columns beyond the declared ones are kept.
         """
+        key = _RANGE_KEYS[table]
         bounds = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}"
         lowest, highest = self._reader(spark).option("query", bounds).load().first()
         rows = self._reader(spark).load(
-            dbtable=table,
+            dbtable=f"(SELECT * FROM {table} WHERE {where}) wanted" if where else table,
             partitionColumn=key,
             lowerBound=lowest or 0,
             upperBound=highest or 0,
             numPartitions=self.connections,
         )
         declared = StructType.fromDDL(TABLES[f"shop_{table}"])
-        return rows.toDF(*(column.lower() for column in rows.columns)).withColumns(
+        return rows.toDF(*map(str.lower, rows.columns)).withColumns(
             {column.name: F.col(column.name).cast(column.dataType) for column in declared}
         )
 
-    def read_shop(self, spark: SparkSession) -> Shop:
-        """Read the four source tables."""
-        return Shop(
-            customers=self.read_table(spark, "customers"),
-            orders=self.read_table(spark, "orders"),
-            lines=self.read_table(spark, "order_products", key="order_id"),
-            products=self.read_table(spark, "products"),
+    def read_shop(self, spark: SparkSession, since: datetime | None = None) -> Shop:
+        """Read the four source tables, or only the rows that a plain run from ``since`` needs."""
+        needed = {} if since is None else _needed_rows(since)
+        return Shop(*(self.read_table(spark, table, needed.get(table)) for table in _RANGE_KEYS))
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Insert ``rows`` in parallel batches, creating the table if it is missing."""
+        writer = rows.write.format("jdbc").options(**self.options).mode("append")
+        writer.save(
+            url=self.url, dbtable=table, batchsize=self.batch_size, numPartitions=self.connections
         )
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         reader = spark.read.format("jdbc").options(**self.options)
         return reader.options(url=self.url, fetchsize=self.batch_size, preferTimestampNTZ=True)
+
+
+def _needed_rows(since: datetime) -> dict[str, str]:
+    """For each table, the condition on its rows. Spark cannot push such joins to a database."""
+    after = f"> {{ts '{since.isoformat(' ')}'}}"
+    touched = f"updated_at {after} OR deleted_at {after}"
+    customers = f"""SELECT id FROM customers
+                    WHERE created_at {after} OR updated_at {after} OR deleted_at IS NOT NULL
+                    UNION SELECT customer_id FROM orders WHERE {touched}"""
+    orders = f"customer_id IN ({customers})"
+    lines = f"order_id IN (SELECT id FROM orders WHERE {orders})"
+    return {
+        "customers": f"id IN ({customers})",
+        "orders": orders,
+        "order_products": lines,
+        "products": f"id IN (SELECT product_id FROM order_products WHERE {lines})",
+    }

@@ -6,8 +6,8 @@ a failed job shows nothing, and a job may overwrite the very table that it reads
 is ever changed or removed.
 
 A table is a list of layers. Replacing rows by key adds a layer with just the keys and the new
-rows, so it costs as much as the change and not as much as the table. Every ``MAX_LAYERS``
-layers, the table is written whole again to keep reads simple.
+rows, so it costs as much as the change and not as much as the table. At ``MAX_LAYERS``, all
+layers but the first are written again as one; overwriting the table leaves a single layer.
 """
 
 import json
@@ -15,6 +15,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from functools import partial, reduce
+from typing import Literal
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,23 +70,24 @@ class Version:
             tx.commit()
 
     def _read_layers(self, table: dict) -> DataFrame:
+        """The rows of all layers whose key no later layer removes."""
+        rows = self._stacked(table, "rows")
+        if len(table["layers"]) > 1:
+            removed = self._stacked(table, "removed")
+            same_key = [rows[column] == removed[column] for column in table["key"]]
+            rows = rows.join(removed, [*same_key, removed["_layer"] > rows["_layer"]], "left_anti")
+        return rows.drop("_layer")
+
+    def _stacked(self, table: dict, kind: Literal["rows", "removed"]) -> DataFrame:
         schema = StructType.fromJson(table["schema"])
-        if len(table["layers"]) == 1:
-            return self._read_folders(table["layers"][0]["rows"], schema)
-
-        def stacked(kind: str, columns: StructType) -> DataFrame:
-            layers = (
-                self._read_folders(layer[kind], columns).withColumn("_layer", F.lit(depth))
-                for depth, layer in enumerate(table["layers"])
-                if layer[kind]
-            )
-            return reduce(DataFrame.unionByName, layers)
-
-        rows = stacked("rows", schema)
-        removed = stacked("removed", StructType([schema[column] for column in table["key"]]))
-        same_key = [rows[column] == removed[column] for column in table["key"]]
-        later = removed["_layer"] > rows["_layer"]
-        return rows.join(removed, [*same_key, later], "left_anti").drop("_layer")
+        if kind == "removed":
+            schema = StructType([schema[column] for column in table["key"]])
+        layers = (
+            self._read_folders(layer[kind], schema).withColumn("_layer", F.lit(depth))
+            for depth, layer in enumerate(table["layers"])
+            if layer[kind]
+        )
+        return reduce(DataFrame.unionByName, layers)
 
     def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
         paths = [f"{self.store.path}/{folder}" for folder in folders]
@@ -125,17 +127,16 @@ class Transaction(Version):
     ) -> None:
         """Remove all rows that match one of ``keys``, which hold no nulls, then add ``rows``."""
         table = self._tables.get(name)
-        kept = self.read(name, like=rows)
-        kept = kept.join(keys, keys.columns, "left_anti").select(kept.columns)
-        combined = kept.unionByName(rows, allowMissingColumns=True)
-        if (
-            table is None
-            or len(table["layers"]) >= MAX_LAYERS
-            or table.get("key", keys.columns) != keys.columns
-        ):
-            self.overwrite(name, combined, partition_by)
+        whole = _replaced(self.read(name, like=rows), keys, rows)
+        if table is None or table.get("key", keys.columns) != keys.columns:
+            self.overwrite(name, whole, partition_by)
             return
-        table.update(schema=combined.schema.jsonValue(), key=keys.columns)
+        table.update(schema=whole.schema.jsonValue(), key=keys.columns)
+        if len(table["layers"]) >= MAX_LAYERS:
+            changes = {**table, "layers": table["layers"][1:]}
+            rows = _replaced(self._read_layers(changes), keys, rows)
+            keys = self._stacked(changes, "removed").select(keys.columns).union(keys).distinct()
+            del table["layers"][1:]
         table["layers"].append(
             {"rows": [self._write(name, rows, partition_by)], "removed": [self._write(name, keys)]}
         )
@@ -209,3 +210,8 @@ class Store:
             else:
                 step //= 2
         return latest
+
+
+def _replaced(table: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    kept = table.join(keys, keys.columns, "left_anti").select(table.columns)
+    return kept.unionByName(rows, allowMissingColumns=True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from docmirror.defaults import CLOCK
 from docmirror.functions.elements import length, order_value
 from docmirror.functions.values import first_label, money_total
-from docmirror.operators.changes import LIVE, narrow_to, with_live_orders
+from docmirror.operators.changes import LIVE, narrow_to
 from docmirror.operators.editing import upsert_documents, upsert_fields
 from docmirror.operators.images import as_rows, newer_images, overlay
 from docmirror.operators.keyed import flag_matches, union_all
@@ -59,7 +59,8 @@ def merge_documents(shop: Shop, clock: datetime, batch: Batch, tx: Transaction)
         orders=overlay(shop.orders, tx.read(LATEST_ORDERS), "order_id"),
     )
     if not tx.has(DOCUMENTS):
-        tx.overwrite(DOCUMENTS, build_documents(with_live_orders(now), clock, narrow_lines=False))
+        everyone = replace(now, orders=stage(now.orders.where(LIVE)))
+        tx.overwrite(DOCUMENTS, build_documents(everyone, clock, narrow_lines=False))
         return
 
     former = orders_before.join(orders.selectExpr("order_id AS id"), "id", "left_semi")

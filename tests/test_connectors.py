@@ -23,10 +23,10 @@ from tests.support.tables import assert_same_rows, frame, rows_of, run_sql
 @pytest.fixture(scope="module")
 def database(spark, odd_dir):
     """The odd shop in a Derby database that lives in the session's own memory."""
-    url = f"jdbc:derby:memory:shop{uuid4().hex};create=true"
+    embedded = Database(f"jdbc:derby:memory:shop{uuid4().hex};create=true", connections=3)
     for name, rows in read_shop(spark, odd_dir).tables().items():
-        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, name)
-    return Database(url, connections=3)
+        embedded.append(name, rows.toDF(*map(str.upper, rows.columns)))
+    return embedded
 
 
 def answering(reply):
@@ -69,12 +69,16 @@ def test_only_changed_rows_leave_the_database(spark, database, capsys):
     assert ") Filter" not in plan
 
 
-def test_a_run_from_the_database_equals_a_run_from_files(spark, odd_dir, database):
+@pytest.mark.parametrize("mode", list(Mode))
+def test_a_run_on_just_the_needed_rows_equals_a_run_on_all_files(spark, odd_dir, database, mode):
     def synced(shop):
         store = open_collection(spark, odd_dir, None)
-        return rows_of(run_sync(shop, store, open_state(store, mark=MARK), CLOCK).after)
+        state = open_state(store, mark=CLOCK)
+        return rows_of(run_sync(shop, store, state, CLOCK, SyncOptions(mode)).after)
 
-    assert_same_rows(synced(database.read_shop(spark)), synced(read_shop(spark, odd_dir)))
+    needed, whole = database.read_shop(spark, since=CLOCK), read_shop(spark, odd_dir)
+    assert needed.lines.count() < whole.lines.count()
+    assert_same_rows(synced(needed), synced(whole))
 
 
 @pytest.mark.parametrize("direction", [1, -1])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from docmirror.operators.bloom import KeyFilter
 from docmirror.operators.components import connected_components
 from docmirror.operators.numbering import numbered
-from docmirror.operators.skew import HOT_KEY_SETTING, hot_keys, lookup, with_children
+from docmirror.operators.skew import HOT_KEY_SETTING, HotKeys, lookup, with_children
 from docmirror.operators.ticks import Ticks
 from docmirror.operators.timeline import Timeline, greatest, least, nearest, total
 from docmirror.operators.waiting import release_turns
@@ -48,10 +48,10 @@ def skewed(unaided):
     return unaided.range(9000).selectExpr("id", key)
 
 
-def test_hot_keys_picks_the_heavy_keys_and_null(skewed):
-    hot = skewed.where(hot_keys(skewed, "key")).select("key").distinct()
+def test_hot_keys_are_the_heavy_ones_and_may_be_null(skewed):
+    hot = skewed.where(HotKeys.find(skewed, "key").is_hot).select("key").distinct()
     assert {key for (key,) in hot.collect()} == {1, None}
-    assert hot_keys(skewed, "id") is None
+    assert HotKeys.find(skewed, "id") is None
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

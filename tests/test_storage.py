@@ -67,15 +67,19 @@ def test_replacing_rows_writes_only_those_rows(spark, store):
     assert sorted(spark.read.parquet(f"{store.path}/{name}").count() for name in added) == [2, 3]
 
 
-def test_layers_are_folded_once_there_are_too_many(spark, store, monkeypatch):
+def test_many_changes_are_folded_into_one_without_rewriting_the_table(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_LAYERS", 3)
-    store.save("table", labelled(spark, 0, 5, "a"))
-    for start, label, expected in [(1, "b", "abbaa"), (2, "c", "abcca"), (3, "d", "abcdd")]:
+    store.save("table", labelled(spark, -1, 5, "a"))
+    with store.transaction() as tx:
+        tx.remove("table", spark.range(-1, 0))
+    steps = [(1, "b", "abbaa"), (2, "c", "abcca"), (3, "d", "abcdd"), (0, "e", "eecdd")]
+    for start, label, expected in steps:
         with store.transaction() as tx:
             rows = labelled(spark, start, start + 2, label)
             tx.replace("table", rows.select("id"), rows)
         assert labels(store.read("table")) == expected
-    assert len(store.version().folders()) == 1
+    assert len(store.version().folders()) == 3
+    assert store.version(1).folders() < store.version().folders()
 
 
 def test_a_removed_key_can_be_appended_again_with_a_new_column(spark, store):

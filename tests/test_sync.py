@@ -134,6 +134,28 @@ def test_increments_add_up_to_a_full_load(spark, shop, store, state):
     assert_same_rows(rows_of(store.read(DOCUMENTS)), rows_of(loaded))
 
 
+@pytest.mark.parametrize(("follow_moves", "left_behind"), [(False, [10, 11]), (True, [10])])
+def test_a_moved_order_leaves_only_on_request(shop, store, state, follow_moves, left_behind):
+    run_full_load(shop, store, state, MARK)
+    orders = shop.orders.where("id != 13").withColumn("customer_id", F.expr("if(id < 11, 1, 2)"))
+    options = SyncOptions(follow_moves=follow_moves)
+    run = run_sync(replace(shop, orders=orders), store, state, CLOCK, options)
+    assert order_ids(run.after) == {1: left_behind, 2: [11, 20]}
+
+
+def test_skipping_does_not_change_what_a_sent_document_holds(spark, store, state):
+    shop = shop_of(spark, [{**CUSTOMERS[0], "updated_at": NEW}], ORDERS)
+    options = SyncOptions(Mode.REPLACE, skip_unchanged=True)
+    assert order_ids(run_sync(shop, store, state, CLOCK, options).after) == {1: [11, 12]}
+
+
+def test_a_deleted_order_leaves_the_document_of_a_vanished_customer(spark, store, state):
+    run_full_load(shop_of(spark, CUSTOMERS, ORDERS), store, state, MARK)
+    remains = shop_of(spark, orders=[{**ORDERS[0], "deleted_at": NEW}])
+    run = run_sync(remains, store, state, CLOCK, SyncOptions(Mode.REPLACE))
+    assert order_ids(run.after) == {1: [11], 2: [20]}
+
+
 def test_the_hash_follows_the_content_and_not_the_clock(shop, store, state):
     def hashes(source, clock):
         return dict(run_full_load(source, store, state, clock).select("_id", "_hash").collect())
