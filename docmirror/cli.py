@@ -100,6 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_sync_options(sync)
     sync.add_argument("--follow-moves", action="store_true", help="clear out orders that moved")
     sync.add_argument("--skip-unchanged", action="store_true", help="write only what differs")
+    sync.add_argument("--no-report", action="store_true", help="save the scan for the run's counts")
 
     compact = command("compact", _compact)
     compact.add_argument("--target", required=True, help="folder of the store")
@@ -177,7 +178,8 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     state, options = open_state(store, args.state), _sync_options(args)
     shop = _source(spark, args, options.needs_rows_since(state.load(clock)))
     run = run_sync(shop, store, state, clock, options)
-    report_run(shop, run.before, run.after, run.mark - options.lookback)
+    if not args.no_report:
+        report_run(shop, run.before, run.after, run.mark - options.lookback)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:

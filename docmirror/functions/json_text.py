@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from docmirror.functions.times import iso_text
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NEEDS_ESCAPE = r'[^ -~]|["\\]'
+# Printable ASCII but for the quote and the backslash.
+_NEEDS_NO_ESCAPE = r"\A[ !#-\[\]-~]*\z"
 _ESCAPE_OR_PLAIN_RUN = r"\\u[0-9A-F]{4}|\\.|[^\\]+"
 
 
@@ -30,13 +31,13 @@ def parse_object(text: Column) -> Column:
 def portable_string(text: Column) -> Column:
     """A text as a JSON string in plain ASCII with lower-case escapes, or ``null``."""
     in_array = F.to_json(F.array(text), {"writeNonAsciiCharacterAsCodePoint": "true"})
-    escaped = F.substring(in_array, 2, F.length(in_array) - 2)
+    escaped = F.btrim(in_array, F.lit("[]"))
     pieces = F.transform(
         F.regexp_extract_all(escaped, F.lit(_ESCAPE_OR_PLAIN_RUN), 0),
         lambda piece: F.when(piece.startswith("\\u"), F.lower(piece)).otherwise(piece),
     )
     lowered = F.replace(F.array_join(pieces, ""), F.lit("\x7f"), F.lit("\\u007f"))
-    return F.when(text.rlike(_NEEDS_ESCAPE), lowered).otherwise(_quoted(text))
+    return F.when(~text.rlike(_NEEDS_NO_ESCAPE), lowered).otherwise(_quoted(text))
 
 
 def portable_time(time: Column) -> Column:

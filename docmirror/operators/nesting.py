@@ -113,8 +113,7 @@ class Parts:
             raise ValueError("a part must hold at least one order")
         counts = rows.groupBy("_id").count().where(F.col("count") > size)
         if counts.isEmpty():
-            in_one_part = rows.selectExpr("*", "1L AS _part")
-            return cls(as_single_parts(heads), in_one_part, tuple(order), False)
+            return cls(as_single_parts(heads), rows, tuple(order), False)
 
         large = stage(counts.selectExpr("_id", f"(count - 1) div {size} + 1 AS _parts"))
         overflow, ordinary = (
@@ -138,12 +137,11 @@ class Parts:
         """
         rows = self.rows if rows is None else rows
         slots = rows.withColumn("_slot", F.struct(*self.order, element.alias("_item")))
-        arrays = slots.groupBy("_id", "_part").agg(
-            F.expr("sort_array(collect_list(_slot))._item AS orders")
-        )
-        return self.heads.join(arrays, ["_id", "_part"], "left").withColumn(
-            "orders", F.coalesce("orders", F.array())
-        )
+        # Spark drops a constant from a join's key but not from a group's, and would reshuffle.
+        key = ["_id", "_part"] if self.overflowing else ["_id"]
+        arrays = slots.groupBy(key).agg(F.expr("sort_array(collect_list(_slot))._item AS orders"))
+        nested = self.heads.join(arrays, key, "left")
+        return nested.select(*self.heads.columns, F.coalesce("orders", F.array()).alias("orders"))
 
 
 def cut_orders(heads: DataFrame, orders: DataFrame, size: int | None = None) -> Parts:

@@ -4,10 +4,12 @@ An interval lasts from one good run to the next, and holds what that next run wo
 The normal number of changes is learned for each hour of the day as a median over days, and
 the normal shares of deletions and of slow commits as medians of the daily shares, so that an
 incident does not become the norm. Each count is then scored by how many standard deviations
-it lies above its expectation.
+it lies above its expectation. Changes that come in bursts vary more than independent ones, so
+the size of a deviation is learned as well.
 """
 
 from datetime import datetime, timedelta
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ _HOUR = span_micros(timedelta(hours=1))
 _COUNTS = ("changes", "deletions", "slow_commits")
 # How far ordinary days differ from one another, as a share of the expected count.
 _ORDINARY_SWING = 0.25
+# This share of all intervals is taken to be ordinary.
+_ORDINARY_SHARE = 0.95
 
 
 def score_intervals(
@@ -46,7 +50,7 @@ def score_intervals(
         "coalesce(median(deletions / changes), 0)", "coalesce(median(slow_commits / changes), 0)"
     ).first()
 
-    intervals = (
+    intervals = stage(
         good_runs.runs.join(_expected_changes(good_runs.runs, cells), "run_id", "left")
         .join(cells.groupBy("run_id").agg(*sums), "run_id", "left")
         .select(
@@ -57,11 +61,12 @@ def score_intervals(
             F.expr("round(coalesce(expected_changes, 0), 3) AS expected_changes"),
         )
     )
-    scores = {
-        "volume": _excess(F.col("changes"), F.col("expected_changes")),
-        "deletion": _excess(F.col("deletions"), F.col("changes") * deleted_share),
-        "lag": _excess(F.col("slow_commits"), F.col("changes") * slow_share),
-    }
+    scores = _calibrated(
+        intervals,
+        volume=_excess(F.col("changes"), F.col("expected_changes")),
+        deletion=_excess(F.col("deletions"), F.col("changes") * deleted_share),
+        lag=_excess(F.col("slow_commits"), F.col("changes") * slow_share),
+    )
     reasons = all_labels(**{name: score > threshold for name, score in scores.items()})
     return intervals.select(
         "*",
@@ -110,4 +115,12 @@ def _expected_changes(runs: DataFrame, cells: DataFrame) -> DataFrame:
 def _excess(count: Column, expected: Column) -> Column:
     """Standard deviations above ``expected``, allowing for counting noise and ordinary swing."""
     variance = 1 + expected + F.pow(expected * _ORDINARY_SWING, 2)
-    return F.round((count - expected) / F.sqrt(variance), 3)
+    return (count - expected) / F.sqrt(variance)
+
+
+def _calibrated(intervals: DataFrame, **scores: Column) -> dict[str, Column]:
+    """Shrink each score until ordinary intervals spread no wider than a normal distribution."""
+    normal_reach = NormalDist().inv_cdf(_ORDINARY_SHARE)
+    reaches = (F.percentile(score, _ORDINARY_SHARE) for score in scores.values())
+    scales = intervals.select(*(F.greatest(reach / normal_reach, F.lit(1)) for reach in reaches))
+    return {name: F.round(scores[name] / scale, 3) for name, scale in zip(scores, scales.first())}

@@ -57,6 +57,7 @@ def deliver(
     store: Store, connect: document_server.Connect, state: StateFile, clock: datetime
 ) -> int:
     """Send the store's outbox and return the number of errors; only without any, move the mark."""
+    document_server.ensure_indexes(connect)
     receipts = store.save(RECEIPTS, document_server.send(store.read(OUTBOX), connect))
     if errors := refusals(receipts).count():
         log.error("The server reported %d errors; the mark stays where it was", errors)

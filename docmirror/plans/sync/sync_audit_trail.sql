@@ -1,0 +1,31 @@
+-- What one run in rebuild mode changes in the fields and orders of each document.
+WITH affected AS (
+    SELECT id, name, email,
+           replace(strftime(deleted_at, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS deleted
+    FROM shop_customers
+    WHERE greatest(created_at, updated_at) > '2025-06-16' OR deleted_at IS NOT NULL OR id IN (
+        SELECT customer_id FROM shop_orders WHERE greatest(updated_at, deleted_at) > '2025-06-16')
+), elements AS (
+    SELECT _id, generate_subscripts(orders, 1) AS pos, unnest(orders) AS e FROM customer_docs
+), stored AS (
+    SELECT _id AS customer_id, coalesce(e.order_id, e.id) AS order_id, e.status FROM elements
+    WHERE order_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY _id, order_id ORDER BY pos) = 1
+), live AS (
+    SELECT customer_id, id AS order_id, status FROM shop_orders WHERE deleted_at IS NULL
+), changes (customer_id, change, order_id, old_value, new_value) AS (
+    SELECT c.id, field, NULL::bigint, was, now
+    FROM affected c LEFT JOIN customer_docs d ON d._id = c.id, LATERAL (
+        VALUES ('name', d.name, c.name), ('email', d.email, c.email),
+               ('deleted_at', d.deleted_at, c.deleted)) fields (field, was, now)
+    WHERE was IS DISTINCT FROM now
+    UNION ALL
+    SELECT customer_id,
+           CASE WHEN stored.order_id IS NULL THEN 'order_added'
+                WHEN live.order_id IS NULL THEN 'order_removed'
+                WHEN stored.status IS DISTINCT FROM live.status THEN 'order_status' END,
+           order_id, stored.status, live.status
+    FROM stored FULL JOIN live USING (customer_id, order_id)
+    WHERE customer_id IN (SELECT id FROM affected)
+)
+SELECT *, TIMESTAMP '2025-06-30 12:00' AS synced_at FROM changes WHERE change IS NOT NULL

@@ -8,6 +8,8 @@ The functions that tasks run are nested, and so travel by value: executors need
 this library.
 """
 
+import json
+import logging
 from collections.abc import Callable
 from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 
 from docmirror.defaults import BATCH_SIZE
 
+log = logging.getLogger(__name__)
+
 Connect = Callable[[], AbstractContextManager[Callable[[str], str]]]
 """Opens a connection: a function from a command to the server's reply, both in JSON."""
 
@@ -27,6 +31,9 @@ SERVER_SETTING = "spark.docmirror.server.secretUri"
 COLLECTION = "customers"
 OVERFLOW_COLLECTION = "customers_overflow"
 
+# The indexed fields of the collection, and whether their values must be unique.
+INDEXES = {"email": True, "synced_at": False, "deleted_at": False, "_hash": False}
+
 # Half of the 16 MiB that a server accepts in one command, as BSON can be larger than JSON.
 MAX_REQUEST_BYTES = 8 * 1024 * 1024
 
@@ -50,8 +57,23 @@ def mongodb(uri: str) -> Connect:
     return lambda: contextmanager(connection)()
 
 
+def ensure_indexes(connect: Connect) -> None:
+    """Create missing indexes. One that the documents violate must not stop the run to heal them."""
+    with connect() as execute:
+        for name, unique in INDEXES.items():
+            index = {"key": {name: 1}, "name": f"{name}_1", "unique": unique}
+            try:
+                execute(json.dumps({"createIndexes": COLLECTION, "indexes": [index]}))
+            except Exception:
+                log.warning("The index on %s could not be created", name, exc_info=True)
+
+
 def upsert_statements(documents: DataFrame) -> DataFrame:
-    """Set every field of each document; later parts go to the overflow collection."""
+    """Set every field of each document.
+
+    Later parts go to the overflow collection, where only those up to the document's current
+    ``_parts`` are valid.
+    """
     fields = F.struct(*(column for column in documents.columns if column != "_id"))
     change = F.struct(fields.alias("$set"))
     first = F.col("_part") == 1

@@ -38,11 +38,11 @@ class SharedPath:
         if self.exists():
             raise FileExistsError(self._path.toString())
         draft = self._write_draft(text)
-        if self._mounted:
-            os.link(draft.toUri().getPath(), self._path.toUri().getPath())
+        try:
+            if not (self._mounted and self._link_from(draft)):
+                self._rename_from(draft, "NONE")
+        finally:
             self._fs.delete(draft, False)
-        else:
-            self._rename_from(draft, "NONE")
 
     def replace(self, text: str) -> None:
         """Give the file new content in one step, so that readers never see a mix."""
@@ -62,6 +62,16 @@ class SharedPath:
             stream.close()
         return draft
 
+    def _link_from(self, draft) -> bool:
+        """Unlike a rename on a mounted disk, a link never overwrites; false if there are none."""
+        try:
+            os.link(draft.toUri().getPath(), self._path.toUri().getPath())
+        except FileExistsError:
+            raise
+        except OSError:
+            return False
+        return True
+
     def _rename_from(self, draft, mode: str) -> None:
         rename = self._hadoop.Options.Rename
         options = self._spark.sparkContext._gateway.new_array(rename, 1)

@@ -33,7 +33,7 @@ def answering(reply):
     """A made-up server that answers each list of updates with ``reply(updates)``."""
 
     def execute(command):
-        return json.dumps(reply(json.loads(command)["updates"]))
+        return json.dumps(reply(json.loads(command).get("updates", [])))
 
     return lambda: nullcontext(execute)
 
@@ -124,6 +124,20 @@ def test_later_parts_of_a_document_go_to_the_overflow_collection(spark):
     ]
 
 
+def test_an_index_that_cannot_be_built_does_not_stop_the_others(caplog):
+    built = []
+
+    def execute(command):
+        (index,) = json.loads(command)["indexes"]
+        if index["unique"]:
+            raise RuntimeError("two documents share an email")
+        built.extend(index["key"])
+
+    document_server.ensure_indexes(lambda: nullcontext(execute))
+    assert built == ["synced_at", "deleted_at", "_hash"]
+    assert "index on email" in caplog.text
+
+
 def test_refusals_are_reported_and_hold_the_mark_back(spark, tmp_path):
     def refusing_customer_two(updates):
         keys = [update["q"]["_id"] for update in updates]

@@ -89,7 +89,8 @@ def test_the_forecast_does_not_look_ahead(spark, sample_dir, tmp_path):
     assert_same_rows(*map(rows_of, forecasts))
 
 
-def test_planted_incidents_are_flagged_but_an_outage_with_normal_traffic_is_not(spark, tmp_path):
+@pytest.mark.parametrize("burst", [1, 5])
+def test_planted_incidents_are_flagged_but_outages_and_usual_bursts_are_not(spark, tmp_path, burst):
     flood, mass_deletion, slow_commits, outage = 100, 400, 700, range(500, 530)
     chance, runs, changes = random.Random(0), [], []
     for number in range(1, 3 * 288):
@@ -99,19 +100,18 @@ def test_planted_incidents_are_flagged_but_an_outage_with_normal_traffic_is_not(
         for _ in range(200 if number == flood else chance.randint(15, 25)):
             at = start - chance.random() * SYNC_INTERVAL
             deleted = chance.random() < (0.9 if number == mass_deletion else 0.03)
-            changes.append(
-                {
-                    "change_id": len(changes),
-                    "order_id": len(changes),
-                    "committed_at": at,
-                    "updated_at": at - timedelta(seconds=900 if number == slow_commits else 1),
-                    "deleted_at": at if deleted else None,
-                }
-            )
+            stamp = at - timedelta(seconds=900 if number == slow_commits else 1)
+            image = {"committed_at": at, "updated_at": stamp, "deleted_at": at if deleted else None}
+            changes += [image] * burst
+    changes = [dict(image, change_id=key, order_id=key) for key, image in enumerate(changes)]
     data_dir = write_tables(tmp_path, {"sync_runs": runs, "order_changes": changes})
     flagged = flag_unusual_sync_windows(spark, data_dir).where("unusual")
     expected = {flood: "volume", mass_deletion: "deletion", slow_commits: "lag"}
-    assert dict(flagged.select("run_id", "reasons").collect()) == expected
+    found = dict(flagged.select("run_id", "reasons").collect())
+    assert expected.items() <= found.items()
+    false_alarms = found.keys() - expected.keys()
+    assert outage.stop not in false_alarms
+    assert len(false_alarms) <= (0 if burst == 1 else len(runs) / 100)
 
 
 def test_intervals_hold_each_seen_change_once(spark, any_dir):

@@ -1,6 +1,7 @@
 """Stores, the state file, staging and dumps."""
 
 import json
+import os
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -58,6 +59,15 @@ def test_of_two_writers_on_one_version_the_second_fails(spark, store):
     assert labels(store.read("table")) == "a"
 
 
+def test_commits_work_on_a_disk_without_hard_links(spark, store, monkeypatch):
+    def refuse(*_):
+        raise PermissionError("links are not supported")
+
+    monkeypatch.setattr(os, "link", refuse)
+    store.save("table", labelled(spark, 0, 1, "a"))
+    assert labels(store.read("table")) == "a"
+
+
 def test_replacing_rows_writes_only_those_rows(spark, store):
     store.save("table", labelled(spark, 0, 5, "a"))
     with store.transaction() as tx:
