@@ -3,8 +3,9 @@
 A *claim* succeeds if nobody else holds the address at that moment, which depends on earlier
 claims of other customers, and so on without limit. Most claims are decided without replaying
 anything: one is refused if an earlier hold is sure to last beyond it, and granted if none
-can. That disposes of popular addresses and busy customers. What stays open falls into
-independent groups, which are replayed in order, side by side.
+can. That disposes of most claims on popular addresses and by busy customers. What stays open
+falls into independent groups, which are replayed side by side. Within a group each outcome may
+hang on the one before, so its claims pass through one task in order.
 
 An *event* is a stored email or a claim. ``place`` is where it stands in the sequence, and
 ``until`` the place by which its customer has certainly moved on to another address.
@@ -20,9 +21,10 @@ from docmirror.operators.components import link_by_shared_value
 from docmirror.operators.keyed import union_all
 from docmirror.operators.skew import hot_key_rows, lookup
 from docmirror.operators.staging import stage
-from docmirror.operators.timeline import Timeline, greatest, least, nearest
+from docmirror.operators.timeline import Timeline, greatest, least, nearest, total
 
-_MAX_SETTLING_PASSES = 6
+# A further pass is worth its shuffles while the last one decided this share of the open claims.
+_WORTHWHILE_SHARE = 0.1
 _BEFORE_ALL = f"array({-(2**62)}L, 0L)"
 _AFTER_ALL = f"array({2**62}L, 0L)"
 
@@ -42,16 +44,17 @@ def refused_claims(customers: DataFrame, claims: DataFrame) -> DataFrame:
     )
     events = stage(events.withColumn("until", F.expr(_AFTER_ALL)))
 
-    refused = []
-    for _ in range(_MAX_SETTLING_PASSES):
+    refused, few = [], hot_key_rows(events.sparkSession)
+    while True:
         settled = stage(_settle(_contested(events)))
         refused.append(settled.where("state = 'refused'").selectExpr("place[1] AS statement_id"))
         events = settled.where("state != 'refused'")
-        still_open = events.where("state = 'open'").count()
-        if still_open <= hot_key_rows(events.sparkSession):
+        progress = settled.selectExpr("count_if(was_open)", "count_if(state = 'open')")
+        were_open, are_open = progress.first()
+        if are_open <= few or were_open - are_open < _WORTHWHILE_SHARE * were_open:
             break
-    if still_open:
-        refused.append(stage(_replay(_contested(events))))
+    if are_open:
+        refused.append(stage(_replay(_in_groups(_contested(events)))))
     return union_all(refused)
 
 
@@ -74,53 +77,57 @@ def _contested(events: DataFrame) -> DataFrame:
 
 
 def _settle(events: DataFrame) -> DataFrame:
+    """Decide the open claims whose outcome does not depend on other open ones."""
     by_email = Timeline.of(events, "email", ["place", "id"]).scan(
         surely_held=greatest(F.expr("if(state = 'granted', at_least_until, NULL)")),
         maybe_held=greatest(F.col("until")),
         highest_holder=greatest(F.col("id")),
         lowest_holder=least(F.col("id")),
+        stored_holders=total(F.expr(f"int(place = {_BEFORE_ALL})")),
     )
+    is_open = F.col("state") == "open"
+    is_free = F.expr("maybe_held IS NULL OR maybe_held < place")
+    has_no_rival = F.expr("highest_holder = id AND lowest_holder = id")
+    is_sole_holder = F.expr("surely_held = place AND stored_holders <= 1")
     state = first_label(
-        refused=F.expr("state = 'open' AND surely_held > place"),
-        granted=F.expr(
-            """state = 'granted' OR maybe_held IS NULL OR maybe_held < place
-               OR (highest_holder = id AND lowest_holder = id)"""
-        ),
+        refused=is_open & F.expr("surely_held > place"),
+        granted=~is_open | is_free | has_no_rival | is_sole_holder,
         open=F.lit(True),
     )
-    return by_email.rows.select("id", "email", "place", state.alias("state"), "until")
+    return by_email.rows.select(
+        "id", "email", "place", "until", is_open.alias("was_open"), state.alias("state")
+    )
+
+
+def _in_groups(events: DataFrame) -> DataFrame:
+    """Add ``group`` so that no two groups share a customer or an email; a few events need one."""
+    if events.count() <= hot_key_rows(events.sparkSession):
+        return events.withColumn("group", F.lit(0))
+    components = link_by_shared_value(events.select("id", "email").distinct(), "id", "email")
+    linked = lookup(events, components, "id", "left", spread="place")
+    return linked.withColumn("group", F.coalesce("component", "id"))
 
 
 def _replay(events: DataFrame) -> DataFrame:
     """Stream each group's events in order; only its current holds are kept in memory."""
 
     def replay(batches):
-        group, holders, email_of = None, {}, {}
+        current, holders, email_of = None, {}, {}
         for batch in batches:
             refused = []
-            for event in batch.to_pylist():
-                if event["group"] != group:
-                    group, holders, email_of = event["group"], {}, {}
-                customer, holds = event["id"], holders.setdefault(event["email"], {})
-                if event["state"] == "open":
-                    others = (until for holder, until in holds.items() if holder != customer)
-                    if any(until > event["place"] for until in others):
-                        refused.append(event["place"][1])
+            for group, customer, email, place, until, state in zip(*batch.to_pydict().values()):
+                if group != current:
+                    current, holders, email_of = group, {}, {}
+                holds = holders.setdefault(email, {})
+                if state == "open":
+                    if any(end > place for holder, end in holds.items() if holder != customer):
+                        refused.append(place[1])
                         continue
                     holds.clear()
                 holders.get(email_of.get(customer), {}).pop(customer, None)
-                holds[customer], email_of[customer] = event["until"], event["email"]
+                holds[customer], email_of[customer] = until, email
             yield pyarrow.record_batch({"statement_id": pyarrow.array(refused, pyarrow.int64())})
 
-    grouped = _in_groups(events).select("group", "id", "email", "place", "until", "state")
-    in_order = grouped.repartition("group").sortWithinPartitions("group", "place")
+    narrow = events.select("group", "id", "email", "place", "until", "state")
+    in_order = narrow.repartition("group").sortWithinPartitions("group", "place")
     return in_order.mapInArrow(replay, "statement_id bigint")
-
-
-def _in_groups(events: DataFrame) -> DataFrame:
-    """Add ``group`` so that no two groups share a customer or an email; a few events need one."""
-    if events.count() <= hot_key_rows(events.sparkSession):
-        return events.withColumn("group", F.lit(0))
-    components = link_by_shared_value(events.select("id", "email").distinct(), "id", "email")
-    linked = lookup(events, components, "id", "left", spread="place")
-    return linked.withColumn("group", F.coalesce("component", "id"))

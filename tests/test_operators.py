@@ -3,6 +3,7 @@
 import random
 from bisect import bisect_left
 from datetime import datetime, timedelta
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,6 +145,23 @@ def test_release_turns_follow_long_chains_and_stop_at_cycles(spark):
     }
 
 
+def test_release_turns_equal_playing_it_out(spark):
+    chance = random.Random(0)
+    holds = {key: chance.randrange(1500) for key in range(3000)}
+    wants = {key: value - chance.choice([1, 1, 2, 3, 5, 8, -1]) for key, value in holds.items()}
+    turns, waiting = dict.fromkeys(holds), set(holds)
+    for turn in count(1):
+        taken = {holds[key] for key in waiting}
+        if not (movers := {key for key in waiting if wants[key] not in taken}):
+            break
+        turns.update(dict.fromkeys(movers, turn))
+        waiting -= movers
+
+    rows = zip(holds, holds.values(), wants.values())
+    holders = table(spark, rows, "id long, holds long, wants long")
+    assert dict(release_turns(holders).select("id", "turn").collect()) == turns
+
+
 def test_a_saved_key_filter_admits_all_members_and_few_strangers(spark, tmp_path):
     members, strangers = spark.range(-50_000, 50_000, 5), spark.range(-49_999, 50_000, 5)
     KeyFilter.build(members, "id").save(Store(spark, str(tmp_path)))

@@ -1,5 +1,7 @@
 """What loads, statements and migrations leave in their written tables."""
 
+import json
+import random
 from datetime import timedelta
 
 import pytest
@@ -83,10 +85,9 @@ def test_statements_write_whole_rows_and_a_quarantine(spark, odd_dir, store, job
     assert found >= reasons | {"unreadable_fields", "too_long"}
 
 
-def test_an_email_is_handed_down_a_long_chain_of_customers(any_session, tmp_path):
-    """Each made-up customer asks too early for the previous one's address, and then in time."""
-    customers = [{"id": key, "name": "", "email": f"{key}@shop.example"} for key in range(1, 61)]
-    askers = [*range(60, 1, -1), *range(1, 61)]
+def replayed_claims(session, folder, emails, claims):
+    """Let made-up customers with these ``emails`` claim others, and check the outcome."""
+    customers = [{"id": key, "name": "", "email": email} for key, email in emails.items()]
     queue = [
         {
             "statement_id": 1000 - step,
@@ -94,14 +95,32 @@ def test_an_email_is_handed_down_a_long_chain_of_customers(any_session, tmp_path
             "table_name": "customers",
             "verb": "update",
             "customer_id": key,
-            "fields": f'{{"email": "{key - 1}@shop.example"}}',
+            "fields": json.dumps({"email": email}),
         }
-        for step, key in enumerate(askers)
+        for step, (key, email) in enumerate(claims)
     ]
-    data_dir = write_tables(tmp_path, {"shop_customers": customers, "shop_statements": queue})
-    result = rows_of(statements.apply_customer_statements(any_session, data_dir))
-    assert all(row["email"] == f"{row['id'] - 1}@shop.example" for row in result)
+    data_dir = write_tables(folder, {"shop_customers": customers, "shop_statements": queue})
+    result = rows_of(statements.apply_customer_statements(session, data_dir))
     assert_same_rows(result, brute_force.apply_customer_statements(load_tables(data_dir)))
+    return {row["id"]: row["email"] for row in result}
+
+
+def test_an_email_is_handed_down_a_long_chain_of_customers(spark, tmp_path):
+    emails = {key: f"{key}@shop.example" for key in range(1, 61)}
+    in_time = [(key, f"{key - 1}@shop.example") for key in emails]
+    too_early = in_time[:0:-1]
+    assert replayed_claims(spark, tmp_path, emails, too_early + in_time) == dict(in_time)
+
+
+def test_hundreds_of_small_quarrels_over_emails_end_as_if_replayed(any_session, tmp_path):
+    chance, customers = random.Random(0), range(900)
+
+    def neighbouring_email(key):
+        return f"{key // 3}.{chance.randrange(5)}@shop.example"
+
+    emails = {key: neighbouring_email(key) for key in customers}
+    claims = [(key, neighbouring_email(key)) for key in chance.choices(customers, k=2500)]
+    assert replayed_claims(any_session, tmp_path, emails, claims) != emails
 
 
 def test_a_purge_removes_just_what_it_lists_and_a_second_one_nothing(spark, odd_dir, store):
