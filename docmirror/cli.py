@@ -62,6 +62,13 @@ _OPTION_KINDS = {
     Sequence[int]: {"type": int, "nargs": "+", "metavar": "N"},
     str | None: {"metavar": "PATH"},
 }
+_OPTION_HELP = {
+    "target": "folder that the job writes to (default: a new one in spark.checkpoint.dir)",
+    "collection": "store that holds the documents (default: the dump in the source folder)",
+    "state": "state file (default: state.json in the target)",
+    "mark": "time of the last sync, unless a state file has it (default: %(default)s)",
+    "clock": "time of the run (default: %(default)s)",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -127,7 +134,8 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--output", help="new folder for the whole report, as Parquet")
         for option in catalog.options_of(job):
             flag, kind = "--" + option.name.replace("_", "-"), _OPTION_KINDS[option.annotation]
-            sub.add_argument(flag, default=option.default, help="default: %(default)s", **kind)
+            text = _OPTION_HELP.get(option.name, "default: %(default)s")
+            sub.add_argument(flag, default=option.default, help=text, **kind)
     return parser
 
 
@@ -153,12 +161,18 @@ def _add_locations(command: argparse.ArgumentParser) -> None:
         "--source", help=f"folder of the shop tables (default: the database in {SETTINGS_PREFIX}*)"
     )
     command.add_argument("--target", required=True, help="folder that the command writes to")
-    command.add_argument("--state", help="state file (default: state.json in the target)")
+    command.add_argument("--state", help=_OPTION_HELP["state"])
     command.add_argument("--clock", type=local_time, help="time of the run (default: now)")
 
 
 def _add_sync_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.REBUILD)
+    command.add_argument(
+        "--mode",
+        type=Mode,
+        choices=list(Mode),
+        default=Mode.REBUILD,
+        help="send all live orders of a customer, or only the changed ones (default: %(default)s)",
+    )
     command.add_argument(
         "--lookback", type=duration, default=timedelta(0), help="reread this long before the mark"
     )

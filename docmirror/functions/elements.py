@@ -34,7 +34,7 @@ def sum_over(array: Column, term: Callable[[Column], Column], kind: str = "bigin
 
 def count_lines(orders: Column) -> Column:
     """The number of product elements, nulls apart, in an array of order elements."""
-    return sum_over(orders, lambda order: count_present(order["products"]))
+    return sum_over(orders["products"], count_present)
 
 
 def order_value(products: Column, price: str = "price_at_time") -> Column:

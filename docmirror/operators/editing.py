@@ -18,7 +18,10 @@ from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage
 from docmirror.operators.unnesting import (
     document_heads,
+    heads_with_length,
     held_orders,
+    join_documents,
+    narrowed,
     order_elements,
     product_elements,
 )
@@ -62,7 +65,7 @@ def upsert_fields(stored: DataFrame, customers: DataFrame) -> Edit:
     A customer without a document gets one with no orders.
     """
     sent = customer_fields(customers)
-    updated = stored.drop(*customers.columns).join(sent, "_id")
+    updated = join_documents(stored.drop(*customers.columns), sent, "inner")
     created = sent.join(document_heads(stored), "_id", "left_anti").withColumn("orders", F.array())
     merged = union_all([updated, as_single_parts(created)])
     return Edit(sent.select("_id"), merged.withColumn("_hash", content_hash(customers.columns)))
@@ -71,7 +74,7 @@ def upsert_fields(stored: DataFrame, customers: DataFrame) -> Edit:
 def mark_deleted(stored: DataFrame, customers: DataFrame, clock: datetime) -> Edit:
     """Set ``deleted_at`` to ``clock`` in the documents of ``customers``, creating none."""
     ids = customers.selectExpr("id AS _id")
-    marked = stored.join(ids, "_id", "left_semi")
+    marked = join_documents(stored, ids)
     return Edit(ids, marked.withColumn("deleted_at", F.lit(clock.isoformat())))
 
 
@@ -80,7 +83,7 @@ def pull_orders(stored: DataFrame, orders: DataFrame) -> Edit:
     pair = ["_id", "order_id"]
     pulled = orders.selectExpr("customer_id AS _id", "id AS order_id")
     ids = stage(held_orders(stored).join(pulled, pair, "left_semi").select("_id").distinct())
-    holders = stored.join(ids, "_id", "left_semi")
+    holders = join_documents(stored, ids)
     remaining = order_elements(holders).join(pulled, pair, "left_anti")
     return Edit(ids, renest(document_heads(holders), remaining))
 
@@ -101,9 +104,10 @@ def patch_orders(
         ]
     )
     ids = stage(ids.distinct())
-    holders = stored.join(ids, "_id", "left_semi")
-    created = customer_fields(customers).join(ids, "_id", "left_semi")
-    heads = union_all([document_heads(holders), created.join(holders, "_id", "left_anti")])
+    holders = join_documents(stored, ids)
+    missing = ids.join(document_heads(stored), "_id", "left_anti")
+    created = customer_fields(customers).join(missing, "_id", "left_semi")
+    heads = union_all([document_heads(holders), created])
     kept = order_elements(holders).where("element IS NOT NULL")
     kept = kept.join(outdated, "order_id", "left_anti")
     elements = union_all(
@@ -118,7 +122,8 @@ def patch_orders(
 def outdated_products(stored: DataFrame, products: DataFrame) -> DataFrame:
     """The stored ``product`` elements that differ from ``products`` in name or price."""
     current = products.selectExpr("id AS product_id", "name AS new_name", "price AS new_price")
-    embedded = product_elements(order_elements(stored)).selectExpr("*", "product.product_id")
+    elements = order_elements(narrowed(stored, "products"))
+    embedded = product_elements(elements).select("*", "product.product_id")
     return lookup(embedded, current, "product_id", spread=F.struct("_id", "order_pos")).where(
         differs(F.col("product.name"), F.col("new_name"))
         | differs(F.col("product.price"), F.col("new_price"))
@@ -128,7 +133,7 @@ def outdated_products(stored: DataFrame, products: DataFrame) -> DataFrame:
 def refresh_products(stored: DataFrame, outdated: DataFrame) -> Edit:
     """Write the new names and prices found by ``outdated_products`` into their elements."""
     ids = stage(outdated.select("_id").distinct())
-    holders = stored.join(ids, "_id", "left_semi")
+    holders = join_documents(stored, ids)
     news = outdated.groupBy("_id", "order_pos").agg(
         F.expr("map_from_entries(collect_list((product_pos, (new_name, new_price)))) AS news")
     )
@@ -143,7 +148,8 @@ def refresh_products(stored: DataFrame, outdated: DataFrame) -> Edit:
         "element",
         F.col("element").withField("products", F.transform("element.products", refreshed)),
     )
-    return Edit(ids, renest(document_heads(holders), elements))
+    parts = Parts.by_position(heads_with_length(holders), elements)
+    return Edit(ids, parts.nest(F.col("element")))
 
 
 def renest(heads: DataFrame, elements: DataFrame) -> DataFrame:

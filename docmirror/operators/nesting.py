@@ -115,21 +115,23 @@ class Parts:
         if counts.isEmpty():
             return cls(as_single_parts(heads), rows, tuple(order), False)
 
-        large = stage(counts.selectExpr("_id", f"(count - 1) div {size} + 1 AS _parts"))
+        large = stage(counts.withColumnRenamed("count", "order_elements"))
         overflow, ordinary = (
             lookup(rows, large, "_id", how, spread=order[-1]) for how in ("left_semi", "left_anti")
         )
         overflow = Timeline.of(overflow, "_id", order).scan(_part=total(F.lit(1))).rows
         overflow = overflow.withColumn("_part", F.expr(f"_part div {size} + 1"))
         ordinary = ordinary.selectExpr("*", "1L AS _part")
-        heads = (
-            heads.join(large, "_id", "left")
-            .withColumn("_parts", F.expr("coalesce(_parts, 1)"))
-            .withColumn("_part", F.expr("explode(sequence(1L, _parts))"))
-            .withColumn("_offset", (F.col("_part") - 1) * size)
-        )
+        heads = _one_per_part(heads.join(large, "_id", "left"), size)
         return cls(heads, ordinary.unionByName(overflow), tuple(order), True)
 
+    @classmethod
+    def by_position(cls, heads: DataFrame, rows: DataFrame) -> "Parts":
+        """Cut ``rows`` whose ``order_pos`` already counts from 1 to their ``order_elements``."""
+        size = orders_per_part(rows.sparkSession)
+        rows = rows.withColumn("_part", F.expr(f"(order_pos - 1) div {size} + 1"))
+        return cls(_one_per_part(heads, size), rows, ("order_pos",), True)
+
     def nest(self, element: Column, rows: DataFrame | None = None) -> DataFrame:
         """Give each head its ``orders``: ``element`` of each of its rows, in order.
 
@@ -179,3 +181,13 @@ def build_documents(
     priced = priced_lines(shop.lines, shop.products, shop.orders if narrow_lines else None)
     documents = parts.nest(order_element(), with_products(parts.rows, priced))
     return stamped(documents, shop.customers.columns, clock)
+
+
+def _one_per_part(heads: DataFrame, size: int) -> DataFrame:
+    """Repeat each head for as many parts as its ``order_elements`` need, and at least once."""
+    return (
+        heads.withColumn("_parts", F.expr(f"greatest(order_elements - 1, 0) div {size} + 1"))
+        .withColumn("_part", F.expr("explode(sequence(1L, _parts))"))
+        .withColumn("_offset", (F.col("_part") - 1) * size)
+        .drop("order_elements")
+    )

@@ -34,13 +34,13 @@ class HotKeys:
     salts: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str) -> "HotKeys | None":
-        """The hot keys of ``rows``, if there are any. Null counts as a key.
+    def find(cls, rows: DataFrame, key: str, weight: int = 1) -> "HotKeys | None":
+        """The hot keys, if any, of ``rows`` that each count as ``weight``. Null is a key too.
 
         The counts are estimates, since they decide only where rows go. No more keys than
         there are tasks can exceed a task's fair share, so no more are fetched.
         """
-        limit = hot_key_rows(rows.sparkSession)
+        limit = hot_key_rows(rows.sparkSession) / weight
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         share = min(1.0, _ROWS_TO_NOTICE / max(limit, 1))
         counts = rows.select(key).sample(share, seed=0).groupBy(F.xxhash64(key)).count()
@@ -70,6 +70,7 @@ def lookup(
     *,
     spread: Column | str,
     drawn_from: DataFrame | None = None,
+    weight: int = 1,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per ``key``: inner, left, semi or anti.
 
@@ -78,7 +79,7 @@ def lookup(
     the table that they are ``drawn_from``. None are sought where Spark finds a side small.
     """
     counted = rows if drawn_from is None else drawn_from
-    hot = None if _is_small(table) or _is_small(counted) else HotKeys.find(counted, key)
+    hot = None if _is_small(table) or _is_small(counted) else HotKeys.find(counted, key, weight)
     if hot is None:
         return rows.join(table, key, how)
     if rows.schema[key].dataType != table.schema[key].dataType:

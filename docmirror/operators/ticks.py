@@ -1,10 +1,11 @@
 """Place the rows of a large table among the times of a short log, such as the starts of runs."""
 
+import numpy
+import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmirror.functions.times import epoch_micros
-from docmirror.functions.values import number_array
 from docmirror.operators.keyed import union_all
 from docmirror.operators.timeline import Timeline, total
 
@@ -30,13 +31,15 @@ class Ticks:
         return ranked.select(*rows.columns, F.col("_rank").cast("bigint").alias(name))
 
     def _search(self, rows: DataFrame) -> DataFrame:
-        """Binary search as a chain of projections, each of which finds one bit of the rank."""
-        rows, rank = rows.withColumn("_rank", F.lit(0)), F.col("_rank")
-        for bit in reversed(range(len(self._inline).bit_length())):
-            middles = number_array(self._inline[2**bit - 1 :: 2 ** (bit + 1)])
-            is_later = F.when(F.get(middles, rank) < F.col("_at"), 1).otherwise(0)
-            rows = rows.withColumn("_rank", 2 * rank + is_later)
-        return rows
+        """Spark has no binary search, so NumPy does it for a batch of rows at a time."""
+        ticks = numpy.array(self._inline, "int64")
+
+        @F.arrow_udf("bigint")
+        def rank(times: pyarrow.Array) -> pyarrow.Array:
+            return pyarrow.array(ticks.searchsorted(times.fill_null(-(2**63)).to_numpy()))
+
+        # Spark would repeat a search that may give null, as a filter before each join on it.
+        return rows.withColumn("_rank", F.coalesce(rank("_at"), F.lit(0)))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         merged = union_all([rows, self._ticks.withColumn("_tick", F.lit(1))])

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from docmirror.functions.elements import count_lines, count_present, order_key
 from docmirror.operators.keyed import first_per_key
-from docmirror.sources.collection import LAYOUT
+from docmirror.operators.skew import lookup
+from docmirror.sources.collection import LAYOUT, orders_per_part
+
+
+def join_documents(documents: DataFrame, table: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Join on ``_id`` without bringing all parts of a large document to one task."""
+    parts, orders = documents.where("_parts > 1"), orders_per_part(documents.sparkSession)
+    return lookup(documents, table, "_id", how, spread="_part", drawn_from=parts, weight=orders)
 
 
 def document_heads(documents: DataFrame) -> DataFrame:
@@ -16,18 +23,28 @@ def document_heads(documents: DataFrame) -> DataFrame:
 def heads_with_length(documents: DataFrame) -> DataFrame:
     """The top-level fields and ``order_elements``, the length of ``orders`` or null."""
     last_parts = documents.where("_part = _parts")
-    measured = last_parts.withColumn("order_elements", F.expr("_offset + array_size(orders)"))
-    return measured.drop("orders", *LAYOUT)
+    elements = F.col("_offset") + F.array_size("orders.order_id")
+    return last_parts.withColumn("order_elements", elements).drop("orders", *LAYOUT)
 
 
 def document_sizes(documents: DataFrame, *fields: str) -> DataFrame:
-    """``_id``, ``fields``, ``order_count`` and ``line_count``, not counting null elements."""
+    """``_id``, ``fields``, the ``order_count`` of elements with a key, and the ``line_count``."""
+    keys = F.zip_with("orders.order_id", "orders.id", lambda key, legacy: F.coalesce(key, legacy))
     return documents.groupBy("_id", *fields).agg(
-        F.sum(count_present(F.col("orders"))).alias("order_count"),
+        F.sum(count_present(keys)).alias("order_count"),
         F.sum(count_lines(F.col("orders"))).alias("line_count"),
     )
 
 
+def narrowed(documents: DataFrame, *element_fields: str) -> DataFrame:
+    """Keep only the key and ``element_fields`` of each element; a null one becomes keyless.
+
+    Spark reads every field of an array that it explodes, unless the array is narrowed first.
+    """
+    fields = (F.col("orders")[name].alias(name) for name in ("order_id", "id", *element_fields))
+    return documents.withColumn("orders", F.arrays_zip(*fields))
+
+
 def order_elements(documents: DataFrame, *fields: Column | str, outer: bool = False) -> DataFrame:
     """One row per stored ``element``, nulls too, with ``order_pos`` from 1 and its ``order_id``.
 
@@ -47,18 +64,21 @@ def present_orders(documents: DataFrame, *fields: str) -> DataFrame:
     return rows.withColumn("order_id", order_key(F.col("element")))
 
 
+def keyed_elements(documents: DataFrame, *element_fields: str) -> DataFrame:
+    """``_id``, ``order_id``, ``order_pos`` and ``element_fields`` of every element with a key."""
+    keyed = order_elements(narrowed(documents, *element_fields)).where("order_id IS NOT NULL")
+    fields = (f"element.{name}" for name in element_fields)
+    return keyed.select("_id", "order_id", "order_pos", *fields)
+
+
 def held_orders(documents: DataFrame) -> DataFrame:
     """``_id`` and ``order_id`` of every element that has a key, repeats included."""
-    keys = F.zip_with("orders.order_id", "orders.id", lambda key, legacy: F.coalesce(key, legacy))
-    rows = documents.select("_id", F.explode(keys).alias("order_id"))
-    return rows.where("order_id IS NOT NULL")
+    return keyed_elements(documents).select("_id", "order_id")
 
 
-def first_copies(documents: DataFrame, *values: Column | str) -> DataFrame:
-    """``values`` drawn from the first ``element`` of each ``order_id`` in each document."""
-    keyed = order_elements(documents).where("order_id IS NOT NULL")
-    narrow = keyed.select("_id", "order_id", "order_pos", *values)
-    return first_per_key(narrow, ["_id", "order_id"], ["order_pos"]).drop("order_pos")
+def first_copies(keyed: DataFrame) -> DataFrame:
+    """Of the ``keyed_elements``, the first of each order in each document."""
+    return first_per_key(keyed, ["_id", "order_id"], ["order_pos"]).drop("order_pos")
 
 
 def product_elements(elements: DataFrame) -> DataFrame:

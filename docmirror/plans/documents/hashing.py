@@ -71,7 +71,11 @@ def hash_documents(shop: Shop) -> DataFrame:
 
 
 def document_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute a repeatable MD5 content hash of each customer's full document."""
+    """Compute a repeatable MD5 content hash of each customer's full document.
+
+    A client that holds a document can check it against the source by hashing its JSON with
+    sorted keys. The document is the customer with all live orders, sorted by id.
+    """
     return hash_documents(with_live_orders(read_shop(spark, data_dir)))
 
 

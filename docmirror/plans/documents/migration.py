@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from docmirror.functions.elements import count_lines, length, order_value, sum_over
 from docmirror.functions.times import epoch_micros, parse_iso
-from docmirror.operators.editing import renest
 from docmirror.operators.keyed import first_per_key
+from docmirror.operators.nesting import Parts
 from docmirror.operators.skew import lookup
 from docmirror.operators.staging import scratch_folder, stage
 from docmirror.operators.unnesting import document_heads, order_elements, product_elements
@@ -82,7 +82,7 @@ def normalize_stored_documents(
     """
     documents = read_documents(spark, data_dir, collection)
     kept = stage(normal_elements(documents))
-    normal = renest(document_heads(documents), kept.withColumn("order_pos", F.col("order_id")))
+    normal = Parts.cut(document_heads(documents), kept, ["order_id"]).nest(F.col("element"))
     with Store(spark, target).transaction() as tx:
         tx.overwrite("normal_documents", normal)
         tx.overwrite("repeated_orders", kept.where("copies > 1").drop("element"))
@@ -105,7 +105,11 @@ def normalize_stored_documents(
 def restore_tables_from_documents(
     spark: SparkSession, data_dir: str, *, collection: str | None = None, target: str | None = None
 ) -> DataFrame:
-    """Recover the four relational tables from the documents alone, and list the order lines."""
+    """Recover the four relational tables from the documents alone, and list the order lines.
+
+    This is the last resort when the source is lost. Where documents disagree about an order or a
+    product, the one synced last wins.
+    """
     shop = restore_shop(read_documents(spark, data_dir, collection))
     with Store(spark, target).transaction() as tx:
         for name, rows in shop.tables().items():
@@ -119,7 +123,11 @@ def restore_tables_from_documents(
 def export_documents_json(
     spark: SparkSession, data_dir: str, *, collection: str | None = None, target: str | None = None
 ) -> DataFrame:
-    """Dump the documents as JSON lines into a new folder, and summarise what reads back."""
+    """Dump the documents as JSON lines into a new folder, and summarise what reads back.
+
+    Nulls, 64-bit ids and cents survive, and a line that does not parse fails the job. Returns
+    the texts, sizes and value of each document as read from the dump.
+    """
     folder = target or scratch_folder(spark, "export")
     documents = read_documents(spark, data_dir, collection)
     write_json_lines(documents, folder)

@@ -7,17 +7,18 @@ from docmirror.functions.elements import order_value
 from docmirror.functions.times import parse_iso
 from docmirror.functions.values import money_total, or_zero
 from docmirror.operators.changes import LIVE
-from docmirror.operators.unnesting import document_heads, first_copies
+from docmirror.operators.unnesting import document_heads, first_copies, keyed_elements
 from docmirror.schemas import COMPLETED, OPEN_STATUSES
 from docmirror.sources.collection import read_documents
 
+_FIELDS = ("status", "created_at", "deleted_at", "products")
+
 
 def summarize_customers(documents: DataFrame) -> DataFrame:
     """Order counts, spend on completed orders and the latest order of each live customer."""
     live = documents.where(LIVE)
-    value = order_value(F.col("element.products")).alias("value")
-    fields = ("element.status", "element.created_at", "element.deleted_at")
-    orders = first_copies(live, *fields, value).where(LIVE)
+    copies = keyed_elements(live, *_FIELDS).withColumn("value", order_value(F.col("products")))
+    orders = first_copies(copies.drop("products")).where(LIVE)
     completed = F.col("status") == COMPLETED
     totals = orders.groupBy("_id").agg(
         F.count("*").alias("orders"),
@@ -38,9 +39,9 @@ def summarize_customers(documents: DataFrame) -> DataFrame:
 
 def monthly_product_sales(documents: DataFrame) -> DataFrame:
     """Sales in completed live orders for each product and month."""
-    is_sale = (F.col("element.status") == COMPLETED) & F.isnull("element.deleted_at")
-    products = F.when(is_sale, F.col("element.products")).alias("products")
-    sold = first_copies(documents, "element.created_at", products)
+    # A copy that is no sale still hides later ones, so it travels on without its products.
+    products = F.when((F.col("status") == COMPLETED) & F.expr(LIVE), F.col("products"))
+    sold = first_copies(keyed_elements(documents, *_FIELDS).withColumn("products", products))
     sold = sold.withColumn("month", F.trunc(parse_iso(F.col("created_at")).cast("date"), "month"))
     lines = sold.select("_id", "month", F.inline("products")).where("product_id IS NOT NULL")
     return lines.groupBy("product_id", "month").agg(
@@ -55,12 +56,20 @@ def monthly_product_sales(documents: DataFrame) -> DataFrame:
 def customer_order_summary(
     spark: SparkSession, data_dir: str, *, collection: str | None = None
 ) -> DataFrame:
-    """Report order counts, spend and the latest order of each live customer."""
+    """Report order counts, spend and the latest order of each live customer.
+
+    It reads the copy as its users do, without the source. Deleted orders are left out, and only
+    completed ones count towards ``spend``.
+    """
     return summarize_customers(read_documents(spark, data_dir, collection))
 
 
 def product_revenue_by_month(
     spark: SparkSession, data_dir: str, *, collection: str | None = None
 ) -> DataFrame:
-    """Report monthly sales per product, at the price paid and at the embedded list price."""
+    """Report monthly sales per product, at the price paid and at the embedded list price.
+
+    Only completed orders that are not deleted count, in the month in which they were placed.
+    Orders whose time is unreadable are gathered under a null month.
+    """
     return monthly_product_sales(read_documents(spark, data_dir, collection))

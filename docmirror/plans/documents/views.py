@@ -49,7 +49,11 @@ def nest_orders_in_products(
 
 
 def order_documents(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Write one document per order with its products nested, and total each one."""
+    """Write one document per order with its products nested, and total each one.
+
+    This serves readers that look up orders rather than customers, so deleted and ownerless
+    orders are included. Values are given at the prices paid and at today's prices.
+    """
     orders, lines, products = read_tables(spark, data_dir, *_LINKED_TABLES)
     documents = with_products(orders, priced_lines(lines, products))
     nested = F.col("products")
@@ -69,7 +73,11 @@ def order_documents(spark: SparkSession, data_dir: str, *, target: str | None =
 def product_documents(
     spark: SparkSession, data_dir: str, *, target: str | None = None, latest: int = 10
 ) -> DataFrame:
-    """Write one document per product with its order totals and its latest orders."""
+    """Write one document per product with its order totals and its latest orders.
+
+    This is the other side of the link between orders and products. Only the ``latest`` live
+    orders are nested, so that a best seller's document stays small; the totals cover all.
+    """
     documents = nest_orders_in_products(*read_tables(spark, data_dir, *_LINKED_TABLES), latest)
     written = Store(spark, target).save("product_documents", documents)
     latest_ids = id_list(F.col("latest_orders.order_id")).alias("latest_order_ids")
@@ -84,7 +92,11 @@ def split_large_documents(
     clock: datetime = CLOCK,
     chunk_size: int = 25,
 ) -> DataFrame:
-    """Write each customer's live orders in numbered chunks, so that no document grows large."""
+    """Write each customer's live orders in numbered chunks, so that no document grows large.
+
+    Use it for a target that limits the size of a document. Returns each chunk with its range of
+    order ids and its size; a customer without orders has one empty chunk.
+    """
     shop = with_live_orders(read_shop(spark, data_dir))
     chunks = build_documents(shop, clock, narrow_lines=False, part_size=chunk_size)
     written = Store(spark, target).save("document_chunks", chunks)

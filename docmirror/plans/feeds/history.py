@@ -101,13 +101,21 @@ def shop_as_of(
 def order_version_history(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Write each order's versions with validity periods, folding updates that changed nothing."""
+    """Write each order's versions with validity periods, folding updates that changed nothing.
+
+    A version begins when the customer, the status or the deletion of an order changes. It is
+    valid until the next one begins, and ``images`` counts the changes that fall into it.
+    """
     versions = order_versions(read_table(spark, data_dir, "order_changes"))
     return Store(spark, target).save("order_versions", versions)
 
 
 def order_changes_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each order change its customer as it was at that moment."""
+    """Attach to each order change its customer as it was at that moment.
+
+    Joining the current customer would show names and emails from the future. ``origin`` says
+    whether the customer came from the ``feed`` or the ``table``, or is ``none``.
+    """
     tables = read_tables(spark, data_dir, "order_changes", "customer_changes", "shop_customers")
     return with_customer_as_of(*tables)
 

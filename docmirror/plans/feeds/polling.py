@@ -79,7 +79,11 @@ def lookback_coverage(
     mark: datetime = MARK,
     seconds: Sequence[int] = LOOKBACK_SECONDS,
 ) -> DataFrame:
-    """Tell, for several lookbacks, how many late commits each would catch and how many not."""
+    """Tell, for several lookbacks, how many late commits each would catch and how many not.
+
+    Pick the shortest lookback whose losses you can bear. ``still_lost_unhealed`` leaves out the
+    losses that a later change of the same order made good.
+    """
 
     def outcome(lookback: int) -> Column:
         caught = holds(F.col("behind_micros") < span_micros(timedelta(seconds=lookback)))
@@ -101,7 +105,11 @@ def sync_outages(
     mark: datetime = MARK,
     longer_than: timedelta = 2.5 * SYNC_INTERVAL,
 ) -> DataFrame:
-    """List the long gaps between good runs, with their failed runs and the backlog they built."""
+    """List the long gaps between good runs, with their failed runs and the backlog they built.
+
+    Returns one row per gap that is ``longer_than`` the limit, with the changes that waited for
+    its end and the documents that were stale meanwhile.
+    """
     sync_runs = read_table(spark, data_dir, "sync_runs")
     good = GoodRuns(sync_runs, mark)
     gap = micros_between(F.col("mark"), F.col("started_at"))

@@ -25,7 +25,11 @@ _PERCENTILES = (50, 95, 99)
 def approx_touched_documents(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Estimate the documents touched per day and per trailing week, from saved daily sketches."""
+    """Estimate the documents touched per day and per trailing week, from saved daily sketches.
+
+    This is how many documents a daily or weekly sync would write. The sketches can be merged for
+    any other span of days without reading the feeds again.
+    """
     deliveries = read_feeds(spark, data_dir).where("customer_id IS NOT NULL")
     sketches = deliveries.groupBy(F.expr("date(committed_at) AS day")).agg(
         F.count("*").alias("deliveries"),
@@ -42,7 +46,11 @@ def approx_touched_documents(
 
 
 def approx_commit_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily percentiles of the delay from stamp to commit, to choose a lookback."""
+    """Estimate daily percentiles of the delay from stamp to commit, to choose a lookback.
+
+    Returns one row per feed and commit day with the exact number of changes and the greatest
+    lag. Each percentile is a real lag whose rank is off by at most one in ten thousand.
+    """
     stamped = read_feeds(spark, data_dir).where("updated_at IS NOT NULL")
     lags = stamped.select("feed", "change_id", F.expr("date(committed_at) AS day"), commit_lag())
     shares = [percentile / 100 for percentile in _PERCENTILES]
@@ -85,7 +93,11 @@ def approx_changed_key_filter(
     target: str | None = None,
     mark: datetime = MARK,
 ) -> DataFrame:
-    """Save a Bloom filter of a run's customers, and pick with it the documents it may rewrite."""
+    """Save a Bloom filter of a run's customers, and pick with it the documents it may rewrite.
+
+    The filter takes under two bytes per customer, so it is cheap to hand to other jobs. Returns
+    the documents that pass: all affected ones, and about one in 200 of the others.
+    """
     customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
     affected = stage(affected_customers(customers, orders, mark).select("id"))
     store = Store(spark, target)

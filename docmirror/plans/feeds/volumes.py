@@ -57,7 +57,11 @@ def extraction_volumes(sync_runs: DataFrame, order_changes: DataFrame) -> DataFr
 
 
 def run_extraction_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve each logged run's mark and count the images, orders and customers it had to read."""
+    """Resolve each logged run's mark and count the images, orders and customers it had to read.
+
+    After a failure or a damaged state file a run reads much more than usual. ``used_default``
+    marks the runs that fell back to midnight.
+    """
     return extraction_volumes(*read_tables(spark, data_dir, "sync_runs", "order_changes"))
 
 

@@ -84,7 +84,12 @@ def flag_unusual_sync_windows(
     slow: timedelta = timedelta(minutes=1),
     threshold: float = 4.0,
 ) -> DataFrame:
-    """Flag sync intervals with unusually many changes, deletions or slow commits."""
+    """Flag sync intervals with unusually many changes, deletions or slow commits.
+
+    A flood or a mass deletion is often a mistake that should not reach the copy. Returns every
+    interval after ``since`` with three scores; it is ``unusual`` if one exceeds ``threshold``. A
+    commit counts as slow if it lags its stamp by more than ``slow``.
+    """
     good_runs = GoodRuns(read_table(spark, data_dir, "sync_runs"), since)
     return score_intervals(read_feeds(spark, data_dir), good_runs, slow, threshold)
 

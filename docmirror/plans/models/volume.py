@@ -73,7 +73,11 @@ def forecast_change_volume(
     training_days: int = 10,
     forecast_days: int = 3,
 ) -> DataFrame:
-    """Forecast hourly order changes from ``start``, beside the truth and the plain hourly mean."""
+    """Forecast hourly order changes from ``start``, beside the truth and the plain hourly mean.
+
+    Use it to size the sync and choose its interval. Returns one row per hour; ``predicted`` and
+    ``baseline`` rest only on the days before ``start``.
+    """
     hourly = hourly_changes(
         read_table(spark, data_dir, "order_changes"),
         start - timedelta(days=training_days),

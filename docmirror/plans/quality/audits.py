@@ -20,6 +20,7 @@ from docmirror.operators.keyed import union_all
 from docmirror.operators.unnesting import (
     document_heads,
     held_orders,
+    narrowed,
     order_elements,
     product_elements,
 )
@@ -31,7 +32,12 @@ from docmirror.sources.tables import read_shop, read_table, read_tables
 def audit_duplicate_keys(
     spark: SparkSession, data_dir: str, *, collection: str | None = None
 ) -> DataFrame:
-    """Find values that break, or would break, the unique keys of the source and of the copy."""
+    """Find values that break, or would break, the unique keys of the source and of the copy.
+
+    Returns each repeated value with its ``rule``: an email among stored and new customers or
+    among documents, a product within the basket of the line in ``scope``, or an order anywhere
+    in the collection.
+    """
     customers, new_customers, new_orders = read_tables(
         spark, data_dir, "shop_customers", "new_customers", "new_orders"
     )
@@ -47,7 +53,11 @@ def audit_duplicate_keys(
 
 
 def audit_orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find rows that point to missing parents, or are left behind under deleted ones."""
+    """Find rows that point to missing parents, or are left behind under deleted ones.
+
+    Rows without a parent reach no document, and a soft delete does not cascade. Returns one row
+    per reference and parent with the number of rows that point to it.
+    """
     shop, new_orders = read_shop(spark, data_dir), read_table(spark, data_dir, "new_orders")
     return union_all(
         [
@@ -63,26 +73,35 @@ def audit_orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_required_values(
     spark: SparkSession, data_dir: str, *, collection: str | None = None
 ) -> DataFrame:
-    """Count nulls and blanks in the required columns of the load files and of the copy."""
+    """Count nulls and blanks in the required columns of the load files and of the copy.
+
+    A load rejects a null but accepts a blank, a text of nothing but spaces. Returns one row per
+    column; for a column inside an array, every element is ``checked``.
+    """
     customers, products, orders = read_tables(
         spark, data_dir, "new_customers", "new_products", "new_orders"
     )
     documents = read_documents(spark, data_dir, collection)
-    elements = order_elements(documents)
+    keys = order_elements(narrowed(documents))
+    embedded = product_elements(order_elements(narrowed(documents, "products")))
     return union_all(
         [
             _gaps("new_customers", customers.select("name", "email")),
             _gaps("new_products", products.select("name", "price")),
             _gaps("new_orders", _basket_entries(orders).select("product_id")),
             _gaps("customer_docs", document_heads(documents).select("name", "email")),
-            _gaps("customer_docs", elements.selectExpr("order_id AS order_key")),
-            _gaps("customer_docs", product_elements(elements).select("product.product_id")),
+            _gaps("customer_docs", keys.selectExpr("order_id AS order_key")),
+            _gaps("customer_docs", embedded.select("product.product_id")),
         ]
     )
 
 
 def audit_value_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List values in the load files that are too long, or that the price type cannot hold."""
+    """List values in the load files that are too long, or that the price type cannot hold.
+
+    Run it before a load to have the file corrected. Returns one row per value with its
+    ``problem``; a ``rounded`` price would load, but lose a fraction of a cent.
+    """
 
     def over(column: str, limit: int) -> Column:
         return first_label(too_long=too_long(F.col(column), limit))
@@ -112,7 +131,11 @@ def audit_value_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_change_stamps(
     spark: SparkSession, data_dir: str, *, clock: datetime = CLOCK
 ) -> DataFrame:
-    """Find source rows whose times are missing, contradictory or ahead of the clock."""
+    """Find source rows whose times are missing, contradictory or ahead of the clock.
+
+    A sync by mark may miss such rows, or send them again and again. Returns one row per source
+    row and ``problem``.
+    """
     problems = all_labels(
         null_created=F.expr("created_at IS NULL"),
         null_updated=F.expr("updated_at IS NULL"),

@@ -43,7 +43,11 @@ def differing_ranges(customers: DataFrame, documents: DataFrame) -> DataFrame:
 def checksum_drilldown(
     spark: SparkSession, data_dir: str, *, collection: str | None = None
 ) -> DataFrame:
-    """Narrow down where customers and documents disagree, by checksums of id ranges."""
+    """Narrow down where customers and documents disagree, by checksums of id ranges.
+
+    It covers names, emails and deletions. Returns each range that differs, at widths from a
+    million ids down to one, with the count and checksum of either side.
+    """
     customers = read_table(spark, data_dir, "shop_customers")
     return differing_ranges(customers, read_documents(spark, data_dir, collection))
 

@@ -78,7 +78,12 @@ def sync_email_conflicts(
     target: str | None = None,
     mark: datetime = MARK,
 ) -> DataFrame:
-    """Quarantine the upserts that the unique email rule would refuse, and name who blocks them."""
+    """Quarantine the upserts that the unique email rule would refuse, and name who blocks them.
+
+    Returns one row per sent customer and other document with its email. Only a holder that is
+    ``sent`` gives the address up in the same run; one that is ``not_sent`` or has
+    ``no_customer`` needs a repair.
+    """
     customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
     documents = read_documents(spark, data_dir, collection)
     conflicts = conflicting_upserts(customers, orders, documents, mark)
@@ -89,7 +94,12 @@ def sync_email_conflicts(
 def retry_email_conflicts(
     spark: SparkSession, data_dir: str, *, collection: str | None = None
 ) -> DataFrame:
-    """Work out how many retries each refused upsert needs, and which are blocked for good."""
+    """Work out how many retries each refused upsert needs, and which are blocked for good.
+
+    An upsert succeeds once no other document holds its email, which may free an address for the
+    next retry. Returns each customer whose document lacks its email, with the ``round`` of
+    retries that writes it, or the document that it stays ``blocked_by``, as in a swap.
+    """
     customers = read_table(spark, data_dir, "shop_customers")
     return retry_schedule(customers, read_documents(spark, data_dir, collection))
 
@@ -97,7 +107,11 @@ def retry_email_conflicts(
 def linked_accounts(
     spark: SparkSession, data_dir: str, *, collection: str | None = None
 ) -> DataFrame:
-    """Group accounts that share an email, now or earlier, whatever its case and outer spaces."""
+    """Group accounts that share an email, now or earlier, whatever its case and outer spaces.
+
+    The unique rule compares exactly, so one person can hold several accounts. Links chain to any
+    length. Returns every account with the smallest id and the size of its group.
+    """
     customers, changes = read_tables(spark, data_dir, "shop_customers", "customer_changes")
     documents = document_heads(read_documents(spark, data_dir, collection))
     sightings = [

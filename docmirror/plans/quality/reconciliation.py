@@ -14,6 +14,8 @@ from docmirror.operators.unnesting import (
     document_heads,
     first_copies,
     held_orders,
+    keyed_elements,
+    narrowed,
     order_elements,
     product_elements,
 )
@@ -27,9 +29,9 @@ def compare_counts(shop: Shop, documents: DataFrame) -> DataFrame:
     """For customers, orders and lines: rows in the source, due in the copy, and found there."""
     due_orders = orders_of(shop.customers, shop.orders.where(LIVE))
     due_lines = priced_lines(shop.lines, shop.products, due_orders)
-    elements = order_elements(documents)
-    stored_orders = elements.where("element IS NOT NULL")
-    stored_lines = product_elements(elements).where("product IS NOT NULL")
+    stored_orders = order_elements(documents).where("element IS NOT NULL")
+    embedded = product_elements(order_elements(narrowed(documents, "products")))
+    stored_lines = embedded.where("product IS NOT NULL")
     levels = {
         "customers": (shop.customers, shop.customers, document_heads(documents), "_id"),
         "orders": (shop.orders, due_orders, stored_orders, "order_id"),
@@ -75,10 +77,8 @@ def compare_orders(
 ) -> DataFrame:
     """The pairs of document and order that are wrong; ``pending`` if the order changed lately."""
     orders = orders.withColumns({"order_id": F.col("id"), "pending": touched(mark)})
-    keyed = order_elements(documents).where("order_id IS NOT NULL")
-    stored = keyed.groupBy(*_PAIR).agg(
-        F.count("*").alias("copies"), F.max("element.status").alias("stored_status")
-    )
+    pairs = keyed_elements(documents, "status").groupBy(*_PAIR)
+    stored = pairs.agg(F.count("*").alias("copies"), F.max("status").alias("stored_status"))
     verdict = first_label(
         unknown=F.isnull("known"),
         misplaced=differs(F.col("customer_id"), F.col("_id")),
@@ -106,7 +106,8 @@ def compare_lines(
 ) -> DataFrame:
     """The products that are wrong in the first copy of each known order in each document."""
     known = orders.selectExpr("id AS order_id")
-    copies = first_copies(documents, "element.products").join(known, "order_id", "left_semi")
+    copies = first_copies(keyed_elements(documents, "products"))
+    copies = copies.join(known, "order_id", "left_semi")
     embedded = copies.select(*_PAIR, F.inline("products")).where("product_id IS NOT NULL")
     held = held_orders(documents).distinct().join(known, "order_id", "left_semi")
     due = held.join(priced_lines(lines, products), "order_id")
@@ -173,14 +174,22 @@ def estimate_drift(
 def reconcile_row_counts(
     spark: SparkSession, data_dir: str, *, collection: str | None = None
 ) -> DataFrame:
-    """Compare the source's row counts with what the documents hold and should hold."""
+    """Compare the source's row counts with what the documents hold and should hold.
+
+    This is the quickest sign of drift. A complete copy holds all customers, their live orders,
+    and those orders' lines whose product exists. Returns one row for each of the three.
+    """
     return compare_counts(read_shop(spark, data_dir), read_documents(spark, data_dir, collection))
 
 
 def reconcile_customers(
     spark: SparkSession, data_dir: str, *, collection: str | None = None, mark: datetime = MARK
 ) -> DataFrame:
-    """Find documents that are missing, out of date or without a customer."""
+    """Find documents that are missing, out of date or without a customer.
+
+    Returns one row per id that disagrees: ``missing``, ``orphan``, or ``differs`` in name, email
+    or deletion. A ``pending`` one will be put right by the next run.
+    """
     customers = read_table(spark, data_dir, "shop_customers")
     return compare_customers(customers, read_documents(spark, data_dir, collection), mark)
 
@@ -188,7 +197,12 @@ def reconcile_customers(
 def reconcile_orders(
     spark: SparkSession, data_dir: str, *, collection: str | None = None, mark: datetime = MARK
 ) -> DataFrame:
-    """Find orders that documents lost, resurrected, doubled, misplaced or left out of date."""
+    """Find orders that documents lost, resurrected, doubled, misplaced or left out of date.
+
+    Returns one row per wrong pair of document and order with the first ``verdict`` that applies:
+    ``lost``, ``unknown``, ``misplaced``, ``deleted``, ``duplicate`` or ``stale``. It is
+    ``pending`` if the order changed after the mark.
+    """
     customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
     return compare_orders(customers, orders, read_documents(spark, data_dir, collection), mark)
 
@@ -196,7 +210,12 @@ def reconcile_orders(
 def reconcile_lines(
     spark: SparkSession, data_dir: str, *, collection: str | None = None
 ) -> DataFrame:
-    """Compare the products nested in stored orders with the source's lines and catalogue."""
+    """Compare the products nested in stored orders with the source's lines and catalogue.
+
+    Lines have no timestamps, so no run notices these differences. Returns one row per document,
+    order and product that is ``missing``, ``extra``, a ``duplicate``, or differs in its line or
+    in its product.
+    """
     tables = read_tables(spark, data_dir, "shop_orders", "shop_order_products", "shop_products")
     return compare_lines(*tables, read_documents(spark, data_dir, collection))
 
@@ -204,6 +223,11 @@ def reconcile_lines(
 def approx_drift_rate(
     spark: SparkSession, data_dir: str, *, collection: str | None = None, one_in: int = 10
 ) -> DataFrame:
-    """Estimate from a repeatable sample of customers how much of the copy is missing or wrong."""
+    """Estimate from a repeatable sample of customers how much of the copy is missing or wrong.
+
+    It is a health check for days when reconciling everything costs too much. Returns one
+    ``rate`` per measure: no document (``missing``), another name or email (``profile``), or
+    another set of orders (``orders``).
+    """
     customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
     return estimate_drift(customers, orders, read_documents(spark, data_dir, collection), one_in)

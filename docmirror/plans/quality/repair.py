@@ -38,5 +38,9 @@ def repair(shop: Shop, store: Store, clock: datetime) -> DataFrame:
 def repair_documents(
     spark: SparkSession, data_dir: str, *, target: str | None = None, clock: datetime = CLOCK
 ) -> DataFrame:
-    """Insert missing documents, rewrite drifted ones and remove orphans; the mark stays."""
+    """Insert missing documents, rewrite drifted ones and remove orphans; the mark stays.
+
+    Correct documents stay as they are, with their ``synced_at``. Returns every id with its
+    ``action``: ``insert``, ``rewrite``, ``remove`` or ``keep``.
+    """
     return repair(read_shop(spark, data_dir), open_collection(spark, data_dir, target), clock)

@@ -65,7 +65,12 @@ def product_fanout(shop: Shop, mark: datetime) -> DataFrame:
 def replica_staleness(
     spark: SparkSession, data_dir: str, *, collection: str | None = None
 ) -> DataFrame:
-    """Tell for each customer how far its stored document lags behind the source."""
+    """Tell for each customer how far its stored document lags behind the source.
+
+    A document is ``stale`` if the customer or one of its orders changed after it was synced, and
+    otherwise ``fresh``. It may also be ``missing``, or its state ``unknown`` for want of a
+    readable time.
+    """
     customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
     return document_lag(customers, orders, read_documents(spark, data_dir, collection))
 
@@ -73,5 +78,9 @@ def replica_staleness(
 def product_change_fanout(
     spark: SparkSession, data_dir: str, *, mark: datetime = MARK
 ) -> DataFrame:
-    """Measure how many orders and documents each changed product touches."""
+    """Measure how many orders and documents each changed product touches.
+
+    A plain run does not notice product changes. ``missed_documents`` counts the documents that
+    it would leave with an old name or price.
+    """
     return product_fanout(read_shop(spark, data_dir), mark)

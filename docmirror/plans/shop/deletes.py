@@ -67,7 +67,11 @@ def purge(tx: Transaction, before: datetime) -> DataFrame:
 def soft_delete_customers(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Turn queued customer deletes into soft deletes, which leave the orders live."""
+    """Turn queued customer deletes into soft deletes, which leave the orders live.
+
+    The row stays, and is stamped with its latest delete even if it was deleted before. Returns
+    every customer with its numbers of ``deletes`` and ``live_orders``.
+    """
     version = open_shop_copy(spark, data_dir, target, "customers", "orders")
     with version.transaction() as tx:
         deletes = soft_delete(tx, "customers", read_table(spark, data_dir, "shop_statements"))
@@ -91,7 +95,11 @@ def purge_deleted_customers(
     target: str | None = None,
     before: datetime = PURGE_BEFORE,
 ) -> DataFrame:
-    """Remove long-deleted customers and all that hangs on them, so runs stop resending them."""
+    """Remove long-deleted customers and all that hangs on them, so runs stop resending them.
+
+    Customers deleted ``before`` go with their orders, lines and documents, in one commit.
+    Returns each of them with the numbers of rows removed.
+    """
     tables = ("customers", "orders", "order_products", DOCUMENTS)
     with open_shop_copy(spark, data_dir, target, *tables).transaction() as tx:
         return purge(tx, before)

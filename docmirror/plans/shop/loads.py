@@ -117,7 +117,11 @@ def commit_loads(version: Version, *loads: Load) -> Version:
 def load_customers(
     spark: SparkSession, data_dir: str, *, target: str | None = None, clock: datetime = CLOCK
 ) -> DataFrame:
-    """Append the customer file to a copy of the customer table; report each line's outcome."""
+    """Append the customer file to a copy of the customer table; report each line's outcome.
+
+    A line is rejected for a ``missing_value``, a text that is ``too_long``, or a
+    ``duplicate_email`` that a stored customer or an earlier loaded line has.
+    """
     version = open_shop_copy(spark, data_dir, target, "customers")
     file = read_table(spark, data_dir, "new_customers")
     load = prepare_customers(file, version.read("customers"), clock)
@@ -130,7 +134,11 @@ def load_customers(
 def load_products(
     spark: SparkSession, data_dir: str, *, target: str | None = None, clock: datetime = CLOCK
 ) -> DataFrame:
-    """Append the product file to a copy of the catalogue; report each line's outcome."""
+    """Append the product file to a copy of the catalogue; report each line's outcome.
+
+    Prices are rounded to cents. A line is rejected for a ``missing_value``, a name that is
+    ``too_long``, a ``bad_price`` that is no plain decimal number, or an ``overflow``.
+    """
     version = open_shop_copy(spark, data_dir, target, "products")
     file = read_table(spark, data_dir, "new_products")
     load = prepare_products(file, version.read("products"), clock)
@@ -143,7 +151,12 @@ def load_products(
 def load_orders(
     spark: SparkSession, data_dir: str, *, target: str | None = None, clock: datetime = CLOCK
 ) -> DataFrame:
-    """Append the order file to copies of the order and line tables; report each basket entry."""
+    """Append the order file to copies of the order and line tables; report each basket entry.
+
+    A line is rejected whole for a status that is ``too_long``, an ``unknown_customer``, an
+    ``unknown_product`` or a ``duplicate_product``, and then gives a single row. Entries are sold
+    at the product's current price.
+    """
     version = open_shop_copy(spark, data_dir, target, *SHOP_TABLES)
     load = prepare_orders(read_table(spark, data_dir, "new_orders"), shop_in(version), clock)
     shop = shop_in(commit_loads(version, load))

@@ -162,7 +162,11 @@ def replay_lines(tx: Transaction, statements: DataFrame) -> DataFrame:
 def apply_product_statements(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Apply queued renames, price changes and deletes to a copy of the catalogue."""
+    """Apply queued renames, price changes and deletes to a copy of the catalogue.
+
+    An update is rejected whole if its name is null or too long, or its price does not fit.
+    Returns every product with its numbers of ``applied`` and ``rejected`` statements.
+    """
     version = open_shop_copy(spark, data_dir, target, "products")
     statements = read_table(spark, data_dir, "shop_statements")
     result = _commit(version, "products", *replay_products(statements, version.read("products")))
@@ -172,7 +176,12 @@ def apply_product_statements(
 def apply_customer_statements(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Apply queued updates and deletes to a copy of the customers, keeping emails unique."""
+    """Apply queued updates and deletes to a copy of the customers, keeping emails unique.
+
+    An update is rejected whole if a value is null or too long, or if another customer holds its
+    email at that moment. Returns every customer with its numbers of ``applied`` and ``rejected``
+    statements.
+    """
     version = open_shop_copy(spark, data_dir, target, "customers")
     statements = read_table(spark, data_dir, "shop_statements")
     result = _commit(version, "customers", *replay_customers(statements, version.read("customers")))
@@ -182,7 +191,11 @@ def apply_customer_statements(
 def apply_order_statements(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Apply queued inserts, updates and deletes to a copy of the order table."""
+    """Apply queued inserts, updates and deletes to a copy of the order table.
+
+    An insert needs an unused id and a known or null customer; an omitted status means
+    ``pending``. Returns every order with the number of statements ``applied`` to it.
+    """
     version = open_shop_copy(spark, data_dir, target, "orders", "customers")
     statements = read_table(spark, data_dir, "shop_statements")
     replayed = replay_orders(statements, version.read("orders"), version.read("customers"))

@@ -34,7 +34,11 @@ def batch_write_requests(
     clock: datetime = CLOCK,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Cut a run's documents into bulk requests with disjoint id ranges, and describe each."""
+    """Cut a run's documents into bulk requests with disjoint id ranges, and describe each.
+
+    A writer can retry one request without repeating the others. The documents go to the table
+    ``requests`` with their ``batch_no``; only the last batch may be smaller than ``batch_size``.
+    """
     shop = read_shop(spark, data_dir)
     sent = narrow_to(shop, affected_customers(shop.customers, shop.orders, mark))
     requests = Store(spark, target).save("requests", batched_documents(sent, clock, batch_size))

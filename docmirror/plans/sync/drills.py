@@ -12,7 +12,7 @@ from docmirror.defaults import CLOCK, MARK, SYNC_INTERVAL
 from docmirror.functions.elements import count_present
 from docmirror.functions.times import instant
 from docmirror.operators.keyed import union_all
-from docmirror.operators.unnesting import document_heads, held_orders
+from docmirror.operators.unnesting import document_heads, held_orders, join_documents
 from docmirror.plans.sync.engine import Mode, SyncOptions, run_sync
 from docmirror.session import side_by_side
 from docmirror.sources.collection import DOCUMENTS, read_documents
@@ -51,7 +51,7 @@ def replay(shop: Shop, stored: DataFrame, mode: Mode, mark: datetime, clock: dat
 
     resent = second.found.customers.selectExpr("id AS _id")
     held = union_all(
-        held_orders(run.after.join(resent, "_id", "left_semi")).withColumn("run", F.lit(number))
+        held_orders(join_documents(run.after, resent)).withColumn("run", F.lit(number))
         for number, run in enumerate([first, second])
     )
     once = held.groupBy("_id", "order_id").agg(F.expr("min(run) = max(run) AS once")).where("once")

@@ -11,7 +11,13 @@ from docmirror.functions.values import differs, first_label, holds
 from docmirror.operators.changes import affected_customers, customer_changed, touched
 from docmirror.operators.keyed import union_all
 from docmirror.operators.skew import lookup
-from docmirror.operators.unnesting import document_heads, first_copies, held_orders
+from docmirror.operators.unnesting import (
+    document_heads,
+    first_copies,
+    held_orders,
+    join_documents,
+    keyed_elements,
+)
 from docmirror.plans.sync.engine import run_sync
 from docmirror.sources.collection import open_collection, read_documents
 from docmirror.sources.state import open_state
@@ -50,8 +56,8 @@ def differences(before: DataFrame, after: DataFrame) -> DataFrame:
         return document_heads(documents).unpivot("_id", _AUDITED_FIELDS, "change", f"{side}_value")
 
     def orders(documents: DataFrame, side: str) -> DataFrame:
-        status = F.col("element.status").alias(f"{side}_value")
-        return first_copies(documents, status, F.lit(True).alias(side))
+        copies = first_copies(keyed_elements(documents, "status"))
+        return copies.withColumnRenamed("status", f"{side}_value").withColumn(side, F.lit(True))
 
     altered = differs(F.col("old_value"), F.col("new_value"))
     order_change = first_label(
@@ -68,7 +74,10 @@ def differences(before: DataFrame, after: DataFrame) -> DataFrame:
 def replace_mode_losses(
     spark: SparkSession, data_dir: str, *, collection: str | None = None, mark: datetime = MARK
 ) -> DataFrame:
-    """Before choosing replace mode, count the live orders it drops and deleted ones it revives."""
+    """Before choosing replace mode, count the live orders it drops and deleted ones it revives.
+
+    Nothing is written. Returns one row per document that the next run would harm.
+    """
     customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
     return replace_mode_damage(customers, orders, read_documents(spark, data_dir, collection), mark)
 
@@ -87,7 +96,7 @@ def sync_audit_trail(
     """
     shop, store = read_shop(spark, data_dir), open_collection(spark, data_dir, target)
     run = run_sync(shop, store, open_state(store, mark=mark), clock)
-    sides = (side.join(run.written_ids, "_id", "left_semi") for side in (run.before, run.after))
+    sides = (join_documents(side, run.written_ids) for side in (run.before, run.after))
     with store.transaction() as tx:
         tx.append(AUDIT_TRAIL, differences(*sides).withColumn("synced_at", instant(clock)))
     return tx.read(AUDIT_TRAIL).where(F.col("synced_at") == instant(clock))

@@ -26,7 +26,7 @@ from docmirror.operators.editing import Edit, pull_orders, upsert_documents
 from docmirror.operators.nesting import build_documents
 from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage
-from docmirror.operators.unnesting import document_heads, held_orders
+from docmirror.operators.unnesting import document_heads, held_orders, join_documents
 from docmirror.sources.collection import DOCUMENTS, no_documents
 from docmirror.sources.state import StateFile
 from docmirror.sources.store import Store
@@ -160,7 +160,7 @@ def _holders(stored: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _without_unchanged(found: Shop, stored: DataFrame) -> Shop:
-    addressed = stored.join(found.customers.selectExpr("id AS _id"), "_id", "left_semi")
+    addressed = join_documents(stored, found.customers.selectExpr("id AS _id"))
     actions = compare_content(source_checksums(found), stored_checksums(addressed))
     differing = actions.where("action != 'keep'").selectExpr("_id AS id")
     customers = stage(found.customers.join(differing, "id", "left_semi"))

@@ -67,7 +67,11 @@ def sync_run_legacy_shapes(
     mark: datetime = MARK,
     clock: datetime = CLOCK,
 ) -> DataFrame:
-    """Write a run's documents in the legacy layout, and list their elements by shape."""
+    """Write a run's documents in the legacy layout, and list their elements by shape.
+
+    Run it beside the old writer during a migration and compare the two. ``shape`` names the
+    field that carries the order's id.
+    """
     documents = legacy_documents(read_shop(spark, data_dir), mark, clock)
     shape = first_label(
         order_id=F.col("element.order_id").isNotNull(), id=F.col("element.id").isNotNull()

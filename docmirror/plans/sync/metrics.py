@@ -72,6 +72,10 @@ def report_run(shop: Shop, before: DataFrame, after: DataFrame, mark: datetime)
 
 
 def sync_run_metrics(spark: SparkSession, data_dir: str, *, mark: datetime = MARK) -> DataFrame:
-    """Count what one run would find and write, without running it."""
+    """Count what one run would find and write, without running it.
+
+    Returns one row with the sizes of the four change sets, and the operations that a document
+    server would report as ``upserted``, ``matched`` and ``modified``.
+    """
     customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
     return count_operations(customers, orders, read_documents(spark, data_dir), mark)

@@ -21,7 +21,7 @@ from docmirror.operators.changes import (
 from docmirror.operators.keyed import flag_matches
 from docmirror.operators.nesting import order_element, priced_lines, with_products
 from docmirror.operators.staging import stage
-from docmirror.operators.unnesting import heads_with_length, order_elements
+from docmirror.operators.unnesting import heads_with_length, narrowed, order_elements
 from docmirror.sources.collection import DOCUMENTS, open_collection
 from docmirror.sources.store import Store
 from docmirror.sources.tables import read_shop, read_table
@@ -45,7 +45,11 @@ def mark_deleted_documents(
     mark: datetime = MARK,
     clock: datetime = CLOCK,
 ) -> DataFrame:
-    """Stamp the documents of newly deleted customers as deleted; create and remove none."""
+    """Stamp the documents of newly deleted customers as deleted; create and remove none.
+
+    The stamp is the run's clock, not the source's time of deletion. Returns every document and
+    whether it was ``marked``.
+    """
     version = open_collection(spark, data_dir, target).version()
     deleted = read_table(spark, data_dir, "shop_customers").where(newly_deleted(mark))
     edit = editing.mark_deleted(version.read(DOCUMENTS), stage(deleted.select("id")), clock)
@@ -66,7 +70,7 @@ def pull_deleted_orders(
     deleted = read_table(spark, data_dir, "shop_orders").where(newly_deleted(mark))
     after = editing.pull_orders(stored, stage(deleted.select("id", "customer_id"))).commit(version)
 
-    parts = after.withColumn("keys", id_list(F.transform("orders", order_key)))
+    parts = narrowed(after).withColumn("keys", id_list(F.transform("orders", order_key)))
     remaining = parts.groupBy("_id").agg(
         F.expr("sum(array_size(orders)) AS remaining"),
         F.expr("array_join(sort_array(collect_list((_part, keys))).keys, ',') AS keys"),
@@ -96,7 +100,8 @@ def sync_patch_orders(
         order_element().alias("element"),
     )
     edit = editing.patch_orders(version.read(DOCUMENTS), outdated, stage(added), shop.customers)
-    return flag_matches(order_elements(edit.commit(version)), outdated, "fresh").select(
+    patched = narrowed(edit.commit(version), "status", "products")
+    return flag_matches(order_elements(patched), outdated, "fresh").select(
         F.col("_id").alias("customer_id"),
         "order_id",
         "element.status",

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmirror.defaults import BATCH_SIZE, CLOCK, MARK
-from docmirror.functions.values import or_zero
 from docmirror.operators.changes import newly_deleted
 from docmirror.operators.keyed import union_all
 from docmirror.operators.nesting import build_documents
@@ -99,15 +98,11 @@ def sync_to_document_server(
     )
 
     known = read_documents(spark, data_dir, collection)
-    conflicts = conflicting_upserts(shop.customers, shop.orders, known, mark).selectExpr(
-        "'upsert' AS op",
-        f"'{document_server.COLLECTION}' AS collection",
-        "count(DISTINCT id) AS email_conflicts",
-    )
+    blocked = conflicting_upserts(shop.customers, shop.orders, known, mark).select("id").distinct()
+    sets_emails = (F.col("op") == "upsert") & (F.col("collection") == document_server.COLLECTION)
+    conflicts = F.when(sets_emails, blocked.count()).otherwise(0).cast("bigint")
     uri = spark.conf.get(document_server.SERVER_SETTING, None)
-    report = report.join(conflicts, _KIND, "left").withColumns(
-        {"email_conflicts": or_zero("email_conflicts"), "sent": F.lit(uri is not None)}
-    )
+    report = report.withColumns({"email_conflicts": conflicts, "sent": F.lit(uri is not None)})
     if uri is None:
         log.warning("%s is not set, so nothing was sent", document_server.SERVER_SETTING)
         return report.withColumns({name: F.lit(None).cast("bigint") for name in _OUTCOMES})

@@ -5,22 +5,21 @@ Spark writes every change to a new folder under ``data/``. A numbered JSON file
 a failed job shows nothing, and a job may overwrite the very table that it reads. No file
 is ever changed or removed.
 
-A table is a list of layers. Replacing rows by key adds a layer with just the keys and the new
-rows, so it costs as much as the change and not as much as the table. At ``MAX_LAYERS``, all
-layers but the first are written again as one; overwriting the table leaves a single layer.
+A table is partitioned by layer. Replacing rows by key adds a layer with just the keys and the
+new rows, so it costs as much as the change and not as much as the table. At ``MAX_LAYERS``,
+all layers but the first are written again as one; overwriting the table leaves a single layer.
 """
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
-from functools import partial, reduce
+from functools import partial
 from typing import Literal
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from docmirror.operators.staging import scratch_folder
 from docmirror.session import submit
@@ -28,6 +27,9 @@ from docmirror.sources.files import SharedPath
 
 MAX_LAYERS = 32
 
+Kind = Literal["rows", "removed"]
+"""The folders of a layer hold either its rows or the keys that it removes from earlier layers."""
+
 
 class Version:
     """The tables of a store as one commit left them."""
@@ -46,7 +48,7 @@ class Version:
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """The table's rows; if there is no such table, no rows with the columns of ``like``."""
         if name in self._tables:
-            return self._read_layers(self._tables[name])
+            return self._current_rows(name).drop("_layer")
         if name in self.store.seeds:
             return self.store.seeds[name]
         if like is None:
@@ -69,29 +71,28 @@ class Version:
             yield tx
             tx.commit()
 
-    def _read_layers(self, table: dict) -> DataFrame:
-        """The rows of all layers whose key no later layer removes."""
-        rows = self._stacked(table, "rows")
-        if len(table["layers"]) > 1:
-            removed = self._stacked(table, "removed")
-            same_key = [rows[column] == removed[column] for column in table["key"]]
-            rows = rows.join(removed, [*same_key, removed["_layer"] > rows["_layer"]], "left_anti")
-        return rows.drop("_layer")
-
-    def _stacked(self, table: dict, kind: Literal["rows", "removed"]) -> DataFrame:
-        schema = StructType.fromJson(table["schema"])
-        if kind == "removed":
-            schema = StructType([schema[column] for column in table["key"]])
-        layers = (
-            self._read_folders(layer[kind], schema).withColumn("_layer", F.lit(depth))
-            for depth, layer in enumerate(table["layers"])
-            if layer[kind]
-        )
-        return reduce(DataFrame.unionByName, layers)
-
-    def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
-        paths = [f"{self.store.path}/{folder}" for folder in folders]
-        return self.store.spark.read.schema(schema).parquet(*paths)
+    def _current_rows(self, name: str) -> DataFrame:
+        """The rows whose key no later layer removes, each with its ``_layer``."""
+        table, rows = self._tables[name], self._scan(name, "rows")
+        if len(table["layers"]) == 1:
+            return rows
+        removed = self._scan(name, "removed")
+        removes = [rows[column] == removed[column] for column in table["key"]]
+        removes.append(removed["_layer"] > rows["_layer"])
+        if not any(isinstance(column.dataType, ArrayType) for column in rows.schema):
+            return rows.join(removed, removes, "left_anti")
+        # Below an anti join, Spark would read all nested fields, whichever of them are needed.
+        matched = rows.join(removed, removes, "left")
+        return matched.where(removed["_layer"].isNull()).select(rows["*"])
+
+    def _scan(self, name: str, kind: Kind) -> DataFrame:
+        table, root = self._tables[name], self.store.path
+        whole = StructType.fromJson(table["schema"])
+        columns = whole.names if kind == "rows" else table["key"]
+        schema = StructType([whole[column] for column in columns]).add("_layer", LongType())
+        paths = [f"{root}/{folder}" for layer in table["layers"] for folder in layer[kind]]
+        reader = self.store.spark.read.schema(schema).option("basePath", f"{root}/data/{name}")
+        return reader.parquet(*paths).select(schema.names)
 
 
 class Transaction(Version):
@@ -110,17 +111,17 @@ class Transaction(Version):
 
     def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table."""
-        layer = {"rows": [self._write(name, rows, partition_by)], "removed": []}
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "layers": [layer]}
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "layers": [_new_layer()]}
+        self._write(name, "rows", rows, partition_by)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to an unpartitioned table."""
-        combined = self.read(name, like=rows).unionByName(rows, allowMissingColumns=True)
+        """Add ``rows`` to a table that has no partition columns of its own."""
+        whole = self.read(name, like=rows).unionByName(rows, allowMissingColumns=True)
         if name not in self._tables:
-            self.overwrite(name, combined)
+            self.overwrite(name, whole)
             return
-        self._tables[name]["schema"] = combined.schema.jsonValue()
-        self._tables[name]["layers"][-1]["rows"].append(self._write(name, rows))
+        self._tables[name]["schema"] = whole.schema.jsonValue()
+        self._write(name, "rows", rows)
 
     def replace(
         self, name: str, keys: DataFrame, rows: DataFrame, partition_by: Sequence[str] = ()
@@ -133,13 +134,13 @@ class Transaction(Version):
             return
         table.update(schema=whole.schema.jsonValue(), key=keys.columns)
         if len(table["layers"]) >= MAX_LAYERS:
-            changes = {**table, "layers": table["layers"][1:]}
-            rows = _replaced(self._read_layers(changes), keys, rows)
-            keys = self._stacked(changes, "removed").select(keys.columns).union(keys).distinct()
+            changes = self._current_rows(name).where("_layer > 0").drop("_layer")
+            rows = _replaced(changes, keys, rows)
+            keys = self._scan(name, "removed").drop("_layer").union(keys).distinct()
             del table["layers"][1:]
-        table["layers"].append(
-            {"rows": [self._write(name, rows, partition_by)], "removed": [self._write(name, keys)]}
-        )
+        table["layers"].append(_new_layer())
+        self._write(name, "rows", rows, partition_by)
+        self._write(name, "removed", keys)
 
     def remove(self, name: str, keys: DataFrame) -> None:
         """Remove all rows that match one of ``keys``."""
@@ -152,11 +153,15 @@ class Transaction(Version):
         manifest = {"batches": self.batches, "tables": self._tables}
         self.store.commit_file(self.number + 1).create(json.dumps(manifest))
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"data/{name}/{uuid4().hex}"
+    def _write(
+        self, name: str, kind: Kind, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Start writing a new folder of the table's last layer."""
+        layers = self._tables[name]["layers"]
+        folder = f"data/{name}/_layer={len(layers) - 1}/_write={kind}-{uuid4().hex}"
+        layers[-1][kind].append(folder)
         write = partial(self.store.write_folder, folder, rows, partition_by)
         self._writes.append((name, submit(self._pool, self.store.spark, write)))
-        return folder
 
 
 class Store:
@@ -177,6 +182,7 @@ class Store:
         self.seeds = dict(seeds or {})
 
     def commit_file(self, number: int) -> SharedPath:
+        """The file that lists the folders of one version."""
         return SharedPath(self.spark, f"{self.path}/commits/{number:012d}.json")
 
     def version(self, number: int | None = None) -> Version:
@@ -212,6 +218,10 @@ class Store:
         return latest
 
 
+def _new_layer() -> dict[Kind, list[str]]:
+    return {"rows": [], "removed": []}
+
+
 def _replaced(table: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
     kept = table.join(keys, keys.columns, "left_anti").select(table.columns)
     return kept.unionByName(rows, allowMissingColumns=True)

@@ -79,7 +79,11 @@ def stream_dedup_changes(
 def stream_enrich_orders(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Turn each order change into a ready order element, with its products and customer."""
+    """Turn each order change into a ready order element, with its products and customer.
+
+    Writers of documents then need no lookups of their own. The elements are appended to the
+    table ``order_elements``; returns the totals of each.
+    """
     tables = read_tables(spark, data_dir, "shop_customers", "shop_order_products", "shop_products")
     feed = stream_table(spark, data_dir, "order_changes")
     version = catch_up(Store(spark, target), feed, partial(append_elements, *tables))

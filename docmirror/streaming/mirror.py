@@ -119,7 +119,10 @@ def sync_daemon_stream(
 def stream_latest_orders(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Keep a table with the latest image of every order in the feed."""
+    """Keep a table with the latest image of every order in the feed.
+
+    A late image never overwrites a newer one. Deleted orders stay, with ``deleted_at`` set.
+    """
 
     def merge(batch: Batch, tx: Transaction) -> None:
         advance(tx, LATEST_ORDERS, batch.rows, "order_id")
@@ -131,7 +134,11 @@ def stream_latest_orders(
 def stream_upsert_customers(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Stream customer changes into the documents field by field, leaving their orders alone."""
+    """Stream customer changes into the documents field by field, leaving their orders alone.
+
+    A customer without a document gets one with no orders. Returns every document with its
+    ``action``: ``inserted``, ``updated`` or ``untouched``.
+    """
 
     def merge(batch: Batch, tx: Transaction) -> None:
         changed = advance(tx, LATEST_CUSTOMERS, batch.rows, "customer_id")
@@ -159,7 +166,10 @@ def stream_upsert_customers(
 def stream_customer_totals(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Maintain each customer's order totals, taking back what updates, moves and deletes undo."""
+    """Maintain each customer's order totals, taking back what updates, moves and deletes undo.
+
+    The totals start from the order table. Returns one row per customer that has a live order.
+    """
     tables = read_tables(spark, data_dir, "shop_orders", "shop_order_products", "shop_products")
     feed = stream_table(spark, data_dir, "order_changes")
     return catch_up(Store(spark, target), feed, partial(merge_totals, *tables)).read(TOTALS)

@@ -7,7 +7,7 @@ journal, and replaces them. A repeated row therefore changes nothing.
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmirror.defaults import SYNC_INTERVAL
@@ -27,6 +27,7 @@ BURSTS = "bursts"
 OVERLAPS = "overlaps"
 
 _WINDOW = ["feed", "window_start"]
+_CELL = ["customer_id", "cell"]
 
 
 def window_counts(changes: DataFrame) -> DataFrame:
@@ -120,73 +121,66 @@ def merge_bursts(gap: timedelta, batch: Batch, tx: Transaction) -> None:
 def overlaps(changes: DataFrame, reach: timedelta) -> DataFrame:
     """The order changes with changes of their own customer at most ``reach`` away.
 
-    Changes are never paired. Each order change puts three probes into its customer's
-    sequence: the outer two read the running count of customer changes, whose difference is
-    the number of matches, and the middle one reads its neighbours on both sides.
+    Changes are never paired. Each order change that has a customer change in a cell next to
+    its own puts three probes into its customer's sequence: the outer two read the running
+    count of customer changes, whose difference is the number of matches, and the middle one
+    reads its neighbours on both sides.
     """
     span = span_micros(reach)
-    changes = changes.withColumn("micros", epoch_micros(F.col("committed_at")))
+    changes = _in_cells(changes, reach).withColumn("micros", epoch_micros(F.col("committed_at")))
+    of_customers = changes.where(CUSTOMER_FEED)
+    busy_cells = _cells_around(of_customers, reach, 1)
+    candidates = changes.where(ORDER_FEED).join(busy_cells, _CELL, "left_semi")
+
     # At equal times, the low probe comes before the customer's changes and the others after.
     low, own, high, middle = range(4)
-    moments = changes.where(CUSTOMER_FEED).groupBy("customer_id", "micros")
-    moments = moments.agg(
+    moments = of_customers.groupBy("customer_id", "micros").agg(
         F.lit(own).alias("kind"),
         F.count_distinct("change_id").alias("weight"),
         F.min("change_id").alias("first_id"),
     )
     places = f"micros - {span}, {low}, micros, {middle}, micros + {span}, {high}"
-    probes = changes.where(ORDER_FEED).selectExpr(
+    probes = candidates.selectExpr(
         "customer_id", "change_id", "order_id", f"stack(3, {places}) AS (micros, kind)"
     )
+    sequence, order = stage(union_all([moments, probes])), ["micros", "kind", "change_id"]
     moment = F.expr(f"if(kind = {own}, (micros, first_id), NULL)")
-    sequence = union_all([moments, probes])
-    order = ["micros", "kind", "change_id"]
     probed = Timeline.of(sequence, "customer_id", order, distinct=True).scan(
         seen=total(F.col("weight")), earlier=nearest(moment), later=nearest(moment, after=True)
     )
 
-    def candidate(neighbour: str) -> str:
+    def ranked(neighbour: str) -> Column:
         gap = f"{neighbour}.micros - micros"
         fields = f"abs({gap}) AS distance, {neighbour}.first_id AS id, {gap} AS gap"
-        return f"if(kind = {middle} AND {neighbour} IS NOT NULL, ({fields}), NULL)"
+        return F.expr(f"if(kind = {middle} AND {neighbour} IS NOT NULL, ({fields}), NULL)")
 
     matched = (
         probed.rows.where(f"kind != {own}")
-        .groupBy("customer_id", "change_id", "order_id")
+        .withColumn("closest", F.least(ranked("earlier"), ranked("later")))
+        .groupBy("change_id", "order_id", "customer_id")
         .agg(
             F.expr(f"sum(CASE kind WHEN {high} THEN seen WHEN {low} THEN -seen END) AS matches"),
-            F.expr(f"min(least({candidate('earlier')}, {candidate('later')})) AS nearest"),
+            F.max("closest.id").alias("nearest_change_id"),
+            F.max("closest.gap").alias("gap_micros"),
         )
     )
-    return matched.where("matches > 0").selectExpr(
-        "change_id",
-        "order_id",
-        "customer_id",
-        "matches",
-        "nearest.id AS nearest_change_id",
-        "nearest.gap AS gap_micros",
-    )
+    return matched.where("matches > 0")
 
 
 def merge_overlaps(reach: timedelta, batch: Batch, tx: Transaction) -> None:
     """Rematch the order changes near the batch's rows.
 
-    Time is cut into cells of length ``reach``. A new row can alter order changes one cell
-    away, and those depend on customer changes one cell further.
+    A new row can alter order changes one cell away, and those depend on customer changes one
+    cell further.
     """
     if not tx.has(OVERLAPS):
         tx.overwrite(OVERLAPS, overlaps(batch.rows, reach))
         return
 
-    cell, step = floor_time(F.col("committed_at"), reach), interval(reach)
-    around = batch.rows.withColumn("away", F.expr("explode(sequence(-2, 2))"))
-    cells = around.groupBy("customer_id", (cell + step * F.col("away")).alias("cell"))
-    cells = stage(cells.agg(F.expr("min(abs(away)) <= 1 AS altered")))
-
-    journal = during(batch.journal, cells, "cell", F.col("cell") + step)
-    nearby = journal.withColumn("cell", cell).join(cells, ["customer_id", "cell"])
-    nearby = nearby.where(f"altered OR {CUSTOMER_FEED}").select(batch.rows.columns)
-    matched = stage(overlaps(nearby, reach))
+    cells = stage(_cells_around(_in_cells(batch.rows, reach), reach, 2))
+    journal = during(batch.journal, cells, "cell", F.col("cell") + interval(reach))
+    nearby = _in_cells(journal, reach).join(cells, _CELL).where(f"away <= 1 OR {CUSTOMER_FEED}")
+    matched = stage(overlaps(nearby.select(batch.rows.columns), reach))
     tx.replace(OVERLAPS, matched.select("change_id"), matched)
 
 
@@ -197,7 +191,11 @@ def stream_change_counts(
     target: str | None = None,
     window: timedelta = SYNC_INTERVAL,
 ) -> DataFrame:
-    """Count changes, deletions and touched rows, and the worst commit lag, per feed and window."""
+    """Count changes, deletions and touched rows, and the worst commit lag, per feed and window.
+
+    This is the live load of the sync. A change counts once, in the window of its commit, however
+    late it arrives.
+    """
     feed = stream_feeds(spark, data_dir).select(
         "feed",
         *POSITION,
@@ -213,7 +211,11 @@ def stream_change_counts(
 def stream_status_transitions(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Count the status transitions of orders, including those that fall between two polls."""
+    """Count the status transitions of orders, including those that fall between two polls.
+
+    An order starts from its status in the order table, and a late image takes its true place.
+    Returns one row per pair of statuses, where null is a status of its own.
+    """
     feed = stream_table(spark, data_dir, "order_changes").select("order_id", *POSITION, "status")
     merge = partial(merge_transitions, read_table(spark, data_dir, "shop_orders"))
     per_order = catch_up(Store(spark, target), feed, merge).read(TRANSITIONS)
@@ -227,7 +229,11 @@ def stream_status_transitions(
 def stream_coalesce_writes(
     spark: SparkSession, data_dir: str, *, target: str | None = None, gap: timedelta = SYNC_INTERVAL
 ) -> DataFrame:
-    """Fold each burst of changes to one customer's document into a single write request."""
+    """Fold each burst of changes to one customer's document into a single write request.
+
+    A pause of more than ``gap`` ends a burst, and a late change may fuse two. Returns each burst
+    with its span and the numbers of changes and orders in it.
+    """
     feed = _document_changes(spark, data_dir)
     return catch_up(Store(spark, target), feed, partial(merge_bursts, gap)).read(BURSTS)
 
@@ -239,7 +245,11 @@ def stream_overlapping_changes(
     target: str | None = None,
     reach: timedelta = SYNC_INTERVAL,
 ) -> DataFrame:
-    """Find order changes that race with a change of their own customer within one interval."""
+    """Find order changes that race with a change of their own customer within one interval.
+
+    Two writers could overwrite each other's version of such a document. Returns each of these
+    order changes with its number of ``matches`` and the gap to the nearest.
+    """
     feed = _document_changes(spark, data_dir)
     return catch_up(Store(spark, target), feed, partial(merge_overlaps, reach)).read(OVERLAPS)
 
@@ -247,3 +257,15 @@ def stream_overlapping_changes(
 def _document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     owned = stream_feeds(spark, data_dir).where("customer_id IS NOT NULL")
     return owned.select("feed", *POSITION, "customer_id", "order_id")
+
+
+def _in_cells(changes: DataFrame, length: timedelta) -> DataFrame:
+    """Add ``cell``: the start of the stretch of time of this ``length`` that holds the commit."""
+    return changes.withColumn("cell", floor_time(F.col("committed_at"), length))
+
+
+def _cells_around(changes: DataFrame, length: timedelta, radius: int) -> DataFrame:
+    """Each customer's cells that are at most ``radius`` cells ``away`` from one of its changes."""
+    around = changes.withColumn("step", F.expr(f"explode(sequence(-{radius}, {radius}))"))
+    cell = F.col("cell") + interval(length) * F.col("step")
+    return around.groupBy("customer_id", cell.alias("cell")).agg(F.expr("min(abs(step)) AS away"))
