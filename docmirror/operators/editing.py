@@ -66,7 +66,8 @@ def upsert_fields(stored: DataFrame, customers: DataFrame) -> Edit:
     """
     sent = customer_fields(customers)
     updated = join_documents(stored.drop(*customers.columns), sent, "inner")
-    created = sent.join(document_heads(stored), "_id", "left_anti").withColumn("orders", F.array())
+    present = document_heads(stored).join(sent, "_id", "left_semi")
+    created = sent.join(present, "_id", "left_anti").withColumn("orders", F.array())
     merged = union_all([updated, as_single_parts(created)])
     return Edit(sent.select("_id"), merged.withColumn("_hash", content_hash(customers.columns)))
 
@@ -105,7 +106,7 @@ def patch_orders(
     )
     ids = stage(ids.distinct())
     holders = join_documents(stored, ids)
-    missing = ids.join(document_heads(stored), "_id", "left_anti")
+    missing = ids.join(document_heads(holders), "_id", "left_anti")
     created = customer_fields(customers).join(missing, "_id", "left_semi")
     heads = union_all([document_heads(holders), created])
     kept = order_elements(holders).where("element IS NOT NULL")

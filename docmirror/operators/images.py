@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmirror.operators.keyed import last_per_key
+from docmirror.operators.staging import stage
 from docmirror.sources.feeds import POSITION
 
 
@@ -14,9 +15,11 @@ def latest_images(images: DataFrame, key: str) -> DataFrame:
 
 def newer_images(images: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The latest image of each ``key``, unless the ``known`` one is at least as late."""
-    seen = known.select(F.col(key).alias("_key"), F.struct(*POSITION).alias("_position"))
+    latest = stage(latest_images(images, key))
+    rivals = known.join(latest, key, "left_semi")
+    seen = rivals.select(F.col(key).alias("_key"), F.struct(*POSITION).alias("_position"))
     superseded = [F.col(key) == F.col("_key"), F.struct(*POSITION) <= F.col("_position")]
-    return latest_images(images, key).join(seen, superseded, "left_anti")
+    return latest.join(seen, superseded, "left_anti")
 
 
 def as_rows(images: DataFrame, key: str, table: DataFrame) -> DataFrame:
@@ -24,7 +27,14 @@ def as_rows(images: DataFrame, key: str, table: DataFrame) -> DataFrame:
     return images.withColumnRenamed(key, "id").select(table.columns)
 
 
-def overlay(table: DataFrame, latest: DataFrame, key: str) -> DataFrame:
-    """A shop table in which the ``latest`` image of a row, if any, takes the row's place."""
+def overlay(
+    table: DataFrame, latest: DataFrame, key: str, ids: DataFrame | None = None
+) -> DataFrame:
+    """A shop table in which the ``latest`` image of a row, if any, takes the row's place.
+
+    With ``ids``, both are first cut down to those rows, so that neither is shuffled whole.
+    """
     rows = as_rows(latest, key, table)
+    if ids is not None:
+        table, rows = (side.join(ids, "id", "left_semi") for side in (table, rows))
     return table.join(rows, "id", "left_anti").unionByName(rows)

@@ -15,8 +15,8 @@ class SharedPath:
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop.Path(path).getFileSystem(self._conf)
         self._path = self._fs.makeQualified(self._hadoop.Path(path))
-        self._mounted = self._path.toUri().getScheme() == "file"
-        if self._mounted:
+        self._scheme = self._path.toUri().getScheme()
+        if self._scheme == "file":
             # Checksum side files would make a control file unreadable once edited by hand.
             self._fs = self._hadoop.FileSystem.getLocal(self._conf).getRawFileSystem()
 
@@ -39,18 +39,18 @@ class SharedPath:
             raise FileExistsError(self._path.toString())
         draft = self._write_draft(text)
         try:
-            if not (self._mounted and self._link_from(draft)):
-                self._rename_from(draft, "NONE")
+            if not (self._link_from(draft) or self._fs.rename(draft, self._path)):
+                raise FileExistsError(self._path.toString())
         finally:
             self._fs.delete(draft, False)
 
     def replace(self, text: str) -> None:
         """Give the file new content in one step, so that readers never see a mix."""
         draft = self._write_draft(text)
-        if self._mounted:
-            os.replace(draft.toUri().getPath(), self._path.toUri().getPath())
-        else:
-            self._rename_from(draft, "OVERWRITE")
+        if self._scheme != "file" and self._conf.get(f"fs.AbstractFileSystem.{self._scheme}.impl"):
+            self._overwrite_with(draft)
+        elif not self._fs.rename(draft, self._path):
+            raise OSError(f"could not replace {self._path.toString()}")
 
     def _write_draft(self, text: str):
         draft = self._path.suffix(f".{uuid4().hex}.draft")
@@ -63,7 +63,9 @@ class SharedPath:
         return draft
 
     def _link_from(self, draft) -> bool:
-        """Unlike a rename on a mounted disk, a link never overwrites; false if there are none."""
+        """A rename on a mounted disk overwrites, but a link does not; false if there are none."""
+        if self._scheme != "file":
+            return False
         try:
             os.link(draft.toUri().getPath(), self._path.toUri().getPath())
         except FileExistsError:
@@ -72,9 +74,10 @@ class SharedPath:
             return False
         return True
 
-    def _rename_from(self, draft, mode: str) -> None:
+    def _overwrite_with(self, draft) -> None:
+        """On HDFS and its like, only this kind of rename may overwrite."""
         rename = self._hadoop.Options.Rename
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.valueOf(mode)
+        options[0] = rename.OVERWRITE
         context = self._hadoop.FileContext.getFileContext(self._path.toUri(), self._conf)
         context.rename(draft, self._path, options)

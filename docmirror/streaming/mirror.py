@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from docmirror.defaults import CLOCK
 from docmirror.functions.elements import length, order_value
 from docmirror.functions.values import first_label, money_total
-from docmirror.operators.changes import LIVE, narrow_to
+from docmirror.operators.changes import LIVE, narrow_to, orders_of
 from docmirror.operators.editing import upsert_documents, upsert_fields
-from docmirror.operators.images import as_rows, newer_images, overlay
+from docmirror.operators.images import as_rows, latest_images, newer_images, overlay
 from docmirror.operators.keyed import flag_matches, union_all
 from docmirror.operators.nesting import build_documents, priced_lines, with_line_totals
 from docmirror.operators.staging import stage
@@ -37,11 +37,10 @@ _ORDER_FIELDS = ("customer_id", "status", *TIME_COLUMNS)
 
 def advance(tx: Transaction, table: str, images: DataFrame, key: str) -> DataFrame:
     """Upsert the images that are newer than the stored ones, and return them."""
-    newer = newer_images(images, tx.read(table, like=images), key)
     if not tx.has(table):
-        tx.overwrite(table, newer)
+        tx.overwrite(table, latest_images(images, key))
         return tx.read(table)
-    newer = stage(newer)
+    newer = stage(newer_images(images, tx.read(table), key))
     tx.replace(table, newer.select(key), newer)
     return newer
 
@@ -50,22 +49,21 @@ def merge_documents(shop: Shop, clock: datetime, batch: Batch, tx: Transaction)
     """Rebuild the documents that a batch touches; the first batch builds them all."""
     customers = batch.rows.where(CUSTOMER_FEED).select("customer_id", *POSITION, *_CUSTOMER_FIELDS)
     orders = batch.rows.where(ORDER_FEED).select("order_id", *POSITION, *_ORDER_FIELDS)
-    orders_before = overlay(shop.orders, tx.read(LATEST_ORDERS, like=orders), "order_id")
+    earlier = tx.read(LATEST_ORDERS, like=orders)
     customers = advance(tx, LATEST_CUSTOMERS, customers, "customer_id")
     orders = advance(tx, LATEST_ORDERS, orders, "order_id")
-    now = replace(
-        shop,
-        customers=overlay(shop.customers, tx.read(LATEST_CUSTOMERS), "customer_id"),
-        orders=overlay(shop.orders, tx.read(LATEST_ORDERS), "order_id"),
-    )
     if not tx.has(DOCUMENTS):
-        everyone = replace(now, orders=stage(now.orders.where(LIVE)))
+        everyone = replace(
+            shop,
+            customers=overlay(shop.customers, customers, "customer_id"),
+            orders=stage(overlay(shop.orders, orders, "order_id").where(LIVE)),
+        )
         tx.overwrite(DOCUMENTS, build_documents(everyone, clock, narrow_lines=False))
         return
 
-    former = orders_before.join(orders.selectExpr("order_id AS id"), "id", "left_semi")
+    former = overlay(shop.orders, earlier, "order_id", orders.selectExpr("order_id AS id"))
     owners = union_all(rows.selectExpr("customer_id AS id") for rows in (customers, orders, former))
-    sent = narrow_to(now, now.customers.join(stage(owners.distinct()), "id", "left_semi"))
+    sent = _current_shop(shop, tx, stage(owners.distinct()))
     upsert_documents(tx.read(DOCUMENTS), sent, clock).write(tx)
 
 
@@ -79,7 +77,7 @@ def merge_totals(
     orders: DataFrame, lines: DataFrame, products: DataFrame, batch: Batch, tx: Transaction
 ) -> None:
     """Add the new state of each changed order to the totals, and take back its former state."""
-    before = overlay(orders, tx.read(LATEST_ORDERS, like=batch.rows), "order_id")
+    earlier = tx.read(LATEST_ORDERS, like=batch.rows)
     changed = advance(tx, LATEST_ORDERS, batch.rows, "order_id")
     if not tx.has(TOTALS):
         everything = overlay(orders, changed, "order_id").withColumn("sign", F.lit(1))
@@ -87,7 +85,7 @@ def merge_totals(
         return
 
     added = as_rows(changed, "order_id", orders)
-    undone = before.join(added, "id", "left_semi")
+    undone = overlay(orders, earlier, "order_id", added.select("id"))
     signed = added.withColumn("sign", F.lit(1)).unionByName(undone.withColumn("sign", F.lit(-1)))
     differences = stage(_summed(_contributions(signed, priced_lines(lines, products, added))))
     customers = differences.select("customer_id")
@@ -175,6 +173,16 @@ def stream_customer_totals(
     return catch_up(Store(spark, target), feed, partial(merge_totals, *tables)).read(TOTALS)
 
 
+def _current_shop(shop: Shop, version: Version, ids: DataFrame) -> Shop:
+    """The customers with these ``ids`` and their live orders, as the feeds have left them."""
+    images = version.read(LATEST_ORDERS)
+    versions = (shop.orders, as_rows(images, "order_id", shop.orders))
+    ever_theirs = stage(union_all(orders_of(ids, rows).select("id") for rows in versions))
+    orders = overlay(shop.orders, images, "order_id", ever_theirs)
+    customers = overlay(shop.customers, version.read(LATEST_CUSTOMERS), "customer_id", ids)
+    return narrow_to(replace(shop, orders=orders), customers)
+
+
 def _contributions(signed_orders: DataFrame, priced: DataFrame) -> DataFrame:
     """What each order adds to its customer's totals, times its ``sign``."""
     counted = with_line_totals(signed_orders.where(LIVE).where("customer_id IS NOT NULL"), priced)

@@ -1,10 +1,11 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from docmirror import cli
 from docmirror.operators.skew import HOT_KEY_SETTING
 from docmirror.session import build_session
 from docmirror.sources.collection import PART_SIZE_SETTING
@@ -21,6 +22,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
         }
@@ -47,6 +49,20 @@ def any_session(request) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def run(spark, monkeypatch) -> Callable[[str], None]:
+    """Run a command line in a session of its own."""
+
+    def session_with(settings: dict[str, str]) -> SparkSession:
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        return session
+
+    monkeypatch.setattr(cli, "build_session", session_with)
+    return lambda line: cli.main(line.split())
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at several scales."""

@@ -12,12 +12,6 @@ from docmirror.sources.collection import DOCUMENTS
 from docmirror.sources.store import Store
 
 
-@pytest.fixture
-def run(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
-    return lambda line: cli.main(line.split())
-
-
 @pytest.fixture
 def own_signal_handlers():
     handlers = {request: signal.getsignal(request) for request in (signal.SIGTERM, signal.SIGINT)}
@@ -52,7 +46,9 @@ def test_a_full_load_and_a_sync_leave_nothing_to_reconcile(spark, run, odd_dir,
     run(f"full-load {places} --clock 2025-06-16")
     run(f"sync {places} --clock 2025-06-30T12:00 --lookback 10m")
     assert json.loads((tmp_path / "mark.json").read_text()) == {"last_sync": "2025-06-30T12:00:00"}
-    assert Store(spark, f"{tmp_path}/copy").version().number == 2
+    run(f"compact --target {tmp_path}/copy")
+    versions = (Store(spark, f"{tmp_path}/copy").version(number) for number in (1, 2, None))
+    assert [len(version.folders()) for version in versions] == [1, 3, 1]
     for check in ("reconcile_customers", "reconcile_orders", "reconcile_lines"):
         run(f"{check} --source {odd_dir} --collection {tmp_path}/copy --output {tmp_path}/{check}")
         assert spark.read.parquet(f"{tmp_path}/{check}").isEmpty()

@@ -81,6 +81,23 @@ def test_a_run_on_just_the_needed_rows_equals_a_run_on_all_files(spark, odd_dir,
     assert_same_rows(synced(needed), synced(whole))
 
 
+def test_commands_read_the_database_and_write_to_the_server(
+    spark, run, database, tmp_path, monkeypatch
+):
+    source = f"--conf {SETTINGS_PREFIX}url={database.url}"
+    run(f"extract {source} --mark 2025-06-16 --output {tmp_path}/rows")
+    extracted = spark.read.parquet(f"{tmp_path}/rows")
+    assert_same_rows(rows_of(extracted), rows_of(changed_rows(spark, database)))
+
+    accepting = answering(lambda updates: {"n": len(updates), "nModified": len(updates)})
+    monkeypatch.setattr(document_server, "mongodb", lambda uri: accepting)
+    server = f"--conf {document_server.SERVER_SETTING}=mongodb://documents.example/shop"
+    run(f"send {source} {server} --target {tmp_path}/sent --clock 2025-06-30T12:00")
+    store = Store(spark, f"{tmp_path}/sent")
+    assert store.read(remote.RECEIPTS).first().modified > 0
+    assert open_state(store).load(CLOCK) == CLOCK
+
+
 @pytest.mark.parametrize("direction", [1, -1])
 def test_requests_in_either_order_do_what_a_run_does_to_a_table(spark, odd_dir, direction):
     shop, store = read_shop(spark, odd_dir), open_collection(spark, odd_dir, None)

@@ -14,7 +14,7 @@ from docmirror.operators.staging import SHARED_FOLDER_SETTING, scratch_folder, s
 from docmirror.schemas import TABLES
 from docmirror.sources import store as store_module
 from docmirror.sources.json_lines import read_json_lines, write_json_lines
-from docmirror.sources.state import StateFile
+from docmirror.sources.state import StateFile, open_state
 from docmirror.sources.store import Store
 from docmirror.sources.tables import read_table
 from tests.support.tables import assert_same_rows, rows_of
@@ -68,6 +68,16 @@ def test_commits_work_on_a_disk_without_hard_links(spark, store, monkeypatch):
     assert labels(store.read("table")) == "a"
 
 
+def test_stores_and_marks_work_on_another_hadoop_file_system(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
+    store = Store(session, "viewfs://cluster/shared/store")
+    state = open_state(store, mark=datetime(2025, 1, 1))
+    store.save("table", labelled(session, 0, 2, "a"))
+    state.save(NOON)
+    assert (labels(store.read("table")), state.load(NOON)) == ("aa", NOON)
+
+
 def test_replacing_rows_writes_only_those_rows(spark, store):
     store.save("table", labelled(spark, 0, 5, "a"))
     with store.transaction() as tx:

@@ -36,13 +36,13 @@ def expected_of(job, data_dir):
 
 
 @pytest.fixture(scope="module")
-def histories(spark, tmp_path_factory):
+def histories(strained, tmp_path_factory):
     """For each stream, what it returned and should have returned after each delivery."""
 
     def follow(job, folder):
         target = str(folder / "target")
         return [
-            (rows_of(job(spark, data_dir, target=target)), expected_of(job, data_dir))
+            (rows_of(job(strained, data_dir, target=target)), expected_of(job, data_dir))
             for data_dir in deliveries(folder / "tables", [0, 0.3, 0.95, 1])
         ]
 
