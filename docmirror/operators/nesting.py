@@ -92,7 +92,10 @@ def content_hash(fields: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Parts:
-    """Documents about to be nested: one head per part, and order rows that know their part."""
+    """Documents about to be nested: one head per part, and the rows of their orders.
+
+    If any document may be ``overflowing`` its first part, the rows know their ``_part``.
+    """
 
     heads: DataFrame
     rows: DataFrame

@@ -92,7 +92,9 @@ def sync_audit_trail(
 ) -> DataFrame:
     """Run once in rebuild mode, and append what changed in each document to an audit trail.
 
-    Readers of the copy can refresh their caches from the trail. Returns this run's entries.
+    Readers of the copy can refresh their caches from the trail. It is committed after the run;
+    if that fails, ``differences`` of the store's last two versions gives the missing entries.
+    Returns this run's entries.
     """
     shop, store = read_shop(spark, data_dir), open_collection(spark, data_dir, target)
     run = run_sync(shop, store, open_state(store, mark=mark), clock)

@@ -42,7 +42,8 @@ def append_elements(
 
     orders = fresh.select("id").distinct()
     baskets = with_products(orders, priced_lines(lines, products, orders))
-    parents = customers.selectExpr("id AS customer_id", "email")
+    owners = fresh.selectExpr("customer_id AS id").distinct()
+    parents = customers.join(owners, "id", "left_semi").selectExpr("id AS customer_id", "email")
     owned = lookup(fresh, parents, "customer_id", "left", spread="change_id")
     enriched = lookup(owned, baskets, "id", spread="change_id", drawn_from=fresh)
     element = order_element().alias("element")
