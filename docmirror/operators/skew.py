@@ -26,6 +26,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks over which a hot key is spread."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of the column ``key``, by hash, and the number of salts that each needs."""
@@ -40,8 +45,7 @@ class HotKeys:
         The counts are estimates, since they decide only where rows go. No more keys than
         there are tasks can exceed a task's fair share, so no more are fetched.
         """
-        limit = hot_key_rows(rows.sparkSession) / weight
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        limit, tasks = hot_key_rows(rows.sparkSession) / weight, shuffle_tasks(rows.sparkSession)
         share = min(1.0, _ROWS_TO_NOTICE / max(limit, 1))
         counts = rows.select(key).sample(share, seed=0).groupBy(F.xxhash64(key)).count()
         found = counts.where(F.col("count") > limit * share).orderBy(F.desc("count")).take(tasks)

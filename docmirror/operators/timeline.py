@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from docmirror.operators.skew import HotKeys
+from docmirror.operators.skew import HotKeys, shuffle_tasks
 from docmirror.operators.staging import stage
 
 _SLICE = "_slice"
@@ -55,6 +55,7 @@ class Timeline:
     _order: tuple[str, ...]
     _ordinary: DataFrame
     _sliced: DataFrame | None
+    _placed: bool = False
 
     @classmethod
     def of(
@@ -86,7 +87,7 @@ class Timeline:
         """Add one column for each running aggregate."""
         ordinary = self._run(self._ordinary, [self._key], aggregates, lambda _: F.lit(None))
         sliced = None if self._sliced is None else self._run_sliced(aggregates)
-        return replace(self, _ordinary=ordinary, _sliced=sliced)
+        return replace(self, _ordinary=ordinary, _sliced=sliced, _placed=True)
 
     def _run(
         self,
@@ -113,6 +114,9 @@ class Timeline:
         carried = summaries.select(F.struct(*group), F.struct(*others)).toDF("_group", "_carried")
         # Hot keys and slices are each no more than the shuffle partitions, which bounds this.
         rows = self._sliced.join(F.broadcast(carried), F.struct(*group) == F.col("_group"))
+        if not self._placed:
+            # Placed by hash, several slices would meet in one task.
+            rows = rows.repartitionById(shuffle_tasks(rows.sparkSession), _SLICE)
         scanned = self._run(rows, group, aggregates, lambda name: F.col("_carried")[name])
         return scanned.drop("_group", "_carried")
 

@@ -73,7 +73,7 @@ def test_with_children_equals_a_left_join(unaided, skewed):
 
 def test_timeline_spreads_a_hot_key(skewed):
     scanned = Timeline.of(skewed, "key", ["id"]).scan(place=total(F.lit(1))).rows
-    assert largest_share(scanned.where("place >= 0")) < 0.25
+    assert largest_share(scanned.where("place >= 0")) < 1.5 / TASKS
 
 
 def test_timeline_equals_brute_force(any_session):
