@@ -2,7 +2,7 @@
 
 import json
 import string
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -82,6 +82,21 @@ def number_array(numbers: Iterable[int]) -> Column:
     return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")
 
 
+def count_below(ascending: Column, value: Column, longest: int) -> Column:
+    """How many elements of a sorted array of at most ``longest`` are less than ``value``."""
+    steps = F.array(*(F.lit(1 << bit) for bit in range(longest.bit_length(), -1, -1)))
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, found + step - 1) < value, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once per row even where a lambda uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def id_list(ids: Column) -> Column:
     """An array of ids as decimal numbers separated by commas."""
     return F.array_join(ids.cast("array<string>"), ",", "null")

@@ -5,10 +5,11 @@ read. Spark also learns its true size, so it broadcasts the result only if it is
 can split a hot key of the other side when it is not.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,23 +20,30 @@ _scope: ContextVar[str | None] = ContextVar("staging_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder that the session names."""
+    """An unused path in the shared folder that the session names.
+
+    A local session that names none gets a temporary folder, which lasts until Python exits.
+    """
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root is None:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="docmirror-"))
-        root = context.getCheckpointDir()
+        root = _temporary_folder().name
     return f"{root.rstrip('/')}/docmirror/{purpose}-{uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def staging_folder(spark: SparkSession) -> str:
+    """An unused path that lasts as long as the current staging scope."""
+    scope = _scope.get()
+    return f"{scope}/{uuid4().hex}" if scope else scratch_folder(spark, "stage")
+
+
+def stage(rows: DataFrame, folder: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` now and return them as a written table."""
-    spark, scope = rows.sparkSession, _scope.get()
-    folder = f"{scope}/{uuid4().hex}" if scope else scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = folder or staging_folder(rows.sparkSession)
+    rows.write.parquet(folder, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
@@ -49,3 +57,8 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         _scope.reset(token)
         made = spark._jvm.org.apache.hadoop.fs.Path(folder)
         made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
+@cache
+def _temporary_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="docmirror-", ignore_cleanup_errors=True)
