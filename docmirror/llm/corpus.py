@@ -52,10 +52,10 @@ def boxed(docs: DataFrame, *beside: Column | str) -> DataFrame:
 
 def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns in ``row``, with ``results`` added or in place of columns of their names."""
-    row = F.col("row")
-    for name, value in results.items():
-        row = row.withField(name, value)
-    return rows.select(F.inline(F.array(row)))
+    stored = rows.schema["row"].dataType.names
+    names = (name.lower() if name.lower() in results else name for name in stored)
+    columns = {name: F.col("row")[name] for name in names} | results
+    return rows.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def unboxed_with_text(rows: DataFrame, text: Column, **results: Column) -> DataFrame:
