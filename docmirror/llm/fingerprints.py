@@ -47,21 +47,7 @@ class Scheme:
 
     def likeness(self, left: Column | str, right: Column | str) -> Column:
         """The estimated Jaccard similarity of the shingles behind two fingerprints, 0 to 1."""
-        lowest_bits = sum(1 << shift for shift in range(0, _GROUP_BITS, self.bits))
-
-        def add_differing(count: Column, group: Column) -> Column:
-            def read(fingerprint: Column | str) -> Column:
-                digits = F.substr(fingerprint, group * _GROUP_DIGITS + 1, F.lit(_GROUP_DIGITS))
-                return F.conv(digits, 16, 10).cast("bigint")
-
-            def differing(change: Column) -> Column:
-                shifted = (F.shiftright(change, shift) for shift in range(self.bits))
-                any_bit = reduce(lambda some, more: some.bitwiseOR(more), shifted)
-                return F.bit_count(any_bit.bitwiseAND(lowest_bits))
-
-            return count + let(read(left).bitwiseXOR(read(right)), differing)
-
-        differing = F.aggregate(self._groups(), F.lit(0), add_differing)
+        differing = let(F.array(left, right), self._differing_bins)
         estimate = 1 - differing / (self.bins * (1 - 2.0**-self.bits))
         return let(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
 
@@ -118,6 +104,23 @@ class Scheme:
 
         return F.lower(F.concat_ws("", F.transform(self._groups(), digits)))
 
+    def _differing_bins(self, pair: Column) -> Column:
+        lowest_bits = sum(1 << shift for shift in range(0, _GROUP_BITS, self.bits))
+
+        def read(side: int, group: Column) -> Column:
+            digits = F.substr(pair[side], group * _GROUP_DIGITS + 1, F.lit(_GROUP_DIGITS))
+            return F.conv(digits, 16, 10).cast("bigint")
+
+        def changed(bits: Column) -> Column:
+            shifted = (F.shiftright(bits, shift) for shift in range(self.bits))
+            any_bit = reduce(lambda some, more: some.bitwiseOR(more), shifted)
+            return F.bit_count(any_bit.bitwiseAND(lowest_bits))
+
+        def add(count: Column, group: Column) -> Column:
+            return count + let(read(0, group).bitwiseXOR(read(1, group)), changed)
+
+        return F.aggregate(self._groups(), F.lit(0), add)
+
     def _groups(self) -> Column:
         return F.sequence(F.lit(0), F.lit(self.bins * self.bits // _GROUP_BITS - 1))
 

@@ -6,7 +6,7 @@ blocks inherit from the nearest decided blocks before and after them (Pomikálek
 Boilerplate and Duplicate Content from Web Corpora").
 
 Where the markup names parts of the page, that narrows the search first: menus, footers,
-adverts, comments and the like are set aside, and so is everything around a marked article.
+adverts, comments and the like are set aside, and so is everything around the article.
 """
 
 from collections.abc import Iterator
@@ -34,6 +34,9 @@ STOP_WORDS = frozenset(
     """.split()
 )
 _PUNCTUATION = ".,;:!?\"'()«»„“”¿¡"
+_FRAME_TAGS = ("article", "div", "form", "section")
+# A part of the page is taken for the article only if it has this share of the unlinked text.
+_ARTICLE_SHARE = 1 / 3
 
 
 @dataclass(frozen=True)
@@ -139,29 +142,49 @@ def _belongs(blocks: list[Block], place: int, neighbour: int) -> bool:
 
 def _narrow_by_markup(blocks: list[Block], elements: list[Element]) -> tuple[list[int], bool]:
     """The blocks that the markup does not rule out, and whether they are a marked article."""
+    places = _without_furniture(blocks, elements)
+    unlinked = [0.0] * len(blocks)
+    for place in places:
+        unlinked[place] = len(blocks[place].text) * (1 - blocks[place].link_density)
+    chars = list(accumulate(unlinked, initial=0))
+
+    def is_substantial(element: Element) -> bool:
+        return chars[element.end] - chars[element.first] >= _ARTICLE_SHARE * chars[-1]
+
+    headlines = [blocks[place].element for place in places if blocks[place].element.tag == "h1"]
+    around = list(_ancestors(max(headlines, key=lambda each: each.is_article, default=None)))
+    for element in around:
+        if element.tag == "article" and element.end - element.first > 1:
+            return list(filter(element.holds, places)), True
+
+    # Teasers are marked as articles too, but they have neither the headline nor much text.
+    marked = [place for place in places if blocks[place].element.is_article]
+    has_headline = any(headline.is_article for headline in headlines)
+    if has_headline or sum(unlinked[place] for place in marked) > _ARTICLE_SHARE * chars[-1]:
+        return marked, True
+    container = next(filter(is_substantial, around), elements[0])
+    return list(filter(container.holds, places)), False
+
+
+def _without_furniture(blocks: list[Block], elements: list[Element]) -> list[int]:
+    """Hand the marks of elements down to their children, and list the blocks that are left."""
     chars = list(accumulate((len(block.text) for block in blocks), initial=0))
     titles = list(accumulate((block.element.tag == "h1" for block in blocks), initial=0))
     for element in elements[1:]:
-        # A form or a "with-sidebar" around the whole page is a frame, not furniture.
-        share = (chars[element.end] - chars[element.first]) / max(chars[-1], 1)
-        is_frame = share > 0.5 and titles[element.end] > titles[element.first]
-        is_frame &= element.tag in ("article", "div", "form", "section")
-        element.is_furniture = (element.is_furniture and not is_frame) or element.parent.is_furniture
-        element.is_article = element.parent.is_article or (
-            element.is_article and not element.is_furniture
-        )
+        # A form or a "with-sidebar" around the headline and most text is a frame, not furniture.
+        has_most = 2 * (chars[element.end] - chars[element.first]) > chars[-1]
+        if has_most and titles[element.end] > titles[element.first] and element.tag in _FRAME_TAGS:
+            element.is_furniture = False
+        element.is_furniture |= element.parent.is_furniture
+        element.is_article &= not element.is_furniture
+        element.is_article |= element.parent.is_article
 
-    def is_headline(element: Element) -> bool:
-        return element.is_article and element.tag == "h1"
+    def stays(element: Element) -> bool:
+        return not element.is_furniture or (element.is_article and element.tag == "h1")
 
-    own = {place: block.element for place, block in enumerate(blocks)}
-    places = [at for at, element in own.items() if is_headline(element) or not element.is_furniture]
-    article = [place for place in places if own[place].is_article]
+    return [place for place, block in enumerate(blocks) if stays(block.element)]
 
-    def size(some: list[int]) -> float:
-        return sum(len(blocks[at].text) * (1 - blocks[at].link_density) for at in some)
 
-    # Teasers are marked as articles too, but they have neither the headline nor much text.
-    if article and (any(is_headline(own[at]) for at in article) or 3 * size(article) >= size(places)):
-        return article, True
-    return places, False
+def _ancestors(element: Element | None) -> Iterator[Element]:
+    while element and (element := element.parent):
+        yield element
