@@ -1,17 +1,28 @@
-"""Parallel reads and batched writes of the shop tables in a relational database, over JDBC."""
+"""Parallel reads and batched writes of the shop tables in a relational database, over JDBC.
 
+JDBC passes a time through the zone of the JVM, which shifts it against the database's own
+literals and inside a daylight-saving gap. Times therefore travel as text in both directions,
+and only the database converts and compares them.
+"""
+
+import os
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from docmirror.defaults import BATCH_SIZE
 from docmirror.schemas import TABLES
 from docmirror.sources.tables import Shop
 
 SETTINGS_PREFIX = "spark.docmirror.database."
+VARIABLE_PREFIX = "DOCMIRROR_DATABASE_"
+# Databases limit the length of a list in a condition.
+MAX_LISTED_IDS = 1000
 
 _RANGE_KEYS = {"customers": "id", "orders": "id", "order_products": "order_id", "products": "id"}
 
@@ -27,14 +38,17 @@ class Database:
 
     @classmethod
     def from_settings(cls, settings: dict[str, str]) -> "Database":
-        """Take ``url``, ``batchSize``, ``connections`` and JDBC options from Spark settings."""
-        options = {
-            name.removeprefix(SETTINGS_PREFIX): value
-            for name, value in settings.items()
-            if name.startswith(SETTINGS_PREFIX)
-        }
+        """Take ``url``, ``batchSize``, ``connections`` and JDBC options from Spark settings.
+
+        The address and the credentials may come from the environment instead.
+        """
+        variables = {name: VARIABLE_PREFIX + name.upper() for name in ("url", "user", "password")}
+        options = {name: os.environ[each] for name, each in variables.items() if each in os.environ}
+        for name, value in settings.items():
+            if name.startswith(SETTINGS_PREFIX):
+                options[name.removeprefix(SETTINGS_PREFIX)] = value
         if "url" not in options:
-            raise ValueError(f"set {SETTINGS_PREFIX}url to read from a database")
+            raise ValueError(f"set {variables['url']} or {SETTINGS_PREFIX}url to use a database")
         return cls(
             url=options.pop("url"),
             batch_size=int(options.pop("batchSize", cls.batch_size)),
@@ -45,47 +59,111 @@ class Database:
     def read_table(self, spark: SparkSession, table: str, where: str | None = None) -> DataFrame:
         """Read one shop table in parallel ranges of its key, with the declared column types.
 
-        The database evaluates the SQL condition ``where``, and filters on the result.
-        Columns beyond the declared ones are kept.
+        The database evaluates the SQL condition ``where``. Columns beyond the declared ones
+        are kept.
         """
         key = _RANGE_KEYS[table]
         bounds = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}"
         lowest, highest = self._reader(spark).option("query", bounds).load().first()
+        found = self._reader(spark).load(dbtable=table).schema
+        columns = ", ".join(map(_as_text, found))
         rows = self._reader(spark).load(
-            dbtable=f"(SELECT * FROM {table} WHERE {where}) wanted" if where else table,
+            dbtable=f"(SELECT {columns} FROM {table} WHERE {where or '1 = 1'}) wanted",
             partitionColumn=key,
             lowerBound=lowest or 0,
             upperBound=highest or 0,
             numPartitions=self.connections,
         )
-        declared = StructType.fromDDL(TABLES[f"shop_{table}"])
+        typed = [*found, *StructType.fromDDL(TABLES[f"shop_{table}"])]
         return rows.toDF(*map(str.lower, rows.columns)).withColumns(
-            {column.name: F.col(column.name).cast(column.dataType) for column in declared}
+            {column.name.lower(): F.col(column.name).cast(column.dataType) for column in typed}
         )
 
-    def read_shop(self, spark: SparkSession, since: datetime | None = None) -> Shop:
-        """Read the four source tables, or only the rows that a plain run from ``since`` needs."""
-        needed = {} if since is None else _needed_rows(since)
+    def read_shop(
+        self, spark: SparkSession, since: datetime | None = None, also: Sequence[int] = ()
+    ) -> Shop:
+        """Read the four source tables, or at least the rows that a plain run from ``since`` needs.
+
+        The customers with the ids in ``also`` are read whether they changed or not.
+        """
+        needed = {} if since is None or len(also) > MAX_LISTED_IDS else _needed_rows(since, also)
         return Shop(*(self.read_table(spark, table, needed.get(table)) for table in _RANGE_KEYS))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Insert ``rows`` in parallel batches, creating the table if it is missing."""
+        """Insert all ``rows`` or none, creating the table if it is missing.
+
+        Tasks fill a table of this call's own in parallel batches, from which the database copies.
+        """
+        spark, incoming = rows.sparkSession, f"incoming_{uuid4().hex}"
+        names = ", ".join(f'"{name}"' for name in rows.columns)
+        values = ", ".join(map(self._from_text, rows.schema))
+        texts = {it.name: rows[it.name].cast("string") for it in filter(_is_time, rows.schema)}
+        self._write(table, rows.limit(0))
+        self._write(incoming, rows.limit(0).withColumns(texts))
+        try:
+            self._write(incoming, rows.withColumns(texts))
+            self._execute(spark, f"INSERT INTO {table} ({names}) SELECT {values} FROM {incoming}")
+        finally:
+            self._execute(spark, f"DROP TABLE {incoming}")
+
+    def _from_text(self, column: StructField) -> str:
+        """Derby's own cast goes through the zone of its JVM, but its function does not."""
+        parse = "TIMESTAMP({})" if self.url.startswith("jdbc:derby") else "CAST({} AS TIMESTAMP)"
+        name = f'"{column.name}"'
+        return parse.format(f"CAST({name} AS VARCHAR(32))") if _is_time(column) else name
+
+    def _write(self, table: str, rows: DataFrame) -> None:
         writer = rows.write.format("jdbc").options(**self.options).mode("append")
         writer.save(
             url=self.url, dbtable=table, batchsize=self.batch_size, numPartitions=self.connections
         )
 
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(self.options)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.createStatement().executeUpdate(statement)
+        finally:
+            connection.close()
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         reader = spark.read.format("jdbc").options(**self.options)
         return reader.options(url=self.url, fetchsize=self.batch_size, preferTimestampNTZ=True)
 
 
-def _needed_rows(since: datetime) -> dict[str, str]:
+def changed_customers_sql(since: datetime) -> str:
+    """The condition on customers created or updated after ``since``, or deleted at any time."""
+    return f"{_any_after(since, 'created_at', 'updated_at')} OR deleted_at IS NOT NULL"
+
+
+def attached_orders_sql(since: datetime) -> str:
+    """The condition on orders updated after ``since``, or deleted at any time."""
+    return f"{_any_after(since, 'updated_at')} OR deleted_at IS NOT NULL"
+
+
+def _any_after(since: datetime, *columns: str) -> str:
+    return " OR ".join(f"{name} > CAST('{since.isoformat(' ')}' AS TIMESTAMP)" for name in columns)
+
+
+def _is_time(column: StructField) -> bool:
+    return column.dataType == TimestampNTZType()
+
+
+def _as_text(column: StructField) -> str:
+    """Day, time and fraction are cast apart, as some databases cast the whole through a zone."""
+    name = f'"{column.name}"'
+    day, time = (f"CAST(CAST({name} AS {part}) AS VARCHAR(32))" for part in ("DATE", "TIME"))
+    fraction = f"SUBSTR(CAST({name} AS VARCHAR(32)), 20)"
+    text = f"{day} || ' ' || SUBSTR({time}, 1, 8) || {fraction} AS {name}"
+    return text if _is_time(column) else name
+
+
+def _needed_rows(since: datetime, also: Sequence[int]) -> dict[str, str]:
     """For each table, the condition on its rows. Spark cannot push such joins to a database."""
-    after = f"> {{ts '{since.isoformat(' ')}'}}"
-    touched = f"updated_at {after} OR deleted_at {after}"
-    customers = f"""SELECT id FROM customers
-                    WHERE created_at {after} OR updated_at {after} OR deleted_at IS NOT NULL
+    listed = f" OR id IN ({', '.join(map(str, also))})" if also else ""
+    touched = _any_after(since, "updated_at", "deleted_at")
+    customers = f"""SELECT id FROM customers WHERE {changed_customers_sql(since)}{listed}
                     UNION SELECT customer_id FROM orders WHERE {touched}"""
     orders = f"customer_id IN ({customers})"
     lines = f"order_id IN (SELECT id FROM orders WHERE {orders})"
