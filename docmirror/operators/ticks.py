@@ -1,47 +1,40 @@
-"""Place the rows of a large table among the times of a short log, such as the starts of runs."""
+"""Place the rows of a large table among the times of a log, such as the starts of runs."""
 
-import numpy
-import pyarrow
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docmirror.functions.times import epoch_micros
-from docmirror.operators.keyed import union_all
-from docmirror.operators.timeline import Timeline, total
+from docmirror.functions.elements import length
+from docmirror.functions.times import epoch_micros, span_micros
+from docmirror.operators.skew import lookup
+from docmirror.operators.staging import stage
 
-MAX_INLINE_TICKS = 120_000
+_HOUR = f"_at div {span_micros(timedelta(hours=1))}"
 
 
 class Ticks:
-    """The distinct values of one time column.
+    """The distinct values of one time column, in one row for each hour from first to last.
 
-    Up to ``inline_limit`` of them travel with the tasks and are searched without a shuffle.
-    Any more are merged with the rows in a distributed sort.
+    A row finds its place by a join on its hour, and looks only at the ticks of that hour.
     """
 
-    def __init__(self, log: DataFrame, column: str, inline_limit: int = MAX_INLINE_TICKS):
-        self._ticks = log.select(epoch_micros(F.col(column)).alias("_at")).dropna().distinct()
-        found = [tick for (tick,) in self._ticks.take(inline_limit + 1)]
-        self._inline = sorted(found) if len(found) <= inline_limit else None
+    def __init__(self, log: DataFrame, column: str):
+        ticks = log.select(epoch_micros(F.col(column)).alias("_at")).dropna()
+        busy = ticks.groupBy(F.expr(_HOUR).alias("_hour")).agg(F.collect_set("_at").alias("_ticks"))
+        self._first, self._last = (
+            hour or 0 for hour in busy.select(F.min("_hour"), F.max("_hour")).first()
+        )
+        hours = log.sparkSession.range(self._first, self._last + 1).toDF("_hour")
+        # The running count spans one row per hour, however many ticks there are.
+        count = length(F.col("_ticks"))
+        earlier = F.sum(count).over(Window.orderBy("_hour")) - count
+        self._hours = stage(hours.join(busy, "_hour", "left").withColumn("_earlier", earlier))
 
     def rank(self, rows: DataFrame, time: str, name: str) -> DataFrame:
         """Add the column ``name``: the number of ticks strictly before ``time``, 0 if null."""
-        timed = rows.withColumn("_at", epoch_micros(F.col(time)))
-        ranked = self._merge(timed) if self._inline is None else self._search(timed)
-        return ranked.select(*rows.columns, F.col("_rank").cast("bigint").alias(name))
-
-    def _search(self, rows: DataFrame) -> DataFrame:
-        """Spark has no binary search, so NumPy does it for a batch of rows at a time."""
-        ticks = numpy.array(self._inline, "int64")
-
-        @F.arrow_udf("bigint")
-        def rank(times: pyarrow.Array) -> pyarrow.Array:
-            return pyarrow.array(ticks.searchsorted(times.fill_null(-(2**63)).to_numpy()))
-
-        # Spark would repeat a search that may give null, as a filter before each join on it.
-        return rows.withColumn("_rank", F.coalesce(rank("_at"), F.lit(0)))
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        merged = union_all([rows, self._ticks.withColumn("_tick", F.lit(1))])
-        timeline = Timeline.of(merged.withColumn("_all", F.lit(0)), "_all", ["_at", "_tick"])
-        return timeline.scan(_rank=total(F.col("_tick"))).rows.where("_tick IS NULL")
+        hour = F.expr(f"least(greatest({_HOUR}, {self._first}), {self._last})")
+        timed = rows.withColumn("_at", epoch_micros(F.col(time))).withColumn("_hour", hour)
+        rank = F.col("_earlier") + length(F.expr("filter(_ticks, tick -> tick < _at)"))
+        placed = lookup(timed, self._hours, "_hour", spread="_at")
+        return placed.select(*rows.columns, rank.alias(name))

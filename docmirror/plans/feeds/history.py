@@ -126,11 +126,15 @@ def documents_as_of(
     *,
     target: str | None = None,
     moment: datetime = CLOCK + timedelta(days=7),
+    clock: datetime = CLOCK,
 ) -> DataFrame:
     """Rebuild the collection as it stood at a past moment, to recover from a bad write.
 
-    Returns one row per document with its size.
+    The tables were read at ``clock`` and the feeds go on from there, so an earlier moment is
+    refused. Returns one row per document with its size.
     """
+    if moment < clock:
+        raise ValueError(f"nothing tells how the shop stood before {clock}, when it was read")
     feeds = read_tables(spark, data_dir, "customer_changes", "order_changes")
     shop = shop_as_of(read_shop(spark, data_dir), *feeds, moment)
     shop = replace(shop, orders=stage(shop.orders.where(LIVE)))

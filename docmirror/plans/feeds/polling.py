@@ -6,9 +6,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmirror.defaults import MARK, SYNC_INTERVAL
+from docmirror.defaults import CLOCK, MARK, SYNC_INTERVAL
 from docmirror.functions.times import instant, micros_between, span_micros
 from docmirror.functions.values import holds, or_zero
+from docmirror.operators.keyed import union_all
 from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage
 from docmirror.operators.ticks import Ticks
@@ -18,39 +19,44 @@ from docmirror.sources.tables import read_table, read_tables
 LOOKBACK_SECONDS = (0, 1, 10, 60, 300, 600, 1800, 3600, 6 * 3600, 24 * 3600)
 
 STAMP = "greatest(updated_at, deleted_at) AS stamp"
+SUCCEEDED = "outcome <=> 'ok'"
 
 
 class GoodRuns:
-    """The runs that succeeded, in order. Each one's ``mark`` is the start of the one before."""
+    """The runs that succeeded, in order. Each one's ``mark`` is the start of the one before.
+
+    After them comes the run that is still to be made, with a ``mark`` but no ``started_at``.
+    """
 
     def __init__(self, sync_runs: DataFrame, first_mark: datetime):
-        starts = sync_runs.where("outcome = 'ok'").groupBy("started_at")
+        starts = sync_runs.where(SUCCEEDED).groupBy("started_at")
         starts = starts.agg(F.min("run_id").alias("run_id"))
         self._ticks = Ticks(starts, "started_at")
         ranked = self._ticks.rank(starts, "started_at", "_slot")
-        marks = ranked.selectExpr("_slot + 1 AS _slot", "started_at AS mark")
-        slots = ranked.join(marks, "_slot", "left")
-        self._slots = stage(slots.withColumn("mark", F.coalesce("mark", instant(first_mark))))
+        first = sync_runs.sparkSession.range(1, numPartitions=1).select("id", instant(first_mark))
+        marks = ranked.selectExpr("_slot + 1 AS _slot", "started_at AS mark").union(first)
+        self._slots = stage(marks.join(ranked, "_slot", "left"))
 
     @property
     def runs(self) -> DataFrame:
         return self._slots.drop("_slot")
 
     def first_to_see(self, changes: DataFrame) -> DataFrame:
-        """Add the first run at or after each commit; changes that no run sees are left out."""
+        """Add the first run at or after each commit, which may be the one still to be made."""
         ranked = self._ticks.rank(changes, "committed_at", "_slot")
-        return ranked.join(self._slots, "_slot").drop("_slot")
+        return lookup(ranked, self._slots, "_slot", spread="committed_at").drop("_slot")
 
 
 def lost_changes(order_changes: DataFrame, good_runs: GoodRuns) -> DataFrame:
     """The changes whose stamp was already behind the mark of the first run that could see them."""
     changes = order_changes.selectExpr("order_id", *POSITION, STAMP)
     caught = holds(F.expr("stamp > mark"))
-    lost = stage(good_runs.first_to_see(changes).where(~caught).distinct())
+    was_run = F.isnotnull("started_at")
+    lost = stage(good_runs.first_to_see(changes).where(was_run & ~caught).distinct())
     position = F.struct(*POSITION)
     harmed = lost.select("order_id").distinct()
     related = lookup(changes, harmed, "order_id", "left_semi", spread="change_id")
-    healers = good_runs.first_to_see(related).where(caught).groupBy("order_id")
+    healers = good_runs.first_to_see(related).where(was_run & caught).groupBy("order_id")
     healers = healers.agg(F.max(position).alias("last_caught"))
     return lookup(lost, healers, "order_id", "left", spread="change_id").select(
         "change_id",
@@ -103,30 +109,41 @@ def sync_outages(
     data_dir: str,
     *,
     mark: datetime = MARK,
+    feeds_from: datetime = CLOCK,
     longer_than: timedelta = 2.5 * SYNC_INTERVAL,
 ) -> DataFrame:
     """List the long gaps between good runs, with their failed runs and the backlog they built.
 
     Returns one row per gap that is ``longer_than`` the limit, with the changes that waited for
-    its end and the documents that were stale meanwhile.
+    its end and the documents that were stale meanwhile. Both are null for a gap that began
+    before the feeds did. A gap that has not ended yet is measured up to its latest run or change.
     """
     sync_runs = read_table(spark, data_dir, "sync_runs")
     good = GoodRuns(sync_runs, mark)
-    gap = micros_between(F.col("mark"), F.col("started_at"))
-    is_outage = gap > span_micros(longer_than)
-
-    bad_runs = sync_runs.where("NOT (outcome <=> 'ok')").selectExpr("started_at AS committed_at")
-    failures = good.first_to_see(bad_runs).groupBy("run_id").agg(F.count("*").alias("bad_runs"))
-    waiting = good.first_to_see(read_feeds(spark, data_dir)).where(is_outage)
-    backlog = waiting.groupBy("run_id").agg(
+    bad_runs = sync_runs.where(f"NOT ({SUCCEEDED})").selectExpr("started_at AS committed_at")
+    changes = read_feeds(spark, data_dir).select("feed", *POSITION, "customer_id")
+    by_gap = good.first_to_see(union_all([changes, bad_runs])).groupBy(_gap_key())
+    backlog = by_gap.agg(
+        F.max("committed_at").alias("latest_at"),
+        F.count_if(F.isnull("feed")).alias("bad_runs"),
         F.count_distinct("feed", "change_id").alias("waiting_changes"),
         F.count_distinct("customer_id").alias("stale_documents"),
     )
-    outages = good.runs.where(is_outage).join(failures, "run_id", "left")
-    return outages.join(backlog, "run_id", "left").select(
+
+    gap = micros_between(F.col("mark"), F.coalesce("started_at", "latest_at"))
+    is_covered = F.col("mark") >= instant(feeds_from)
+    gaps = good.runs.select("*", _gap_key()).join(backlog, "gap", "left")
+    return gaps.where(gap > span_micros(longer_than)).select(
         F.col("run_id").alias("ending_run_id"),
         F.col("mark").alias("last_good_at"),
         F.col("started_at").alias("ended_at"),
         gap.alias("gap_micros"),
-        *map(or_zero, ("bad_runs", "waiting_changes", "stale_documents")),
+        or_zero("bad_runs"),
+        F.when(is_covered, or_zero("waiting_changes")).alias("waiting_changes"),
+        F.when(is_covered, or_zero("stale_documents")).alias("stale_documents"),
     )
+
+
+def _gap_key() -> Column:
+    """In a struct, the missing end of the open gap can be joined on."""
+    return F.struct("started_at").alias("gap")

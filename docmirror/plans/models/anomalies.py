@@ -1,6 +1,7 @@
 """Spotting sync intervals whose changes look unusual, before they reach the copy.
 
 An interval lasts from one good run to the next, and holds what that next run would write.
+The time after the last good run is *pending*, and is cut as if the runs had gone on.
 The normal number of changes is learned for each hour of the day as a median over days, and
 the normal shares of deletions and of slow commits as medians of the daily shares, so that an
 incident does not become the norm. Each count is then scored by how many standard deviations
@@ -14,11 +15,11 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmirror.defaults import CLOCK
-from docmirror.functions.times import epoch_micros, span_micros
+from docmirror.defaults import CLOCK, SYNC_INTERVAL
+from docmirror.functions.times import epoch_micros, instant, interval, micros_between, span_micros
 from docmirror.functions.values import all_labels, or_zero
 from docmirror.operators.staging import stage
-from docmirror.plans.feeds.polling import GoodRuns
+from docmirror.plans.feeds.polling import SUCCEEDED, GoodRuns
 from docmirror.sources.feeds import POSITION, commit_lag, read_feeds
 from docmirror.sources.tables import read_table
 
@@ -30,6 +31,18 @@ _ORDINARY_SWING = 0.25
 _ORDINARY_SHARE = 0.95
 
 
+def with_planned_runs(sync_runs: DataFrame, feeds: DataFrame, since: datetime) -> DataFrame:
+    """The log, continued by runs without an id around every commit after its last good run."""
+    (last,) = sync_runs.where(SUCCEEDED).select(F.max("started_at")).first()
+    origin = instant(last or since)
+    pending = feeds.where(F.col("committed_at") > origin) if last else feeds
+    step = F.ceil(micros_between(origin, F.col("committed_at")) / span_micros(SYNC_INTERVAL))
+    steps = pending.select(F.explode(F.array(step - 1, step)).alias("step")).distinct()
+    start = origin + interval(SYNC_INTERVAL) * F.greatest("step", F.lit(1))
+    planned = steps.select(start.alias("started_at"), F.lit("ok").alias("outcome"))
+    return stage(sync_runs.unionByName(planned, allowMissingColumns=True))
+
+
 def score_intervals(
     feeds: DataFrame, good_runs: GoodRuns, slow: timedelta, threshold: float
 ) -> DataFrame:
@@ -37,7 +50,7 @@ def score_intervals(
     changes = feeds.select("feed", *POSITION, "deleted_at", commit_lag()).distinct()
     cells = stage(
         good_runs.first_to_see(changes)
-        .groupBy("run_id", _hour_number("committed_at").alias("hour"))
+        .groupBy("started_at", _hour_number("committed_at").alias("hour"))
         .agg(
             F.count("*").alias("changes"),
             F.count("deleted_at").alias("deletions"),
@@ -50,11 +63,13 @@ def score_intervals(
         "coalesce(median(deletions / changes), 0)", "coalesce(median(slow_commits / changes), 0)"
     ).first()
 
+    runs = good_runs.runs.where("started_at IS NOT NULL")
     intervals = stage(
-        good_runs.runs.join(_expected_changes(good_runs.runs, cells), "run_id", "left")
-        .join(cells.groupBy("run_id").agg(*sums), "run_id", "left")
+        runs.join(_expected_changes(runs, cells), "started_at", "left")
+        .join(cells.groupBy("started_at").agg(*sums), "started_at", "left")
         .select(
             "run_id",
+            F.isnull("run_id").alias("pending"),
             F.col("mark").alias("window_start"),
             F.col("started_at").alias("window_end"),
             *map(or_zero, _COUNTS),
@@ -88,10 +103,12 @@ def flag_unusual_sync_windows(
 
     A flood or a mass deletion is often a mistake that should not reach the copy. Returns every
     interval after ``since`` with three scores; it is ``unusual`` if one exceeds ``threshold``. A
-    commit counts as slow if it lags its stamp by more than ``slow``.
+    commit counts as slow if it lags its stamp by more than ``slow``. Intervals that are
+    ``pending`` have not been written yet, so there is still time to pause.
     """
-    good_runs = GoodRuns(read_table(spark, data_dir, "sync_runs"), since)
-    return score_intervals(read_feeds(spark, data_dir), good_runs, slow, threshold)
+    feeds = read_feeds(spark, data_dir)
+    runs = with_planned_runs(read_table(spark, data_dir, "sync_runs"), feeds, since)
+    return score_intervals(feeds, GoodRuns(runs, since), slow, threshold)
 
 
 def _hour_number(time: str) -> Column:
@@ -101,19 +118,19 @@ def _hour_number(time: str) -> Column:
 def _expected_changes(runs: DataFrame, cells: DataFrame) -> DataFrame:
     """Each interval's share of the normal changes of the hours that it overlaps."""
     spans = runs.where("mark < started_at").select(
-        "run_id",
+        "started_at",
         epoch_micros(F.col("mark")).alias("opens"),
         epoch_micros(F.col("started_at")).alias("closes"),
         F.explode(F.sequence(_hour_number("mark"), _hour_number("started_at"))).alias("hour"),
     )
     overlap = f"least(closes, (hour + 1) * {_HOUR}) - greatest(opens, hour * {_HOUR})"
     overlaps = spans.selectExpr(
-        "run_id", "hour", "pmod(hour, 24) AS hour_of_day", f"({overlap}) / {_HOUR} AS share"
+        "started_at", "hour", "pmod(hour, 24) AS hour_of_day", f"({overlap}) / {_HOUR} AS share"
     )
-    hours = overlaps.join(cells, ["run_id", "hour"], "left").groupBy("hour_of_day", "hour")
+    hours = overlaps.join(cells, ["started_at", "hour"], "left").groupBy("hour_of_day", "hour")
     rates = hours.agg(F.expr("try_divide(coalesce(sum(changes), 0), sum(share)) AS rate"))
     normal = rates.groupBy("hour_of_day").agg(F.median("rate").alias("rate"))
-    expected = overlaps.join(normal, "hour_of_day").groupBy("run_id")
+    expected = overlaps.join(normal, "hour_of_day").groupBy("started_at")
     return expected.agg(F.expr("sum(share * rate) AS expected_changes"))
 
 

@@ -114,10 +114,22 @@ def test_planted_incidents_are_flagged_but_outages_and_usual_bursts_are_not(spar
     assert len(false_alarms) <= (0 if burst == 1 else len(runs) / 100)
 
 
-def test_intervals_hold_each_seen_change_once(spark, any_dir):
+def test_a_mass_deletion_is_flagged_before_any_run_has_written_it(spark, tmp_path):
+    starts = [CLOCK + number * SYNC_INTERVAL for number in range(1, 3 * 288)]
+    runs = [{"run_id": key, "started_at": at, "outcome": "ok"} for key, at in enumerate(starts)]
+    later = starts[-1] + timedelta(minutes=12)
+    images = [{"committed_at": at, "updated_at": at} for at in starts] * 5
+    images += [{"committed_at": later, "updated_at": later, "deleted_at": later}] * 5000
+    changes = [dict(image, change_id=key, order_id=key) for key, image in enumerate(images)]
+    data_dir = write_tables(tmp_path, {"sync_runs": runs, "order_changes": changes})
+    (flagged,) = flag_unusual_sync_windows(spark, data_dir).where("unusual").collect()
+    assert (flagged.pending, flagged.deletions, flagged.reasons) == (True, 5000, "volume,deletion")
+    assert flagged.window_start == starts[-1] + 2 * SYNC_INTERVAL
+
+
+def test_intervals_hold_each_change_once(spark, any_dir):
     sql = """SELECT count(*) AS changes
-             FROM (FROM customer_changes UNION BY NAME FROM order_changes)
-             WHERE committed_at <= (SELECT max(started_at) FROM sync_runs WHERE outcome = 'ok')"""
+             FROM (FROM customer_changes UNION BY NAME FROM order_changes)"""
     intervals = rows_of(flag_unusual_sync_windows(spark, any_dir))
     assert [{"changes": sum(row["changes"] for row in intervals)}] == run_sql(sql, any_dir)
     assert all(row["unusual"] is not None for row in intervals)

@@ -110,15 +110,15 @@ def test_numbered_counts_across_tasks_without_gaps(unaided):
     assert [number for _, number in result] == list(range(2**40, 2**40 + 3000))
 
 
-@pytest.mark.parametrize("inline_limit", [0, 100])
+@pytest.mark.parametrize("step", [1, 30])
 @pytest.mark.parametrize("minutes", [[], [4], [0, 2, 2, 6, 8], range(0, 21, 3), range(17)])
-def test_ticks_count_the_strictly_earlier_ones(strained, minutes, inline_limit):
+def test_ticks_count_the_strictly_earlier_ones(strained, minutes, step):
     def times(offsets):
-        moments = [datetime(2025, 7, 1) + timedelta(minutes=offset) for offset in offsets]
+        moments = [datetime(2025, 7, 1) + timedelta(minutes=offset * step) for offset in offsets]
         rows = [*zip(offsets, moments), (None, None)]
         return table(strained, rows, "minute bigint, time timestamp_ntz")
 
-    ranked = Ticks(times(minutes), "time", inline_limit).rank(times(range(-1, 22)), "time", "rank")
+    ranked = Ticks(times(minutes), "time").rank(times(range(-1, 22)), "time", "rank")
     expected = {minute: bisect_left(sorted(set(minutes)), minute) for minute in range(-1, 22)}
     assert dict(ranked.select("minute", "rank").collect()) == {**expected, None: 0}
 
