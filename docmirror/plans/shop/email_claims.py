@@ -19,7 +19,7 @@ from docmirror.functions.times import epoch_micros
 from docmirror.functions.values import first_label
 from docmirror.operators.components import link_by_shared_value
 from docmirror.operators.keyed import union_all
-from docmirror.operators.skew import hot_key_rows, lookup
+from docmirror.operators.skew import lookup, shuffle_tasks
 from docmirror.operators.staging import stage
 from docmirror.operators.timeline import Timeline, greatest, least, nearest, total
 
@@ -44,14 +44,14 @@ def refused_claims(customers: DataFrame, claims: DataFrame) -> DataFrame:
     )
     events = stage(events.withColumn("until", F.expr(_AFTER_ALL)))
 
-    refused, few = [], hot_key_rows(events.sparkSession)
+    refused = []
     while True:
         settled = stage(_settle(_contested(events)))
         refused.append(settled.where("state = 'refused'").selectExpr("place[1] AS statement_id"))
         events = settled.where("state != 'refused'")
         progress = settled.selectExpr("count_if(was_open)", "count_if(state = 'open')")
         were_open, are_open = progress.first()
-        if are_open <= few or were_open - are_open < _WORTHWHILE_SHARE * were_open:
+        if not are_open or were_open - are_open < _WORTHWHILE_SHARE * were_open:
             break
     if are_open:
         refused.append(stage(_replay(_in_groups(_contested(events)))))
@@ -100,11 +100,9 @@ def _settle(events: DataFrame) -> DataFrame:
 
 
 def _in_groups(events: DataFrame) -> DataFrame:
-    """Add ``group`` so that no two groups share a customer or an email; a few events need one."""
-    if events.count() <= hot_key_rows(events.sparkSession):
-        return events.withColumn("group", F.lit(0))
+    """Add ``group`` so that no two groups share a customer or an email."""
     components = link_by_shared_value(events.select("id", "email").distinct(), "id", "email")
-    linked = lookup(events, components, "id", "left", spread="place")
+    linked = lookup(events, stage(components), "id", "left", spread="place")
     return linked.withColumn("group", F.coalesce("component", "id"))
 
 
@@ -129,5 +127,6 @@ def _replay(events: DataFrame) -> DataFrame:
             yield pyarrow.record_batch({"statement_id": pyarrow.array(refused, pyarrow.int64())})
 
     narrow = events.select("group", "id", "email", "place", "until", "state")
-    in_order = narrow.repartition("group").sortWithinPartitions("group", "place")
+    dealt = narrow.repartition(shuffle_tasks(events.sparkSession), "group")
+    in_order = dealt.sortWithinPartitions("group", "place")
     return in_order.mapInArrow(replay, "statement_id bigint")

@@ -3,9 +3,10 @@
 Statements count once each and take effect in order of ``executed_at``, then id. Every update
 sets ``updated_at``, and a delete keeps the row and sets ``deleted_at``. Nothing is replayed
 row by row: statements are judged first, and the last accepted value of each column wins.
+A target remembers which statements it has judged, so a repeated job takes only new ones.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,8 +70,8 @@ def fold(table: DataFrame, judged: DataFrame, assigned: Mapping[str, Column]) ->
     return table.join(effects, "id").withColumns(changes).select(*table.columns, *COUNTS)
 
 
-def replay_products(statements: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The addressed products afterwards, and the statements with the ``reason`` against each."""
+def judge_product_statements(statements: DataFrame) -> DataFrame:
+    """Product statements with the ``name`` and ``price`` they set, and any ``reason`` against."""
     price = parse_price(_value("price"))
     reason = _reason(
         missing_value=_nulls("name") | _nulls("price"),
@@ -78,8 +79,19 @@ def replay_products(statements: DataFrame, products: DataFrame) -> tuple[DataFra
         bad_price=_names("price") & price.isNull(),
     )
     wanted = queued(statements, "products", ["update", "delete"], "product_id AS id")
-    judged = stage(wanted.withColumn("reason", reason))
-    return fold(products, judged, {"name": _value("name"), "price": price}), judged
+    return wanted.withColumns({"name": _value("name"), "price": price, "reason": reason})
+
+
+def read_line_statements(statements: DataFrame) -> DataFrame:
+    """Line statements with the ``quantity`` that they set, which is null unless it is sound."""
+    wanted = queued(statements, "order_products", ["update", "delete"], "order_id", "product_id")
+    return wanted.withColumn("quantity", parse_quantity(_value("quantity")))
+
+
+def replay_products(statements: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The addressed products afterwards, and the statements with the ``reason`` against each."""
+    judged = stage(judge_product_statements(statements))
+    return fold(products, judged, {name: F.col(name) for name in ("name", "price")}), judged
 
 
 def replay_customers(statements: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -141,8 +153,7 @@ def replay_orders(
 def replay_lines(tx: Transaction, statements: DataFrame) -> DataFrame:
     """Apply line statements; return the altered lines with ``new_quantity``, null if removed."""
     key = ["order_id", "product_id"]
-    wanted = queued(statements, "order_products", ["update", "delete"], *key)
-    wanted = wanted.withColumn("quantity", parse_quantity(_value("quantity")))
+    wanted = read_line_statements(statements)
     position = F.when(F.col("quantity").isNotNull(), F.struct(*SEQUENCE))
     effects = wanted.groupBy(*key).agg(
         F.expr("bool_or(verb = 'delete') AS removed"),
@@ -168,8 +179,7 @@ def apply_product_statements(
     Returns every product with its numbers of ``applied`` and ``rejected`` statements.
     """
     version = open_shop_copy(spark, data_dir, target, "products")
-    statements = read_table(spark, data_dir, "shop_statements")
-    result = _commit(version, "products", *replay_products(statements, version.read("products")))
+    result = _apply_queue(version, data_dir, replay_products, "products")
     return result.select("id", "name", "price", "updated_at", "deleted_at", *COUNTS)
 
 
@@ -183,8 +193,7 @@ def apply_customer_statements(
     statements.
     """
     version = open_shop_copy(spark, data_dir, target, "customers")
-    statements = read_table(spark, data_dir, "shop_statements")
-    result = _commit(version, "customers", *replay_customers(statements, version.read("customers")))
+    result = _apply_queue(version, data_dir, replay_customers, "customers")
     return result.select("id", "name", "email", "updated_at", "deleted_at", *COUNTS)
 
 
@@ -197,9 +206,7 @@ def apply_order_statements(
     ``pending``. Returns every order with the number of statements ``applied`` to it.
     """
     version = open_shop_copy(spark, data_dir, target, "orders", "customers")
-    statements = read_table(spark, data_dir, "shop_statements")
-    replayed = replay_orders(statements, version.read("orders"), version.read("customers"))
-    return _commit(version, "orders", *replayed).drop("rejected")
+    return _apply_queue(version, data_dir, replay_orders, "orders", "customers").drop("rejected")
 
 
 def apply_line_statements(
@@ -223,10 +230,18 @@ def apply_line_statements(
     )
 
 
-def _commit(version: Version, table: str, addressed: DataFrame, judged: DataFrame) -> DataFrame:
-    """Write the altered rows and quarantine the rejected statements; return the counted table."""
+def _apply_queue(
+    version: Version, data_dir: str, replay: Callable, table: str, *consulted: str
+) -> DataFrame:
+    """Apply a table's new statements and quarantine the rejected; return the counted table."""
+    queue = read_table(version.store.spark, data_dir, "shop_statements")
+    new, done = queue.where(F.col("table_name") == table), f"done_{table}_statements"
+    if version.has(done):
+        new = new.join(version.read(done), "statement_id", "left_anti")
+    addressed, judged = replay(new, *map(version.read, [table, *consulted]))
     rejected = judged.where("reason IS NOT NULL")
     with version.transaction() as tx:
+        tx.append(done, new.select("statement_id"))
         quarantine = f"rejected_{table}_statements"
         tx.append(quarantine, rejected.select(*SEQUENCE, "verb", "id", "fields", "reason"))
         addressed = stage(addressed)
