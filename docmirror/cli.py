@@ -17,11 +17,11 @@ from docmirror.operators.staging import stage, staging_scope
 from docmirror.plans.sync.engine import Mode, SyncOptions, run_full_load, run_sync
 from docmirror.plans.sync.extraction import changed_rows
 from docmirror.plans.sync.metrics import report_run
-from docmirror.plans.sync.remote import OUTBOX, RECEIPTS, deliver, run_requests
+from docmirror.plans.sync.refusals import refused_customers
+from docmirror.plans.sync.remote import deliver, fill_outbox
 from docmirror.session import build_session
 from docmirror.sources import document_server
-from docmirror.sources.collection import DOCUMENTS
-from docmirror.sources.database import SETTINGS_PREFIX, Database
+from docmirror.sources.database import MAX_LISTED_IDS, Database
 from docmirror.sources.state import open_state
 from docmirror.sources.store import Store
 from docmirror.sources.tables import Shop, read_shop
@@ -109,10 +109,6 @@ def build_parser() -> argparse.ArgumentParser:
     sync.add_argument("--skip-unchanged", action="store_true", help="write only what differs")
     sync.add_argument("--no-report", action="store_true", help="save the scan for the run's counts")
 
-    compact = command("compact", _compact)
-    compact.add_argument("--target", required=True, help="folder of the store")
-    compact.add_argument("--table", default=DOCUMENTS, help="default: %(default)s")
-
     daemon = command("daemon", _daemon)
     daemon.add_argument("--source", required=True, help="folder of the shop tables and feeds")
     daemon.add_argument("--target", required=True, help="folder of the collection")
@@ -157,9 +153,7 @@ def _add_common(command: argparse.ArgumentParser) -> None:
 
 
 def _add_locations(command: argparse.ArgumentParser) -> None:
-    command.add_argument(
-        "--source", help=f"folder of the shop tables (default: the database in {SETTINGS_PREFIX}*)"
-    )
+    command.add_argument("--source", help="folder of the shop tables (default: the database)")
     command.add_argument("--target", required=True, help="folder that the command writes to")
     command.add_argument("--state", help=_OPTION_HELP["state"])
     command.add_argument("--clock", type=local_time, help="time of the run (default: now)")
@@ -193,13 +187,7 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     shop = _source(spark, args, options.needs_rows_since(state.load(clock)))
     run = run_sync(shop, store, state, clock, options)
     if not args.no_report:
-        report_run(shop, run.before, run.after, run.mark - options.lookback)
-
-
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write a table whole again, so that readers no longer merge its changes."""
-    with Store(spark, args.target).transaction() as tx:
-        tx.overwrite(args.table, tx.read(args.table))
+        report_run(run)
 
 
 def _daemon(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -209,15 +197,16 @@ def _daemon(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _send(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Send the changes since the saved mark to a MongoDB server, and record what it refuses."""
+    """Send the changes since the saved mark to a MongoDB server, and retry what it refused."""
     clock, store = args.clock or datetime.now(), Store(spark, args.target)
-    connect = document_server.mongodb(spark.conf.get(document_server.SERVER_SETTING))
+    if (address := document_server.server_address(spark)) is None:
+        raise ValueError(f"set {document_server.SERVER_VARIABLE} to the address of the server")
     state, options = open_state(store, args.state), _sync_options(args)
     mark = state.load(clock)
-    shop = _source(spark, args, options.needs_rows_since(mark))
-    store.save(OUTBOX, run_requests(shop, mark, clock, options, args.batch_size))
-    if errors := deliver(store, connect, state, clock):
-        raise RuntimeError(f"{errors} errors; see the table {RECEIPTS!r} in {store.path}")
+    owed = [row.customer_id for row in refused_customers(store.version()).take(MAX_LISTED_IDS + 1)]
+    shop = _source(spark, args, options.needs_rows_since(mark), owed)
+    fill_outbox(shop, store, mark, clock, options, args.batch_size)
+    deliver(store, document_server.mongodb(address), state, clock)
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -235,11 +224,16 @@ def _run_job(job: catalog.Job, spark: SparkSession, args: argparse.Namespace) ->
         report.show()
 
 
-def _source(spark: SparkSession, args: argparse.Namespace, since: datetime | None = None) -> Shop:
+def _source(
+    spark: SparkSession,
+    args: argparse.Namespace,
+    since: datetime | None = None,
+    also: Sequence[int] = (),
+) -> Shop:
     if args.source:
         return read_shop(spark, args.source, added_columns=True)
     # A run reads each table several times, but the database is asked only once.
-    fetched = Database.from_settings(spark.conf.getAll).read_shop(spark, since)
+    fetched = Database.from_settings(spark.conf.getAll).read_shop(spark, since, also)
     return Shop(*map(stage, fetched.tables().values()))
 
 

@@ -2,7 +2,7 @@
 
 Each function returns an ``Edit``: only the documents it alters, ready to replace the stored
 ones. Arrays are edited as rows and nested again, so a change list is never gathered per
-customer and an oversized document comes out cut into parts.
+customer.
 """
 
 from dataclasses import dataclass
@@ -13,19 +13,18 @@ from pyspark.sql import functions as F
 
 from docmirror.functions.values import differs
 from docmirror.operators.keyed import union_all
-from docmirror.operators.nesting import Parts, build_documents, content_hash, customer_fields
+from docmirror.operators.nesting import build_documents, content_hash, customer_fields, nest
 from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage
 from docmirror.operators.unnesting import (
     document_heads,
-    heads_with_length,
+    documents_with,
     held_orders,
-    join_documents,
     narrowed,
     order_elements,
     product_elements,
 )
-from docmirror.sources.collection import DOCUMENTS, as_single_parts
+from docmirror.sources.collection import DOCUMENTS
 from docmirror.sources.store import Transaction, Version
 from docmirror.sources.tables import Shop
 
@@ -65,17 +64,16 @@ def upsert_fields(stored: DataFrame, customers: DataFrame) -> Edit:
     A customer without a document gets one with no orders.
     """
     sent = customer_fields(customers)
-    updated = join_documents(stored.drop(*customers.columns), sent, "inner")
-    present = document_heads(stored).join(sent, "_id", "left_semi")
-    created = sent.join(present, "_id", "left_anti").withColumn("orders", F.array())
-    merged = union_all([updated, as_single_parts(created)])
+    kept = documents_with(stored.drop(*customers.columns), sent).withColumn("_stored", F.lit(True))
+    orders = F.when(F.col("_stored"), F.col("orders")).otherwise(F.array())
+    merged = sent.join(kept, "_id", "left").withColumn("orders", orders).drop("_stored")
     return Edit(sent.select("_id"), merged.withColumn("_hash", content_hash(customers.columns)))
 
 
 def mark_deleted(stored: DataFrame, customers: DataFrame, clock: datetime) -> Edit:
     """Set ``deleted_at`` to ``clock`` in the documents of ``customers``, creating none."""
     ids = customers.selectExpr("id AS _id")
-    marked = join_documents(stored, ids)
+    marked = documents_with(stored, ids)
     return Edit(ids, marked.withColumn("deleted_at", F.lit(clock.isoformat())))
 
 
@@ -84,18 +82,18 @@ def pull_orders(stored: DataFrame, orders: DataFrame) -> Edit:
     pair = ["_id", "order_id"]
     pulled = orders.selectExpr("customer_id AS _id", "id AS order_id")
     ids = stage(held_orders(stored).join(pulled, pair, "left_semi").select("_id").distinct())
-    holders = join_documents(stored, ids)
+    holders = documents_with(stored, ids)
     remaining = order_elements(holders).join(pulled, pair, "left_anti")
     return Edit(ids, renest(document_heads(holders), remaining))
 
 
 def patch_orders(
-    stored: DataFrame, outdated: DataFrame, added: DataFrame, customers: DataFrame
+    stored: DataFrame, outdated: DataFrame, added: DataFrame, customers: DataFrame, clock: datetime
 ) -> Edit:
     """Drop null elements and the ``outdated`` order ids everywhere, then append ``added``.
 
     ``added`` has ``_id``, ``order_id`` and ``element``. A document that it needs but that is
-    missing is created from ``customers``.
+    missing is created from ``customers``, and stamped with its hash and ``clock``.
     """
     ids = union_all(
         [
@@ -105,10 +103,10 @@ def patch_orders(
         ]
     )
     ids = stage(ids.distinct())
-    holders = join_documents(stored, ids)
+    holders = documents_with(stored, ids)
     missing = ids.join(document_heads(holders), "_id", "left_anti")
     created = customer_fields(customers).join(missing, "_id", "left_semi")
-    heads = union_all([document_heads(holders), created])
+    heads = union_all([document_heads(holders), created.withColumn("_new", F.lit(True))])
     kept = order_elements(holders).where("element IS NOT NULL")
     kept = kept.join(outdated, "order_id", "left_anti")
     elements = union_all(
@@ -117,7 +115,11 @@ def patch_orders(
             added.selectExpr("_id", "array(1, order_id) AS order_pos", "element"),
         ]
     )
-    return Edit(ids, renest(heads, elements))
+    stamps = {"_hash": content_hash(customers.columns), "synced_at": F.lit(clock.isoformat())}
+    patched = renest(heads, elements).withColumns(
+        {name: F.when(F.col("_new"), new).otherwise(F.col(name)) for name, new in stamps.items()}
+    )
+    return Edit(ids, patched.drop("_new"))
 
 
 def outdated_products(stored: DataFrame, products: DataFrame) -> DataFrame:
@@ -134,7 +136,7 @@ def outdated_products(stored: DataFrame, products: DataFrame) -> DataFrame:
 def refresh_products(stored: DataFrame, outdated: DataFrame) -> Edit:
     """Write the new names and prices found by ``outdated_products`` into their elements."""
     ids = stage(outdated.select("_id").distinct())
-    holders = join_documents(stored, ids)
+    holders = documents_with(stored, ids)
     news = outdated.groupBy("_id", "order_pos").agg(
         F.expr("map_from_entries(collect_list((product_pos, (new_name, new_price)))) AS news")
     )
@@ -149,11 +151,9 @@ def refresh_products(stored: DataFrame, outdated: DataFrame) -> Edit:
         "element",
         F.col("element").withField("products", F.transform("element.products", refreshed)),
     )
-    parts = Parts.by_position(heads_with_length(holders), elements)
-    return Edit(ids, parts.nest(F.col("element")))
+    return Edit(ids, renest(document_heads(holders), elements))
 
 
 def renest(heads: DataFrame, elements: DataFrame) -> DataFrame:
     """Documents from their top-level fields and their ``element`` rows, by ``order_pos``."""
-    rows = elements.select("_id", "order_pos", "element")
-    return Parts.cut(heads, rows, ["order_pos"]).nest(F.col("element"))
+    return nest(heads, elements, ["order_pos"], F.col("element"))

@@ -1,12 +1,11 @@
 """From flat tables to nested documents.
 
 Children are aggregated before they meet their parents: lines by order, then orders by
-document part. An order has at most one line per product of the catalogue, and a part a
-limited number of orders, so a customer with any share of all orders is spread over tasks.
+customer. Order elements are thus built side by side, however many a customer has, and only the
+finished elements meet in the one row that is the document.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +14,8 @@ from pyspark.sql import functions as F
 from docmirror.functions.times import iso_text
 from docmirror.functions.values import or_zero
 from docmirror.operators.skew import lookup
-from docmirror.operators.staging import stage
-from docmirror.operators.timeline import Timeline, total
 from docmirror.schemas import TIME_COLUMNS
-from docmirror.sources.collection import as_single_parts, orders_per_part
+from docmirror.sources.partitioning import Partitioning
 from docmirror.sources.tables import Shop
 
 PRODUCT_FIELDS = ("product_id", "name", "price", "quantity", "price_at_time")
@@ -60,99 +57,56 @@ def with_line_totals(orders: DataFrame, priced: DataFrame) -> DataFrame:
     )
 
 
-def order_element(**other_fields: Column) -> Column:
-    """An order row with ``products`` as an element of a document's ``orders``."""
-    no_id = F.expr("bigint(NULL)")
+def order_element(orders: DataFrame, **other_fields: Column) -> Column:
+    """A row with the columns of ``orders``, and ``products``, as an element of a document.
+
+    Columns beyond the usual ones follow ``products``, so older elements only gain fields.
+    """
+    no_id, found = F.expr("bigint(NULL)"), _as_fields(orders)
     fields = {
         "order_id": F.col("id"),
         "id": no_id,
         "customer_id": no_id,
-        "status": F.col("status"),
-        **{column: iso_text(F.col(column)) for column in TIME_COLUMNS},
+        **{name: found[name] for name in ("status", *TIME_COLUMNS)},
         "products": F.col("products"),
         **other_fields,
     }
+    fields |= {name: value for name, value in found.items() if name not in fields}
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def customer_fields(customers: DataFrame) -> DataFrame:
     """Customers as top-level document fields: ``_id`` and every column, times as ISO text."""
-    fields = (
-        iso_text(F.col(name)).alias(name) if kind == "timestamp_ntz" else name
-        for name, kind in customers.dtypes
-    )
+    fields = (value.alias(name) for name, value in _as_fields(customers).items())
     return customers.select(F.col("id").alias("_id"), *fields)
 
 
 def content_hash(fields: Sequence[str]) -> Column:
-    """The MD5 of a stored row's source ``fields`` and orders, whatever the session's settings."""
+    """The MD5 of a document's source ``fields`` and all orders, whatever the session's settings."""
     content = F.struct(*sorted(fields), "orders")
     return F.md5(F.to_json(content, {"ignoreNullFields": "true"}))
 
 
-@dataclass(frozen=True)
-class Parts:
-    """Documents about to be nested: one head per part, and the rows of their orders.
-
-    If any document may be ``overflowing`` its first part, the rows know their ``_part``.
-    """
-
-    heads: DataFrame
-    rows: DataFrame
-    order: tuple[str, ...]
-    overflowing: bool
-
-    @classmethod
-    def cut(
-        cls, heads: DataFrame, rows: DataFrame, order: Sequence[str], size: int | None = None
-    ) -> "Parts":
-        """Cut the ``rows`` of each ``_id``, in ``order``, into consecutive parts of ``size``.
-
-        The size defaults to the session's. Only the rows of documents that overflow are
-        sorted and numbered.
-        """
-        size = orders_per_part(rows.sparkSession) if size is None else size
-        if size < 1:
-            raise ValueError("a part must hold at least one order")
-        counts = rows.groupBy("_id").count().where(F.col("count") > size)
-        if counts.isEmpty():
-            return cls(as_single_parts(heads), rows, tuple(order), False)
-
-        large = stage(counts.withColumnRenamed("count", "order_elements"))
-        overflow, ordinary = (
-            lookup(rows, large, "_id", how, spread=order[-1]) for how in ("left_semi", "left_anti")
-        )
-        overflow = Timeline.of(overflow, "_id", order).scan(_part=total(F.lit(1))).rows
-        overflow = overflow.withColumn("_part", F.expr(f"_part div {size} + 1"))
-        ordinary = ordinary.selectExpr("*", "1L AS _part")
-        heads = _one_per_part(heads.join(large, "_id", "left"), size)
-        return cls(heads, ordinary.unionByName(overflow), tuple(order), True)
-
-    @classmethod
-    def by_position(cls, heads: DataFrame, rows: DataFrame) -> "Parts":
-        """Cut ``rows`` whose ``order_pos`` already counts from 1 to their ``order_elements``."""
-        size = orders_per_part(rows.sparkSession)
-        rows = rows.withColumn("_part", F.expr(f"(order_pos - 1) div {size} + 1"))
-        return cls(_one_per_part(heads, size), rows, ("order_pos",), True)
-
-    def nest(self, element: Column, rows: DataFrame | None = None) -> DataFrame:
-        """Give each head its ``orders``: ``element`` of each of its rows, in order.
-
-        ``rows`` stands in for the cut rows after more columns have been joined to them.
-        """
-        rows = self.rows if rows is None else rows
-        slots = rows.withColumn("_slot", F.struct(*self.order, element.alias("_item")))
-        # Spark drops a constant from a join's key but not from a group's, and would reshuffle.
-        key = ["_id", "_part"] if self.overflowing else ["_id"]
-        arrays = slots.groupBy(key).agg(F.expr("sort_array(collect_list(_slot))._item AS orders"))
-        nested = self.heads.join(arrays, key, "left")
-        return nested.select(*self.heads.columns, F.coalesce("orders", F.array()).alias("orders"))
-
-
-def cut_orders(heads: DataFrame, orders: DataFrame, size: int | None = None) -> Parts:
-    """Cut source orders into the parts of their customers' documents, by ascending id."""
-    owned = orders.where("customer_id IS NOT NULL").selectExpr("customer_id AS _id", "*")
-    return Parts.cut(heads, owned, ["id"], size)
+def nest(
+    heads: DataFrame,
+    rows: DataFrame,
+    order: Sequence[str],
+    element: Column,
+    key: Sequence[str] = ("_id",),
+) -> DataFrame:
+    """Give each head its ``orders``: the ``element`` of each row with its ``key``, in ``order``."""
+    fields = F.struct(*(column for column in heads.columns if column not in key))
+    slot = F.struct(*order, element.alias("item"))
+    both = heads.select(*key, fields.alias("head")).unionByName(
+        rows.dropna(subset=list(key)).select(*key, slot.alias("slot")), allowMissingColumns=True
+    )
+    # Shuffled as a store places its files, the finished documents need no shuffle of their own.
+    place = [Partitioning.of(heads, key[0]).file, *key[1:]]
+    nested = both.repartition(*place).groupBy(place[0], *key).agg(
+        F.first("head", ignorenulls=True).alias("head"),
+        F.expr("sort_array(collect_list(slot)).item AS orders"),
+    )
+    return nested.where("head IS NOT NULL").select(*key, "head.*", "orders")
 
 
 def stamped(documents: DataFrame, source_fields: Sequence[str], clock: datetime) -> DataFrame:
@@ -168,7 +122,6 @@ def build_documents(
     extra_fields: DataFrame | None = None,
     *,
     narrow_lines: bool = True,
-    part_size: int | None = None,
 ) -> DataFrame:
     """One stamped document for each customer of ``shop``, holding all its orders in ``shop``.
 
@@ -180,17 +133,14 @@ def build_documents(
     if extra_fields is not None:
         extra_fields = extra_fields.drop(*shop.customers.columns, "_hash", "synced_at")
         heads = heads.join(extra_fields, "_id", "left")
-    parts = cut_orders(heads, shop.orders, part_size)
     priced = priced_lines(shop.lines, shop.products, shop.orders if narrow_lines else None)
-    documents = parts.nest(order_element(), with_products(parts.rows, priced))
+    orders = with_products(shop.orders, priced).withColumn("_id", F.col("customer_id"))
+    documents = nest(heads, orders, ["id"], order_element(shop.orders))
     return stamped(documents, shop.customers.columns, clock)
 
 
-def _one_per_part(heads: DataFrame, size: int) -> DataFrame:
-    """Repeat each head for as many parts as its ``order_elements`` need, and at least once."""
-    return (
-        heads.withColumn("_parts", F.expr(f"greatest(order_elements - 1, 0) div {size} + 1"))
-        .withColumn("_part", F.expr("explode(sequence(1L, _parts))"))
-        .withColumn("_offset", (F.col("_part") - 1) * size)
-        .drop("order_elements")
-    )
+def _as_fields(rows: DataFrame) -> dict[str, Column]:
+    return {
+        name: iso_text(F.col(name)) if kind == "timestamp_ntz" else F.col(name)
+        for name, kind in rows.dtypes
+    }

@@ -5,6 +5,7 @@ partitioning, and otherwise gives up on every join of the plan. Joins on a key t
 hot, such as a best seller or a wholesale customer, therefore salt that key themselves.
 """
 
+import re
 from dataclasses import dataclass
 from math import ceil
 
@@ -39,13 +40,13 @@ class HotKeys:
     salts: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str, weight: int = 1) -> "HotKeys | None":
-        """The hot keys, if any, of ``rows`` that each count as ``weight``. Null is a key too.
+    def find(cls, rows: DataFrame, key: str) -> "HotKeys | None":
+        """The hot keys of ``rows``, if any. Null is a key too.
 
         The counts are estimates, since they decide only where rows go. No more keys than
         there are tasks can exceed a task's fair share, so no more are fetched.
         """
-        limit, tasks = hot_key_rows(rows.sparkSession) / weight, shuffle_tasks(rows.sparkSession)
+        limit, tasks = hot_key_rows(rows.sparkSession), shuffle_tasks(rows.sparkSession)
         share = min(1.0, _ROWS_TO_NOTICE / max(limit, 1))
         counts = rows.select(key).sample(share, seed=0).groupBy(F.xxhash64(key)).count()
         found = counts.where(F.col("count") > limit * share).orderBy(F.desc("count")).take(tasks)
@@ -74,7 +75,6 @@ def lookup(
     *,
     spread: Column | str,
     drawn_from: DataFrame | None = None,
-    weight: int = 1,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per ``key``: inner, left, semi or anti.
 
@@ -83,7 +83,7 @@ def lookup(
     the table that they are ``drawn_from``. None are sought where Spark finds a side small.
     """
     counted = rows if drawn_from is None else drawn_from
-    hot = None if _is_small(table) or _is_small(counted) else HotKeys.find(counted, key, weight)
+    hot = None if _is_small(table) or _is_small(counted) else HotKeys.find(counted, key)
     if hot is None:
         return rows.join(table, key, how)
     if rows.schema[key].dataType != table.schema[key].dataType:
@@ -104,5 +104,14 @@ def with_children(
 
 def _is_small(rows: DataFrame) -> bool:
     """Whether Spark's own estimate puts ``rows`` within its limit for broadcasts."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    spark = rows.sparkSession
+    ((plan,),) = spark.sql("EXPLAIN COST TABLE {rows}", rows=rows).collect()
+    estimate = re.search(r"sizeInBytes=([^,)]+)", plan)
+    limit = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    return estimate is not None and _bytes(estimate[1]) <= limit
+
+
+def _bytes(size: str) -> float:
+    """Read a size as Spark writes it, such as ``10m``, ``-1`` or ``1.5 KiB``."""
+    number, unit = re.fullmatch(r"(.*\d) ?([kmgtpe]?)i?b?", size.strip().lower()).groups()
+    return float(number) * 1024 ** " kmgtpe".index(unit or " ")

@@ -1,38 +1,36 @@
-"""From nested documents to flat rows. These functions hide that a document may have parts."""
+"""From nested documents to flat rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmirror.functions.elements import count_lines, count_present, order_key
 from docmirror.operators.keyed import first_per_key
-from docmirror.operators.skew import lookup
-from docmirror.sources.collection import LAYOUT, orders_per_part
 
 
-def join_documents(documents: DataFrame, table: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Join on ``_id`` without bringing all parts of a large document to one task."""
-    parts, orders = documents.where("_parts > 1"), orders_per_part(documents.sparkSession)
-    return lookup(documents, table, "_id", how, spread="_part", drawn_from=parts, weight=orders)
+def documents_with(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``_id`` is among ``ids``."""
+    return documents.join(ids, "_id", "left_semi")
 
 
 def document_heads(documents: DataFrame) -> DataFrame:
-    """One row per document with its top-level fields."""
-    return documents.where("_part = 1").drop("orders", *LAYOUT)
+    """The top-level fields of each document."""
+    return documents.drop("orders")
 
 
 def heads_with_length(documents: DataFrame) -> DataFrame:
     """The top-level fields and ``order_elements``, the length of ``orders`` or null."""
-    last_parts = documents.where("_part = _parts")
-    elements = F.col("_offset") + F.array_size("orders.order_id")
-    return last_parts.withColumn("order_elements", elements).drop("orders", *LAYOUT)
+    elements = F.array_size("orders.order_id").cast("bigint")
+    return documents.withColumn("order_elements", elements).drop("orders")
 
 
 def document_sizes(documents: DataFrame, *fields: str) -> DataFrame:
     """``_id``, ``fields``, the ``order_count`` of elements with a key, and the ``line_count``."""
     keys = F.zip_with("orders.order_id", "orders.id", lambda key, legacy: F.coalesce(key, legacy))
-    return documents.groupBy("_id", *fields).agg(
-        F.sum(count_present(keys)).alias("order_count"),
-        F.sum(count_lines(F.col("orders"))).alias("line_count"),
+    return documents.select(
+        "_id",
+        *fields,
+        count_present(keys).alias("order_count"),
+        count_lines(F.col("orders")).alias("line_count"),
     )
 
 
@@ -51,10 +49,10 @@ def order_elements(documents: DataFrame, *fields: Column | str, outer: bool = Fa
     With ``outer``, a document without elements gives one row of nulls.
     """
     explode = F.posexplode_outer if outer else F.posexplode
-    rows = documents.select("_id", "_offset", *fields, explode("orders").alias("_pos", "element"))
+    rows = documents.select("_id", *fields, explode("orders").alias("_pos", "element"))
     return rows.withColumns(
-        {"order_pos": F.expr("_offset + _pos + 1"), "order_id": order_key(F.col("element"))}
-    ).drop("_offset", "_pos")
+        {"order_pos": F.expr("_pos + 1L"), "order_id": order_key(F.col("element"))}
+    ).drop("_pos")
 
 
 def present_orders(documents: DataFrame, *fields: str) -> DataFrame:

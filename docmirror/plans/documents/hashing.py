@@ -1,13 +1,9 @@
 """A content hash of each customer's whole document that any client can recompute.
 
-It is the MD5 of the document as portable JSON. MD5 must see its input in order, so the text
-of a document with several parts is rendered in parallel and then streamed, part by part,
-through one digest; it is never held whole.
+It is the MD5 of the document as portable JSON. The texts of the orders are rendered side by
+side, and joined last.
 """
 
-import hashlib
-
-import pyarrow
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +15,12 @@ from docmirror.functions.json_text import (
     portable_time,
 )
 from docmirror.operators.changes import with_live_orders
-from docmirror.operators.nesting import cut_orders, priced_lines
-from docmirror.operators.staging import stage
+from docmirror.operators.nesting import nest, priced_lines
 from docmirror.schemas import TIME_COLUMNS
 from docmirror.sources.tables import Shop, read_shop
 
 # Portable JSON escapes every line break, so a raw one can stand for the orders to come.
 _ORDERS_GO_HERE = "\n"
-_DIGEST = ["customer_id", "content_hash", "json_length"]
 
 
 def hash_documents(shop: Shop) -> DataFrame:
@@ -41,33 +35,20 @@ def hash_documents(shop: Shop) -> DataFrame:
     heads = shop.customers.select(
         F.col("id").alias("_id"), F.split(head, _ORDERS_GO_HERE).alias("frame")
     )
-    parts = cut_orders(heads, shop.orders)
     order = portable_object(
         order_id=F.col("id"),
         status=portable_string(F.col("status")),
         products=portable_array(F.col("products")),
         **_times(),
     )
-    pieces = parts.nest(order, parts.rows.join(_product_texts(shop), "id", "left")).selectExpr(
+    orders = shop.orders.join(_product_texts(shop), "id", "left")
+    documents = nest(heads, orders.withColumnRenamed("customer_id", "_id"), ["id"], order)
+    texts = documents.selectExpr("_id", "frame[0] || array_join(orders, ', ') || frame[1] AS text")
+    return texts.selectExpr(
         "_id AS customer_id",
-        "_part",
-        "_parts",
-        """concat(if(_part = 1, frame[0], ', '),
-                  array_join(orders, ', '),
-                  if(_part = _parts, frame[1], '')) AS text""",
-    )
-    pieces = pieces.withColumns(
-        {
-            "content_hash": F.md5("text"),
-            "json_length": F.octet_length("text").cast("bigint"),
-            "text": F.expr("if(_parts > 1, text, NULL)"),
-        }
+        "md5(text) AS content_hash",
+        "bigint(octet_length(text)) AS json_length",
     )
-    if not parts.overflowing:
-        return pieces.select(*_DIGEST)
-    pieces = stage(pieces)
-    whole, split = pieces.where("_parts = 1"), pieces.where("_parts > 1")
-    return whole.select(*_DIGEST).unionByName(_digest_in_parts(split))
 
 
 def document_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,19 +80,3 @@ def _product_texts(shop: Shop) -> DataFrame:
         .groupBy("id")
         .agg(F.expr("sort_array(collect_list((product_id, text))).text AS products"))
     )
-
-
-def _digest_in_parts(pieces: DataFrame) -> DataFrame:
-    def digest(batches):
-        for batch in batches:
-            places = zip(*(batch[name].to_pylist() for name in ("customer_id", "_part", "_parts")))
-            for (customer, part, parts), text in zip(places, batch["text"]):
-                if part == 1:
-                    md5, length = hashlib.md5(usedforsecurity=False), 0
-                md5.update(text.as_buffer())
-                length += text.as_buffer().size
-                if part == parts:
-                    yield pyarrow.record_batch([[customer], [md5.hexdigest()], [length]], _DIGEST)
-
-    in_order = pieces.repartition("customer_id").sortWithinPartitions("customer_id", "_part")
-    return in_order.mapInArrow(digest, pieces.select(*_DIGEST).schema)

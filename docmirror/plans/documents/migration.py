@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docmirror.functions.elements import count_lines, length, order_value, sum_over
 from docmirror.functions.times import epoch_micros, parse_iso
 from docmirror.operators.keyed import first_per_key
-from docmirror.operators.nesting import Parts
+from docmirror.operators.nesting import nest
 from docmirror.operators.skew import lookup
 from docmirror.operators.staging import scratch_folder, stage
 from docmirror.operators.unnesting import document_heads, order_elements, product_elements
@@ -82,15 +82,13 @@ def normalize_stored_documents(
     """
     documents = read_documents(spark, data_dir, collection)
     kept = stage(normal_elements(documents))
-    normal = Parts.cut(document_heads(documents), kept, ["order_id"]).nest(F.col("element"))
+    normal = nest(document_heads(documents), kept, ["order_id"], F.col("element"))
     with Store(spark, target).transaction() as tx:
         tx.overwrite("normal_documents", normal)
         tx.overwrite("repeated_orders", kept.where("copies > 1").drop("element"))
 
-    elements = tx.read("normal_documents").selectExpr(
-        "_id", "_offset", "posexplode(orders) AS (index, element)"
-    )
-    elements = elements.selectExpr("_id", "int(_offset + index + 1) AS order_pos", "element.*")
+    elements = tx.read("normal_documents").selectExpr("_id", "posexplode(orders) AS (at, element)")
+    elements = elements.selectExpr("_id", "at + 1 AS order_pos", "element.*")
     return elements.join(tx.read("repeated_orders"), ["_id", "order_id"], "left").select(
         F.col("_id").alias("customer_id"),
         "order_id",
@@ -137,11 +135,13 @@ def export_documents_json(
     value = sum_over(orders, lambda order: order_value(order["products"]), MONEY_TOTAL)
     texts = ("name", "email", "deleted_at", "synced_at", "support_note")
     dumped = read_json_lines(spark, folder, documents.schema)
-    return dumped.groupBy(F.col("_id").alias("customer_id"), *texts).agg(
-        F.sum(F.array_size(orders)).alias("order_elements"),
-        F.sum(length(null_products)).alias("null_product_arrays"),
-        F.sum(count_lines(orders)).alias("product_elements"),
-        F.sum(value).alias("total_value"),
+    return dumped.select(
+        F.col("_id").alias("customer_id"),
+        *texts,
+        F.array_size(orders).cast("bigint").alias("order_elements"),
+        length(null_products).alias("null_product_arrays"),
+        count_lines(orders).alias("product_elements"),
+        value.alias("total_value"),
     )
 
 

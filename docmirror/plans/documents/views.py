@@ -9,9 +9,17 @@ from docmirror.defaults import CLOCK
 from docmirror.functions.elements import count_lines, length, order_value, sum_over
 from docmirror.functions.values import id_list, or_zero
 from docmirror.operators.changes import LIVE, with_live_orders
-from docmirror.operators.nesting import build_documents, priced_lines, with_products
+from docmirror.operators.nesting import (
+    customer_fields,
+    nest,
+    order_element,
+    priced_lines,
+    stamped,
+    with_products,
+)
+from docmirror.operators.timeline import Timeline, total
 from docmirror.sources.store import Store
-from docmirror.sources.tables import read_shop, read_tables
+from docmirror.sources.tables import Shop, read_shop, read_tables
 
 _LINKED_TABLES = ("shop_orders", "shop_order_products", "shop_products")
 _PRODUCT_TOTALS = ("order_count", "customer_count", "units")
@@ -48,6 +56,22 @@ def nest_orders_in_products(
     )
 
 
+def document_chunks(shop: Shop, clock: datetime, size: int) -> DataFrame:
+    """Each customer's orders by id, in ``chunks`` documents of ``size`` with their ``chunk_no``."""
+    if size < 1:
+        raise ValueError("a chunk must hold at least one order")
+    owned = shop.orders.where("customer_id IS NOT NULL").selectExpr("customer_id AS _id", "*")
+    counted = customer_fields(shop.customers).join(owned.groupBy("_id").count(), "_id", "left")
+    heads = counted.withColumn("chunks", F.expr(f"greatest(count - 1, 0) div {size} + 1"))
+    heads = heads.drop("count").withColumn("chunk_no", F.expr("explode(sequence(1L, chunks))"))
+
+    placed = Timeline.of(owned, "_id", ["id"]).scan(earlier=total(F.lit(1))).rows
+    numbered = placed.withColumn("chunk_no", F.expr(f"earlier div {size} + 1"))
+    orders = with_products(numbered, priced_lines(shop.lines, shop.products))
+    chunks = nest(heads, orders, ["id"], order_element(shop.orders), key=("_id", "chunk_no"))
+    return stamped(chunks, shop.customers.columns, clock)
+
+
 def order_documents(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Write one document per order with its products nested, and total each one.
 
@@ -98,12 +122,12 @@ def split_large_documents(
     order ids and its size; a customer without orders has one empty chunk.
     """
     shop = with_live_orders(read_shop(spark, data_dir))
-    chunks = build_documents(shop, clock, narrow_lines=False, part_size=chunk_size)
+    chunks = document_chunks(shop, clock, chunk_size)
     written = Store(spark, target).save("document_chunks", chunks)
     return written.select(
         F.col("_id").alias("customer_id"),
-        F.col("_part").alias("chunk_no"),
-        F.col("_parts").alias("chunks"),
+        "chunk_no",
+        "chunks",
         F.array_min("orders.order_id").alias("first_order_id"),
         F.array_max("orders.order_id").alias("last_order_id"),
         length(F.col("orders")).alias("order_count"),

@@ -65,12 +65,10 @@ def daily_windows(spark: SparkSession, mark: datetime, clock: datetime) -> DataF
     )
 
 
-def in_windows(rows: DataFrame, mark: datetime, clock: datetime, *times: str) -> DataFrame:
-    """The rows whose latest of ``times`` lies in a daily window, with its ``window_day``."""
-    changed_at = F.greatest(*times)
-    within = rows.where((changed_at > instant(mark)) & (changed_at <= instant(clock)))
-    day = (changed_at - F.expr("INTERVAL 1 MICROSECOND")).cast("date")
-    return within.withColumn("window_day", day)
+def with_window_day(rows: DataFrame, *times: str) -> DataFrame:
+    """Add ``changed_at``, the latest of ``times``, and the ``window_day`` that it belongs to."""
+    timed = rows.withColumn("changed_at", F.greatest(*times))
+    return timed.withColumn("window_day", F.expr("date(changed_at - INTERVAL 1 MICROSECOND)"))
 
 
 def backfill_daily_windows(
@@ -83,26 +81,30 @@ def backfill_daily_windows(
 ) -> DataFrame:
     """Catch up after an outage: write the changed rows of each day to a folder of their own.
 
-    A rerun replaces the folders of its days and keeps those of other days. Returns the size
-    of every window.
+    A rerun replaces what was written for its own span of time and nothing else, even where
+    the span starts or ends within a day. Returns the size of every window.
     """
     customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
     windows = daily_windows(spark, mark, clock)
+    days = windows.select("window_day")
+    in_span = (F.col("changed_at") > instant(mark)) & (F.col("changed_at") <= instant(clock))
     changes = {
-        "customers": in_windows(customers, mark, clock, *TIME_COLUMNS),
-        "orders": in_windows(orders, mark, clock, "updated_at", "deleted_at"),
+        "customers": with_window_day(customers, *TIME_COLUMNS),
+        "orders": with_window_day(orders, "updated_at", "deleted_at"),
     }
     with Store(spark, target).transaction() as tx:
+        for name in filter(tx.has, changes):
+            tx.replace(name, days, tx.read(name, near=days).where(~in_span))
         for name, rows in changes.items():
-            by_day = rows.hint("rebalance", "window_day")
-            tx.replace(name, windows.select("window_day"), by_day, partition_by=["window_day"])
+            tx.append(name, rows.where(in_span), key="window_day")
 
-    buyers = tx.read("orders").selectExpr("window_day", "customer_id AS id").distinct()
-    owners = union_all([tx.read("customers"), buyers.join(customers, "id", "left_semi")])
+    written = {name: tx.read(name, near=days).where(in_span) for name in changes}
+    buyers = written["orders"].selectExpr("window_day", "customer_id AS id").distinct()
+    owners = union_all([written["customers"], buyers.join(customers, "id", "left_semi")])
     documents = owners.select("window_day", "id").distinct().groupBy("window_day")
     report = windows.join(documents.agg(F.count("*").alias("documents")), "window_day", "left")
-    for name in changes:
+    for name, rows in written.items():
         sizes = [F.count("*").alias(name), F.count("deleted_at").alias(f"deleted_{name}")]
-        report = report.join(tx.read(name).groupBy("window_day").agg(*sizes), "window_day", "left")
+        report = report.join(rows.groupBy("window_day").agg(*sizes), "window_day", "left")
     counts = ("customers", "orders", "deleted_customers", "deleted_orders", "documents")
     return report.select("window_start", "window_end", *map(or_zero, counts))

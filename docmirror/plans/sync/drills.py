@@ -1,7 +1,6 @@
 """Drills that prove on real data that runs can be repeated and interrupted."""
 
 import logging
-from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -12,10 +11,11 @@ from docmirror.defaults import CLOCK, MARK, SYNC_INTERVAL
 from docmirror.functions.elements import count_present
 from docmirror.functions.times import instant
 from docmirror.operators.keyed import union_all
-from docmirror.operators.unnesting import document_heads, held_orders, join_documents
+from docmirror.operators.unnesting import document_heads, documents_with, held_orders
 from docmirror.plans.sync.engine import Mode, SyncOptions, run_sync
 from docmirror.session import side_by_side
 from docmirror.sources.collection import DOCUMENTS, read_documents
+from docmirror.sources.partitioning import Partitioning
 from docmirror.sources.state import StateFile, open_state
 from docmirror.sources.store import Store
 from docmirror.sources.tables import Shop, read_shop
@@ -30,8 +30,8 @@ class Interruption(RuntimeError):
 class InterruptedStore(Store):
     """A store whose writes die after leaving half of the documents on disk."""
 
-    def write_folder(self, folder: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        super().write_folder(folder, rows.sample(0.5, seed=0), partition_by)
+    def write_folder(self, folder: str, rows: DataFrame, partitioning: Partitioning | None):
+        super().write_folder(folder, rows.sample(0.5, seed=0), partitioning)
         raise Interruption(f"died while writing {folder}")
 
 
@@ -51,7 +51,7 @@ def replay(shop: Shop, stored: DataFrame, mode: Mode, mark: datetime, clock: dat
 
     resent = second.found.customers.selectExpr("id AS _id")
     held = union_all(
-        held_orders(join_documents(run.after, resent)).withColumn("run", F.lit(number))
+        held_orders(documents_with(run.after, resent)).withColumn("run", F.lit(number))
         for number, run in enumerate([first, second])
     )
     once = held.groupBy("_id", "order_id").agg(F.expr("min(run) = max(run) AS once")).where("once")
@@ -110,14 +110,13 @@ def sync_restart_after_failure(
             run_sync(shop, reopened, state_kind(spark, state.path), now)
         except Interruption as death:
             log.info("Attempt %d %s", index + 1, death)
-        is_head = F.col("_part") == 1
         findings.append(
             store.read(DOCUMENTS).select(
                 F.lit(index + 1).alias("attempt"),
                 instant(mark_used).alias("mark_used"),
                 instant(state.load(now)).alias("mark_saved"),
-                F.count_if(is_head).alias("documents"),
-                F.count_if(is_head & (F.col("synced_at") == now.isoformat())).alias("stamped"),
+                F.count("*").alias("documents"),
+                F.count_if(F.col("synced_at") == now.isoformat()).alias("stamped"),
                 F.coalesce(F.sum(count_present(F.col("orders"))), F.lit(0)).alias("order_elements"),
             )
         )

@@ -1,31 +1,35 @@
 """What a run does to the content of the documents: foreseen, and recorded afterwards."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmirror.defaults import CLOCK, MARK
 from docmirror.functions.times import instant
-from docmirror.functions.values import differs, first_label, holds
+from docmirror.functions.values import differs, holds
 from docmirror.operators.changes import affected_customers, customer_changed, touched
 from docmirror.operators.keyed import union_all
 from docmirror.operators.skew import lookup
+from docmirror.operators.staging import stage
 from docmirror.operators.unnesting import (
-    document_heads,
-    first_copies,
+    documents_with,
+    heads_with_length,
     held_orders,
-    join_documents,
-    keyed_elements,
+    order_elements,
+    product_elements,
 )
-from docmirror.plans.sync.engine import run_sync
+from docmirror.plans.sync.engine import SyncRun, run_sync
 from docmirror.sources.collection import open_collection, read_documents
 from docmirror.sources.state import open_state
+from docmirror.sources.store import Transaction
 from docmirror.sources.tables import read_shop, read_tables
 
 AUDIT_TRAIL = "audit_trail"
 
-_AUDITED_FIELDS = ("name", "email", "deleted_at")
+# Fields that identify, stamp or hold other things, and are no content of their own.
+_NOT_COMPARED = set("_id id customer_id order_id product_id _hash synced_at products".split())
 
 
 def replace_mode_damage(
@@ -50,24 +54,35 @@ def replace_mode_damage(
 
 
 def differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row per ``change`` between two collections, with its old and new value as text."""
+    """One row per ``change`` between two collections, with its old and new value as text.
 
-    def fields(documents: DataFrame, side: str) -> DataFrame:
-        return document_heads(documents).unpivot("_id", _AUDITED_FIELDS, "change", f"{side}_value")
+    Every field of the documents, their orders and their products is compared, whichever fields
+    the collections have, and so are the lengths of the arrays. An order or product that came or
+    went is one change. Where an array repeats a key, its first element counts.
+    """
+    sides = enumerate([before, after])
+    both = union_all(documents.withColumn("_side", F.lit(side)) for side, documents in sides)
+    heads = heads_with_length(both)
+    of_documents = _paired(heads, ["_id"], F.struct(*heads.drop("_side").columns), F.lit(0))
 
-    def orders(documents: DataFrame, side: str) -> DataFrame:
-        copies = first_copies(keyed_elements(documents, "status"))
-        return copies.withColumnRenamed("status", f"{side}_value").withColumn(side, F.lit(True))
+    order = F.col("element").withField("lines", F.array_size("element.products"))
+    elements = order_elements(both, "_side")
+    of_orders = stage(_paired(elements, ["_id", "order_id"], order, F.col("order_pos")))
 
-    altered = differs(F.col("old_value"), F.col("new_value"))
-    order_change = first_label(
-        order_added=F.isnull("old"), order_removed=F.isnull("new"), order_status=altered
+    stayed = of_orders.dropna(subset=["old", "new"]).selectExpr(
+        "_id", "order_id", "posexplode(array(old, new)) AS (_side, element)"
     )
-    of_fields = fields(before, "old").join(fields(after, "new"), ["_id", "change"], "full")
-    of_orders = orders(before, "old").join(orders(after, "new"), ["_id", "order_id"], "full")
-    changes = union_all([of_fields.where(altered), of_orders.withColumn("change", order_change)])
-    return changes.where("change IS NOT NULL").selectExpr(
-        "_id AS customer_id", "change", "order_id", "old_value", "new_value"
+    products = product_elements(stayed).select("*", "product.product_id")
+    key = ["_id", "order_id", "product_id"]
+    of_products = _paired(products, key, F.col("product"), F.col("product_pos"))
+
+    changes = [
+        _changes(of_documents, ""),
+        _changes(of_orders, "order_", label="status"),
+        _changes(of_products, "product_", label="name"),
+    ]
+    return union_all(changes).selectExpr(
+        "_id AS customer_id", "change", "order_id", "product_id", "old_value", "new_value"
     )
 
 
@@ -92,13 +107,44 @@ def sync_audit_trail(
 ) -> DataFrame:
     """Run once in rebuild mode, and append what changed in each document to an audit trail.
 
-    Readers of the copy can refresh their caches from the trail. It is committed after the run;
-    if that fails, ``differences`` of the store's last two versions gives the missing entries.
-    Returns this run's entries.
+    Readers of the copy can refresh their caches from the trail. It is committed together with
+    the documents, so it has no holes. Returns the entries of runs at this ``clock``.
     """
+
+    def entries(run: SyncRun) -> DataFrame:
+        sides = (documents_with(side, run.written_ids) for side in (run.before, run.after))
+        return differences(*sides).withColumn("synced_at", instant(clock))
+
+    def record(run: SyncRun, tx: Transaction) -> None:
+        tx.append(AUDIT_TRAIL, entries(run), key="synced_at")
+
     shop, store = read_shop(spark, data_dir), open_collection(spark, data_dir, target)
-    run = run_sync(shop, store, open_state(store, mark=mark), clock)
-    sides = (join_documents(side, run.written_ids) for side in (run.before, run.after))
-    with store.transaction() as tx:
-        tx.append(AUDIT_TRAIL, differences(*sides).withColumn("synced_at", instant(clock)))
-    return tx.read(AUDIT_TRAIL).where(F.col("synced_at") == instant(clock))
+    run = run_sync(shop, store, open_state(store, mark=mark), clock, record=record)
+    trail = store.read(AUDIT_TRAIL) if store.version().has(AUDIT_TRAIL) else entries(run)
+    return trail.where(F.col("synced_at") == instant(clock))
+
+
+def _paired(rows: DataFrame, key: Sequence[str], value: Column, position: Column) -> DataFrame:
+    """For each ``key`` where they differ, the first ``old`` and the first ``new`` value."""
+    firsts = (
+        F.min_by(value, F.when(F.col("_side") == side, position)).alias(name)
+        for side, name in enumerate(["old", "new"])
+    )
+    paired = rows.dropna(subset=list(key)).groupBy(*key).agg(*firsts)
+    return paired.where(differs(F.col("old"), F.col("new")))
+
+
+def _changes(paired: DataFrame, prefix: str, label: str | None = None) -> DataFrame:
+    """A row per differing field; with a ``label`` field, a single row if a side is missing."""
+
+    def change(name: str, field: str) -> Column:
+        values = (F.expr(f"string({side}.`{field}`) AS {side}_value") for side in ("old", "new"))
+        return F.struct(F.lit(prefix + name).alias("change"), *values)
+
+    fields = [name for name in paired.schema["new"].dataType.names if name not in _NOT_COMPARED]
+    compared = F.array(*(change(field, field) for field in fields))
+    found = F.filter(compared, lambda each: differs(each["old_value"], each["new_value"]))
+    if label:
+        added = F.when(F.isnull("old"), F.array(change("added", label)))
+        found = added.when(F.isnull("new"), F.array(change("removed", label))).otherwise(found)
+    return paired.select("*", F.inline(found)).drop("old", "new")

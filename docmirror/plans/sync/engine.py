@@ -1,7 +1,7 @@
 """One incremental run, and the full load that it builds on."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from enum import StrEnum
@@ -16,20 +16,21 @@ from docmirror.operators.changes import (
     lines_of_changed_products,
     narrow_to,
     newly_deleted,
+    order_attached,
     orders_of,
     touched,
     with_deletions_at,
     with_live_orders,
 )
 from docmirror.operators.content import compare_content, source_checksums, stored_checksums
-from docmirror.operators.editing import Edit, pull_orders, upsert_documents
+from docmirror.operators.editing import pull_orders, upsert_documents
+from docmirror.operators.keyed import union_all
 from docmirror.operators.nesting import build_documents
-from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage
-from docmirror.operators.unnesting import document_heads, held_orders, join_documents
+from docmirror.operators.unnesting import document_heads, documents_with, held_orders
 from docmirror.sources.collection import DOCUMENTS, no_documents
 from docmirror.sources.state import StateFile
-from docmirror.sources.store import Store
+from docmirror.sources.store import Store, Transaction
 from docmirror.sources.tables import Shop
 
 log = logging.getLogger(__name__)
@@ -73,13 +74,40 @@ class SyncOptions:
         return None if self.track_products or self.follow_moves else mark - self.lookback
 
 
+@dataclass(frozen=True)
+class Increment:
+    """What changed after ``since``: the affected ``customers`` and the touched ``orders``.
+
+    ``shop`` is cut down to what their documents are built from.
+    """
+
+    since: datetime
+    customers: DataFrame
+    orders: DataFrame
+    shop: Shop
+
+    @property
+    def addressed(self) -> DataFrame:
+        """Each ``_id`` that an operation addresses, and whether its customer is ``known``."""
+        known = self.customers.selectExpr("id AS _id", "true AS known")
+        losing = self.orders.where(newly_deleted(self.since)).selectExpr("customer_id AS _id")
+        by_id = union_all([known, losing]).groupBy("_id")
+        return by_id.agg(holds(F.bool_or("known")).alias("known"))
+
+
 @dataclass(frozen=True)
 class SyncRun:
-    """A finished run: the mark it read, what it found, and the collection before and after."""
+    """A finished run: the mark it read, what it found, and the collection before and after.
+
+    ``heads`` are the stored top-level fields of the documents that it addressed, and ``strays``
+    those of these documents whose customer is gone.
+    """
 
     mark: datetime
-    found: Shop
+    found: Increment
     written_ids: DataFrame
+    heads: DataFrame
+    strays: DataFrame
     before: DataFrame
     after: DataFrame
 
@@ -90,11 +118,13 @@ def run_sync(
     state: StateFile,
     clock: datetime,
     options: SyncOptions = SyncOptions(),
+    record: Callable[[SyncRun, Transaction], None] | None = None,
 ) -> SyncRun:
     """Merge the changes since the saved mark into the collection, then save ``clock`` as mark.
 
     Take ``clock`` before reading the shop, so that a row changed meanwhile is seen again by
-    the next run. If anything fails, the mark stays and the next run repeats the work.
+    the next run. If anything fails, the mark stays and the next run repeats the work. Whatever
+    ``record`` writes about the run is committed together with the documents.
     """
     mark = state.load(clock)
     since = mark - options.lookback
@@ -103,19 +133,35 @@ def run_sync(
 
     holders = [_holders(stored, shop.orders.where(touched(since)))] if options.follow_moves else []
     found = extract(shop, since, clock, options, holders)
-    sent = _without_unchanged(found, stored) if options.skip_unchanged else found
-    edit = upsert_documents(stored, sent, clock)
-    if options.mode == Mode.REPLACE and version.has(DOCUMENTS):
-        edit = _with_stray_removals(edit, stored, shop, found, since)
-
+    nearby = version.read(DOCUMENTS, like=stored, near=found.addressed)
+    heads = document_heads(nearby).join(found.addressed, "_id")
+    removes_orders = options.mode == Mode.REPLACE and version.has(DOCUMENTS)
+    if removes_orders:
+        heads = stage(heads)
+    gone, heads = heads.where("NOT known").select("_id"), heads.drop("known")
+    strays = documents_with(nearby, gone)
+
+    sent = _without_unchanged(found.shop, nearby) if options.skip_unchanged else found.shop
+    edit = upsert_documents(heads if removes_orders else nearby, sent, clock)
+    if removes_orders and gone.isEmpty():
+        strays = strays.limit(0)
+    elif removes_orders:
+        # A deleted order also leaves a document whose customer is gone and so is never sent.
+        strays = stage(strays)
+        edit = edit.plus(pull_orders(strays, found.orders.where(newly_deleted(since))))
+
+    run = SyncRun(mark, found, edit.ids, heads, strays, before=stored, after=stored)
     if version.has(DOCUMENTS) and edit.ids.isEmpty():
         log.info("Nothing to send since %s", since)
-        after = stored
     else:
-        after = edit.commit(version)
+        with version.transaction() as tx:
+            edit.write(tx)
+            run = replace(run, after=tx.read(DOCUMENTS))
+            if record:
+                record(run, tx)
     state.save(clock)
     log.info("Synced %s from %s to %s", store.path, since, clock)
-    return SyncRun(mark, found, edit.ids, stored, after)
+    return run
 
 
 def run_full_load(shop: Shop, store: Store, state: StateFile, clock: datetime) -> DataFrame:
@@ -124,7 +170,7 @@ def run_full_load(shop: Shop, store: Store, state: StateFile, clock: datetime) -
     kept = document_heads(version.read(DOCUMENTS, like=no_documents(store.spark)))
     documents = build_documents(with_live_orders(shop), clock, kept, narrow_lines=False)
     with version.transaction() as tx:
-        tx.overwrite(DOCUMENTS, documents)
+        tx.overwrite(DOCUMENTS, documents, key="_id")
     state.save(clock)
     return tx.read(DOCUMENTS)
 
@@ -135,8 +181,8 @@ def extract(
     clock: datetime,
     options: SyncOptions,
     also: Sequence[DataFrame] = (),
-) -> Shop:
-    """The shop cut down to the customers that a run sends and the orders that they carry.
+) -> Increment:
+    """The customers that a run sends and the orders that they carry, each staged when read.
 
     Every ``customer_id`` in the tables ``also`` is sent too. In replace mode the deletion
     marks and order removals are already folded in, so that a document is written once,
@@ -144,14 +190,15 @@ def extract(
     """
     if options.track_products:
         also = [*also, lines_of_changed_products(shop, since)]
-    customers = affected_customers(shop.customers, shop.orders, since, also)
     if options.mode == Mode.REBUILD:
-        return narrow_to(shop, customers)
+        sent = narrow_to(shop, affected_customers(shop.customers, shop.orders, since, also))
+        return Increment(since, sent.customers, shop.orders.where(touched(since)), sent)
 
-    customers = stage(customers)
-    remaining = shop.orders.where(~holds(newly_deleted(since)))
-    orders = stage(carried_orders(customers, remaining, since))
-    return replace(shop, customers=with_deletions_at(customers, since, clock), orders=orders)
+    recent = stage(shop.orders.where(order_attached(since)))
+    customers = stage(affected_customers(shop.customers, recent, since, also))
+    orders = stage(carried_orders(customers, recent.where(~holds(newly_deleted(since))), since))
+    sent = replace(shop, customers=with_deletions_at(customers, since, clock), orders=orders)
+    return Increment(since, customers, recent.where(touched(since)), sent)
 
 
 def _holders(stored: DataFrame, orders: DataFrame) -> DataFrame:
@@ -160,19 +207,8 @@ def _holders(stored: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _without_unchanged(found: Shop, stored: DataFrame) -> Shop:
-    addressed = join_documents(stored, found.customers.selectExpr("id AS _id"))
+    addressed = documents_with(stored, found.customers.selectExpr("id AS _id"))
     actions = compare_content(source_checksums(found), stored_checksums(addressed))
     differing = actions.where("action != 'keep'").selectExpr("_id AS id")
     customers = stage(found.customers.join(differing, "id", "left_semi"))
     return replace(found, customers=customers, orders=stage(orders_of(customers, found.orders)))
-
-
-def _with_stray_removals(
-    edit: Edit, stored: DataFrame, shop: Shop, found: Shop, since: datetime
-) -> Edit:
-    """A deleted order also leaves a document whose customer is gone and so is never sent."""
-    deleted = shop.orders.where(newly_deleted(since) & F.col("customer_id").isNotNull())
-    sent = found.customers.selectExpr("id AS customer_id")
-    unsent = lookup(deleted, sent, "customer_id", "left_anti", spread="id")
-    strays = orders_of(document_heads(stored).selectExpr("_id AS id"), unsent)
-    return edit if strays.isEmpty() else edit.plus(pull_orders(stored, stage(strays)))

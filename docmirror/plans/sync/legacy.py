@@ -22,8 +22,8 @@ from docmirror.operators.changes import (
 )
 from docmirror.operators.keyed import union_all
 from docmirror.operators.nesting import (
-    Parts,
     customer_fields,
+    nest,
     order_element,
     priced_lines,
     stamped,
@@ -48,15 +48,16 @@ def legacy_documents(shop: Shop, mark: datetime, clock: datetime) -> DataFrame:
 
     alone = F.col("alone")
     element = order_element(
+        shop.orders,
         order_id=F.when(~alone, F.col("id")),
         id=F.when(alone, F.col("id")),
         customer_id=F.when(alone, F.col("customer_id")),
         products=F.when(alone | (F.array_size("products") > 0), F.col("products")),
     )
     heads = customer_fields(with_deletions_at(customers, mark, clock))
-    parts = Parts.cut(heads, orders.withColumn("_id", F.col("customer_id")), ["alone", "id"])
-    rows = with_products(parts.rows, priced_lines(shop.lines, shop.products, orders))
-    return stamped(parts.nest(element, rows), customers.columns, clock)
+    rows = with_products(orders, priced_lines(shop.lines, shop.products, orders))
+    documents = nest(heads, rows.withColumn("_id", F.col("customer_id")), ["alone", "id"], element)
+    return stamped(documents, customers.columns, clock)
 
 
 def sync_run_legacy_shapes(

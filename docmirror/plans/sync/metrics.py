@@ -9,25 +9,28 @@ from pyspark.sql import functions as F
 from docmirror.defaults import MARK
 from docmirror.operators.changes import customer_changed, newly_deleted, touched
 from docmirror.operators.keyed import union_all
-from docmirror.operators.unnesting import document_heads, held_orders
+from docmirror.operators.unnesting import held_orders
+from docmirror.plans.sync.engine import Increment, SyncRun
 from docmirror.session import side_by_side
-from docmirror.sources.collection import read_documents
-from docmirror.sources.tables import Shop, read_tables
+from docmirror.sources.collection import no_documents, read_documents
+from docmirror.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
 
 def count_operations(
-    customers: DataFrame, orders: DataFrame, stored: DataFrame, mark: datetime
+    customers: DataFrame, orders: DataFrame, heads: DataFrame, strays: DataFrame, mark: datetime
 ) -> DataFrame:
     """One row with the sizes of a run's change sets and the outcome of its operations.
 
     Upserts come first, then deletion marks, then order removals. An operation is *matched*
-    if its document exists by then, and *modified* unless it finds nothing to remove.
+    if its document exists by then, and *modified* unless it finds nothing to remove. Of the
+    stored documents, ``heads`` must have all that are addressed, and ``strays`` those of them
+    whose customer is gone.
     """
     deleted = newly_deleted(mark)
     removals = orders.where(deleted).selectExpr("customer_id AS _id", "id AS order_id")
-    held = removals.join(held_orders(stored), ["_id", "order_id"], "left_semi")
+    held = removals.join(held_orders(strays), ["_id", "order_id"], "left_semi")
     facts = [
         customers.select(
             F.col("id").alias("_id"),
@@ -39,7 +42,7 @@ def count_operations(
         orders.where(touched(mark)).select(
             F.col("customer_id").alias("_id"), F.lit(True).alias("orders"), deleted.alias("pulls")
         ),
-        document_heads(stored).selectExpr("_id", "true AS stored"),
+        heads.selectExpr("_id", "true AS stored"),
         held.selectExpr("_id", "true AS held"),
     ]
     facts = union_all(facts)
@@ -61,14 +64,26 @@ def count_operations(
     )
 
 
-def report_run(shop: Shop, before: DataFrame, after: DataFrame, mark: datetime) -> dict[str, int]:
+def change_set_sizes(found: Increment) -> dict[str, int]:
+    """Those counts of a run that do not depend on what its target holds."""
+    nothing = no_documents(found.customers.sparkSession)
+    counts = count_operations(found.customers, found.orders, nothing, nothing, found.since)
+    return counts.drop("upserted", "matched", "modified").first().asDict()
+
+
+def report_run(run: SyncRun) -> dict[str, int]:
     """Log and return a run's counts, and how many emails now stand in several documents."""
-    counts = count_operations(shop.customers, shop.orders, before, mark)
-    emails = document_heads(after).where("email IS NOT NULL").groupBy("email").count()
-    row, shared = side_by_side(after.sparkSession, counts.first, emails.where("count > 1").count)
-    report = {**row.asDict(), "shared_emails": shared}
-    log.info("Run report: %s", ", ".join(f"{name}={count}" for name, count in report.items()))
-    return report
+    found = run.found
+    counts = count_operations(found.customers, found.orders, run.heads, run.strays, found.since)
+    emails = run.after.where("email IS NOT NULL").groupBy("email").count().where("count > 1")
+    row, shared = side_by_side(counts.sparkSession, counts.first, emails.count)
+    return log_counts({**row.asDict(), "shared_emails": shared})
+
+
+def log_counts(counts: dict[str, int]) -> dict[str, int]:
+    """Log the counts of a run in one line, and return them."""
+    log.info("Run report: %s", ", ".join(f"{name}={count}" for name, count in counts.items()))
+    return counts
 
 
 def sync_run_metrics(spark: SparkSession, data_dir: str, *, mark: datetime = MARK) -> DataFrame:
@@ -78,4 +93,5 @@ def sync_run_metrics(spark: SparkSession, data_dir: str, *, mark: datetime = MAR
     server would report as ``upserted``, ``matched`` and ``modified``.
     """
     customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
-    return count_operations(customers, orders, read_documents(spark, data_dir), mark)
+    stored = read_documents(spark, data_dir)
+    return count_operations(customers, orders, stored, stored, mark)

@@ -70,21 +70,26 @@ def pull_deleted_orders(
     deleted = read_table(spark, data_dir, "shop_orders").where(newly_deleted(mark))
     after = editing.pull_orders(stored, stage(deleted.select("id", "customer_id"))).commit(version)
 
-    parts = narrowed(after).withColumn("keys", id_list(F.transform("orders", order_key)))
-    remaining = parts.groupBy("_id").agg(
-        F.expr("sum(array_size(orders)) AS remaining"),
-        F.expr("array_join(sort_array(collect_list((_part, keys))).keys, ',') AS keys"),
+    remaining = narrowed(after).select(
+        "_id",
+        F.array_size("orders").cast("bigint").alias("remaining"),
+        id_list(F.transform("orders", order_key)).alias("remaining_keys"),
     )
     return remaining.join(heads_with_length(stored), "_id").selectExpr(
         "_id AS customer_id",
         "coalesce(order_elements - remaining, 0) AS removed",
         "remaining",
-        "if(remaining IS NULL, NULL, keys) AS remaining_keys",
+        "remaining_keys",
     )
 
 
 def sync_patch_orders(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, mark: datetime = MARK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    mark: datetime = MARK,
+    clock: datetime = CLOCK,
 ) -> DataFrame:
     """Put changed orders into the stored arrays by id, without rereading unchanged orders.
 
@@ -97,9 +102,10 @@ def sync_patch_orders(
     added = with_products(live, priced_lines(shop.lines, shop.products, shop.orders)).select(
         F.col("customer_id").alias("_id"),
         F.col("id").alias("order_id"),
-        order_element().alias("element"),
+        order_element(shop.orders).alias("element"),
     )
-    edit = editing.patch_orders(version.read(DOCUMENTS), outdated, stage(added), shop.customers)
+    stored = version.read(DOCUMENTS)
+    edit = editing.patch_orders(stored, outdated, stage(added), shop.customers, clock)
     patched = narrowed(edit.commit(version), "status", "products")
     return flag_matches(order_elements(patched), outdated, "fresh").select(
         F.col("_id").alias("customer_id"),

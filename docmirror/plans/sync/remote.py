@@ -2,21 +2,24 @@
 
 The run first writes its bulk requests to the table ``outbox``, so that a retried task sends
 exactly the same commands and a person can inspect them. The server's answers go to the table
-``receipts``.
+``receipts``, and the customers that it refused to a table from which the next run resends them.
 """
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmirror.defaults import BATCH_SIZE, CLOCK, MARK
-from docmirror.operators.changes import newly_deleted
+from docmirror.operators.changes import narrow_to, newly_deleted, orders_of
 from docmirror.operators.keyed import union_all
 from docmirror.operators.nesting import build_documents
 from docmirror.plans.quality.emails import conflicting_upserts
-from docmirror.plans.sync.engine import Mode, SyncOptions, extract
+from docmirror.plans.sync.engine import Increment, Mode, SyncOptions, extract
+from docmirror.plans.sync.metrics import change_set_sizes, log_counts
+from docmirror.plans.sync.refusals import REFUSED, refused_customers
 from docmirror.sources import document_server
 from docmirror.sources.collection import read_documents
 from docmirror.sources.state import StateFile, open_state
@@ -28,41 +31,53 @@ log = logging.getLogger(__name__)
 OUTBOX = "outbox"
 RECEIPTS = "receipts"
 
-_KIND = ["op", "collection"]
 _OUTCOMES = ("matched", "modified", "upserted", "errors")
 
 
-def run_requests(
-    shop: Shop, mark: datetime, clock: datetime, options: SyncOptions, batch_size: int = BATCH_SIZE
+def fill_outbox(
+    shop: Shop,
+    store: Store,
+    mark: datetime,
+    clock: datetime,
+    options: SyncOptions,
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """The bulk requests of one run.
+    """Write and return the bulk requests of one run, and log the sizes of its change sets.
 
     The upserts already reflect the run's deletions, so the server may apply all operations
     in any order.
     """
     if options.skip_unchanged or options.follow_moves:
         raise ValueError("these options need a collection that Spark can read")
-    since = mark - options.lookback
-    documents = build_documents(extract(shop, since, clock, options), clock)
+    found = extract(shop, mark - options.lookback, clock, options)
+    log_counts(change_set_sizes(found))
+    documents = build_documents(_with_retries(found, shop, store), clock)
     statements = [document_server.upsert_statements(documents)]
     if options.mode == Mode.REPLACE:
-        deleted = newly_deleted(since)
-        statements.append(document_server.mark_statements(shop.customers.where(deleted), clock))
-        statements.append(document_server.pull_statements(shop.orders.where(deleted)))
-    return document_server.bulk_requests(union_all(statements), batch_size)
+        deleted = newly_deleted(found.since)
+        statements.append(document_server.mark_statements(found.customers.where(deleted), clock))
+        statements.append(document_server.pull_statements(found.orders.where(deleted)))
+    return store.save(OUTBOX, document_server.bulk_requests(union_all(statements), batch_size))
 
 
 def deliver(
     store: Store, connect: document_server.Connect, state: StateFile, clock: datetime
-) -> int:
-    """Send the store's outbox and return the number of errors; only without any, move the mark."""
+) -> dict[str, int]:
+    """Send the store's outbox, note who was refused, move the mark, and return the counts.
+
+    A lasting refusal, such as of two swapped emails, thus holds up no other customer. If the
+    server cannot be reached, the job fails and the mark stays.
+    """
     document_server.ensure_indexes(connect)
-    receipts = store.save(RECEIPTS, document_server.send(store.read(OUTBOX), connect))
-    if errors := refusals(receipts).count():
-        log.error("The server reported %d errors; the mark stays where it was", errors)
-    else:
-        state.save(clock)
-    return errors
+    with store.transaction() as tx:
+        tx.overwrite(RECEIPTS, document_server.send(tx.read(OUTBOX), connect))
+        errors = refusals(tx.read(RECEIPTS)).groupBy("customer_id")
+        tx.overwrite(REFUSED, errors.agg(F.min("message").alias("reason")))
+    state.save(clock)
+    counts = log_counts(tx.read(RECEIPTS).agg(*_outcome_sums()).first().asDict())
+    if counts["errors"]:
+        log.error("The server refused %d operations; the next run resends them", counts["errors"])
+    return counts
 
 
 def refusals(receipts: DataFrame) -> DataFrame:
@@ -82,16 +97,16 @@ def sync_to_document_server(
 ) -> DataFrame:
     """Send a run in replace mode to the document server, and report on each kind of operation.
 
-    The session names the server in ``spark.docmirror.server.secretUri``. Without one this is
-    a dry run: the outbox is written, ``sent`` is false, the outcomes are null and the mark
-    stays. ``email_conflicts`` counts the upserts that the server may refuse, judging by the
-    last known state of its collection.
+    Unless the environment or the session names a server, this is a dry run: the outbox is
+    written, ``sent`` is false, the outcomes are null and the mark stays. ``email_conflicts``
+    counts the upserts that the server may refuse, judging by the last known state of its
+    collection.
     """
     shop, store = read_shop(spark, data_dir), Store(spark, target)
     state = open_state(store, mark=mark)
     mark = state.load(clock)
-    requests = run_requests(shop, mark, clock, SyncOptions(Mode.REPLACE), batch_size)
-    report = store.save(OUTBOX, requests).groupBy(*_KIND).agg(
+    requests = fill_outbox(shop, store, mark, clock, SyncOptions(Mode.REPLACE), batch_size)
+    report = requests.groupBy("op").agg(
         F.count("*").alias("requests"),
         F.sum(F.array_size("customer_ids")).alias("operations"),
         F.sum(F.octet_length("command")).alias("bytes"),
@@ -99,15 +114,29 @@ def sync_to_document_server(
 
     known = read_documents(spark, data_dir, collection)
     blocked = conflicting_upserts(shop.customers, shop.orders, known, mark).select("id").distinct()
-    sets_emails = (F.col("op") == "upsert") & (F.col("collection") == document_server.COLLECTION)
-    conflicts = F.when(sets_emails, blocked.count()).otherwise(0).cast("bigint")
-    uri = spark.conf.get(document_server.SERVER_SETTING, None)
+    conflicts = F.when(F.col("op") == "upsert", blocked.count()).otherwise(0).cast("bigint")
+    uri = document_server.server_address(spark)
     report = report.withColumns({"email_conflicts": conflicts, "sent": F.lit(uri is not None)})
     if uri is None:
         log.warning("%s is not set, so nothing was sent", document_server.SERVER_SETTING)
         return report.withColumns({name: F.lit(None).cast("bigint") for name in _OUTCOMES})
 
     deliver(store, document_server.mongodb(uri), state, clock)
-    receipts = store.read(RECEIPTS).withColumn("errors", F.array_size("errors"))
-    outcomes = receipts.groupBy(*_KIND).agg(*(F.sum(name).alias(name) for name in _OUTCOMES))
-    return report.join(outcomes, _KIND)
+    return report.join(store.read(RECEIPTS).groupBy("op").agg(*_outcome_sums()), "op")
+
+
+def _with_retries(found: Increment, shop: Shop, store: Store) -> Shop:
+    """Refused customers go with all their live orders, since the mark has passed their changes."""
+    version = store.version()
+    if not version.has(REFUSED):
+        return found.shop
+    owed = refused_customers(version).selectExpr("customer_id AS id")
+    retried = narrow_to(shop, shop.customers.join(owed, "id", "left_semi"))
+    others = found.shop.customers.join(owed, "id", "left_anti")
+    orders = union_all([retried.orders, orders_of(others, found.shop.orders)])
+    return replace(shop, customers=union_all([retried.customers, others]), orders=orders)
+
+
+def _outcome_sums() -> list[Column]:
+    counts = {name: F.col(name) for name in _OUTCOMES} | {"errors": F.size("errors")}
+    return [F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items()]

@@ -15,12 +15,7 @@ from docmirror.functions.elements import length
 from docmirror.functions.values import first_label, or_zero
 from docmirror.operators.changes import flag_affected
 from docmirror.operators.keyed import flag_matches
-from docmirror.operators.unnesting import (
-    document_heads,
-    document_sizes,
-    order_elements,
-    present_orders,
-)
+from docmirror.operators.unnesting import document_sizes, order_elements, present_orders
 from docmirror.plans.sync.engine import Mode, SyncOptions, SyncRun, run_full_load, run_sync
 from docmirror.plans.sync.metrics import report_run
 from docmirror.sources.collection import open_collection
@@ -78,7 +73,7 @@ def sync_run(
     """
     shop, store = read_shop(spark, data_dir), open_collection(spark, data_dir, target)
     run = run_sync(shop, store, open_state(store, state, mark), clock, SyncOptions(Mode.REPLACE))
-    report_run(shop, run.before, run.after, run.mark)
+    report_run(run)
     fields = ("name", "email", "deleted_at", "synced_at", "support_note")
     return present_orders(run.after, *fields).select(
         F.col("_id").alias("customer_id"),
@@ -193,18 +188,37 @@ def sync_skip_unchanged(
     shop, store = read_shop(spark, data_dir), open_collection(spark, data_dir, target)
     options = SyncOptions(skip_unchanged=True)
     run = run_sync(shop, store, open_state(store, mark=mark), clock, options)
-    counts = run.found.orders.groupBy(F.col("customer_id").alias("_id")).agg(
+    counts = run.found.shop.orders.groupBy(F.col("customer_id").alias("_id")).agg(
         F.count("*").alias("order_count")
     )
     found = run.found.customers.selectExpr("id AS _id").join(counts, "_id", "left")
     found = flag_matches(found, run.written_ids, "written")
-    found = flag_matches(found, document_heads(run.before).select("_id"), "stored")
+    found = flag_matches(found, run.before.select("_id"), "stored")
     action = first_label(skip=~F.col("written"), update=F.col("stored"), insert=F.lit(True))
     return found.select(
         F.col("_id").alias("customer_id"), action.alias("action"), or_zero("order_count")
     )
 
 
+def sync_order_fields(
+    shop: Shop, store: Store, mark: datetime = MARK, clock: datetime = CLOCK
+) -> DataFrame:
+    """Rebuild from orders that may have columns which the stored elements lack so far.
+
+    Returns every order element of the collection with all its fields and its ``line_count``.
+    """
+    run = run_sync(shop, store, open_state(store, mark=mark), clock)
+    element = F.col("element")
+    elements = order_elements(run.after).where(element.isNotNull())
+    described = elements.select(
+        F.col("_id").alias("customer_id"),
+        "order_id",
+        element.dropFields("order_id", "id", "customer_id", "products").alias("fields"),
+        length(element["products"]).alias("line_count"),
+    )
+    return described.select("customer_id", "order_id", "fields.*", "line_count")
+
+
 def _present_lines(documents: DataFrame, *fields: str) -> DataFrame:
     lines = present_orders(documents, *fields).withColumn(
         "product", F.expr("explode_outer(array_compact(element.products))")
@@ -225,7 +239,7 @@ def _present_lines(documents: DataFrame, *fields: str) -> DataFrame:
 def _beyond_plain_run(shop: Shop, run: SyncRun, flag: str) -> DataFrame:
     """The sizes of a run's documents, with ``flag`` set where a plain run would not send one."""
     sent = flag_affected(run.found.customers, shop.orders, run.mark).withColumnRenamed("id", "_id")
-    sent = flag_matches(sent, document_heads(run.before).select("_id"), "stored")
+    sent = flag_matches(sent, run.before.select("_id"), "stored")
     return sent.join(document_sizes(run.after), "_id").selectExpr(
         "_id AS customer_id",
         f"NOT _affected AS {flag}",

@@ -1,11 +1,4 @@
-"""The collection: a table with one nested document per customer, keyed by ``_id``.
-
-Nearly every document is one row. One with more orders than a row should hold continues in
-further rows, its *parts*, which repeat all fields but ``orders``. Three columns say where a
-row stands: ``_part`` counts from 1, ``_parts`` is the document's number of rows, and
-``_offset`` is the number of order elements in its earlier parts. Only a document without
-any orders has an empty part.
-"""
+"""The collection: a table with one row, and one nested document, per customer ``_id``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,33 +7,19 @@ from docmirror.sources.store import Store
 from docmirror.sources.tables import read_table
 
 DOCUMENTS = "documents"
-LAYOUT = ("_part", "_parts", "_offset")
-
-PART_SIZE_SETTING = "spark.docmirror.ordersPerPart"
-_PART_SIZE = 5000
-
-
-def orders_per_part(spark: SparkSession) -> int:
-    """The most orders that a newly written row of a collection holds."""
-    return int(spark.conf.get(PART_SIZE_SETTING, str(_PART_SIZE)))
-
-
-def as_single_parts(documents: DataFrame) -> DataFrame:
-    """Give rows that are whole documents the layout columns of a collection."""
-    return documents.selectExpr("*", "1L AS _part", "1L AS _parts", "0L AS _offset")
 
 
 def read_documents(spark: SparkSession, data_dir: str, collection: str | None = None) -> DataFrame:
     """The documents of the store at ``collection``, or else the dump ``customer_docs``."""
     if collection is not None:
         return Store(spark, collection).read(DOCUMENTS)
-    return as_single_parts(read_table(spark, data_dir, "customer_docs"))
+    return read_table(spark, data_dir, "customer_docs")
 
 
 def no_documents(spark: SparkSession) -> DataFrame:
     """An empty collection."""
     blank = spark.sql(f"SELECT CAST(NULL AS struct<{TABLES['customer_docs']}>) AS document")
-    return as_single_parts(blank.select("document.*").limit(0))
+    return blank.select("document.*").limit(0)
 
 
 def open_collection(spark: SparkSession, data_dir: str, target: str | None) -> Store:

@@ -1,8 +1,8 @@
 """Unordered bulk writes to a document server that speaks MongoDB's ``update`` command.
 
-Spark renders the statements as JSON and packs them into requests where they lie, and every
-task sends its own share. All statements set or remove by key, so a task that is run again
-after a failure does no harm.
+Spark renders the statements as JSON and packs them into requests, and every task sends its
+own share. All statements set or remove by key, so a task that is run again after a failure
+does no harm.
 
 The functions that tasks run are nested, and so travel by value: executors need no copy of
 this library.
@@ -10,15 +10,17 @@ this library.
 
 import json
 import logging
+import os
 from collections.abc import Callable
 from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 
 import pyarrow
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docmirror.defaults import BATCH_SIZE
+from docmirror.operators.skew import shuffle_tasks
 
 log = logging.getLogger(__name__)
 
@@ -27,20 +29,26 @@ Connect = Callable[[], AbstractContextManager[Callable[[str], str]]]
 
 # The address holds a password, and Spark hides settings with "secret" in their name from logs.
 SERVER_SETTING = "spark.docmirror.server.secretUri"
+SERVER_VARIABLE = "DOCMIRROR_SERVER_URI"
 
 COLLECTION = "customers"
-OVERFLOW_COLLECTION = "customers_overflow"
 
 # The indexed fields of the collection, and whether their values must be unique.
 INDEXES = {"email": True, "synced_at": False, "deleted_at": False, "_hash": False}
 
-# Half of the 16 MiB that a server accepts in one command, as BSON can be larger than JSON.
-MAX_REQUEST_BYTES = 8 * 1024 * 1024
+# The most that a server accepts in one document or command, and its error code for more.
+MAX_COMMAND_BYTES, TOO_LARGE = 16 * 1024 * 1024, 10334
+# Requests aim at half of that, as BSON can be larger than JSON.
+MAX_REQUEST_BYTES = MAX_COMMAND_BYTES // 2
 
-_REQUEST = "op string, collection string, customer_ids array<bigint>"
 _REPLY = """n bigint, nModified bigint, upserted array<struct<index int>>,
             writeErrors array<struct<index int, code int, errmsg string>>,
-            writeConcernError struct<index int, code int, errmsg string>"""
+            writeConcernError struct<code int, errmsg string>"""
+
+
+def server_address(spark: SparkSession) -> str | None:
+    """The address that the session names, or else the environment; ``None`` if neither does."""
+    return spark.conf.get(SERVER_SETTING, None) or os.environ.get(SERVER_VARIABLE)
 
 
 def mongodb(uri: str) -> Connect:
@@ -69,26 +77,17 @@ def ensure_indexes(connect: Connect) -> None:
 
 
 def upsert_statements(documents: DataFrame) -> DataFrame:
-    """Set every field of each document.
-
-    Later parts go to the overflow collection, where only those up to the document's current
-    ``_parts`` are valid.
-    """
+    """Set every field of each whole document."""
     fields = F.struct(*(column for column in documents.columns if column != "_id"))
-    change = F.struct(fields.alias("$set"))
-    first = F.col("_part") == 1
-    statement = F.when(first, _statement(F.col("_id"), change, upsert=True)).otherwise(
-        _statement(F.expr("named_struct('customer', _id, 'part', _part)"), change, upsert=True)
-    )
-    collection = F.when(first, COLLECTION).otherwise(OVERFLOW_COLLECTION)
-    return _addressed(documents, "upsert", "_id", statement, collection)
+    statement = _statement(F.col("_id"), F.struct(fields.alias("$set")), upsert=True)
+    return _addressed(documents, "upsert", "_id", statement)
 
 
 def mark_statements(customers: DataFrame, clock: datetime) -> DataFrame:
     """Set ``deleted_at`` to ``clock`` in the documents of ``customers``."""
     change = F.struct(F.struct(F.lit(clock.isoformat()).alias("deleted_at")).alias("$set"))
     statement = _statement(F.col("id"), change)
-    return _addressed(customers, "mark_deleted", "id", statement, F.lit(COLLECTION))
+    return _addressed(customers, "mark_deleted", "id", statement)
 
 
 def pull_statements(orders: DataFrame) -> DataFrame:
@@ -97,62 +96,71 @@ def pull_statements(orders: DataFrame) -> DataFrame:
     change = F.struct(F.struct(F.struct(either_shape).alias("orders")).alias("$pull"))
     statement = _statement(F.col("customer_id"), change)
     owned = orders.where("customer_id IS NOT NULL")
-    return _addressed(owned, "pull_order", "customer_id", statement, F.lit(COLLECTION))
+    return _addressed(owned, "pull_order", "customer_id", statement)
 
 
 def bulk_requests(
     statements: DataFrame, batch_size: int = BATCH_SIZE, max_bytes: int = MAX_REQUEST_BYTES
 ) -> DataFrame:
-    """Pack ``statements`` into commands of one kind, within both limits, without a shuffle."""
-
-    def request(rows):
-        op, collection = rows[0]["op"], rows[0]["collection"]
-        updates = ",".join(row["statement"] for row in rows)
-        command = f'{{"update": "{collection}", "ordered": false, "updates": [{updates}]}}'
-        return pyarrow.record_batch(
-            [[op], [collection], [[row["customer_id"] for row in rows]], [command]],
-            ["op", "collection", "customer_ids", "command"],
-        )
-
-    def pack(batches):
-        filling = {}
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            kind = row["op"], row["collection"]
-            rows, size = filling.get(kind, ([], 0))
-            if rows and (len(rows) == batch_size or size + row["bytes"] > max_bytes):
-                yield request(rows)
-                rows, size = [], 0
-            rows.append(row)
-            filling[kind] = rows, size + row["bytes"]
-        yield from (request(rows) for rows, _ in filling.values())
-
-    measured = statements.withColumn("bytes", F.octet_length("statement"))
-    return measured.mapInArrow(pack, f"{_REQUEST}, command string")
-
-
-def send(requests: DataFrame, connect: Connect) -> DataFrame:
-    """One receipt per request. Every evaluation sends again, so write the result once."""
+    """Pack ``statements`` into commands of one kind, within both limits.
+
+    Each task numbers its share of the statements and cuts it at every multiple of either limit.
+    A statement that lies across a cut, as any very large one does, travels alone.
+    """
+    lane = F.pmod(F.xxhash64("statement"), F.lit(shuffle_tasks(statements.sparkSession)))
+    dealt = statements.withColumns({"lane": lane, "bytes": F.octet_length("statement")})
+    order = Window.partitionBy("lane").orderBy("op", "customer_id", "statement")
+    end = F.sum("bytes").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = dealt.withColumns({"number": F.row_number().over(order), "end": end})
+    cuts = [
+        f"(number - 1) div {batch_size}",
+        f"(end - bytes) div {max_bytes}",
+        f"(end - 1) div {max_bytes}",
+    ]
+    requests = numbered.groupBy("lane", "op", *map(F.expr, cuts)).agg(
+        F.collect_list(F.struct("customer_id", "statement")).alias("updates")
+    )
+    frame = f'{{"update": "{COLLECTION}", "ordered": false, "updates": [%s]}}'
+    return requests.select(
+        "op",
+        F.col("updates.customer_id").alias("customer_ids"),
+        F.format_string(frame, F.concat_ws(",", "updates.statement")).alias("command"),
+    )
+
+
+def send(requests: DataFrame, connect: Connect, max_bytes: int = MAX_COMMAND_BYTES) -> DataFrame:
+    """One receipt per request. Every evaluation sends again, so write the result once.
+
+    A document that is too large for the server is not sent, and gets an error of its own.
+    """
+    error = {"index": 0, "code": TOO_LARGE, "errmsg": f"larger than {max_bytes} bytes"}
+    refusal = json.dumps({"n": 0, "nModified": 0, "writeErrors": [error]})
 
     def exchange(batches):
         with connect() as execute:
             for batch in batches:
-                replies = [execute(command.as_py()) for command in batch["command"]]
+                replies = [
+                    refusal if command.as_buffer().size > max_bytes else execute(command.as_py())
+                    for command in batch["command"]
+                ]
                 yield batch.drop_columns("command").append_column(
                     "reply", pyarrow.array(replies, pyarrow.string())
                 )
 
-    answered = requests.mapInArrow(exchange, f"{_REQUEST}, reply string")
+    answered = requests.mapInArrow(exchange, "op string, customer_ids array<bigint>, reply string")
     upserted = "bigint(coalesce(array_size(reply.upserted), 0))"
-    # A doubt about durability concerns the whole request, and so names no customer.
-    errors = "array_append(coalesce(reply.writeErrors, array()), reply.writeConcernError)"
-    return answered.withColumn("reply", F.from_json("reply", _REPLY)).selectExpr(
+    # A doubt about durability concerns every operation of the request.
+    doubts = "transform(customer_ids, (id, index) -> (index, doubt.code, doubt.errmsg))"
+    errors = f"if(doubt IS NULL, coalesce(reply.writeErrors, array()), {doubts})"
+    parsed = answered.withColumn("reply", F.from_json("reply", _REPLY))
+    return parsed.withColumn("doubt", F.col("reply.writeConcernError")).selectExpr(
         "op",
-        "collection",
+        "bigint(size(customer_ids)) AS operations",
         f"reply.n - {upserted} AS matched",
         "reply.nModified AS modified",
         f"{upserted} AS upserted",
-        f"""transform(array_compact({errors}), error -> struct(
-                get(customer_ids, error.index) AS customer_id,
+        f"""transform({errors}, error -> struct(
+                customer_ids[error.index] AS customer_id,
                 error.code AS code,
                 error.errmsg AS message)) AS errors""",
     )
@@ -165,12 +173,9 @@ def _statement(key: Column, change: Column, upsert: bool = False) -> Column:
     return F.to_json(statement, {"ignoreNullFields": "false"})
 
 
-def _addressed(
-    rows: DataFrame, op: str, customer: str, statement: Column, collection: Column
-) -> DataFrame:
+def _addressed(rows: DataFrame, op: str, customer: str, statement: Column) -> DataFrame:
     return rows.select(
         F.lit(op).alias("op"),
-        collection.alias("collection"),
         F.col(customer).alias("customer_id"),
         statement.alias("statement"),
     )

@@ -26,6 +26,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def children(self) -> list[str]:
+        """The names of the files and folders in this folder."""
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+
     def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:

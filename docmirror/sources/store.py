@@ -1,167 +1,157 @@
 """Parquet tables that change together or not at all.
 
-Spark writes every change to a new folder under ``data/``. A numbered JSON file under
-``commits/`` then lists the folders that make up each table, so readers see a whole version,
-a failed job shows nothing, and a job may overwrite the very table that it reads. No file
-is ever changed or removed.
-
-A table is partitioned by layer. Replacing rows by key adds a layer with just the keys and the
-new rows, so it costs as much as the change and not as much as the table. At ``MAX_LAYERS``,
-all layers but the first are written again as one; overwriting the table leaves a single layer.
+Spark writes to new folders under ``data/``, and one pointer file, ``current.json``, is then
+replaced in a single step. It names the folders of each table's partitions, and a table is just
+their rows: any Parquet reader can open them. Readers see a whole version, a failed job shows
+nothing, and a job may overwrite the very table that it reads.
+
+Replacing rows by key writes only the partitions of those keys anew. One job at a time may
+write, and folders that the pointer no longer names are left for their owner to remove.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
-from functools import partial
-from typing import Literal
+from copy import deepcopy
+from dataclasses import asdict
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from docmirror.operators.staging import scratch_folder
 from docmirror.session import submit
 from docmirror.sources.files import SharedPath
+from docmirror.sources.partitioning import Partitioning
 
-MAX_LAYERS = 32
-
-Kind = Literal["rows", "removed"]
-"""The folders of a layer hold either its rows or the keys that it removes from earlier layers."""
+_PARTITION = "_partition"
 
 
 class Version:
     """The tables of a store as one commit left them."""
 
-    def __init__(self, store: "Store", number: int):
-        self.store = store
-        self.number = number
-        manifest = json.loads(store.commit_file(number).read_bytes()) if number else {}
-        self.batches: int = manifest.get("batches", 0)
-        self._tables: dict[str, dict] = manifest.get("tables", {})
+    def __init__(
+        self, store: "Store", number: int = 0, batches: int = 0, tables: dict | None = None
+    ):
+        self.store, self.number, self.batches = store, number, batches
+        self._tables: dict[str, dict] = deepcopy(tables or {})
 
     def has(self, name: str) -> bool:
         """Whether the table was written or has a seed."""
         return name in self._tables or name in self.store.seeds
 
-    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """The table's rows; if there is no such table, no rows with the columns of ``like``."""
+    def read(
+        self, name: str, like: DataFrame | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
+        """The table's rows; if there is no such table, no rows with the columns of ``like``.
+
+        With ``near``, partitions that hold none of its keys are left out.
+        """
         if name in self._tables:
-            return self._current_rows(name).drop("_layer")
+            schema = StructType.fromJson(self._tables[name]["schema"])
+            return self.store.spark.read.schema(schema).parquet(*self.folders(name, near))
         if name in self.store.seeds:
             return self.store.seeds[name]
         if like is None:
             raise KeyError(f"no table {name!r} in version {self.number} of {self.store.path}")
         return like.limit(0)
 
-    def folders(self) -> set[str]:
-        """The folders that this version needs, relative to the store."""
-        layers = [layer for table in self._tables.values() for layer in table["layers"]]
-        return {folder for layer in layers for folder in layer["rows"] + layer["removed"]}
+    def folders(self, name: str, near: DataFrame | None = None) -> list[str]:
+        """The folders of a written table, or just those that may hold the keys of ``near``."""
+        partitions, partitioning = self._tables[name]["partitions"], self._partitioning(name)
+        wanted = partitioning.names_in(near) if partitioning and near is not None else partitions
+        folders = (folder for each in sorted(wanted) for folder in partitions.get(each, []))
+        return [f"{self.store.path}/{folder}" for folder in folders]
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
-        """Commit all writes of the block together on top of this version.
-
-        Nothing shows if the block or a write fails, or if another job has committed since.
-        """
+        """Commit all writes of the block together on top of this version, or none if it fails."""
         with ThreadPoolExecutor() as pool:
-            tx = Transaction(self.store, self.number, pool)
+            tx = Transaction(self, pool)
             yield tx
             tx.commit()
 
-    def _current_rows(self, name: str) -> DataFrame:
-        """The rows whose key no later layer removes, each with its ``_layer``."""
-        table, rows = self._tables[name], self._scan(name, "rows")
-        if len(table["layers"]) == 1:
-            return rows
-        removed = self._scan(name, "removed")
-        removes = [rows[column] == removed[column] for column in table["key"]]
-        removes.append(removed["_layer"] > rows["_layer"])
-        if not any(isinstance(column.dataType, ArrayType) for column in rows.schema):
-            return rows.join(removed, removes, "left_anti")
-        # Below an anti join, Spark would read all nested fields, whichever of them are needed.
-        matched = rows.join(removed, removes, "left")
-        return matched.where(removed["_layer"].isNull()).select(rows["*"])
-
-    def _scan(self, name: str, kind: Kind) -> DataFrame:
-        table, root = self._tables[name], self.store.path
-        whole = StructType.fromJson(table["schema"])
-        columns = whole.names if kind == "rows" else table["key"]
-        schema = StructType([whole[column] for column in columns]).add("_layer", LongType())
-        paths = [f"{root}/{folder}" for layer in table["layers"] for folder in layer[kind]]
-        reader = self.store.spark.read.schema(schema).option("basePath", f"{root}/data/{name}")
-        return reader.parquet(*paths).select(schema.names)
+    def _partitioning(self, name: str) -> Partitioning | None:
+        stated = self._tables.get(name, {}).get("partitioning")
+        return stated and Partitioning(**stated)
 
 
 class Transaction(Version):
     """The next version in the making. Its writes run side by side, and its reads see them."""
 
-    def __init__(self, store: "Store", number: int, pool: ThreadPoolExecutor):
-        super().__init__(store, number)
+    def __init__(self, base: Version, pool: ThreadPoolExecutor):
+        super().__init__(base.store, base.number, base.batches, base._tables)
         self._pool = pool
-        self._writes: list[tuple[str, Future]] = []
-
-    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        for table, write in self._writes:
-            if table == name:
-                write.result()
-        return super().read(name, like)
-
-    def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table."""
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "layers": [_new_layer()]}
-        self._write(name, "rows", rows, partition_by)
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table that has no partition columns of its own."""
-        whole = self.read(name, like=rows).unionByName(rows, allowMissingColumns=True)
-        if name not in self._tables:
-            self.overwrite(name, whole)
-            return
-        self._tables[name]["schema"] = whole.schema.jsonValue()
-        self._write(name, "rows", rows)
-
-    def replace(
-        self, name: str, keys: DataFrame, rows: DataFrame, partition_by: Sequence[str] = ()
-    ) -> None:
-        """Remove all rows that match one of ``keys``, which hold no nulls, then add ``rows``."""
-        table = self._tables.get(name)
-        whole = _replaced(self.read(name, like=rows), keys, rows)
-        if table is None or table.get("key", keys.columns) != keys.columns:
-            self.overwrite(name, whole, partition_by)
+        self._writes: dict[str, Future] = {}
+
+    def folders(self, name: str, near: DataFrame | None = None) -> list[str]:
+        self._finish_write(name)
+        return super().folders(name, near)
+
+    def overwrite(self, name: str, rows: DataFrame, key: str | None = None) -> None:
+        """Make ``rows`` the whole table, partitioned by the column ``key`` if there is one."""
+        self._finish_write(name)
+        partitioning = key and asdict(Partitioning.of(rows, key))
+        self._tables[name] = {"partitioning": partitioning, "partitions": {}}
+        self._start_write(name, rows)
+
+    def append(self, name: str, rows: DataFrame, key: str | None = None) -> None:
+        """Add ``rows``; a new table is partitioned by the column ``key`` if there is one."""
+        stored = self.read(name, like=rows)
+        if name in self._tables:
+            self._start_write(name, stored.limit(0).unionByName(rows, allowMissingColumns=True))
+        else:
+            self.overwrite(name, stored.unionByName(rows, allowMissingColumns=True), key)
+
+    def replace(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove all rows that match one of ``keys``, which hold no nulls, then add ``rows``.
+
+        A table that is not yet partitioned by the first of the key columns is written whole.
+        """
+
+        def merged(stored: DataFrame) -> DataFrame:
+            kept = stored.join(keys, keys.columns, "left_anti").select(stored.columns)
+            return kept.unionByName(rows, allowMissingColumns=True)
+
+        partitioning = self._partitioning(name)
+        if partitioning is None or partitioning.key != keys.columns[0]:
+            self.overwrite(name, merged(self.read(name, like=rows)), keys.columns[0])
             return
-        table.update(schema=whole.schema.jsonValue(), key=keys.columns)
-        if len(table["layers"]) >= MAX_LAYERS:
-            changes = self._current_rows(name).where("_layer > 0").drop("_layer")
-            rows = _replaced(changes, keys, rows)
-            keys = self._scan(name, "removed").drop("_layer").union(keys).distinct()
-            del table["layers"][1:]
-        table["layers"].append(_new_layer())
-        self._write(name, "rows", rows, partition_by)
-        self._write(name, "removed", keys)
+        self._finish_write(name)
+        table = self._tables[name]
+        touched = (table["partitions"].pop(each, []) for each in partitioning.names_in(keys))
+        paths = [f"{self.store.path}/{folder}" for folders in touched for folder in folders]
+        reader = self.store.spark.read.schema(StructType.fromJson(table["schema"]))
+        self._start_write(name, merged(reader.parquet(*paths)))
 
     def remove(self, name: str, keys: DataFrame) -> None:
         """Remove all rows that match one of ``keys``."""
-        self.replace(name, keys, self.read(name).limit(0))
+        self.replace(name, keys, keys.limit(0))
 
     def commit(self) -> None:
-        """Wait for all writes and publish them; fails if another job committed first."""
-        for _, write in self._writes:
-            write.result()
-        manifest = {"batches": self.batches, "tables": self._tables}
-        self.store.commit_file(self.number + 1).create(json.dumps(manifest))
-
-    def _write(
-        self, name: str, kind: Kind, rows: DataFrame, partition_by: Sequence[str] = ()
-    ) -> None:
-        """Start writing a new folder of the table's last layer."""
-        layers = self._tables[name]["layers"]
-        folder = f"data/{name}/_layer={len(layers) - 1}/_write={kind}-{uuid4().hex}"
-        layers[-1][kind].append(folder)
-        write = partial(self.store.write_folder, folder, rows, partition_by)
-        self._writes.append((name, submit(self._pool, self.store.spark, write)))
+        """Wait for all writes and publish them; fails if another job has committed meanwhile."""
+        for name in self._writes:
+            self._finish_write(name)
+        if self.store.version().number != self.number:
+            raise RuntimeError(f"another job has written to {self.store.path} meanwhile")
+        pointer = {"number": self.number + 1, "batches": self.batches, "tables": self._tables}
+        self.store.pointer.replace(json.dumps(pointer))
+        self.number += 1
+
+    def _start_write(self, name: str, rows: DataFrame) -> None:
+        table, partitioning = self._tables[name], self._partitioning(name)
+        table["schema"], folder = rows.schema.jsonValue(), f"data/{name}/{uuid4().hex}"
+
+        def write() -> None:
+            for partition, made in self.store.write_folder(folder, rows, partitioning).items():
+                table["partitions"].setdefault(partition, []).append(made)
+
+        self._writes[name] = submit(self._pool, self.store.spark, write)
+
+    def _finish_write(self, name: str) -> None:
+        if name in self._writes:
+            self._writes[name].result()
 
 
 class Store:
@@ -180,14 +170,12 @@ class Store:
         self.spark = spark
         self.path = path or scratch_folder(spark, "store")
         self.seeds = dict(seeds or {})
+        self.pointer = SharedPath(spark, f"{self.path}/current.json")
 
-    def commit_file(self, number: int) -> SharedPath:
-        """The file that lists the folders of one version."""
-        return SharedPath(self.spark, f"{self.path}/commits/{number:012d}.json")
-
-    def version(self, number: int | None = None) -> Version:
-        """The latest version, or an earlier one; version 0 holds only the seeds."""
-        return Version(self, self._latest() if number is None else number)
+    def version(self) -> Version:
+        """The current version; before the first commit it holds only the seeds."""
+        stated = json.loads(self.pointer.read_bytes()) if self.pointer.exists() else {}
+        return Version(self, **stated)
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now; later commits do not change the returned rows."""
@@ -200,28 +188,18 @@ class Store:
         return tx.read(name)
 
     def transaction(self) -> AbstractContextManager[Transaction]:
-        """Start a transaction on the latest version."""
+        """Start a transaction on the current version."""
         return self.version().transaction()
 
-    def write_folder(self, folder: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Write a new folder, which stays invisible until a commit lists it."""
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
-
-    def _latest(self) -> int:
-        """Find the last of the consecutive commit numbers without listing them all."""
-        latest, step = 0, 1
-        while step:
-            if self.commit_file(latest + step).exists():
-                latest, step = latest + step, step * 2
-            else:
-                step //= 2
-        return latest
-
-
-def _new_layer() -> dict[Kind, list[str]]:
-    return {"rows": [], "removed": []}
-
-
-def _replaced(table: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    kept = table.join(keys, keys.columns, "left_anti").select(table.columns)
-    return kept.unionByName(rows, allowMissingColumns=True)
+    def write_folder(
+        self, folder: str, rows: DataFrame, partitioning: Partitioning | None
+    ) -> dict[str, str]:
+        """Write a new folder that no reader sees yet, and return where its partitions lie."""
+        path = f"{self.path}/{folder}"
+        if partitioning is None:
+            rows.write.parquet(path)
+            return {"all": folder}
+        placed = rows.withColumn(_PARTITION, partitioning.name).repartition(partitioning.file)
+        placed.write.partitionBy(_PARTITION).parquet(path)
+        made = (child for child in SharedPath(self.spark, path).children() if "=" in child)
+        return {child.partition("=")[2]: f"{folder}/{child}" for child in made}

@@ -47,10 +47,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_shop(spark: SparkSession, data_dir: str, added_columns: bool = False) -> Shop:
-    """Read the four source tables; added customer columns become fields of the documents."""
+    """Read the four source tables; added customer and order columns flow into the documents."""
     return Shop(
         read_table(spark, data_dir, "shop_customers", added_columns),
-        *read_tables(spark, data_dir, "shop_orders", "shop_order_products", "shop_products"),
+        read_table(spark, data_dir, "shop_orders", added_columns),
+        *read_tables(spark, data_dir, "shop_order_products", "shop_products"),
     )
 
 

@@ -15,7 +15,7 @@ from docmirror.operators.staging import scratch_folder, stage
 from docmirror.sources.feeds import POSITION, stream_feeds
 from docmirror.sources.store import Store, Transaction
 from docmirror.sources.tables import read_tables, stream_table
-from docmirror.streaming.runner import Batch, catch_up, drain, during, with_commit_day
+from docmirror.streaming.runner import Batch, catch_up, drain, with_commit_day
 
 ELEMENTS = "order_elements"
 
@@ -36,8 +36,8 @@ def append_elements(
     """
     fresh = with_commit_day(batch.rows.distinct())
     if tx.has(ELEMENTS):
-        recent = during(tx.read(ELEMENTS), batch.rows, "committed_at", "committed_at")
-        fresh = fresh.join(recent, "change_id", "left_anti")
+        same_days = tx.read(ELEMENTS, near=with_commit_day(batch.rows))
+        fresh = fresh.join(same_days, "change_id", "left_anti")
     fresh = stage(fresh.withColumnRenamed("order_id", "id"))
 
     orders = fresh.select("id").distinct()
@@ -46,8 +46,9 @@ def append_elements(
     parents = customers.join(owners, "id", "left_semi").selectExpr("id AS customer_id", "email")
     owned = lookup(fresh, parents, "customer_id", "left", spread="change_id")
     enriched = lookup(owned, baskets, "id", spread="change_id", drawn_from=fresh)
-    element = order_element().alias("element")
-    tx.append(ELEMENTS, enriched.select(*POSITION, "commit_day", "customer_id", "email", element))
+    element = order_element(fresh.drop(*POSITION, "commit_day")).alias("element")
+    elements = enriched.select(*POSITION, "commit_day", "customer_id", "email", element)
+    tx.append(ELEMENTS, elements, key="commit_day")
 
 
 def stream_dedup_changes(

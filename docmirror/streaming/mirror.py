@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from docmirror.defaults import CLOCK
 from docmirror.functions.elements import length, order_value
 from docmirror.functions.values import first_label, money_total
-from docmirror.operators.changes import LIVE, narrow_to, orders_of
+from docmirror.operators.changes import LIVE, narrow_to, with_live_orders
 from docmirror.operators.editing import upsert_documents, upsert_fields
 from docmirror.operators.images import as_rows, latest_images, newer_images, overlay
 from docmirror.operators.keyed import flag_matches, union_all
 from docmirror.operators.nesting import build_documents, priced_lines, with_line_totals
 from docmirror.operators.staging import stage
-from docmirror.operators.unnesting import document_heads, heads_with_length, present_orders
+from docmirror.operators.unnesting import heads_with_length, present_orders
 from docmirror.schemas import COMPLETED, OPEN_STATUSES, TIME_COLUMNS
 from docmirror.sources.collection import DOCUMENTS, open_collection
 from docmirror.sources.feeds import CUSTOMER_FEED, ORDER_FEED, POSITION, stream_feeds
@@ -29,6 +29,8 @@ from docmirror.streaming.runner import Batch, catch_up
 
 LATEST_ORDERS = "latest_orders"
 LATEST_CUSTOMERS = "latest_customers"
+CURRENT_ORDERS = "current_orders"
+CURRENT_CUSTOMERS = "current_customers"
 TOTALS = "customer_totals"
 
 _CUSTOMER_FIELDS = ("name", "email", *TIME_COLUMNS)
@@ -38,33 +40,41 @@ _ORDER_FIELDS = ("customer_id", "status", *TIME_COLUMNS)
 def advance(tx: Transaction, table: str, images: DataFrame, key: str) -> DataFrame:
     """Upsert the images that are newer than the stored ones, and return them."""
     if not tx.has(table):
-        tx.overwrite(table, latest_images(images, key))
+        tx.overwrite(table, latest_images(images, key), key)
         return tx.read(table)
-    newer = stage(newer_images(images, tx.read(table), key))
+    newer = stage(newer_images(images, tx.read(table, near=images), key))
     tx.replace(table, newer.select(key), newer)
     return newer
 
 
 def merge_documents(shop: Shop, clock: datetime, batch: Batch, tx: Transaction) -> None:
-    """Rebuild the documents that a batch touches; the first batch builds them all."""
+    """Rebuild the documents that a batch touches; the first batch builds them all.
+
+    That batch also takes in the shop's customers and orders, as images older than any other, so
+    later ones find each row's current state in one table.
+    """
     customers = batch.rows.where(CUSTOMER_FEED).select("customer_id", *POSITION, *_CUSTOMER_FIELDS)
     orders = batch.rows.where(ORDER_FEED).select("order_id", *POSITION, *_ORDER_FIELDS)
-    earlier = tx.read(LATEST_ORDERS, like=orders)
-    customers = advance(tx, LATEST_CUSTOMERS, customers, "customer_id")
-    orders = advance(tx, LATEST_ORDERS, orders, "order_id")
     if not tx.has(DOCUMENTS):
-        everyone = replace(
-            shop,
-            customers=overlay(shop.customers, customers, "customer_id"),
-            orders=stage(overlay(shop.orders, orders, "order_id").where(LIVE)),
-        )
-        tx.overwrite(DOCUMENTS, build_documents(everyone, clock, narrow_lines=False))
+        for name, table, images, key in (
+            (CURRENT_CUSTOMERS, shop.customers, customers, "customer_id"),
+            (CURRENT_ORDERS, shop.orders, orders, "order_id"),
+        ):
+            with_table = union_all([images, table.withColumnRenamed("id", key)])
+            tx.overwrite(name, latest_images(with_table, key), key)
+        everyone = with_live_orders(_current_shop(shop, tx))
+        tx.overwrite(DOCUMENTS, build_documents(everyone, clock, narrow_lines=False), "_id")
         return
 
-    former = overlay(shop.orders, earlier, "order_id", orders.selectExpr("order_id AS id"))
-    owners = union_all(rows.selectExpr("customer_id AS id") for rows in (customers, orders, former))
-    sent = _current_shop(shop, tx, stage(owners.distinct()))
-    upsert_documents(tx.read(DOCUMENTS), sent, clock).write(tx)
+    earlier = tx.read(CURRENT_ORDERS, near=orders)
+    customers = advance(tx, CURRENT_CUSTOMERS, customers, "customer_id")
+    orders = advance(tx, CURRENT_ORDERS, orders, "order_id")
+    former = earlier.join(orders, "order_id", "left_semi")
+    owners = union_all(rows.select("customer_id") for rows in (customers, orders, former))
+    ids = stage(owners.distinct().selectExpr("*", "customer_id AS id", "customer_id AS _id"))
+    current = _current_shop(shop, tx, ids)
+    sent = narrow_to(current, current.customers.join(ids, "id", "left_semi"))
+    upsert_documents(tx.read(DOCUMENTS, near=ids), sent, clock).write(tx)
 
 
 def follow_feeds(spark: SparkSession, data_dir: str, store: Store, clock: datetime) -> Version:
@@ -77,11 +87,12 @@ def merge_totals(
     orders: DataFrame, lines: DataFrame, products: DataFrame, batch: Batch, tx: Transaction
 ) -> None:
     """Add the new state of each changed order to the totals, and take back its former state."""
-    earlier = tx.read(LATEST_ORDERS, like=batch.rows)
+    earlier = tx.read(LATEST_ORDERS, like=batch.rows, near=batch.rows)
     changed = advance(tx, LATEST_ORDERS, batch.rows, "order_id")
     if not tx.has(TOTALS):
         everything = overlay(orders, changed, "order_id").withColumn("sign", F.lit(1))
-        tx.overwrite(TOTALS, _summed(_contributions(everything, priced_lines(lines, products))))
+        totals = _summed(_contributions(everything, priced_lines(lines, products)))
+        tx.overwrite(TOTALS, totals, key="customer_id")
         return
 
     added = as_rows(changed, "order_id", orders)
@@ -89,7 +100,7 @@ def merge_totals(
     signed = added.withColumn("sign", F.lit(1)).unionByName(undone.withColumn("sign", F.lit(-1)))
     differences = stage(_summed(_contributions(signed, priced_lines(lines, products, added))))
     customers = differences.select("customer_id")
-    stored = tx.read(TOTALS).join(customers, "customer_id", "left_semi")
+    stored = tx.read(TOTALS, near=customers).join(customers, "customer_id", "left_semi")
     tx.replace(TOTALS, customers, _summed(stored.unionByName(differences)).where("orders > 0"))
 
 
@@ -141,13 +152,14 @@ def stream_upsert_customers(
     def merge(batch: Batch, tx: Transaction) -> None:
         changed = advance(tx, LATEST_CUSTOMERS, batch.rows, "customer_id")
         customers = changed.selectExpr("customer_id AS id", *_CUSTOMER_FIELDS)
-        upsert_fields(tx.read(DOCUMENTS), customers).write(tx)
+        nearby = tx.read(DOCUMENTS, near=changed.selectExpr("customer_id AS _id"))
+        upsert_fields(nearby, customers).write(tx)
 
     store = open_collection(spark, data_dir, target)
     version = catch_up(store, stream_table(spark, data_dir, "customer_changes"), merge)
     in_feed = version.read(LATEST_CUSTOMERS).selectExpr("customer_id AS _id")
     documents = flag_matches(heads_with_length(version.read(DOCUMENTS)), in_feed, "in_feed")
-    documents = flag_matches(documents, document_heads(store.seeds[DOCUMENTS]).select("_id"), "old")
+    documents = flag_matches(documents, store.seeds[DOCUMENTS].select("_id"), "old")
     action = first_label(untouched=~F.col("in_feed"), updated=F.col("old"), inserted=F.lit(True))
     return documents.select(
         F.col("_id").alias("customer_id"),
@@ -173,14 +185,14 @@ def stream_customer_totals(
     return catch_up(Store(spark, target), feed, partial(merge_totals, *tables)).read(TOTALS)
 
 
-def _current_shop(shop: Shop, version: Version, ids: DataFrame) -> Shop:
-    """The customers with these ``ids`` and their live orders, as the feeds have left them."""
-    images = version.read(LATEST_ORDERS)
-    versions = (shop.orders, as_rows(images, "order_id", shop.orders))
-    ever_theirs = stage(union_all(orders_of(ids, rows).select("id") for rows in versions))
-    orders = overlay(shop.orders, images, "order_id", ever_theirs)
-    customers = overlay(shop.customers, version.read(LATEST_CUSTOMERS), "customer_id", ids)
-    return narrow_to(replace(shop, orders=orders), customers)
+def _current_shop(shop: Shop, version: Version, near: DataFrame | None = None) -> Shop:
+    """The shop as the feeds have left it, with at least the customers of ``near``."""
+    customers = version.read(CURRENT_CUSTOMERS, near=near)
+    return replace(
+        shop,
+        customers=as_rows(customers, "customer_id", shop.customers),
+        orders=as_rows(version.read(CURRENT_ORDERS), "order_id", shop.orders),
+    )
 
 
 def _contributions(signed_orders: DataFrame, priced: DataFrame) -> DataFrame:

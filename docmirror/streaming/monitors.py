@@ -1,7 +1,8 @@
 """Streams whose results depend on the order of events, so that a late row can alter them.
 
-Each batch works out which results its rows may alter, recomputes just those from the
-journal, and replaces them. A repeated row therefore changes nothing.
+Each batch works out which results its rows may alter, recomputes just those, and replaces
+them. A repeated row therefore changes nothing. Earlier rows are kept by day or by range of
+ids, so a batch reads only the days and ranges that it touches.
 """
 
 from datetime import timedelta
@@ -12,27 +13,30 @@ from pyspark.sql import functions as F
 
 from docmirror.defaults import SYNC_INTERVAL
 from docmirror.functions.times import epoch_micros, floor_time, interval, span_micros
+from docmirror.functions.values import holds
 from docmirror.operators.keyed import union_all
 from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage
-from docmirror.operators.timeline import Timeline, nearest, total
+from docmirror.operators.timeline import Timeline, greatest, nearest, total
 from docmirror.sources.feeds import CUSTOMER_FEED, ORDER_FEED, POSITION, commit_lag, stream_feeds
 from docmirror.sources.store import Store, Transaction
 from docmirror.sources.tables import read_table, stream_table
-from docmirror.streaming.runner import Batch, catch_up, during
+from docmirror.streaming.runner import Batch, catch_up, with_commit_day
 
 WINDOW_COUNTS = "window_counts"
 TRANSITIONS = "order_transitions"
+STATES = "order_states"
 BURSTS = "bursts"
+BURST_ORDERS = "burst_orders"
 OVERLAPS = "overlaps"
 
-_WINDOW = ["feed", "window_start"]
+_WINDOW = ["window_start", "feed"]
 _CELL = ["customer_id", "cell"]
 
 
 def window_counts(changes: DataFrame) -> DataFrame:
     """Changes, deletions, changed rows and the worst lag for each ``feed`` and ``window_start``."""
-    windows = changes.distinct().groupBy(*_WINDOW)
+    windows = changes.distinct().groupBy("feed", "window_start")
     return windows.agg(
         F.count("*").alias("changes"),
         F.count("deleted_at").alias("deletions"),
@@ -44,21 +48,17 @@ def window_counts(changes: DataFrame) -> DataFrame:
 def merge_window_counts(window: timedelta, batch: Batch, tx: Transaction) -> None:
     """Recount the windows that the batch has rows in."""
     if not tx.has(WINDOW_COUNTS):
-        tx.overwrite(WINDOW_COUNTS, window_counts(batch.rows))
+        tx.overwrite(WINDOW_COUNTS, window_counts(batch.rows), key="window_start")
         return
 
     touched, start = stage(batch.rows.select(*_WINDOW).distinct()), F.col("window_start")
-    journal = during(batch.journal, touched, start, start + interval(window))
+    journal = batch.journal_during(touched, start, start + interval(window))
     changes = journal.join(touched, _WINDOW, "left_semi").select(batch.rows.columns)
     tx.replace(WINDOW_COUNTS, touched, window_counts(changes))
 
 
-def status_transitions(images: DataFrame, orders: DataFrame) -> DataFrame:
-    """For each order and pair of statuses, how often and when last it went from one to the other.
-
-    An order's row in ``orders`` has no commit time, and so precedes all its images.
-    """
-    states = union_all([images, orders.selectExpr("id AS order_id", "status")])
+def status_transitions(states: DataFrame) -> DataFrame:
+    """For each order and pair of statuses, how often and when last it made that step."""
     history = Timeline.of(states, "order_id", POSITION, distinct=True)
     steps = history.scan(previous=nearest(F.struct("status"))).rows
     moves = steps.where("previous IS NOT NULL AND NOT (previous.status <=> status)")
@@ -69,53 +69,71 @@ def status_transitions(images: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def merge_transitions(orders: DataFrame, batch: Batch, tx: Transaction) -> None:
-    """Retrace the orders that the batch has images of."""
+    """Retrace the orders that the batch has images of, from their stored states.
+
+    An order's row in ``orders`` has no commit time, and so precedes all its images.
+    """
+    if not tx.has(STATES):
+        states = union_all([batch.rows, orders.selectExpr("id AS order_id", "status")])
+        tx.overwrite(STATES, states, key="order_id")
+        tx.overwrite(TRANSITIONS, status_transitions(states), key="order_id")
+        return
+
     touched = stage(batch.rows.select("order_id").distinct())
-    journal = batch.journal.select(batch.rows.columns)
-    images = lookup(journal, touched, "order_id", "left_semi", spread="change_id")
-    starts = orders.join(touched.toDF("id"), "id", "left_semi")
-    tx.replace(TRANSITIONS, touched, status_transitions(images, starts))
+    nearby = tx.read(STATES, near=touched)
+    earlier = lookup(nearby, touched, "order_id", "left_semi", spread="change_id")
+    states = stage(earlier.unionByName(batch.rows).distinct())
+    tx.replace(STATES, touched, states)
+    tx.replace(TRANSITIONS, touched, status_transitions(states))
+
 
+def in_bursts(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Add ``burst``: the start of the run of pieces that follow one another by at most ``gap``.
 
-def bursts(changes: DataFrame, gap: timedelta) -> DataFrame:
-    """Each customer's runs of changes that follow one another by at most ``gap``."""
-    at = F.col("committed_at")
-    opens = F.isnull("previous") | (at - F.col("previous") > interval(gap))
+    A *piece* of a customer lasts from ``first_at`` to ``last_at``: one change, or a whole burst.
+    """
+    start = F.col("first_at")
+    opens = F.isnull("previous") | (start - F.col("previous") > interval(gap))
     timeline = (
-        Timeline.of(changes, "customer_id", [*POSITION, "feed"], distinct=True)
-        .scan(previous=nearest(at))
-        .with_columns(opened_at=F.when(opens, at))
+        Timeline.of(pieces, "customer_id", ["first_at", "feed", "change_id"], distinct=True)
+        .scan(previous=greatest(F.col("last_at")))
+        .with_columns(opened_at=F.when(opens, start))
         .scan(last_opened_at=nearest(F.col("opened_at")))
     )
-    first_at = F.coalesce("opened_at", "last_opened_at").alias("first_at")
-    return timeline.rows.groupBy("customer_id", first_at).agg(
-        F.max(at).alias("last_at"),
-        F.count_if(F.expr(CUSTOMER_FEED)).alias("customer_images"),
-        F.count_if(F.expr(ORDER_FEED)).alias("order_images"),
-        F.count_distinct("order_id").alias("orders"),
-    )
+    burst = F.coalesce("opened_at", "last_opened_at").alias("burst")
+    return timeline.rows.select(*pieces.columns, burst)
 
 
 def merge_bursts(gap: timedelta, batch: Batch, tx: Transaction) -> None:
-    """Reopen the bursts within reach of each customer's new rows, and cut that stretch anew."""
+    """Reopen the bursts within reach of each customer's new rows, and cut that stretch anew.
+
+    The largest reopened burst, the *stem*, takes part as its stored summary, so a burst that
+    never ends is never read again. ``burst_orders`` has a moment for each order of each burst,
+    which tells whether the stem has counted an order already.
+    """
     if not tx.has(BURSTS):
-        tx.overwrite(BURSTS, bursts(batch.rows, gap))
+        by_order = stage(_by_order(_as_pieces(batch.rows.withColumn("counted", F.lit(False))), gap))
+        tx.overwrite(BURSTS, _bursts(by_order), key="customer_id")
+        tx.overwrite(BURST_ORDERS, _moments(by_order), key="order_id")
         return
 
-    def stretches(rows: DataFrame, start: str, end: str) -> DataFrame:
-        ends = F.min(start).alias("since"), F.max(end).alias("until")
-        return stage(rows.groupBy("customer_id").agg(*ends))
+    ends = F.min("committed_at").alias("since"), F.max("committed_at").alias("until")
+    new = stage(batch.rows.groupBy("customer_id").agg(*ends))
+    stored = tx.read(BURSTS, near=new)
+    in_reach = F.expr("greatest(first_at - until, since - last_at)") <= interval(gap)
+    reopened = stage(stored.join(new, "customer_id").where(in_reach).select(stored.columns))
+    changes, stems = _changes_around_stems(batch, new, reopened)
 
-    new = stretches(batch.rows, "committed_at", "committed_at")
-    apart = F.expr("greatest(first_at - until, since - last_at)")
-    reopened = tx.read(BURSTS).join(new, "customer_id").where(apart <= interval(gap))
-    covered = new.union(reopened.select("customer_id", "first_at", "last_at"))
-    widened = stretches(covered, "since", "until")
+    moments = tx.read(BURST_ORDERS, near=changes).withColumnRenamed("committed_at", "seen_at")
+    pair = F.struct("customer_id", "order_id").alias("pair")
+    known = moments.select(pair, "seen_at").join(changes.select(pair, "stem").distinct(), "pair")
+    in_stem = F.expr("bool_or(seen_at BETWEEN stem.first_at AND stem.last_at) AS counted")
+    counted = known.groupBy("pair").agg(in_stem)
+    changes = lookup(changes.select("*", pair), counted, "pair", "left", spread="change_id")
 
-    journal = during(batch.journal, widened, "since", "until")
-    changes = lookup(journal, widened, "customer_id", spread="change_id")
-    changes = changes.where("committed_at BETWEEN since AND until").select(batch.rows.columns)
-    tx.replace(BURSTS, reopened.select("customer_id", "first_at"), bursts(changes, gap))
+    by_order = stage(_by_order(union_all([_as_pieces(changes), stems]), gap))
+    tx.replace(BURSTS, reopened.select("customer_id", "first_at"), _bursts(by_order))
+    tx.replace(BURST_ORDERS, _moments(by_order), _moments(by_order))
 
 
 def overlaps(changes: DataFrame, reach: timedelta) -> DataFrame:
@@ -174,11 +192,11 @@ def merge_overlaps(reach: timedelta, batch: Batch, tx: Transaction) -> None:
     cell further.
     """
     if not tx.has(OVERLAPS):
-        tx.overwrite(OVERLAPS, overlaps(batch.rows, reach))
+        tx.overwrite(OVERLAPS, overlaps(batch.rows, reach), key="change_id")
         return
 
     cells = stage(_cells_around(_in_cells(batch.rows, reach), reach, 2))
-    journal = during(batch.journal, cells, "cell", F.col("cell") + interval(reach))
+    journal = batch.journal_during(cells, F.col("cell"), F.col("cell") + interval(reach))
     nearby = _in_cells(journal, reach).join(cells, _CELL).where(f"away <= 1 OR {CUSTOMER_FEED}")
     matched = stage(overlaps(nearby.select(batch.rows.columns), reach))
     tx.replace(OVERLAPS, matched.select("change_id"), matched)
@@ -205,7 +223,7 @@ def stream_change_counts(
         floor_time(F.col("committed_at"), window).alias("window_start"),
     )
     merge = partial(merge_window_counts, window)
-    return catch_up(Store(spark, target), feed, merge).read(WINDOW_COUNTS)
+    return catch_up(Store(spark, target), with_commit_day(feed), merge).read(WINDOW_COUNTS)
 
 
 def stream_status_transitions(
@@ -256,7 +274,73 @@ def stream_overlapping_changes(
 
 def _document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     owned = stream_feeds(spark, data_dir).where("customer_id IS NOT NULL")
-    return owned.select("feed", *POSITION, "customer_id", "order_id")
+    return with_commit_day(owned.select("feed", *POSITION, "customer_id", "order_id"))
+
+
+def _changes_around_stems(
+    batch: Batch, new: DataFrame, reopened: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The changes of the reopened stretches that no stem has counted, and the stems."""
+    size = F.struct(F.expr("customer_images + order_images"), "first_at")
+    old = reopened.selectExpr("*", "first_at AS since", "last_at AS until", "struct(*) AS burst")
+    stretches = stage(
+        union_all([new, old])
+        .groupBy("customer_id")
+        .agg(F.min("since"), F.max("until"), F.max_by("burst", size))
+        .toDF("customer_id", "since", "until", "stem")
+    )
+    spans = union_all(
+        [
+            stretches.selectExpr("since", "coalesce(stem.first_at, until) AS until"),
+            stretches.selectExpr("coalesce(stem.last_at, until) AS since", "until"),
+            batch.rows.selectExpr("committed_at AS since", "committed_at AS until"),
+        ]
+    )
+    journal = batch.journal_during(spans, F.col("since"), F.col("until"))
+    changes = (
+        lookup(journal, stretches, "customer_id", spread="change_id")
+        .where("committed_at BETWEEN since AND until")
+        .groupBy(*batch.rows.columns, "stem")
+        .agg((F.min("batch") < batch.number).alias("is_old"))
+    )
+    in_stem = holds(F.expr("is_old AND committed_at BETWEEN stem.first_at AND stem.last_at"))
+    return stage(changes.where(~in_stem)), stretches.where("stem IS NOT NULL").select("stem.*")
+
+
+def _as_pieces(changes: DataFrame) -> DataFrame:
+    return changes.selectExpr(
+        "customer_id",
+        "committed_at AS first_at",
+        "committed_at AS last_at",
+        f"bigint({CUSTOMER_FEED}) AS customer_images",
+        f"bigint({ORDER_FEED}) AS order_images",
+        "bigint(NULL) AS orders",
+        "feed",
+        "change_id",
+        "order_id",
+        "counted",
+    )
+
+
+def _by_order(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    groups = in_bursts(pieces, gap).groupBy("customer_id", "burst", "order_id", "counted")
+    return groups.agg(*_totals(), F.sum("orders").alias("of_stem"))
+
+
+def _bursts(by_order: DataFrame) -> DataFrame:
+    with_stem = F.sum("of_stem") + F.count(F.when(~holds(F.col("counted")), F.col("order_id")))
+    groups = by_order.groupBy("customer_id", F.col("burst").alias("first_at"))
+    return groups.agg(*_totals(), F.coalesce(with_stem, F.count("order_id")).alias("orders"))
+
+
+def _totals() -> list[Column]:
+    images = (F.sum(name).alias(name) for name in ("customer_images", "order_images"))
+    return [F.max("last_at").alias("last_at"), *images]
+
+
+def _moments(by_order: DataFrame) -> DataFrame:
+    with_order = by_order.where("order_id IS NOT NULL")
+    return with_order.selectExpr("order_id", "customer_id", "last_at AS committed_at")
 
 
 def _in_cells(changes: DataFrame, length: timedelta) -> DataFrame:

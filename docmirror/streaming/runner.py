@@ -22,21 +22,21 @@ from docmirror.sources.store import Store, Transaction, Version
 class Batch:
     """The new ``rows``, and the ``journal`` of all rows so far. Both may hold repeats."""
 
+    number: int
     rows: DataFrame
     journal: DataFrame
 
+    def journal_during(self, spans: DataFrame, start: Column, end: Column) -> DataFrame:
+        """The journal of just those days that one of the ``spans`` reaches into."""
+        days = spans.select(F.explode(F.sequence(start.cast("date"), end.cast("date")))).distinct()
+        return self.journal.where(F.col("commit_day").isin([day for (day,) in days.collect()]))
+
 
 def with_commit_day(feed: DataFrame) -> DataFrame:
     """Add ``commit_day``, by which files outside a span of time can be skipped."""
     return feed.withColumn("commit_day", F.col("committed_at").cast("date"))
 
 
-def during(rows: DataFrame, spans: DataFrame, start: Column | str, end: Column | str) -> DataFrame:
-    """The ``rows`` committed from the day of the earliest ``start`` to that of the last ``end``."""
-    first, last = spans.select(F.min(start).cast("date"), F.max(end).cast("date")).first()
-    return rows.where(F.col("commit_day").between(F.lit(first), F.lit(last)))
-
-
 def drain(
     stream: DataFrame, folder: str, checkpoint: str, partition_by: Sequence[str]
 ) -> DataFrame:
@@ -51,15 +51,19 @@ def drain(
 
 
 def catch_up(store: Store, feed: DataFrame, merge: Callable[[Batch, Transaction], None]) -> Version:
-    """Take in what has arrived on ``feed``, ``merge`` it into the store, and return the result."""
+    """Take in what has arrived on ``feed``, ``merge`` it into the store, and return the result.
+
+    If the feed has a ``commit_day``, the journal gets a folder for each.
+    """
     version = store.version()
     number = version.batches + 1
-    numbered = with_commit_day(feed).withColumn("batch", F.lit(number))
-    journal = drain(numbered, f"{store.path}/journal", f"{store.path}/checkpoint", ["batch"])
+    numbered = feed.withColumn("batch", F.lit(number))
+    folders = [name for name in ("batch", "commit_day") if name in numbered.columns]
+    journal = drain(numbered, f"{store.path}/journal", f"{store.path}/checkpoint", folders)
     rows = journal.where(F.col("batch") == number).select(feed.columns)
     if version.batches and rows.isEmpty():
         return version
     with version.transaction() as tx:
-        merge(Batch(rows, journal), tx)
+        merge(Batch(number, rows, journal), tx)
         tx.batches = number
-    return store.version(version.number + 1)
+    return tx

@@ -8,20 +8,21 @@ from pyspark.sql import SparkSession
 from docmirror import cli
 from docmirror.operators.skew import HOT_KEY_SETTING
 from docmirror.session import build_session
-from docmirror.sources.collection import PART_SIZE_SETTING
+from docmirror.sources.partitioning import RANGE_SETTING
 from tests.support.odd_shop import odd_shop
 from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session and a JVM in a zone with daylight saving, on which no result may depend."""
     derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
+    java_options = f"-Dderby.stream.error.file={derby_log} -Duser.timezone=America/New_York"
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
+            "spark.driver.extraJavaOptions": java_options,
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
@@ -37,7 +38,7 @@ def strained(spark) -> SparkSession:
     """A session whose limits are so low that a few rows take the paths meant for huge tables."""
     session = spark.newSession()
     session.conf.set(HOT_KEY_SETTING, 8)
-    session.conf.set(PART_SIZE_SETTING, 3)
+    session.conf.set(RANGE_SETTING, 40)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.shuffle.partitions", 3)
@@ -66,6 +67,8 @@ def run(spark, monkeypatch) -> Callable[[str], None]:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

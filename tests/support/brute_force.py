@@ -5,6 +5,7 @@ import json
 from collections import defaultdict
 from itertools import count
 
+from docmirror.defaults import CLOCK, MARK, SYNC_INTERVAL
 from docmirror.schemas import TIME_COLUMNS
 from tests.support.tables import Rows
 
@@ -89,6 +90,66 @@ def retry_email_conflicts(tables: Tables) -> Rows:
     ]
 
 
+def sync_after_refused_writes(tables: Tables) -> Rows:
+    stored = {row["_id"]: (row["email"], _length(row["orders"])) for row in tables["customer_docs"]}
+    rebuilt, report, mark, refused = _rebuilt_documents(tables), [], MARK, set()
+    for run in (1, 2, 3):
+        holders, retried, refused = defaultdict(set), refused, set()
+        for key, (email, _) in stored.items():
+            holders[email].add(key)
+        for key in _affected(tables, mark) | retried:
+            outcome = "matched" if key in stored else "upserted"
+            if holders[rebuilt[key]["email"]] - {key}:
+                outcome = "refused"
+                refused.add(key)
+            else:
+                stored[key] = rebuilt[key]["email"], len(rebuilt[key]["orders"])
+            email, elements = stored.get(key, (None, None))
+            sent = {"run": run, "customer_id": key, "mark_used": mark, "retried": key in retried}
+            report.append(dict(sent, outcome=outcome, stored_email=email, order_elements=elements))
+        mark = CLOCK + (run - 1) * SYNC_INTERVAL
+    return report
+
+
+def sync_audit_trail(tables: Tables) -> Rows:
+    trail = []
+
+    def note(place: tuple, change: str, *values) -> None:
+        entry = dict(zip(("customer_id", "order_id", "product_id"), (*place, None, None)))
+        old, new = (None if value is None else str(value) for value in values)
+        trail.append(dict(entry, change=change, old_value=old, new_value=new, synced_at=CLOCK))
+
+    def compare(place: tuple, prefix: str, old: dict, new: dict, *fields: str) -> None:
+        for field in fields:
+            if old.get(field) != new[field]:
+                note(place, prefix + field, old.get(field), new[field])
+
+    def in_both(place: tuple, kind: str, label: str, *sides: Rows | None):
+        old, new = (
+            {_key(item, kind): item for item in reversed(side or []) if item} for side in sides
+        )
+        for key in (old.keys() | new.keys()) - {None}:
+            if key not in old:
+                note((*place, key), f"{kind}_added", None, new[key][label])
+            elif key not in new:
+                note((*place, key), f"{kind}_removed", old[key][label], None)
+            else:
+                yield (*place, key), old[key], new[key]
+
+    stored = {row["_id"]: row for row in tables["customer_docs"]}
+    rebuilt = _rebuilt_documents(tables)
+    for key in _affected(tables, MARK):
+        heads = (stored.get(key, {"orders": None}), rebuilt[key])
+        heads = [dict(side, order_elements=_length(side["orders"])) for side in heads]
+        compare((key,), "", *heads, "name", "email", *TIME_COLUMNS, "order_elements")
+        for place, *orders in in_both((key,), "order", "status", *(it["orders"] for it in heads)):
+            orders = [dict(side, lines=_length(side["products"])) for side in orders]
+            compare(place, "order_", *orders, "status", *TIME_COLUMNS, "lines")
+            for at, *lines in in_both(place, "product", "name", *(it["products"] for it in orders)):
+                compare(at, "product_", *lines, "name", "price", "quantity", "price_at_time")
+    return trail
+
+
 def differing_ranges(tables: Tables) -> Rows:
     ranges = defaultdict(lambda: (set(), set()))
     for side, (table, key) in enumerate([("shop_customers", "id"), ("customer_docs", "_id")]):
@@ -103,6 +164,44 @@ def differing_ranges(tables: Tables) -> Rows:
     ]
 
 
+def _affected(tables: Tables, mark) -> set[int]:
+    def is_after(row: dict, *columns: str) -> bool:
+        return any(row[name] is not None and row[name] > mark for name in columns)
+
+    touched = [row for row in tables["shop_orders"] if is_after(row, "updated_at", "deleted_at")]
+    owners = {row["customer_id"] for row in touched}
+    return {
+        row["id"]
+        for row in tables["shop_customers"]
+        if is_after(row, "created_at", "updated_at") or row["deleted_at"] or row["id"] in owners
+    }
+
+
+def _rebuilt_documents(tables: Tables) -> dict[int, dict]:
+    def with_texts(row: dict) -> dict:
+        return row | {name: row[name] and row[name].isoformat() for name in TIME_COLUMNS}
+
+    products, baskets = {row["id"]: row for row in tables["shop_products"]}, defaultdict(list)
+    for line in tables["shop_order_products"]:
+        if line["product_id"] in products:
+            baskets[line["order_id"]].append(products[line["product_id"]] | line)
+    documents = {row["id"]: dict(with_texts(row), orders=[]) for row in tables["shop_customers"]}
+    for order in tables["shop_orders"]:
+        if order["deleted_at"] is None and order["customer_id"] in documents:
+            element = dict(with_texts(order), order_id=order["id"], products=baskets[order["id"]])
+            documents[order["customer_id"]]["orders"].append(element)
+    return documents
+
+
+def _key(element: dict, kind: str) -> int | None:
+    own = element[f"{kind}_id"]
+    return element.get("id") if own is None else own
+
+
+def _length(array: list | None) -> int | None:
+    return None if array is None else len(array)
+
+
 def _new_profile(fields: str | None) -> dict | None:
     """The name and email that an update sets, or ``None`` if it breaks a rule."""
     try:

@@ -1,13 +1,15 @@
 """Moving small tables between lists of dictionaries, Parquet files, Spark and DuckDB."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow
 import pyarrow.parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -65,6 +67,24 @@ def rows_of(result: DataFrame) -> Rows:
     return result.toArrow().to_pylist()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of ``rows`` as text."""
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def recorded_writes() -> Iterator[list[DataFrame]]:
+    """Collect every DataFrame that the block writes as Parquet."""
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        written.append(writer._df)
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield written
+
+
 def run_sql(sql: str, data_dir: str) -> Rows:
     """What DuckDB returns for ``sql`` over the input tables of a folder."""
     with duckdb.connect() as database:

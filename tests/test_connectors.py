@@ -1,23 +1,25 @@
 """The source database, here an embedded one, and the document server, here a stand-in."""
 
 import json
+import logging
 from contextlib import nullcontext
 from dataclasses import replace
 from uuid import uuid4
 
 import pytest
 
-from docmirror.defaults import CLOCK, MARK
+from docmirror.defaults import CLOCK, MARK, SYNC_INTERVAL
 from docmirror.plans.sync import remote
 from docmirror.plans.sync.engine import Mode, SyncOptions, run_sync
 from docmirror.plans.sync.extraction import changed_rows
+from docmirror.plans.sync.refusals import refused_customers
 from docmirror.sources import document_server
-from docmirror.sources.collection import LAYOUT, open_collection
+from docmirror.sources.collection import open_collection
 from docmirror.sources.database import SETTINGS_PREFIX, Database
 from docmirror.sources.state import open_state
 from docmirror.sources.store import Store
 from docmirror.sources.tables import read_shop
-from tests.support.tables import assert_same_rows, frame, rows_of, run_sql
+from tests.support.tables import assert_same_rows, frame, plan_of, rows_of, run_sql, shop_of
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +55,16 @@ def test_settings_configure_the_database_and_stay_out_of_its_text():
         Database.from_settings({"spark.master": "local"})
 
 
+def test_credentials_may_come_from_the_environment(spark, monkeypatch):
+    # The addresses and the password are made up for the test.
+    monkeypatch.setenv("DOCMIRROR_DATABASE_URL", "jdbc:postgresql://db.example/shop")
+    monkeypatch.setenv("DOCMIRROR_DATABASE_PASSWORD", "sesame")
+    monkeypatch.setenv("DOCMIRROR_SERVER_URI", "mongodb://documents.example/shop")
+    found = Database.from_settings({f"{SETTINGS_PREFIX}user": "sync"})
+    assert (found.url[-4:], found.options) == ("shop", {"user": "sync", "password": "sesame"})
+    assert document_server.server_address(spark) == "mongodb://documents.example/shop"
+
+
 @pytest.mark.parametrize("connections", [1, 5])
 def test_tables_arrive_from_the_database_unchanged(spark, odd_dir, database, connections):
     fetched = replace(database, connections=connections).read_shop(spark).tables()
@@ -62,11 +74,23 @@ def test_tables_arrive_from_the_database_unchanged(spark, odd_dir, database, con
         assert_same_rows(rows_of(fetched[name]), rows_of(rows))
 
 
-def test_only_changed_rows_leave_the_database(spark, database, capsys):
-    changed_rows(spark, database).explain("formatted")
-    plan = capsys.readouterr().out
-    assert plan.count("PushedFilters: [*Or(") == 2
-    assert ") Filter" not in plan
+def test_only_changed_rows_leave_the_database_and_no_zone_shifts_them(spark, odd_dir, database):
+    sql = """SELECT id, updated_at FROM shop_customers
+             WHERE greatest(created_at, updated_at) > '2025-06-16' OR deleted_at IS NOT NULL
+             UNION ALL SELECT id, updated_at FROM shop_orders
+             WHERE updated_at > '2025-06-16' OR deleted_at IS NOT NULL"""
+    changed = changed_rows(spark, database)
+    assert ") Filter" not in plan_of(changed)
+    assert_same_rows(rows_of(changed.select("id", "updated_at")), run_sql(sql, odd_dir))
+
+
+def test_customers_that_are_owed_are_fetched_though_unchanged(spark, database):
+    def ids(**wanted):
+        return {row.id for row in database.read_shop(spark, **wanted).customers.collect()}
+
+    changed = ids(since=CLOCK)
+    owed = min(ids() - changed)
+    assert ids(since=CLOCK, also=[owed]) == changed | {owed}
 
 
 @pytest.mark.parametrize("mode", list(Mode))
@@ -103,7 +127,7 @@ def test_requests_in_either_order_do_what_a_run_does_to_a_table(spark, odd_dir,
     shop, store = read_shop(spark, odd_dir), open_collection(spark, odd_dir, None)
     options = SyncOptions(Mode.REPLACE)
     run = run_sync(shop, store, open_state(store, mark=MARK), CLOCK, options)
-    requests = remote.run_requests(shop, MARK, CLOCK, options, batch_size=5).collect()
+    requests = remote.fill_outbox(shop, Store(spark), MARK, CLOCK, options, batch_size=5).collect()
 
     def matches(element, shapes):
         return element and any(shape.items() <= element.items() for shape in shapes)
@@ -132,13 +156,13 @@ def test_requests_respect_the_byte_limit_and_lose_no_statement(spark):
     assert max(len(request.customer_ids) for request in requests) == 3
 
 
-def test_later_parts_of_a_document_go_to_the_overflow_collection(spark):
-    parts = spark.createDataFrame([(7, 1, 2, 0), (7, 2, 2, 3)], ["_id", *LAYOUT])
-    statements = document_server.upsert_statements(parts).collect()
-    assert [(row.collection, json.loads(row.statement)["q"]) for row in statements] == [
-        ("customers", {"_id": 7}),
-        ("customers_overflow", {"_id": {"customer": 7, "part": 2}}),
-    ]
+def test_a_document_too_large_for_the_server_is_reported_and_not_cut(spark):
+    documents = spark.createDataFrame([(7, "x" * 2000), (8, "x")], ["_id", "name"])
+    requests = document_server.bulk_requests(document_server.upsert_statements(documents), 9, 500)
+    accepting = answering(lambda updates: {"n": len(updates), "nModified": len(updates)})
+    receipts = document_server.send(requests, accepting, max_bytes=1000)
+    outcomes = receipts.select("modified", "errors.customer_id", "errors.code")
+    assert sorted(outcomes.collect()) == [(0, [7], [document_server.TOO_LARGE]), (1, [], [])]
 
 
 def test_an_index_that_cannot_be_built_does_not_stop_the_others(caplog):
@@ -155,23 +179,35 @@ def test_an_index_that_cannot_be_built_does_not_stop_the_others(caplog):
     assert "index on email" in caplog.text
 
 
-def test_refusals_are_reported_and_hold_the_mark_back(spark, tmp_path):
-    def refusing_customer_two(updates):
-        keys = [update["q"]["_id"] for update in updates]
-        errors = [{"index": keys.index(2), "code": 11000, "errmsg": "taken"}] if 2 in keys else []
-        done = len(keys) - len(errors)
+def test_a_lasting_refusal_is_retried_whole_and_holds_up_nobody(spark, tmp_path, caplog):
+    def refusing_a_swap(updates):
+        swapped = [index for index, update in enumerate(updates) if update["q"]["_id"] in (1, 2)]
+        errors = [{"index": index, "code": 11000, "errmsg": "taken"} for index in swapped]
+        done = len(updates) - len(errors)
         return {"n": done, "nModified": done, "writeErrors": errors}
 
+    def doubting(updates):
+        return {"n": len(updates), "writeConcernError": {"code": 64, "errmsg": "unsure"}}
+
+    def send(number, reply):
+        clock = CLOCK + number * SYNC_INTERVAL
+        outbox = remote.fill_outbox(shop, store, state.load(clock), clock, SyncOptions(Mode.REPLACE))
+        remote.deliver(store, answering(reply), state, clock)
+        assert state.load(clock) == clock
+        updates = [one for row in outbox.collect() for one in json.loads(row.command)["updates"]]
+        sent = {one["q"]["_id"]: len(one["u"]["$set"]["orders"]) for one in updates}
+        return sent, dict(refused_customers(store.version()).collect())
+
+    customers = [{"id": key, "updated_at": CLOCK} for key in (1, 2, 3)]
+    shop = shop_of(spark, customers, [{"id": 10, "customer_id": 1}])
     store = Store(spark, str(tmp_path))
     state = open_state(store, mark=MARK)
-    customers = frame(spark, "shop_customers", [{"id": key} for key in range(5)])
-    statements = document_server.mark_statements(customers, CLOCK)
-    store.save(remote.OUTBOX, document_server.bulk_requests(statements))
-
-    assert remote.deliver(store, answering(refusing_customer_two), state, CLOCK) == 1
-    refused = remote.refusals(store.read(remote.RECEIPTS)).collect()
-    assert refused == [("mark_deleted", 2, 11000, "taken")]
-    assert state.load(CLOCK) == MARK
+    with caplog.at_level(logging.INFO, "docmirror"):
+        assert send(0, refusing_a_swap) == ({1: 0, 2: 0, 3: 0}, {1: "taken", 2: "taken"})
+    assert "changed_customers=3" in caplog.text
+    assert "matched=1, modified=1, upserted=0, errors=2" in caplog.text
+    assert send(1, doubting) == ({1: 1, 2: 0}, {1: "unsure", 2: "unsure"})
+    assert send(2, lambda updates: {"n": len(updates)}) == ({1: 1, 2: 0}, {})
 
 
 def test_a_run_is_dry_until_the_session_names_a_server(spark, odd_dir, tmp_path, monkeypatch):

@@ -4,22 +4,19 @@ import re
 from itertools import pairwise
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from docmirror import catalog
-from docmirror.defaults import CLOCK
-from docmirror.operators.nesting import build_documents
+from docmirror.defaults import CLOCK, MARK
 from docmirror.operators.unnesting import held_orders
 from docmirror.plans.documents.views import nest_orders_in_products
 from docmirror.plans.quality.reconciliation import reconcile_customers, reconcile_orders
+from docmirror.plans.sync.engine import Mode, SyncOptions, run_full_load, run_sync
 from docmirror.plans.sync.extraction import extract_deletions, extract_lone_orders
-from docmirror.sources.collection import DOCUMENTS, read_documents
+from docmirror.sources.collection import DOCUMENTS, open_collection, read_documents
+from docmirror.sources.state import open_state
 from docmirror.sources.store import Store
 from docmirror.sources.tables import read_shop
-
-
-def plan_of(rows):
-    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+from tests.support.tables import plan_of, recorded_writes
 
 
 def details(rows, label):
@@ -46,24 +43,40 @@ def test_comparisons_read_only_the_nested_fields_that_they_need(verbose, sample_
     assert "products" not in "".join(details(reconcile_orders(verbose, sample_dir), "ReadSchema"))
 
 
-def test_a_collection_is_two_narrow_scans_however_often_it_changed(verbose, sample_dir):
+def test_a_collection_is_one_narrow_scan_however_often_it_changed(verbose, sample_dir):
     store, documents = Store(verbose), read_documents(verbose, sample_dir)
     for key in range(5):
         with store.transaction() as tx:
             changed = documents.where(f"_id >= {key}")
             tx.replace(DOCUMENTS, changed.select("_id"), changed)
     scans = details(held_orders(store.read(DOCUMENTS)), "ReadSchema")
-    assert len(scans) == 2
+    assert len(scans) == 1
     assert "products" not in "".join(scans)
 
 
 def test_a_full_load_shuffles_lines_twice_and_finished_documents_never(verbose, sample_dir):
-    documents = build_documents(read_shop(verbose, sample_dir), CLOCK, narrow_lines=False)
-    keys = re.findall(r"Arguments: hashpartitioning\((\w+)#", plan_of(documents))
-    assert sorted(keys) == ["_id", "_id", "id", "order_id"]
+    store = Store(verbose)
+    with recorded_writes() as written:
+        run_full_load(read_shop(verbose, sample_dir), store, open_state(store), CLOCK)
+    (documents,) = written
+    keys = re.findall(r"Arguments: hashpartitioning\(.*?(\w+)#", plan_of(documents))
+    assert sorted(keys) == ["_id", "id", "order_id"]
     assert "description" not in "".join(details(documents, "ReadSchema"))
 
 
+@pytest.mark.parametrize("mode", list(Mode))
+def test_a_run_reads_each_table_only_a_few_times(verbose, odd_dir, mode):
+    shop, store = read_shop(verbose, odd_dir), open_collection(verbose, odd_dir, None)
+    with recorded_writes() as written:
+        run = run_sync(shop, store, open_state(store, mark=MARK), CLOCK, SyncOptions(mode))
+    counted = [run.found.customers, run.found.orders, run.heads, run.strays]
+    steps = written + counted if mode == Mode.REPLACE else written
+    scans = "".join(location for rows in steps for location in details(rows, "Location"))
+    assert scans.count("shop_customers") == scans.count("shop_order_products") == 1
+    assert scans.count("shop_orders") == (1 if mode == Mode.REPLACE else 2)
+    assert scans.count("customer_docs") <= 3
+
+
 def test_a_best_sellers_lines_are_thinned_out_before_their_shuffle(spark, sample_dir):
     shop = read_shop(spark, sample_dir)
     documents = nest_orders_in_products(shop.orders, shop.lines, shop.products, latest=10)
@@ -74,15 +87,10 @@ def test_a_best_sellers_lines_are_thinned_out_before_their_shuffle(spark, sample
     "name",
     ["sync_run", "bulk_load_shop", "backfill_daily_windows", "stream_overlapping_changes"],
 )
-def test_no_step_pairs_all_rows_uses_python_or_a_single_task(spark, odd_dir, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer, path):
-        plans.append(plan_of(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    plans.append(plan_of(catalog.jobs()[name](spark, odd_dir)))
+def test_no_step_pairs_all_rows_uses_python_or_a_single_task(spark, odd_dir, name):
+    with recorded_writes() as written:
+        report = catalog.jobs()[name](spark, odd_dir)
+    plans = list(map(plan_of, [*written, report]))
     assert len(plans) > 1
     assert not re.search("Cartesian|NestedLoop|EvalPython", "".join(plans))
     # Only partial totals, one row from each task, may meet in a single partition.

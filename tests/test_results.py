@@ -5,14 +5,13 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from docmirror import catalog
-from docmirror.schemas import TABLES
 from docmirror.sources.collection import DOCUMENTS
 from docmirror.sources.store import Store
 from tests.support import brute_force
 from tests.support.odd_shop import odd_shop
 from tests.support.tables import (
-    as_arrow,
     assert_same_rows,
+    frame,
     load_tables,
     rows_of,
     run_sql,
@@ -26,17 +25,10 @@ EXACT_JOBS = [
 ]
 
 
-def store_in_parts(spark, path, documents, size=3):
-    """Save whole documents as a collection whose rows hold at most ``size`` elements."""
-    parts = []
-    for document in documents:
-        orders = document["orders"]
-        offsets = range(0, len(orders), size) if orders else [0]
-        for number, offset in enumerate(offsets, 1):
-            layout = {"_part": number, "_parts": len(offsets), "_offset": offset}
-            parts.append({**document, **layout, "orders": orders and orders[offset:][:size]})
-    ddl = f"{TABLES['customer_docs']}, _part bigint, _parts bigint, _offset bigint"
-    Store(spark, str(path)).save(DOCUMENTS, spark.createDataFrame(as_arrow(parts, ddl), ddl))
+def stored_collection(session, path, documents):
+    """Save documents as the collection of a store, in several partitions."""
+    with Store(session, str(path)).transaction() as tx:
+        tx.overwrite(DOCUMENTS, frame(session, "customer_docs", documents), key="_id")
     return str(path)
 
 
@@ -45,12 +37,12 @@ def settings(spark, strained, sample_dir, odd_dir, empty_dir, tmp_path_factory):
     """For each setting: the session, the input folder, and a collection to read instead."""
     tables = odd_shop(seed=2)
     other_dir = write_tables(tmp_path_factory.mktemp("odd"), tables)
-    in_parts = store_in_parts(spark, tmp_path_factory.mktemp("parts"), tables["customer_docs"])
+    stored = stored_collection(strained, tmp_path_factory.mktemp("copy"), tables["customer_docs"])
     return {
         "sample": (spark, sample_dir, None),
         "odd": (spark, odd_dir, None),
         "empty": (spark, empty_dir, None),
-        "strained": (strained, other_dir, in_parts),
+        "strained": (strained, other_dir, stored),
     }
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docmirror.defaults import CLOCK
 from docmirror.plans.documents.migration import normalize_stored_documents, restore_shop
-from docmirror.plans.shop import deletes, loads, statements
+from docmirror.plans.shop import deletes, email_claims, loads, statements
 from docmirror.plans.sync.runs import full_load_documents
 from docmirror.sources.collection import DOCUMENTS
 from docmirror.sources.shop_copy import shop_in
@@ -123,6 +123,37 @@ def test_hundreds_of_small_quarrels_over_emails_end_as_if_replayed(any_session,
     assert replayed_claims(any_session, tmp_path, emails, claims) != emails
 
 
+def test_independent_quarrels_are_replayed_by_several_tasks(spark, tmp_path, monkeypatch):
+    tasks, replay = set(), email_claims._replay
+
+    def watched(events):
+        refused = replay(events)
+        tasks.update(values_of(refused, F.spark_partition_id()))
+        return refused
+
+    def email(key):
+        return f"{key}@shop.example"
+
+    chains = [range(start + 1, start + 41) for start in range(0, 1200, 100)]
+    handovers = [(key, email(key - 1)) for chain in chains for key in chain]
+    too_late = [(chain[0], email(chain[-2])) for chain in chains]
+    monkeypatch.setattr(email_claims, "_replay", watched)
+    replayed_claims(spark, tmp_path, {key: email(key) for key, _ in handovers}, handovers + too_late)
+    assert len(tasks) >= 4
+
+
+def test_a_repeated_job_judges_no_statement_twice(spark, odd_dir, store):
+    def tables():
+        return [rows_of(store.read(name)) for name in ("orders", "rejected_orders_statements")]
+
+    statements.apply_order_statements(spark, odd_dir, target=store.path)
+    once = tables()
+    again = statements.apply_order_statements(spark, odd_dir, target=store.path)
+    assert values_of(again, "applied") == {0}
+    for before, after in zip(once, tables()):
+        assert_same_rows(after, before)
+
+
 def test_a_purge_removes_just_what_it_lists_and_a_second_one_nothing(spark, odd_dir, store):
     report = deletes.purge_deleted_customers(spark, odd_dir, target=store.path)
     purged, tables = values_of(report, "customer_id"), load_tables(odd_dir)

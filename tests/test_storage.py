@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from docmirror.operators.staging import SHARED_FOLDER_SETTING, scratch_folder, stage, staging_scope
 from docmirror.schemas import TABLES
-from docmirror.sources import store as store_module
 from docmirror.sources.json_lines import read_json_lines, write_json_lines
 from docmirror.sources.state import StateFile, open_state
 from docmirror.sources.store import Store
@@ -46,24 +45,26 @@ def test_a_failed_write_shows_in_none_of_the_tables(spark, store):
 
 def test_a_reader_keeps_its_version_while_the_table_is_rewritten_from_itself(spark, store):
     before = store.save("table", labelled(spark, 0, 2, "a"))
+    version = store.version()
     after = store.save("table", before.withColumn("label", F.upper("label")))
     assert (labels(before), labels(after)) == ("aa", "AA")
-    assert labels(store.version(1).read("table")) == "aa"
+    assert labels(version.read("table")) == "aa"
 
 
 def test_of_two_writers_on_one_version_the_second_fails(spark, store):
     stale = store.version()
     store.save("table", labelled(spark, 0, 1, "a"))
-    with pytest.raises(FileExistsError), stale.transaction() as tx:
+    with pytest.raises(RuntimeError, match="another job"), stale.transaction() as tx:
         tx.overwrite("table", labelled(spark, 0, 1, "b"))
     assert labels(store.read("table")) == "a"
 
 
-def test_commits_work_on_a_disk_without_hard_links(spark, store, monkeypatch):
+def test_commits_and_marks_work_on_a_disk_without_hard_links(spark, store, monkeypatch):
     def refuse(*_):
         raise PermissionError("links are not supported")
 
     monkeypatch.setattr(os, "link", refuse)
+    assert open_state(store, mark=NOON).load(NOON) == NOON
     store.save("table", labelled(spark, 0, 1, "a"))
     assert labels(store.read("table")) == "a"
 
@@ -78,17 +79,19 @@ def test_stores_and_marks_work_on_another_hadoop_file_system(spark, tmp_path):
     assert (labels(store.read("table")), state.load(NOON)) == ("aa", NOON)
 
 
-def test_replacing_rows_writes_only_those_rows(spark, store):
-    store.save("table", labelled(spark, 0, 5, "a"))
+def test_replacing_rows_writes_only_the_ranges_of_their_keys(strained, tmp_path):
+    store = Store(strained, str(tmp_path))
+    with store.transaction() as first:
+        first.overwrite("table", labelled(strained, 0, 120, "a"), key="id")
     with store.transaction() as tx:
-        tx.replace("table", spark.range(1, 4), labelled(spark, 2, 4, "b"))
-    assert labels(store.read("table")) == "abba"
-    added = store.version().folders() - store.version(1).folders()
-    assert sorted(spark.read.parquet(f"{store.path}/{name}").count() for name in added) == [2, 3]
+        tx.replace("table", strained.range(41, 44), labelled(strained, 42, 44, "b"))
+    assert labels(store.read("table")) == "a" * 41 + "bb" + "a" * 76
+    same = [old == new for old, new in zip(first.folders("table"), tx.folders("table"), strict=True)]
+    assert same == [True, False, True]
+    assert labels(tx.read("table", near=strained.range(50, 51))) == "abb" + "a" * 36
 
 
-def test_many_changes_are_folded_into_one_without_rewriting_the_table(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_LAYERS", 3)
+def test_after_many_changes_a_plain_reader_sees_each_row_once(spark, store):
     store.save("table", labelled(spark, -1, 5, "a"))
     with store.transaction() as tx:
         tx.remove("table", spark.range(-1, 0))
@@ -97,9 +100,15 @@ def test_many_changes_are_folded_into_one_without_rewriting_the_table(spark, sto
         with store.transaction() as tx:
             rows = labelled(spark, start, start + 2, label)
             tx.replace("table", rows.select("id"), rows)
-        assert labels(store.read("table")) == expected
-    assert len(store.version().folders()) == 3
-    assert store.version(1).folders() < store.version().folders()
+        (folder,) = store.version().folders("table")
+        assert labels(store.read("table")) == labels(spark.read.parquet(folder)) == expected
+
+
+def test_a_table_that_loses_all_rows_stays_readable(spark, store):
+    store.save("table", labelled(spark, 0, 3, "a"))
+    with store.transaction() as tx:
+        tx.remove("table", spark.range(3))
+    assert (store.read("table").columns, store.read("table").count()) == (["id", "label"], 0)
 
 
 def test_a_removed_key_can_be_appended_again_with_a_new_column(spark, store):
@@ -138,15 +147,20 @@ def test_a_missing_or_damaged_state_starts_at_midnight_and_stays_there(spark, tm
     assert state.load(NOON) == state.load(datetime(2025, 7, 1, 8)) == datetime(2025, 6, 30)
 
 
-def test_staging_uses_the_shared_folder_and_a_scope_removes_only_its_own(spark):
+def test_staging_uses_the_shared_folder_and_a_scope_removes_only_its_own(spark, tmp_path):
     def files(rows):
         return [Path(urlparse(name).path) for name in rows.inputFiles()]
 
+    named = SimpleNamespace(conf={SHARED_FOLDER_SETTING: str(tmp_path)}, sparkContext=None)
+    assert Path(scratch_folder(named, "stage")).is_relative_to(tmp_path)
+
+    checkpoints = spark.sparkContext.getCheckpointDir()
     outside = files(stage(spark.range(3)))
     with staging_scope(spark):
         inside = files(stage(spark.range(3)))
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert all(path.is_relative_to(urlparse(shared).path) for path in outside + inside)
+    shared = Path(urlparse(scratch_folder(spark, "stage")).path).parent
+    assert all(path.is_relative_to(shared) for path in outside + inside)
+    assert spark.sparkContext.getCheckpointDir() == checkpoints
     assert all(path.exists() for path in outside)
     assert not any(path.exists() for path in inside)
 

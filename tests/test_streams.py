@@ -1,8 +1,9 @@
 """Streams give the same result however their feeds are cut, repeated and interrupted."""
 
 import logging
+import re
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import datetime, timedelta
 from threading import Event
 
 import pytest
@@ -16,7 +17,7 @@ from docmirror.streaming.periodic import repeat
 from tests.support.odd_shop import odd_shop
 from tests.support.tables import add_file, assert_same_rows, rows_of, run_sql, write_tables
 
-FEEDS = ("customer_changes", "order_changes")
+FEEDS = ("customer_changes", "order_changes", "shop_statements")
 STREAMS = [job for job in catalog.jobs().values() if ".streaming." in job.__module__]
 
 
@@ -87,6 +88,54 @@ def test_a_late_change_fuses_two_bursts(spark, tmp_path):
     assert bursts_after(5) == [4, 1]
 
 
+def test_a_growing_burst_counts_each_change_and_order_once(spark, tmp_path):
+    def burst_after(*changes):
+        images = [
+            dict(change_id=at, committed_at=CLOCK + timedelta(minutes=at), order_id=order)
+            for at, order in changes
+        ]
+        add_file(tmp_path, "order_changes", [dict(image, customer_id=1) for image in images])
+        bursts = monitors.stream_coalesce_writes(spark, str(tmp_path), target=f"{tmp_path}/target")
+        return bursts.sort("first_at").select("order_images", "orders").collect()
+
+    write_tables(tmp_path, {})
+    assert burst_after((0, 7), (2, 8), (4, 7), (14, 8), (15, 9)) == [(3, 2), (2, 2)]
+    assert burst_after((2, 8), (3, 6), (9, 7), (40, 7)) == [(7, 4), (1, 1)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [monitors.stream_status_transitions, monitors.stream_coalesce_writes, logs.stream_enrich_orders],
+)
+def test_a_small_batch_opens_only_the_partitions_that_it_touches(strained, tmp_path, job):
+    def deliver(steps):
+        """One unbroken burst over days, in which each day has a range of orders to itself."""
+        times = {step: midnight + timedelta(minutes=4 * step) for step in steps}
+        images = [
+            dict(change_id=step, committed_at=at, order_id=40 * at.day, status=str(step % 2))
+            for step, at in times.items()
+        ]
+        add_file(tmp_path, "order_changes", [dict(image, customer_id=1) for image in images])
+        return job(strained, str(tmp_path), target=str(target))
+
+    midnight, target = datetime(2025, 7, 1), tmp_path / "target"
+    write_tables(tmp_path, {})
+    deliver(range(500))
+    deliver(range(500, 900))
+
+    # While the next batch runs, the files of the first two days hold nothing readable.
+    untouched = re.compile(r"=(2025-07-0[12]|[12])/[^/]+$")
+    files = [path for path in target.rglob("*.parquet") if untouched.search(str(path))]
+    contents = {path: path.read_bytes() for path in files}
+    for path in files:
+        path.write_bytes(b"unreadable")
+    result = deliver([899, 900, 901])
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert files
+    assert_same_rows(rows_of(result), expected_of(job, str(tmp_path)))
+
+
 def test_the_daemon_rewrites_only_the_documents_that_a_move_touches(spark, tmp_path):
     customers = [{"id": key, "name": "", "email": f"{key}@shop.example"} for key in (1, 2, 3)]
     tables = {"shop_customers": customers, "shop_orders": [{"id": 7, "customer_id": 1}]}

@@ -1,5 +1,6 @@
 """What runs promise beyond their reports: to the collection, to the mark and to each other."""
 
+import json
 import logging
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -9,16 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from docmirror.defaults import CLOCK, MARK
+from docmirror.plans.documents.migration import export_documents_json
 from docmirror.plans.feeds.history import shop_as_of
 from docmirror.plans.quality.repair import repair_documents
-from docmirror.plans.sync import batching, patches, runs
+from docmirror.plans.sync import batching, effects, patches, refusals, runs
 from docmirror.plans.sync.drills import InterruptedStore, Interruption
 from docmirror.plans.sync.engine import Mode, SyncOptions, run_full_load, run_sync
-from docmirror.sources.collection import DOCUMENTS, LAYOUT
+from docmirror.sources.collection import DOCUMENTS
+from docmirror.sources.document_server import upsert_statements
 from docmirror.sources.state import open_state
-from docmirror.sources.store import Store
-from docmirror.sources.tables import read_shop, read_table
-from tests.support.tables import assert_same_rows, frame, rows_of, shop_of
+from docmirror.sources.store import Store, Transaction
+from docmirror.sources.tables import read_table
+from tests.support.tables import assert_same_rows, frame, rows_of, shop_of, write_tables
 
 OLD = datetime(2025, 1, 1)
 NEW = MARK + timedelta(days=1)
@@ -177,29 +180,105 @@ def test_an_added_column_flows_in_and_copy_only_fields_survive(shop, store, stat
     ]
 
 
-def test_a_large_document_is_cut_into_parts_and_shrinks_back(strained, tmp_path):
-    def synced(orders):
-        state.save(MARK)
-        after = run_sync(shop_of(strained, CUSTOMERS, orders), store, state, CLOCK).after
-        return sorted(after.select(*LAYOUT, "name", "orders.order_id").collect())
-
-    store = Store(strained, str(tmp_path))
-    state = open_state(store)
-    orders = [{"id": key, "customer_id": 1, "updated_at": NEW} for key in range(10, 0, -1)]
-    assert synced(orders) == [
-        (1, 4, 0, "Ann", [1, 2, 3]),
-        (2, 4, 3, "Ann", [4, 5, 6]),
-        (3, 4, 6, "Ann", [7, 8, 9]),
-        (4, 4, 9, "Ann", [10]),
+def test_an_added_order_column_widens_the_stored_elements(strained, tmp_path):
+    store, shop = Store(strained, str(tmp_path)), shop_of(strained, CUSTOMERS, ORDERS)
+    unsent = [
+        {"_id": key + far, "orders": orders}
+        for key, orders in [(3, None), (4, [{"id": 9}, None, {"order_id": 8}])]
+        for far in (0, 100)
     ]
-    assert synced(orders[:2]) == [(1, 1, 0, "Ann", [9, 10])]
+    with store.transaction() as tx:
+        tx.overwrite(DOCUMENTS, frame(strained, "customer_docs", unsent), key="_id")
+    orders = shop.orders.withColumn("placed_at", F.col("updated_at"))
+    report = runs.sync_order_fields(replace(shop, orders=orders), store)
+
+    placed = dict(report.where("placed_at IS NOT NULL").select("order_id", "placed_at").collect())
+    assert placed == {10: OLD.isoformat(), 11: NEW.isoformat()}
+    keys = F.expr("transform(orders, it -> if(it IS NULL, -1, coalesce(it.order_id, it.id)))")
+    found = dict(store.read(DOCUMENTS).select("_id", keys).collect())
+    assert found == {1: [10, 11], 3: None, 4: [9, -1, 8], 103: None, 104: [9, -1, 8]}
+
+
+def test_customer_fields_are_merged_without_touching_the_orders(spark, store):
+    stored = [{"_id": 1, "name": "Old", "support_note": "kept"}, {"_id": 3, "orders": [None]}]
+    store.save(DOCUMENTS, frame(spark, "customer_docs", stored))
+    customers = frame(spark, "shop_customers", [dict(row, updated_at=NEW) for row in CUSTOMERS])
+    report = patches.sync_customer_fields(customers.withColumn("tier", F.lit("gold")), store)
+    found = report.select("_id", "name", "tier", "support_note", "order_elements", "sent")
+    assert sorted(found.collect()) == [
+        (1, "Ann", "gold", "kept", None, True),
+        (2, "Bo", "gold", None, 0, True),
+        (3, None, None, None, 1, False),
+    ]
+
+
+def test_a_customer_with_very_many_orders_is_one_document_everywhere(spark, store, state, tmp_path):
+    def loaded(last_status):
+        orders = [{"id": key, "customer_id": 1} for key in range(12_000)]
+        orders[-1]["status"] = last_status
+        shop = shop_of(spark, CUSTOMERS[:1], orders)
+        (document,) = rows_of(run_full_load(shop, store, state, CLOCK))
+        return document
+
+    first, second = loaded("pending"), loaded("completed")
+    assert [order["order_id"] for order in second["orders"]] == list(range(12_000))
+    assert first["_hash"] != second["_hash"]
+
+    export_documents_json(spark, "", collection=store.path, target=f"{tmp_path}/dump")
+    ((line,),) = spark.read.text(f"{tmp_path}/dump").collect()
+    assert json.loads(line).keys() == set(frame(spark, "customer_docs").columns)
+    (upsert,) = upsert_statements(store.read(DOCUMENTS)).collect()
+    assert json.loads(upsert.statement)["u"]["$set"]["orders"] == json.loads(line)["orders"]
+    assert len(json.loads(line)["orders"]) == 12_000
 
 
 def test_repeating_a_rebuild_from_the_same_mark_changes_nothing(spark, odd_dir, store):
     runs.sync_run_rebuild(spark, odd_dir, target=store.path)
+    first = store.read(DOCUMENTS)
     open_state(store).save(MARK)
     runs.sync_run_rebuild(spark, odd_dir, target=store.path)
-    assert_same_rows(*(rows_of(store.version(number).read(DOCUMENTS)) for number in (1, 2)))
+    assert store.version().number == 2
+    assert_same_rows(rows_of(first), rows_of(store.read(DOCUMENTS)))
+
+
+def test_a_patch_stamps_the_documents_that_it_creates(spark, store, tmp_path):
+    data_dir = write_tables(tmp_path, {"shop_customers": CUSTOMERS, "shop_orders": ORDERS})
+    patches.sync_patch_orders(spark, data_dir, target=store.path)
+    (document,) = rows_of(store.read(DOCUMENTS))
+    assert (document["synced_at"], len(document["_hash"])) == (CLOCK.isoformat(), 32)
+
+
+def test_the_trail_has_every_field_and_shares_the_commit(spark, store, tmp_path, monkeypatch):
+    line = dict(product_id=5, name="Lamp", price=8, quantity=2, price_at_time=Decimal("9.5"))
+    held = [{"order_id": 11, "status": "pending", "products": [line]}, {"id": 13, "status": "new"}]
+    document = {"_id": 1, **CUSTOMERS[0], "created_at": OLD.isoformat(), "updated_at": "2024"}
+    tables = {"shop_customers": CUSTOMERS, "shop_orders": ORDERS, "shop_order_products": LINES}
+    tables |= {"shop_products": PRODUCTS, "customer_docs": [dict(document, orders=held)]}
+    commits, commit = [], Transaction.commit
+    monkeypatch.setattr(Transaction, "commit", lambda tx: commits.append(commit(tx)))
+
+    trail = effects.sync_audit_trail(spark, write_tables(tmp_path, tables), target=store.path)
+    assert sorted(trail.drop("customer_id", "synced_at").collect()) == [
+        ("order_added", 10, None, None, "completed"),
+        ("order_removed", 13, None, "new", None),
+        ("order_updated_at", 11, None, None, NEW.isoformat()),
+        ("product_price", 11, 5, "8.00", "10.00"),
+        ("updated_at", None, None, "2024", OLD.isoformat()),
+    ]
+    assert len(commits) == 1
+
+
+def test_a_freed_email_is_written_by_the_next_run_and_a_swap_stays_noted(spark, store, tmp_path):
+    stored = [{"_id": key, "email": email} for key, email in enumerate("abxy")]
+    customers = [dict(id=key, name="", email=it, updated_at=NEW) for key, it in enumerate("bcyx")]
+    data_dir = write_tables(tmp_path, {"customer_docs": stored, "shop_customers": customers})
+    report = refusals.sync_after_refused_writes(spark, data_dir, target=store.path, runs=2)
+    written = report.where("outcome != 'refused'").select("run", "customer_id", "retried")
+    assert sorted(written.collect()) == [(1, 1, False), (2, 0, True)]
+    assert dict(refusals.refused_customers(store.version()).collect()) == {
+        2: "email held by document 3",
+        3: "email held by document 2",
+    }
 
 
 @pytest.mark.parametrize(
@@ -229,7 +308,7 @@ def test_product_changes_rewrite_names_and_prices_and_nothing_else(spark, odd_di
         product = order["products"][change["product_pos"] - 1]
         product.update(name=change["new_name"], price=change["new_price"])
     assert report
-    assert_same_rows(rows_of(store.read(DOCUMENTS).drop(*LAYOUT)), list(expected.values()))
+    assert_same_rows(rows_of(store.read(DOCUMENTS)), list(expected.values()))
 
 
 def test_skipped_documents_keep_their_stamp(spark, sample_dir, store):
@@ -262,11 +341,17 @@ def test_batches_are_full_and_their_id_ranges_follow_one_another(spark, odd_dir)
     assert all(one.last_id < other.first_id for one, other in zip(batches, batches[1:]))
 
 
-def test_a_repeated_backfill_replaces_its_days_and_keeps_the_others(spark, sample_dir, store):
-    batching.backfill_daily_windows(spark, sample_dir, target=store.path)
-    whole = store.read("orders")
-    batching.backfill_daily_windows(spark, sample_dir, target=store.path, mark=NEW)
-    assert_same_rows(rows_of(store.read("orders")), rows_of(whole))
-    assert any("window_day=2025-06-16" in name for name in whole.inputFiles())
-    orders = read_shop(spark, sample_dir).orders
-    assert whole.select(orders.columns).exceptAll(orders).isEmpty()
+def test_backfills_that_meet_or_overlap_keep_every_row_once(spark, store, tmp_path):
+    def backfill(hours_by_order, start, end):
+        times = {key: MARK + timedelta(hours=hours) for key, hours in hours_by_order.items()}
+        orders = [{"id": key, "updated_at": time} for key, time in times.items()]
+        data_dir = write_tables(tmp_path / f"from-{start}-to-{end}", {"shop_orders": orders})
+        span = {"mark": MARK + timedelta(hours=start), "clock": MARK + timedelta(hours=end)}
+        report = batching.backfill_daily_windows(spark, data_dir, target=store.path, **span)
+        folders = store.version().folders("orders")
+        ids = [sorted(row.id for row in spark.read.parquet(each).collect()) for each in folders]
+        return [row.orders for row in report.sort("window_start").collect()], ids
+
+    assert backfill({1: 6, 2: 12, 3: 18, 4: 30}, 0, 12) == ([2], [[1, 2]])
+    assert backfill({1: 6, 2: 12, 3: 18, 4: 30}, 12, 48) == ([1, 1], [[1, 2], [3], [4]])
+    assert backfill({1: 6, 2: 12, 3: 18, 4: 60}, 9, 48) == ([2, 0], [[1], [2, 3]])
