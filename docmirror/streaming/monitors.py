@@ -289,13 +289,10 @@ def _changes_around_stems(
         .agg(F.min("since"), F.max("until"), F.max_by("burst", size))
         .toDF("customer_id", "since", "until", "stem")
     )
-    spans = union_all(
-        [
-            stretches.selectExpr("since", "coalesce(stem.first_at, until) AS until"),
-            stretches.selectExpr("coalesce(stem.last_at, until) AS since", "until"),
-            batch.rows.selectExpr("committed_at AS since", "committed_at AS until"),
-        ]
-    )
+    before = stretches.selectExpr("since", "coalesce(stem.first_at, until) AS until")
+    after = stretches.selectExpr("stem.last_at AS since", "until")
+    moments = batch.rows.selectExpr("committed_at AS since", "committed_at AS until")
+    spans = before.union(after).where("since < until").union(moments)
     journal = batch.journal_during(spans, F.col("since"), F.col("until"))
     changes = (
         lookup(journal, stretches, "customer_id", spread="change_id")

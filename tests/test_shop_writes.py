@@ -56,7 +56,7 @@ def test_orders_are_not_stored_if_their_lines_fail(spark, odd_dir, store, monkey
     def failing_on_lines(self, folder, *rest):
         if "order_products" in folder:
             raise OSError("disk full")
-        write_folder(self, folder, *rest)
+        return write_folder(self, folder, *rest)
 
     monkeypatch.setattr(Store, "write_folder", failing_on_lines)
     with pytest.raises(OSError):

@@ -129,11 +129,11 @@ def test_a_small_batch_opens_only_the_partitions_that_it_touches(strained, tmp_p
     contents = {path: path.read_bytes() for path in files}
     for path in files:
         path.write_bytes(b"unreadable")
-    result = deliver([899, 900, 901])
+    deliver([899, 900, 901])
     for path, content in contents.items():
         path.write_bytes(content)
     assert files
-    assert_same_rows(rows_of(result), expected_of(job, str(tmp_path)))
+    assert_same_rows(rows_of(deliver([])), expected_of(job, str(tmp_path)))
 
 
 def test_the_daemon_rewrites_only_the_documents_that_a_move_touches(spark, tmp_path):
