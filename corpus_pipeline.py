@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from docmirror.llm.near_dedup import drop_near_duplicates
 from docmirror.llm.quality import keep_good_documents
 from docmirror.llm.queries import RECIPE, pack_documents
 from docmirror.operators.staging import stage, staging_folder, staging_scope
+from docmirror.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with staging_scope(spark):
             docs = stage(apply(spark, docs, sf_dir), result)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, leaving nothing behind but its result."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed sequences.")
+    parser.add_argument("source", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the pieces, as Parquet")
+    args, spark = parser.parse_args(), build_session()
+    with staging_scope(spark):
+        run(spark, args.source).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
