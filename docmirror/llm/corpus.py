@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docmirror.operators.skew import shuffle_tasks
+
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 PAGES = "page_id bigint, url string, html string"
@@ -13,12 +15,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents`` of a folder."""
-    return spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    return _read(spark, f"{data_dir}/documents.parquet", DOCUMENTS)
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``pages`` of a folder."""
-    return spark.read.schema(PAGES).parquet(f"{data_dir}/pages.parquet")
+    return _read(spark, f"{data_dir}/pages.parquet", PAGES)
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -63,3 +65,11 @@ def unboxed_with_text(rows: DataFrame, text: Column, **results: Column) -> DataF
     rewritten = rows.withColumn("text", text)
     n_chars = F.char_length("text").cast("bigint")
     return unboxed(rewritten, text=F.col("text"), n_chars=n_chars, **results)
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A lone file is often one row group, which only one task can read, so it is dealt out."""
+    rows = spark.read.schema(schema).parquet(path)
+    if len(rows.inputFiles()) > 1:
+        return rows
+    return rows.repartition(shuffle_tasks(spark), rows.columns[0])
