@@ -1,7 +1,8 @@
 """Connected components by repeated contraction.
 
-In each pass every node adopts the neighbour, or itself, with the smallest hash, and nodes
-with the same choice fuse. The graph shrinks by a constant factor on average, so a chain of
+In each pass every node adopts the neighbour, or itself, with the lowest rank, and nodes with
+the same choice fuse. The first pass ranks by id, which collapses a star around its smallest
+node. Later ones rank by hash and shrink the graph by a constant factor on average, so a chain of
 any length takes a logarithmic number of passes, and no component is gathered in one task.
 See Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions".
 """
@@ -22,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     choices = []
     while not edges.isEmpty():
         # Keeping the hashes for two passes lets a star collapse whichever node leads it.
-        choice = stage(_choose_leaders(edges, seed=len(choices) // 2))
+        choice = stage(_choose_leaders(edges, seed=(len(choices) + 1) // 2))
         choices.append(choice)
         half_led = lookup(edges, choice.toDF("a", "a_leader"), "a", spread="b")
         led = lookup(half_led, choice.toDF("b", "b_leader"), "b", spread="a", drawn_from=edges)
@@ -56,7 +57,8 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader"))
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.col(end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("leader"))
 
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("offer")
