@@ -97,10 +97,11 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         for merge in merges:
             labelled = _relabel(labelled, merge)
         labelled = stage(labelled)
-        firsts = stage(labelled.groupBy("component").agg(F.min("first").alias("first")))
-        led = stage(lookup(labelled.drop("first"), firsts, "component", spread="node"))
+        leader = F.when(F.count("*") > 1, F.min("first")).alias("leader")
+        leaders = stage(labelled.groupBy("component").agg(leader).dropna())
+        led = lookup(labelled, leaders, "component", "left", spread="node")
         rows = lookup(sketches.drop("buckets"), led, "digest", "left", spread="key")
-        first = F.coalesce("first", rank).alias("first")
+        first = F.coalesce("leader", "first", rank).alias("first")
         return stage(rows.select("key", "n_shingles", first), result)
 
 
@@ -118,9 +119,8 @@ def _merges(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Itera
     yield (merge := _confirmed_components(pairs, sets, similarity))
 
     others = stage(_relabel(others.withColumn("component", F.col("node")), merge))
-    divided = stage(others.groupBy("bucket").agg(_is_divided()).where("divided"))
-    doubtful = lookup(others, divided, "bucket", "left_semi", spread="node")
-    sets = stage(sets.join(doubtful.select("node", "component").distinct(), "node"))
+    doubtful = _in_divided_groups(others, "bucket").select("node", "component").distinct()
+    sets = stage(sets.join(doubtful, "node"))
     lists, hub_count = _open_lists(_rare_shingles(sets, similarity)), 4
     while not lists.isEmpty():
         hubs = stage(_best_hubs(lists, hub_count))
@@ -173,7 +173,7 @@ def _confirmed_components(pairs: DataFrame, sets: DataFrame, similarity: Similar
     pairs = stage(pairs.distinct())
     of_hubs = sets.selectExpr("node AS hub", "shingles AS hub_shingles")
     half = lookup(pairs, of_hubs, "hub", spread="node")
-    both = lookup(half, sets.select("node", "shingles"), "node", spread="hub", drawn_from=pairs)
+    both = half.join(sets.select("node", "shingles"), "node")
     shared = F.size(F.array_intersect("hub_shingles", "shingles")).cast("bigint")
     sizes = F.size("hub_shingles").cast("bigint") + F.size("shingles")
     percent = similarity.min_percent
@@ -190,6 +190,12 @@ def _is_divided() -> Column:
     return (F.min("component") < F.max("component")).alias("divided")
 
 
+def _in_divided_groups(rows: DataFrame, group: str) -> DataFrame:
+    """The rows whose ``group`` has nodes of several components."""
+    divided = stage(rows.groupBy(group).agg(_is_divided()).where("divided"))
+    return lookup(rows, divided, group, "left_semi", spread="node")
+
+
 def _rare_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles that can be the rarest that a node shares with a similar one elsewhere.
 
@@ -218,7 +224,8 @@ def _open_lists(lists: DataFrame) -> DataFrame:
         F.min("size").alias("smallest"), F.max("reach").alias("farthest"), _is_divided()
     )
     bounded = lookup(lists, stage(bounds.where("divided")), "shingle", spread="node")
-    return stage(bounded.where("reach >= smallest AND size <= farthest").select(*lists.columns))
+    hopeful = bounded.where("reach >= smallest AND size <= farthest").select(*lists.columns)
+    return _in_divided_groups(stage(hopeful), "shingle")
 
 
 def _best_hubs(lists: DataFrame, count: int) -> DataFrame:
