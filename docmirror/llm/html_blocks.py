@@ -17,7 +17,7 @@ _SILENT_TAGS = frozenset(
     "textarea title video".split()
 )
 # Elements without content or end tag.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that end when another of their kind starts.
 _SELF_ENDING_TAGS = frozenset("a dd dt li td th tr".split())
 # Elements, and words in a class, id or role, that mark what surrounds an article.

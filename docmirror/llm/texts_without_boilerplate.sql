@@ -10,7 +10,8 @@ WITH lines AS (
     FROM trimmed GROUP BY core
 ), cleaned AS (
     SELECT doc_id, count(*) FILTER (is_boilerplate) AS removed,
-           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_boilerplate), '') AS kept
+           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_boilerplate), '')
+               AS kept
     FROM trimmed JOIN spread USING (core) GROUP BY doc_id
 )
 SELECT doc_id, kept AS text, length(kept) AS n_chars, coalesce(removed, 0) AS n_lines_removed

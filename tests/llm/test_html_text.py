@@ -74,8 +74,9 @@ PAGES = {
     "deep nesting does no harm": ("<div>" * 20_000 + PROSE, PROSE),
     "only boilerplate gives nothing": (f"{LINKS}<footer>Bye</footer>", ""),
 }
+TAGS = "p div article h1 li script nav body".split()
 FRAGMENTS = [
-    *(f"<{end}{tag}>" for tag in "p div article h1 li script nav body".split() for end in ("", "/")),
+    *(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")),
     *('<a href="/">', "<div hidden>", "<p class>", "<!", "<!--", "&#", "<", ">", "word ", PROSE),
 ]
 

@@ -13,7 +13,8 @@ from docmirror.llm.queries import RECIPE, source_mix
 from tests.llm.corpora import documents, numbered, odd_rows, words_of
 from tests.support.tables import assert_same_rows, rows_of
 
-PARTIES = strategies.lists(strategies.tuples(strategies.integers(0, 50), strategies.integers(0, 40)))
+VOTES, CAPS = strategies.integers(0, 50), strategies.integers(0, 40)
+PARTIES = strategies.lists(strategies.tuples(VOTES, CAPS))
 
 
 def counted_corpus():
@@ -28,7 +29,8 @@ def counted_corpus():
 def test_seats_equal_those_given_out_one_by_one(parties, seats):
     votes, caps, won = [it[0] for it in parties], [it[1] for it in parties], [0] * len(parties)
     for _ in range(seats):
-        if running := [party for party, vote in enumerate(votes) if vote and won[party] < caps[party]]:
+        running = [party for party, vote in enumerate(votes) if vote and won[party] < caps[party]]
+        if running:
             won[max(running, key=lambda party: Fraction(votes[party], 2 * won[party] + 1))] += 1
     assert sainte_lague(seats, votes, caps) == won
 

@@ -51,7 +51,7 @@ def edited(text, edits, seed):
 
 @pytest.fixture
 def comparisons(monkeypatch):
-    """The number of pairs whose sets each round compares."""
+    """The number of pairs whose sets each pass compares."""
     counts, confirm = [], near_dedup._confirmed_components
 
     def counting(pairs, *rest):

@@ -56,7 +56,7 @@ def test_an_empty_table_gives_no_pieces(spark):
 
 def test_the_pieces_of_the_sample_documents_have_the_checksums_of_their_ids(spark, samples):
     texts = run_corpus_sql("FROM documents", f"{samples}/sf0.001")
-    ids = {row["doc_id"]: np.array([*library_ids(WORD_BPE, row["text"]), 1], "<u4") for row in texts}
+    ids = {it["doc_id"]: np.array([*library_ids(WORD_BPE, it["text"]), 1], "<u4") for it in texts}
     pieces = packed_pieces(spark, f"{samples}/sf0.001").collect()
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])

@@ -25,11 +25,8 @@ from tests.llm.corpora import (
 from tests.support.tables import assert_same_rows, rows_of
 
 FRAGMENTS = [*" \n\t\r.,!'#<|>1aZéßİǅΣ文▁ ́ 　\x85\x1c", " the", "'s", "  "]
-TEXTS = strategies.lists(
-    strategies.lists(strategies.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=30).map("".join)
-    | strategies.text(max_size=20),
-    max_size=4,
-)
+TRICKY = strategies.lists(strategies.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=30)
+TEXTS = strategies.lists(TRICKY.map("".join) | strategies.text(max_size=20), max_size=4)
 QUICKLY = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
 
