@@ -16,7 +16,6 @@ from docmirror.defaults import BATCH_SIZE, SYNC_INTERVAL
 from docmirror.operators.staging import stage, staging_scope
 from docmirror.plans.sync.engine import Mode, SyncOptions, run_full_load, run_sync
 from docmirror.plans.sync.extraction import changed_rows
-from docmirror.plans.sync.metrics import report_run
 from docmirror.plans.sync.refusals import refused_customers
 from docmirror.plans.sync.remote import deliver, fill_outbox
 from docmirror.session import build_session
@@ -107,7 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_sync_options(sync)
     sync.add_argument("--follow-moves", action="store_true", help="clear out orders that moved")
     sync.add_argument("--skip-unchanged", action="store_true", help="write only what differs")
-    sync.add_argument("--no-report", action="store_true", help="save the scan for the run's counts")
+    sync.add_argument("--no-report", dest="report", action="store_false", help="log no counts")
 
     daemon = command("daemon", _daemon)
     daemon.add_argument("--source", required=True, help="folder of the shop tables and feeds")
@@ -118,7 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_locations(send)
     _add_sync_options(send)
     send.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="operations per request")
-    send.set_defaults(follow_moves=False, skip_unchanged=False)
+    send.set_defaults(follow_moves=False, skip_unchanged=False, report=True)
 
     extract = command("extract", _extract)
     extract.add_argument("--mark", type=local_time, required=True, help="read changes after this")
@@ -185,9 +184,7 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     clock, store = args.clock or datetime.now(), Store(spark, args.target)
     state, options = open_state(store, args.state), _sync_options(args)
     shop = _source(spark, args, options.needs_rows_since(state.load(clock)))
-    run = run_sync(shop, store, state, clock, options)
-    if not args.no_report:
-        report_run(run)
+    run_sync(shop, store, state, clock, options)
 
 
 def _daemon(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -28,6 +28,8 @@ from docmirror.sources.collection import DOCUMENTS
 from docmirror.sources.store import Transaction, Version
 from docmirror.sources.tables import Shop
 
+_PLACE = ["_id", "order_id"]
+
 
 @dataclass(frozen=True)
 class Edit:
@@ -79,12 +81,15 @@ def mark_deleted(stored: DataFrame, customers: DataFrame, clock: datetime) -> Ed
 
 def pull_orders(stored: DataFrame, orders: DataFrame) -> Edit:
     """Remove every copy of each order from the document that its ``customer_id`` names."""
-    pair = ["_id", "order_id"]
-    pulled = orders.selectExpr("customer_id AS _id", "id AS order_id")
-    ids = stage(held_orders(stored).join(pulled, pair, "left_semi").select("_id").distinct())
-    holders = documents_with(stored, ids)
-    remaining = order_elements(holders).join(pulled, pair, "left_anti")
-    return Edit(ids, renest(document_heads(holders), remaining))
+    holding = held_orders(stored).join(_places(orders), _PLACE, "left_semi")
+    ids = stage(holding.select("_id").distinct())
+    return Edit(ids, without_orders(documents_with(stored, ids), orders))
+
+
+def without_orders(documents: DataFrame, orders: DataFrame) -> DataFrame:
+    """All ``documents``, each without those of ``orders`` that name it as their customer."""
+    remaining = order_elements(documents).join(_places(orders), _PLACE, "left_anti")
+    return renest(document_heads(documents), remaining)
 
 
 def patch_orders(
@@ -157,3 +162,7 @@ def refresh_products(stored: DataFrame, outdated: DataFrame) -> Edit:
 def renest(heads: DataFrame, elements: DataFrame) -> DataFrame:
     """Documents from their top-level fields and their ``element`` rows, by ``order_pos``."""
     return nest(heads, elements, ["order_pos"], F.col("element"))
+
+
+def _places(orders: DataFrame) -> DataFrame:
+    return orders.select("customer_id", "id").toDF(*_PLACE)

@@ -8,7 +8,7 @@ finished elements meet in the one row that is the document.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from docmirror.functions.times import iso_text
@@ -21,6 +21,15 @@ from docmirror.sources.tables import Shop
 PRODUCT_FIELDS = ("product_id", "name", "price", "quantity", "price_at_time")
 
 
+def gathered(rows: DataFrame, place: Sequence[Column | str], *finer: str) -> GroupedData:
+    """Group ``rows`` by ``place`` and any ``finer`` columns, to collect lists.
+
+    Lists do not shrink when built before the shuffle, so the rows travel as they are. Once they
+    are sorted, Spark can build each list in a single step.
+    """
+    return rows.repartition(*place).sortWithinPartitions(*place, *finer).groupBy(*place, *finer)
+
+
 def priced_lines(
     lines: DataFrame, products: DataFrame, of_orders: DataFrame | None = None
 ) -> DataFrame:
@@ -39,8 +48,7 @@ def priced_lines(
 
 def with_products(orders: DataFrame, priced: DataFrame) -> DataFrame:
     """Add ``products``: each order's priced lines by product id, empty if it has none."""
-    # Lists do not shrink when built before the shuffle, so the lines travel as plain rows.
-    by_order = priced.repartition("order_id").groupBy(F.col("order_id").alias("id"))
+    by_order = gathered(priced.withColumnRenamed("order_id", "id"), ["id"])
     nested = by_order.agg(F.sort_array(F.collect_list(F.struct(*PRODUCT_FIELDS))).alias("products"))
     return orders.join(nested, "id", "left").withColumn(
         "products", F.coalesce("products", F.array())
@@ -102,7 +110,7 @@ def nest(
     )
     # Shuffled as a store places its files, the finished documents need no shuffle of their own.
     place = [Partitioning.of(heads, key[0]).file, *key[1:]]
-    nested = both.repartition(*place).groupBy(place[0], *key).agg(
+    nested = gathered(both, place, key[0]).agg(
         F.first("head", ignorenulls=True).alias("head"),
         F.expr("sort_array(collect_list(slot)).item AS orders"),
     )

@@ -105,7 +105,8 @@ def with_children(
 def _is_small(rows: DataFrame) -> bool:
     """Whether Spark's own estimate puts ``rows`` within its limit for broadcasts."""
     spark = rows.sparkSession
-    ((plan,),) = spark.sql("EXPLAIN COST TABLE {rows}", rows=rows).collect()
+    # The filter keeps Spark from dropping a cache of ``rows`` along with its temporary view.
+    ((plan,),) = spark.sql("EXPLAIN COST TABLE {rows}", rows=rows.where("true")).collect()
     estimate = re.search(r"sizeInBytes=([^,)]+)", plan)
     limit = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     return estimate is not None and _bytes(estimate[1]) <= limit

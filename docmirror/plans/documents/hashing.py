@@ -15,7 +15,7 @@ from docmirror.functions.json_text import (
     portable_time,
 )
 from docmirror.operators.changes import with_live_orders
-from docmirror.operators.nesting import nest, priced_lines
+from docmirror.operators.nesting import gathered, nest, priced_lines
 from docmirror.schemas import TIME_COLUMNS
 from docmirror.sources.tables import Shop, read_shop
 
@@ -73,10 +73,6 @@ def _product_texts(shop: Shop) -> DataFrame:
         price_at_time=portable_price(F.col("price_at_time")),
         **{name: F.col(name) for name in ("product_id", "name", "price", "quantity")},
     )
-    return (
-        priced_lines(shop.lines, catalogue)
-        .repartition("order_id")
-        .select(F.col("order_id").alias("id"), "product_id", text.alias("text"))
-        .groupBy("id")
-        .agg(F.expr("sort_array(collect_list((product_id, text))).text AS products"))
-    )
+    lines = priced_lines(shop.lines, catalogue).withColumnRenamed("order_id", "id")
+    by_product = F.sort_array(F.collect_list(F.struct("product_id", text.alias("text"))))
+    return gathered(lines, ["id"]).agg(by_product["text"].alias("products"))

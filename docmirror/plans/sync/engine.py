@@ -23,11 +23,13 @@ from docmirror.operators.changes import (
     with_live_orders,
 )
 from docmirror.operators.content import compare_content, source_checksums, stored_checksums
-from docmirror.operators.editing import pull_orders, upsert_documents
-from docmirror.operators.keyed import union_all
+from docmirror.operators.editing import Edit, upsert_documents, without_orders
+from docmirror.operators.keyed import flag_matches
 from docmirror.operators.nesting import build_documents
 from docmirror.operators.staging import stage
 from docmirror.operators.unnesting import document_heads, documents_with, held_orders
+from docmirror.plans.sync.metrics import count_operations, count_shared_emails, log_counts
+from docmirror.session import side_by_side
 from docmirror.sources.collection import DOCUMENTS, no_documents
 from docmirror.sources.state import StateFile
 from docmirror.sources.store import Store, Transaction
@@ -55,6 +57,7 @@ class SyncOptions:
     ``follow_moves`` also sends those whose document holds a changed order, which may have
     moved to another customer.
     ``skip_unchanged`` leaves documents alone whose content is already right.
+    ``report`` counts and logs what the run finds and writes, and the emails held twice.
     """
 
     mode: Mode = Mode.REBUILD
@@ -62,6 +65,7 @@ class SyncOptions:
     track_products: bool = False
     follow_moves: bool = False
     skip_unchanged: bool = False
+    report: bool = False
 
     def __post_init__(self):
         if self.lookback < timedelta(0):
@@ -88,26 +92,18 @@ class Increment:
 
     @property
     def addressed(self) -> DataFrame:
-        """Each ``_id`` that an operation addresses, and whether its customer is ``known``."""
-        known = self.customers.selectExpr("id AS _id", "true AS known")
-        losing = self.orders.where(newly_deleted(self.since)).selectExpr("customer_id AS _id")
-        by_id = union_all([known, losing]).groupBy("_id")
-        return by_id.agg(holds(F.bool_or("known")).alias("known"))
+        """The ``_id`` that each upsert and each order removal addresses."""
+        losing = self.orders.where(newly_deleted(self.since)).select("customer_id").distinct()
+        return self.customers.select("id").union(losing).toDF("_id")
 
 
 @dataclass(frozen=True)
 class SyncRun:
-    """A finished run: the mark it read, what it found, and the collection before and after.
-
-    ``heads`` are the stored top-level fields of the documents that it addressed, and ``strays``
-    those of these documents whose customer is gone.
-    """
+    """A finished run: the mark it read, what it found, and the collection before and after."""
 
     mark: datetime
-    found: Increment
+    found: Shop
     written_ids: DataFrame
-    heads: DataFrame
-    strays: DataFrame
     before: DataFrame
     after: DataFrame
 
@@ -134,33 +130,36 @@ def run_sync(
     holders = [_holders(stored, shop.orders.where(touched(since)))] if options.follow_moves else []
     found = extract(shop, since, clock, options, holders)
     nearby = version.read(DOCUMENTS, like=stored, near=found.addressed)
-    heads = document_heads(nearby).join(found.addressed, "_id")
-    removes_orders = options.mode == Mode.REPLACE and version.has(DOCUMENTS)
-    if removes_orders:
-        heads = stage(heads)
-    gone, heads = heads.where("NOT known").select("_id"), heads.drop("known")
-    strays = documents_with(nearby, gone)
-
     sent = _without_unchanged(found.shop, nearby) if options.skip_unchanged else found.shop
-    edit = upsert_documents(heads if removes_orders else nearby, sent, clock)
-    if removes_orders and gone.isEmpty():
-        strays = strays.limit(0)
-    elif removes_orders:
+    if options.mode == Mode.REPLACE and version.has(DOCUMENTS):
+        addressed, strays = _addressed_documents(nearby, found)
         # A deleted order also leaves a document whose customer is gone and so is never sent.
-        strays = stage(strays)
-        edit = edit.plus(pull_orders(strays, found.orders.where(newly_deleted(since))))
-
-    run = SyncRun(mark, found, edit.ids, heads, strays, before=stored, after=stored)
-    if version.has(DOCUMENTS) and edit.ids.isEmpty():
-        log.info("Nothing to send since %s", since)
+        pulled = without_orders(strays, found.orders.where(newly_deleted(since)))
+        edit = upsert_documents(addressed, sent, clock).plus(Edit(strays.select("_id"), pulled))
     else:
+        addressed = strays = nearby
+        edit = upsert_documents(nearby, sent, clock)
+
+    def publish() -> SyncRun:
+        if version.has(DOCUMENTS) and edit.ids.isEmpty():
+            log.info("Nothing to send since %s", since)
+            return SyncRun(mark, found.shop, edit.ids, stored, stored)
         with version.transaction() as tx:
             edit.write(tx)
-            run = replace(run, after=tx.read(DOCUMENTS))
+            run = SyncRun(mark, found.shop, edit.ids, stored, tx.read(DOCUMENTS))
             if record:
                 record(run, tx)
+        return run
+
+    def count() -> dict[str, int]:
+        counts = count_operations(found.customers, found.orders, addressed, strays, since).first()
+        return {**counts.asDict(), "shared_emails": count_shared_emails(stored, sent.customers)}
+
+    run, counts = side_by_side(store.spark, publish, count if options.report else dict)
     state.save(clock)
     log.info("Synced %s from %s to %s", store.path, since, clock)
+    if counts:
+        log_counts(counts)
     return run
 
 
@@ -196,7 +195,7 @@ def extract(
 
     recent = stage(shop.orders.where(order_attached(since)))
     customers = stage(affected_customers(shop.customers, recent, since, also))
-    orders = stage(carried_orders(customers, recent.where(~holds(newly_deleted(since))), since))
+    orders = carried_orders(customers, recent.where(~holds(newly_deleted(since))), since)
     sent = replace(shop, customers=with_deletions_at(customers, since, clock), orders=orders)
     return Increment(since, customers, recent.where(touched(since)), sent)
 
@@ -206,6 +205,15 @@ def _holders(stored: DataFrame, orders: DataFrame) -> DataFrame:
     return held.selectExpr("_id AS customer_id")
 
 
+def _addressed_documents(stored: DataFrame, found: Increment) -> tuple[DataFrame, DataFrame]:
+    """The addressed documents, read once, and the strays among them, which alone keep orders."""
+    known = found.customers.selectExpr("id AS _id")
+    flagged = flag_matches(documents_with(stored, found.addressed), known, "_known")
+    orders = F.when(~F.col("_known"), F.col("orders"))
+    addressed = stage(flagged.withColumn("orders", orders).drop("_known"))
+    return addressed, addressed.where("orders IS NOT NULL")
+
+
 def _without_unchanged(found: Shop, stored: DataFrame) -> Shop:
     addressed = documents_with(stored, found.customers.selectExpr("id AS _id"))
     actions = compare_content(source_checksums(found), stored_checksums(addressed))

@@ -10,8 +10,6 @@ from docmirror.defaults import MARK
 from docmirror.operators.changes import customer_changed, newly_deleted, touched
 from docmirror.operators.keyed import union_all
 from docmirror.operators.unnesting import held_orders
-from docmirror.plans.sync.engine import Increment, SyncRun
-from docmirror.session import side_by_side
 from docmirror.sources.collection import no_documents, read_documents
 from docmirror.sources.tables import read_tables
 
@@ -64,20 +62,18 @@ def count_operations(
     )
 
 
-def change_set_sizes(found: Increment) -> dict[str, int]:
+def change_set_sizes(customers: DataFrame, orders: DataFrame, mark: datetime) -> dict[str, int]:
     """Those counts of a run that do not depend on what its target holds."""
-    nothing = no_documents(found.customers.sparkSession)
-    counts = count_operations(found.customers, found.orders, nothing, nothing, found.since)
+    nothing = no_documents(customers.sparkSession)
+    counts = count_operations(customers, orders, nothing, nothing, mark)
     return counts.drop("upserted", "matched", "modified").first().asDict()
 
 
-def report_run(run: SyncRun) -> dict[str, int]:
-    """Log and return a run's counts, and how many emails now stand in several documents."""
-    found = run.found
-    counts = count_operations(found.customers, found.orders, run.heads, run.strays, found.since)
-    emails = run.after.where("email IS NOT NULL").groupBy("email").count().where("count > 1")
-    row, shared = side_by_side(counts.sparkSession, counts.first, emails.count)
-    return log_counts({**row.asDict(), "shared_emails": shared})
+def count_shared_emails(stored: DataFrame, sent_customers: DataFrame) -> int:
+    """How many emails stand in several documents once those of the sent customers are written."""
+    sent = sent_customers.selectExpr("id AS _id", "email")
+    emails = stored.select("_id", "email").join(sent, "_id", "left_anti").union(sent)
+    return emails.where("email IS NOT NULL").groupBy("email").count().where("count > 1").count()
 
 
 def log_counts(counts: dict[str, int]) -> dict[str, int]:

@@ -31,7 +31,7 @@ _OUTCOMES = ("matched", "upserted", "refused")
 
 
 def refused_customers(version: Version) -> DataFrame:
-    """The ``customer_id`` of each customer that the last run could not write, and the ``reason``."""
+    """Each ``customer_id`` that the last run could not write, and the ``reason``."""
     nobody = version.store.spark.sql("SELECT 0L AS customer_id, '' AS reason")
     return version.read(REFUSED, like=nobody)
 
@@ -50,7 +50,9 @@ def run_under_email_rule(shop: Shop, store: Store, state: StateFile, clock: date
     present = documents_with(stored, sent.selectExpr("id AS _id")).selectExpr("_id AS id")
     judged = flag_matches(lookup(sent, holders, "email", "left", spread="id"), present, "_stored")
     holder = F.expr("nullif(if(_low = id, _high, _low), id)")
-    outcome = first_label(refused=holder.isNotNull(), matched=F.col("_stored"), upserted=F.lit(True))
+    outcome = first_label(
+        refused=holder.isNotNull(), matched=F.col("_stored"), upserted=F.lit(True)
+    )
     reason = F.concat(F.lit("email held by document "), holder.cast("string"))
     judged = stage(judged.select("id", outcome.alias("outcome"), reason.alias("reason")))
 
@@ -90,7 +92,6 @@ def sync_after_refused_writes(
     """
     shop, store = read_shop(spark, data_dir), open_collection(spark, data_dir, target)
     state = open_state(store, mark=mark)
-    reports = (
-        run_under_email_rule(shop, store, state, clock + done * SYNC_INTERVAL) for done in range(runs)
-    )
+    clocks = (clock + done * SYNC_INTERVAL for done in range(runs))
+    reports = (run_under_email_rule(shop, store, state, now) for now in clocks)
     return union_all(rows.selectExpr(f"{run} AS run", "*") for run, rows in enumerate(reports, 1))

@@ -50,7 +50,7 @@ def fill_outbox(
     if options.skip_unchanged or options.follow_moves:
         raise ValueError("these options need a collection that Spark can read")
     found = extract(shop, mark - options.lookback, clock, options)
-    log_counts(change_set_sizes(found))
+    log_counts(change_set_sizes(found.customers, found.orders, found.since))
     documents = build_documents(_with_retries(found, shop, store), clock)
     statements = [document_server.upsert_statements(documents)]
     if options.mode == Mode.REPLACE:

@@ -17,7 +17,6 @@ from docmirror.operators.changes import flag_affected
 from docmirror.operators.keyed import flag_matches
 from docmirror.operators.unnesting import document_sizes, order_elements, present_orders
 from docmirror.plans.sync.engine import Mode, SyncOptions, SyncRun, run_full_load, run_sync
-from docmirror.plans.sync.metrics import report_run
 from docmirror.sources.collection import open_collection
 from docmirror.sources.state import open_state
 from docmirror.sources.store import Store
@@ -72,8 +71,8 @@ def sync_run(
     Logs the run's counts and returns the whole collection, one row per order element.
     """
     shop, store = read_shop(spark, data_dir), open_collection(spark, data_dir, target)
-    run = run_sync(shop, store, open_state(store, state, mark), clock, SyncOptions(Mode.REPLACE))
-    report_run(run)
+    options = SyncOptions(Mode.REPLACE, report=True)
+    run = run_sync(shop, store, open_state(store, state, mark), clock, options)
     fields = ("name", "email", "deleted_at", "synced_at", "support_note")
     return present_orders(run.after, *fields).select(
         F.col("_id").alias("customer_id"),
@@ -188,7 +187,7 @@ def sync_skip_unchanged(
     shop, store = read_shop(spark, data_dir), open_collection(spark, data_dir, target)
     options = SyncOptions(skip_unchanged=True)
     run = run_sync(shop, store, open_state(store, mark=mark), clock, options)
-    counts = run.found.shop.orders.groupBy(F.col("customer_id").alias("_id")).agg(
+    counts = run.found.orders.groupBy(F.col("customer_id").alias("_id")).agg(
         F.count("*").alias("order_count")
     )
     found = run.found.customers.selectExpr("id AS _id").join(counts, "_id", "left")

@@ -20,6 +20,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from docmirror.operators.keyed import union_all
 from docmirror.operators.staging import scratch_folder
 from docmirror.session import submit
 from docmirror.sources.files import SharedPath
@@ -49,8 +50,7 @@ class Version:
         With ``near``, partitions that hold none of its keys are left out.
         """
         if name in self._tables:
-            schema = StructType.fromJson(self._tables[name]["schema"])
-            return self.store.spark.read.schema(schema).parquet(*self.folders(name, near))
+            return self._scan(name, self.folders(name, near))
         if name in self.store.seeds:
             return self.store.seeds[name]
         if like is None:
@@ -59,10 +59,7 @@ class Version:
 
     def folders(self, name: str, near: DataFrame | None = None) -> list[str]:
         """The folders of a written table, or just those that may hold the keys of ``near``."""
-        partitions, partitioning = self._tables[name]["partitions"], self._partitioning(name)
-        wanted = partitioning.names_in(near) if partitioning and near is not None else partitions
-        folders = (folder for each in sorted(wanted) for folder in partitions.get(each, []))
-        return [f"{self.store.path}/{folder}" for folder in folders]
+        return self._paths(self._partitions(name, near))
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -76,6 +73,20 @@ class Version:
         stated = self._tables.get(name, {}).get("partitioning")
         return stated and Partitioning(**stated)
 
+    def _partitions(self, name: str, near: DataFrame | None) -> dict[str, list[str]]:
+        partitions = dict(sorted(self._tables[name]["partitions"].items()))
+        if near is None or len(partitions) < 2:
+            return partitions
+        wanted = self._partitioning(name).names_in(near)
+        return {partition: found for partition, found in partitions.items() if partition in wanted}
+
+    def _paths(self, partitions: dict[str, list[str]]) -> list[str]:
+        return [f"{self.store.path}/{each}" for found in partitions.values() for each in found]
+
+    def _scan(self, name: str, paths: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        return self.store.spark.read.schema(schema).parquet(*paths)
+
 
 class Transaction(Version):
     """The next version in the making. Its writes run side by side, and its reads see them."""
@@ -98,11 +109,11 @@ class Transaction(Version):
 
     def append(self, name: str, rows: DataFrame, key: str | None = None) -> None:
         """Add ``rows``; a new table is partitioned by the column ``key`` if there is one."""
-        stored = self.read(name, like=rows)
         if name in self._tables:
-            self._start_write(name, stored.limit(0).unionByName(rows, allowMissingColumns=True))
+            self._finish_write(name)
+            self._start_write(name, union_all([self._scan(name, []), rows]))
         else:
-            self.overwrite(name, stored.unionByName(rows, allowMissingColumns=True), key)
+            self.overwrite(name, union_all([self.read(name, like=rows), rows]), key)
 
     def replace(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
         """Remove all rows that match one of ``keys``, which hold no nulls, then add ``rows``.
@@ -112,18 +123,17 @@ class Transaction(Version):
 
         def merged(stored: DataFrame) -> DataFrame:
             kept = stored.join(keys, keys.columns, "left_anti").select(stored.columns)
-            return kept.unionByName(rows, allowMissingColumns=True)
+            return union_all([kept, rows])
 
         partitioning = self._partitioning(name)
         if partitioning is None or partitioning.key != keys.columns[0]:
             self.overwrite(name, merged(self.read(name, like=rows)), keys.columns[0])
             return
         self._finish_write(name)
-        table = self._tables[name]
-        touched = (table["partitions"].pop(each, []) for each in partitioning.names_in(keys))
-        paths = [f"{self.store.path}/{folder}" for folders in touched for folder in folders]
-        reader = self.store.spark.read.schema(StructType.fromJson(table["schema"]))
-        self._start_write(name, merged(reader.parquet(*paths)))
+        touched = self._partitions(name, keys)
+        for partition in touched:
+            del self._tables[name]["partitions"][partition]
+        self._start_write(name, merged(self._scan(name, self._paths(touched))))
 
     def remove(self, name: str, keys: DataFrame) -> None:
         """Remove all rows that match one of ``keys``."""

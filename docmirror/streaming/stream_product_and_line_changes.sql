@@ -17,7 +17,8 @@ WITH statements AS (
     FROM product_updates GROUP BY ALL
 ), line_effects AS (
     SELECT order_id, product_id, bool_or(verb = 'delete') AS removed,
-           arg_max(try_cast(regexp_extract(members ->> 'quantity', '^-?\d+$') AS int), seq) AS wanted
+           arg_max(try_cast(regexp_extract(members ->> 'quantity', '^-?\d+$') AS int), seq)
+               AS wanted
     FROM statements WHERE table_name = 'order_products' GROUP BY ALL
 )
 SELECT o.customer_id, order_id, product_id, coalesce(new_name, p.name) AS product_name,

@@ -190,8 +190,8 @@ def test_a_lasting_refusal_is_retried_whole_and_holds_up_nobody(spark, tmp_path,
         return {"n": len(updates), "writeConcernError": {"code": 64, "errmsg": "unsure"}}
 
     def send(number, reply):
-        clock = CLOCK + number * SYNC_INTERVAL
-        outbox = remote.fill_outbox(shop, store, state.load(clock), clock, SyncOptions(Mode.REPLACE))
+        clock, options = CLOCK + number * SYNC_INTERVAL, SyncOptions(Mode.REPLACE)
+        outbox = remote.fill_outbox(shop, store, state.load(clock), clock, options)
         remote.deliver(store, answering(reply), state, clock)
         assert state.load(clock) == clock
         updates = [one for row in outbox.collect() for one in json.loads(row.command)["updates"]]

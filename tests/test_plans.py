@@ -60,17 +60,21 @@ def test_a_full_load_shuffles_lines_twice_and_finished_documents_never(verbose,
         run_full_load(read_shop(verbose, sample_dir), store, open_state(store), CLOCK)
     (documents,) = written
     keys = re.findall(r"Arguments: hashpartitioning\(.*?(\w+)#", plan_of(documents))
-    assert sorted(keys) == ["_id", "id", "order_id"]
+    assert sorted(keys) == ["_id", "id", "id"]
     assert "description" not in "".join(details(documents, "ReadSchema"))
 
 
 @pytest.mark.parametrize("mode", list(Mode))
-def test_a_run_reads_each_table_only_a_few_times(verbose, odd_dir, mode):
+def test_a_run_reads_each_table_at_most_three_times(verbose, odd_dir, monkeypatch, mode):
+    def recording(action):
+        return lambda rows: steps.append(rows) or action(rows)
+
     shop, store = read_shop(verbose, odd_dir), open_collection(verbose, odd_dir, None)
-    with recorded_writes() as written:
-        run = run_sync(shop, store, open_state(store, mark=MARK), CLOCK, SyncOptions(mode))
-    counted = [run.found.customers, run.found.orders, run.heads, run.strays]
-    steps = written + counted if mode == Mode.REPLACE else written
+    for name in ("first", "count", "isEmpty"):
+        monkeypatch.setattr(type(shop.orders), name, recording(getattr(type(shop.orders), name)))
+    with recorded_writes() as steps:
+        options = SyncOptions(mode, report=mode == Mode.REPLACE)
+        run_sync(shop, store, open_state(store, mark=MARK), CLOCK, options)
     scans = "".join(location for rows in steps for location in details(rows, "Location"))
     assert scans.count("shop_customers") == scans.count("shop_order_products") == 1
     assert scans.count("shop_orders") == (1 if mode == Mode.REPLACE else 2)

@@ -138,7 +138,8 @@ def test_independent_quarrels_are_replayed_by_several_tasks(spark, tmp_path, mon
     handovers = [(key, email(key - 1)) for chain in chains for key in chain]
     too_late = [(chain[0], email(chain[-2])) for chain in chains]
     monkeypatch.setattr(email_claims, "_replay", watched)
-    replayed_claims(spark, tmp_path, {key: email(key) for key, _ in handovers}, handovers + too_late)
+    emails = {key: email(key) for key, _ in handovers}
+    replayed_claims(spark, tmp_path, emails, handovers + too_late)
     assert len(tasks) >= 4
 
 

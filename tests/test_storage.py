@@ -86,8 +86,8 @@ def test_replacing_rows_writes_only_the_ranges_of_their_keys(strained, tmp_path)
     with store.transaction() as tx:
         tx.replace("table", strained.range(41, 44), labelled(strained, 42, 44, "b"))
     assert labels(store.read("table")) == "a" * 41 + "bb" + "a" * 76
-    same = [old == new for old, new in zip(first.folders("table"), tx.folders("table"), strict=True)]
-    assert same == [True, False, True]
+    folders = zip(first.folders("table"), tx.folders("table"), strict=True)
+    assert [old == new for old, new in folders] == [True, False, True]
     assert labels(tx.read("table", near=strained.range(50, 51))) == "abb" + "a" * 36
 
 

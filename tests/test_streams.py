@@ -105,7 +105,11 @@ def test_a_growing_burst_counts_each_change_and_order_once(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [monitors.stream_status_transitions, monitors.stream_coalesce_writes, logs.stream_enrich_orders],
+    [
+        monitors.stream_status_transitions,
+        monitors.stream_coalesce_writes,
+        logs.stream_enrich_orders,
+    ],
 )
 def test_a_small_batch_opens_only_the_partitions_that_it_touches(strained, tmp_path, job):
     def deliver(steps):
