@@ -181,7 +181,7 @@ def extract(
     options: SyncOptions,
     also: Sequence[DataFrame] = (),
 ) -> Increment:
-    """The customers that a run sends and the orders that they carry, each staged when read.
+    """The customers that a run sends and the orders that they carry, from staged reads.
 
     Every ``customer_id`` in the tables ``also`` is sent too. In replace mode the deletion
     marks and order removals are already folded in, so that a document is written once,

@@ -14,7 +14,8 @@ from docmirror.defaults import CLOCK, MARK
 from docmirror.functions.elements import length
 from docmirror.functions.values import first_label, or_zero
 from docmirror.operators.changes import flag_affected
-from docmirror.operators.keyed import flag_matches
+from docmirror.operators.keyed import flag_matches, union_all
+from docmirror.operators.nesting import build_documents
 from docmirror.operators.unnesting import document_sizes, order_elements, present_orders
 from docmirror.plans.sync.engine import Mode, SyncOptions, SyncRun, run_full_load, run_sync
 from docmirror.sources.collection import open_collection
@@ -207,8 +208,10 @@ def sync_order_fields(
     Returns every order element of the collection with all its fields and its ``line_count``.
     """
     run = run_sync(shop, store, open_state(store, mark=mark), clock)
+    # A run with nothing to send leaves the collection as narrow as it was.
+    widened = union_all([run.after, build_documents(run.found, clock).limit(0)])
     element = F.col("element")
-    elements = order_elements(run.after).where(element.isNotNull())
+    elements = order_elements(widened).where(element.isNotNull())
     described = elements.select(
         F.col("_id").alias("customer_id"),
         "order_id",
