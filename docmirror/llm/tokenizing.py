@@ -7,13 +7,14 @@ only once and assembles whole texts by array lookups.
 """
 
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
@@ -33,9 +34,10 @@ from docmirror.llm.corpus import whole_text
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # A tokenizer's texts are cut only if it encodes this one alike whole and in parts.
-PROBE = "It's one of the  best,\n\nworst... (e.g. 12.5%) naïve  \tcases! Of\n the 文字 ▁ end. "
+PROBE = "It's one of the  best,\n\nworst... (e.g. 12.5%) naïve  \tcafé! Of\n the\n文字 ▁ end.\nSo "
 
 _REMEMBERED_BYTES = 1 << 24
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # The last two bytes of each non-ASCII space, and of the sign that SentencePiece uses for one.
 _SPACE_ENDINGS = [
     int.from_bytes(character.encode()[-2:])
@@ -85,11 +87,22 @@ def space_boundaries(data: np.ndarray, spaces: bytes = b" \n") -> np.ndarray:
     return np.delete(found, after_wide[np.isin(endings, _SPACE_ENDINGS)])
 
 
-def _punctuation_boundaries(data: np.ndarray) -> np.ndarray:
-    """The positions where a mark from ``!`` to ``/``, but no apostrophe, follows a-z or A-Z."""
-    before, mark = data[:-1] | 0x20, data[1:]
-    is_mark = (mark >= ord("!")) & (mark <= ord("/")) & (mark != ord("'"))
-    return np.flatnonzero(is_mark & (before >= ord("a")) & (before <= ord("z"))) + 1
+def _word_boundaries(data: np.ndarray) -> list[np.ndarray]:
+    """The positions before a space, after a lone line break, and between a letter and a mark.
+
+    A mark is any of ``!`` to ``/`` but the apostrophe; a letter is ASCII or from ``ß`` to ``ö``.
+    """
+    spaces = space_boundaries(data)
+    breaks = spaces[(data[spaces] == ord("\n")) & (spaces + 1 < len(data))] + 1
+    marks = np.flatnonzero(data[1:] - np.uint8(ord("!")) <= ord("/") - ord("!")) + 1
+    marks = marks[data[marks] != ord("'")]
+    before = data[marks - 1]
+    is_accented = (data[marks - 2] == 0xC3) & (before >= 0x9F) & (before <= 0xB6)
+    return [
+        spaces,
+        breaks[_IS_ASCII_LETTER[data[breaks]] | (data[breaks] == 0xC3)],
+        marks[_IS_ASCII_LETTER[before] | is_accented],
+    ]
 
 
 class Encoder:
@@ -98,8 +111,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, dtype: str = "<u4"):
         self._tokenizer, self._dtype = vocabulary.tokenizer(), dtype
         self._spelling = self._learn_spelling()
-        letters = re.escape("".join(map(chr, self._spelling)).strip())
-        self._is_plain = re.compile(f" ?[a{letters}]+").fullmatch
+        self._plain_word = f"^ ?[a{''.join(map(chr, self._spelling)).strip()}]+$"
         self._forget()
         added = self._tokenizer.get_added_tokens_decoder().values()
         probe = " a ".join([PROBE, *(token.content for token in added), ""])
@@ -118,17 +130,16 @@ class Encoder:
         data, offsets = flatten(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
-        if self.cuts_safely:
-            is_cut[space_boundaries(data)] = is_cut[_punctuation_boundaries(data)] = True
+        for boundaries in _word_boundaries(data) if self.cuts_safely else []:
+            is_cut[boundaries] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_column(data, cuts)
 
         ids, counts = [self._ids[:0]], np.empty(len(words), np.int64)
-        for part in even_slices(np.diff(cuts), 4 * BATCH_BYTES):
+        for part in even_slices(np.diff(cuts), 8 * BATCH_BYTES):
             known = self._look_up(words[part])
-            starts = self._offsets[known]
-            counts[part] = self._offsets[known + 1] - starts
-            ids.append(self._ids[ranges(starts, counts[part])])
+            starts, counts[part] = self._spans.take(known, axis=0).T
+            ids.append(self._ids.take(ranges(starts, counts[part])))
         return np.concatenate(ids), offsets_of(counts)[np.searchsorted(cuts, offsets)]
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
@@ -137,21 +148,29 @@ class Encoder:
             self._forget()
         remembered = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = coded.dictionary[remembered:].cast(pa.string()).to_numpy(zero_copy_only=False)
-
-        ids, ends = [], []
-        merge, spelling = self._tokenizer.model.tokenize, self._spelling
-        for word in new:
-            if self.cuts_safely and self._is_plain(word):
-                ids += [token.id for token in merge(word.translate(spelling))]
-            else:
-                ids += self.encode_whole([word])[0]
-            ends.append(len(ids))
+        self._remember(coded.dictionary[remembered:].cast(pa.string()))
         self._words = coded.dictionary
-        self._offsets = np.append(self._offsets, len(self._ids) + np.array(ends, np.int64))
-        self._ids = np.append(self._ids, np.array(ids, self._dtype))
         return coded.indices.to_numpy()[remembered:]
 
+    def _remember(self, words: pa.Array) -> None:
+        """Store the ids of new words, and for each where they start and how many they are."""
+        is_plain = pc.and_(pc.match_substring_regex(words, self._plain_word), self.cuts_safely)
+        plain, others = (words.filter(kind).to_pandas() for kind in (is_plain, pc.invert(is_plain)))
+        spelled = "\n".join([*plain, ""]).translate(self._spelling)
+        ids, ends, id_of = [], [0], attrgetter("id")
+        for tokens in map(self._tokenizer.model.tokenize, spelled.split("\n")[:-1]):
+            ids += map(id_of, tokens)
+            ends.append(len(ids))
+        for word in others:
+            ids += self.encode_whole([word])[0]
+            ends.append(len(ids))
+
+        spans = np.empty((len(words), 2), np.int32)
+        plain_first = pc.array_sort_indices(is_plain, order="descending").to_numpy()
+        spans[plain_first] = np.column_stack([np.add(ends[:-1], len(self._ids)), np.diff(ends)])
+        self._spans = np.concatenate([self._spans, spans])
+        self._ids = np.append(self._ids, np.array(ids, self._dtype))
+
     def _learn_spelling(self) -> dict[int, str]:
         """What the tokenizer hands its model for a leading space and for each Latin letter.
 
@@ -169,7 +188,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
-        self._ids, self._offsets = np.empty(0, self._dtype), np.zeros(1, np.int64)
+        self._ids, self._spans = np.empty(0, self._dtype), np.empty((0, 2), np.int32)
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, end_id: int, dtype: str = "<u4") -> DataFrame:
@@ -182,7 +201,7 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, end_id: int, dtype: str =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, part, done = Encoder(vocabulary, dtype), TaskContext.get().partitionId(), 0
-        for batch in by_bytes(batches, "text", 2 * BATCH_BYTES):
+        for batch in by_bytes(batches, "text", 4 * BATCH_BYTES):
             ids, offsets = encoder.encode(batch["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             yield pa.record_batch(
