@@ -24,12 +24,19 @@ _MARGIN = 6 * 1.04 / sqrt(2**_SKETCH_BITS)
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = MIN_SITES, site: Column | str = "source"
+    docs: DataFrame,
+    min_sites: int = MIN_SITES,
+    site: Column | str = "source",
+    *,
+    spare_originals: bool = False,
 ) -> DataFrame:
     """``docs`` without the lines that occur on at least ``min_sites`` sites.
 
     Lines end at ``\\n`` and are compared without outer white space; blank lines always stay.
     A line goes from every document, so a text copied whole to that many sites becomes empty.
+    With ``spare_originals``, a text that would become empty but stands whole on several sites is
+    taken for a syndicated article, and its copy with the smallest ``doc_id`` stays as it is.
+
     Every row is returned, with a new ``text`` and ``n_chars`` and with ``n_lines_removed``;
     other columns are kept, except one of that name. A null text stays null, a null site is one
     site, repeated rows add no spread, and an empty table gives an empty result.
@@ -37,9 +44,16 @@ def remove_boilerplate(
     lines = stage(hashed_lines(docs, site))
     spread = cross_site_lines(lines, min_sites).select("line")
     found = lookup(lines, spread, "line", "left_semi", spread="key")
-    removals = found.groupBy("key").agg(F.collect_set("place").alias("places"))
-
-    marked = boxed(docs, row_key("text")).join(removals, "key", "left")
+    removals = found.groupBy("key", "n_lines").agg(
+        F.collect_set("place").alias("places"),
+        F.min("site").alias("first_site"),
+        F.max("site").alias("last_site"),
+    )
+    if spare_originals:
+        removals = stage(removals)
+        removals = removals.join(_originals(removals), "key", "left_anti")
+
+    marked = boxed(docs, row_key("text")).join(removals.select("key", "places"), "key", "left")
     places, text = F.col("places"), F.col("row.text")
 
     def remaining(lines: Column) -> Column:
@@ -52,12 +66,17 @@ def remove_boilerplate(
 
 
 def hashed_lines(docs: DataFrame, site: Column | str = "source") -> DataFrame:
-    """For each line that is not blank: its document's ``key``, its ``place``, and two hashes."""
+    """For each line that is not blank: its ``place``, and the hashes ``line`` and ``site``.
+
+    ``key`` names its document, which has ``n_lines`` such lines.
+    """
     keyed = docs.select(row_key("text"), F.xxhash64(site).alias("site"), "text")
     # The hashes are taken before the lines become rows, so no row carries a text.
     hashes = F.transform(F.split("text", "\n"), lambda line: let(_trimmed(line), _line_hash))
-    lines = keyed.select("key", "site", F.posexplode(hashes).alias("place", "line"))
-    return lines.where("line IS NOT NULL")
+    hashed = keyed.select("key", "site", hashes.alias("hashes"))
+    counted = hashed.withColumn("n_lines", F.size(F.array_compact("hashes")))
+    lines = counted.select("key", "site", "n_lines", F.posexplode_outer("hashes"))
+    return lines.withColumnsRenamed({"pos": "place", "col": "line"}).where("line IS NOT NULL")
 
 
 def cross_site_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -75,6 +94,16 @@ def cross_site_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return stage(confirmed.unionByName(certain))
 
 
+def _originals(removals: DataFrame) -> DataFrame:
+    """The ``key`` of the first copy of each text that is on several sites and loses all lines."""
+    emptied = removals.where(F.size("places") == F.col("n_lines"))
+    texts = emptied.groupBy("key.content").agg(
+        F.min("key.doc_id").alias("doc_id"),
+        (F.min("first_site") < F.max("last_site")).alias("syndicated"),
+    )
+    return texts.where("syndicated").select(F.struct("doc_id", "content").alias("key"))
+
+
 def _trimmed(line: Column) -> Column:
     return F.trim(line, F.lit(" \t\v\f\r"))
 

@@ -1,12 +1,13 @@
 """Lines go by the number of sites that have them, exactly at the threshold."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from docmirror.catalog import result_sql
-from docmirror.llm.line_dedup import cross_site_lines, remove_boilerplate
+from docmirror.llm.line_dedup import cross_site_lines, hashed_lines, remove_boilerplate
 from docmirror.llm.queries import texts_without_boilerplate
 from tests.llm.corpora import documents, odd_rows, run_corpus_sql
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, plan_of, rows_of
 
 
 def test_a_line_goes_by_its_spread_and_not_by_its_count(any_session):
@@ -27,6 +28,20 @@ def test_a_line_goes_by_its_spread_and_not_by_its_count(any_session):
     ]
 
 
+def test_the_first_copy_of_a_syndicated_article_can_be_spared(any_session):
+    article = "Headline\n\nThe story"
+    rows = [
+        *(dict(doc_id=key, source=f"s{key}", text=article) for key in (None, 3, 2, 4)),
+        *(dict(doc_id=key, source=f"s{key}", text="Menu\nOwn words") for key in (5, 6)),
+        *(dict(doc_id=key, source="s7", text="Menu") for key in (7, 8)),
+        dict(doc_id=9, source=None, text=None),
+    ]
+    cleaned = remove_boilerplate(documents(any_session, rows), min_sites=3, spare_originals=True)
+    emptied = dict.fromkeys((None, 3, 4, 7, 8), "")
+    expected = emptied | {2: article, 5: "Own words", 6: "Own words", 9: None}
+    assert dict(cleaned["doc_id", "text"].collect()) == expected
+
+
 def test_odd_rows_lose_a_shared_line_and_nothing_else(spark):
     rows = [dict(row, text=row["text"] and f"Menu\n{row['text']}") for row in odd_rows()]
     cleaned = remove_boilerplate(documents(spark, rows), min_sites=4).drop("n_lines_removed")
@@ -35,8 +50,13 @@ def test_odd_rows_lose_a_shared_line_and_nothing_else(spark):
     assert_same_rows(rows_of(cleaned), rows_of(expected))
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert remove_boilerplate(documents(spark)).collect() == []
+@pytest.mark.parametrize("spare_originals", [False, True])
+def test_an_empty_table_stays_empty(spark, spare_originals):
+    assert remove_boilerplate(documents(spark), spare_originals=spare_originals).collect() == []
+
+
+def test_each_text_is_split_into_lines_once(spark):
+    assert plan_of(hashed_lines(documents(spark, odd_rows()))).count("split(") == 1
 
 
 def test_only_lines_near_the_threshold_are_counted_exactly_and_none_is_misjudged(spark):
