@@ -25,8 +25,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that had no others."""
-    cleaned = remove_boilerplate(docs.select(*DOCUMENT_COLUMNS))
+    """Remove the lines that many sources share, and the documents that had no others.
+
+    Of an article that was copied whole to that many sources, the first copy stays.
+    """
+    cleaned = remove_boilerplate(docs.select(*DOCUMENT_COLUMNS), spare_originals=True)
     survives = (F.col("n_lines_removed") == 0) | F.col("text").rlike(WORD)
     return cleaned.where(survives).select(*DOCUMENT_COLUMNS)
 
