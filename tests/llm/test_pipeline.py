@@ -53,6 +53,14 @@ def test_planted_flaws_go_in_their_stages_and_the_rest_is_packed(spark, tmp_path
     assert not any(unpacked.values())
 
 
+def test_one_copy_of_an_article_on_every_source_survives_both_dedup_stages(spark):
+    article = f"{prose(1, 60)}\n{prose(2, 60)}"
+    docs = documents(spark, [dict(doc_id=key, text=article, source=f"s{key}") for key in range(12)])
+    for apply in (corpus_pipeline.dedup_lines, corpus_pipeline.dedup_documents):
+        docs = apply(spark, docs, "")
+    assert docs["doc_id", "text"].collect() == [(0, article)]
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     assert run_on(spark, [], tmp_path) == []
 
