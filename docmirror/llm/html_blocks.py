@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 
 # Elements that start and end a block of text.
@@ -22,14 +23,20 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta source tra
 _SELF_ENDING_TAGS = frozenset("a dd dt li td th tr".split())
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer header masthead menu "
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert alertdialog banner breadcrumb breadcrumbs comment commentlist comments complementary "
+    "consent contentinfo cookie cookies dialog disqus footer gdpr header mainnav masthead menu "
     "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sidebar social sponsor sponsored subscribe widget".split()
+    "share sidebar sidenav signup social sponsor sponsored subnav subscribe topbar topnav "
+    "widget".split()
 )
+# First words of names that tell an element's topic or state, such as "tag-social" or "has-ads".
+_QUALIFIER_WORDS = frozenset("category has no tag with without".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Generated parts of names, such as "3ad5", spell words only by chance.
+_GENERATED_PART = re.compile(r"[0-9][A-Za-z]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -100,6 +107,7 @@ class _BlockParser(HTMLParser):
 
         attrs = dict(attrs)
         is_silent = outer.is_silent or tag in _SILENT_TAGS or _is_hidden(tag, attrs)
+        is_silent = is_silent or (not is_block and _is_inline_advert(tag, attrs))
         element = self._add_element(tag, attrs) if is_block and not is_silent else outer.element
         is_link = outer.is_link or (tag == "a" and "href" in attrs)
         self._open.append(_OpenTag(tag, element, is_silent, is_link))
@@ -133,8 +141,7 @@ class _BlockParser(HTMLParser):
         return self._open[-1].is_silent and any(self._open_counts[tag] for tag in _SILENT_TAGS)
 
     def _add_element(self, tag: str, attrs: dict) -> Element:
-        names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")) if attrs else ""
-        is_named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+        is_named = _is_named(attrs, _FURNITURE_WORDS)
         is_article = tag in ("article", "main") or attrs.get("role") in ("article", "main")
         is_furniture = tag in _FURNITURE_TAGS or (is_named and tag not in ("body", "main", "h1"))
         here = len(self.blocks)
@@ -150,6 +157,28 @@ class _BlockParser(HTMLParser):
         self._parts, self._link_chars = [], 0
 
 
+def _is_named(attrs: dict, words: frozenset[str]) -> bool:
+    """Whether one of ``words`` is in the element's class, id or role."""
+    names = filter(None, map(attrs.get, ("class", "id", "role")))
+    return any(not words.isdisjoint(_telling_words(each)) for each in names)
+
+
+@lru_cache(maxsize=1024)
+def _telling_words(names: str) -> frozenset[str]:
+    """The words of ``names`` that may say what an element is."""
+    found = set()
+    for name in names.split():
+        parts = (part for part in re.split("[-_]", name) if not _GENERATED_PART.search(part))
+        words = [word.lower() for part in parts for word in _NAME_WORD.findall(part)]
+        if _QUALIFIER_WORDS.isdisjoint(words[:1]):
+            found.update(words)
+    return frozenset(found)
+
+
+def _is_inline_advert(tag: str, attrs: dict) -> bool:
+    return bool(attrs) and tag not in ("html", "head") and _is_named(attrs, _ADVERT_WORDS)
+
+
 def _is_hidden(tag: str, attrs: dict) -> bool:
     if not attrs or tag in ("html", "body"):
         return False

@@ -9,6 +9,7 @@ Where the markup names parts of the page, that narrows the search first: menus,
 adverts, comments and the like are set aside, and so is everything around the article.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -37,6 +38,13 @@ _PUNCTUATION = ".,;:!?\"'()«»„“”¿¡"
 _FRAME_TAGS = ("article", "div", "form", "section")
 # A part of the page is taken for the article only if it has this share of the unlinked text.
 _ARTICLE_SHARE = 1 / 3
+_SUBHEADING_TAGS = ("h2", "h3", "h4", "h5", "h6")
+# Headings that open reader comments, in the languages of the stop words.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |readers?'? |user |leser)?(comments?|kommentare?|commentaires?|comentarios?)"
+    r"( \(\d+\))?:?|\d+ (repl(y|ies)|responses?)|(add|leave|post) a (comment|reply)",
+    re.IGNORECASE,
+)
 
 
 @dataclass(frozen=True)
@@ -142,7 +150,7 @@ def _belongs(blocks: list[Block], place: int, neighbour: int) -> bool:
 
 def _narrow_by_markup(blocks: list[Block], elements: list[Element]) -> tuple[list[int], bool]:
     """The blocks that the markup does not rule out, and whether they are a marked article."""
-    places = _without_furniture(blocks, elements)
+    places = _without_comments(blocks, _without_furniture(blocks, elements))
     unlinked = [0.0] * len(blocks)
     for place in places:
         unlinked[place] = len(blocks[place].text) * (1 - blocks[place].link_density)
@@ -185,6 +193,26 @@ def _without_furniture(blocks: list[Block], elements: list[Element]) -> list[int
     return [place for place, block in enumerate(blocks) if stays(block.element)]
 
 
+def _without_comments(blocks: list[Block], places: list[int]) -> list[int]:
+    """The ``places`` without a heading such as "3 comments" and the rest of its container.
+
+    If another heading of at least its rank follows there, it is a section of the article.
+    """
+    kept, next_heading = [], dict.fromkeys(_SUBHEADING_TAGS, len(blocks))
+    for place in reversed(places):
+        kept.append(place)
+        tag, container = blocks[place].element.tag, blocks[place].element.parent
+        if tag not in next_heading:
+            continue
+        section_end = min(later for rank, later in next_heading.items() if rank <= tag)
+        if container.holds(section_end) or not _COMMENTS_HEADING.fullmatch(blocks[place].text):
+            next_heading[tag] = place
+            continue
+        while kept and container.holds(kept[-1]):
+            kept.pop()
+    return kept[::-1]
+
+
 def _ancestors(element: Element | None) -> Iterator[Element]:
     while element and (element := element.parent):
         yield element

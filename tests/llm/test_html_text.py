@@ -53,6 +53,27 @@ PAGES = {
         f"<main><article><h1>Rain</h1><p>Wet.</article><article><p>{PROSE}</article></main>",
         "Rain Wet.",
     ),
+    "comments that only a heading marks go": (
+        f"<article><h1>Rain</h1><p>{PROSE}<h2>2 Comments</h2><h3>Sam</h3><p>{PROSE}</article>",
+        f"Rain {PROSE}",
+    ),
+    "comments that outweigh an unmarked article go": (
+        f"<div><h1>Rain</h1><p>Wet.</div><div><h3>Kommentare (9)</h3>{f'<p>{PROSE}' * 9}</div>",
+        "Rain Wet.",
+    ),
+    "a section of the article about comments stays": (
+        f"<article><h1>C</h1><h2>Comments</h2><p>{PROSE}<h2>Loops</h2><p>{PROSE}</article>",
+        f"C Comments {PROSE} Loops {PROSE}",
+    ),
+    "topics and generated names mark no furniture": (
+        f"""<article class="post tag-social"><h1>Rain</h1><p id="3ad5">Wet.<p class="css-1ad">Cold.
+            </article><ol class="commentlist"><li>{PROSE}</ol><div id="sidebar2">{PROSE}</div>""",
+        "Rain Wet. Cold.",
+    ),
+    "an advert inside a paragraph goes": (
+        '<main><p>Wet <span class="ad">Buy</span> and <span class="comment">cold</span>.</main>',
+        "Wet and cold.",
+    ),
     "a teaser is not the article": (f"<p>{PROSE}</p>{LINKS}<article>Next</article>", PROSE),
     "a frame around the whole page is no furniture": (
         f'<form><div class="has-sidebar"><h1>Rain</h1><p>{PROSE}</p></div></form>',
