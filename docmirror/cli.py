@@ -123,6 +123,9 @@ def build_parser() -> argparse.ArgumentParser:
     extract.add_argument("--mark", type=local_time, required=True, help="read changes after this")
     extract.add_argument("--output", required=True, help="new folder for the rows")
 
+    superseded = command("superseded", _superseded)
+    superseded.add_argument("--target", required=True, help="folder that jobs have written to")
+
     for name, job in catalog.jobs().items():
         sub = command(name, partial(_run_job, job), inspect.getdoc(job))
         sub.add_argument("--source", required=True, help="folder of the input tables")
@@ -212,6 +215,12 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     changed_rows(spark, database, args.mark).write.parquet(args.output)
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a target that can go once no reader of an older version is left."""
+    for folder in Store(spark, args.target).version().superseded_folders():
+        print(folder)
+
+
 def _run_job(job: catalog.Job, spark: SparkSession, args: argparse.Namespace) -> None:
     options = {option.name: getattr(args, option.name) for option in catalog.options_of(job)}
     report = job(spark, args.source, **options)

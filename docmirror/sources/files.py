@@ -30,6 +30,11 @@ class SharedPath:
         """The names of the files and folders in this folder."""
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders in this one; none if it does not exist."""
+        found = self._fs.listStatus(self._path) if self.exists() else []
+        return [status.getPath().getName() for status in found if status.isDirectory()]
+
     def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:

@@ -6,10 +6,11 @@ their rows: any Parquet reader can open them. Readers see a whole version, a fai
 nothing, and a job may overwrite the very table that it reads.
 
 Replacing rows by key writes only the partitions of those keys anew. One job at a time may
-write, and folders that the pointer no longer names are left for their owner to remove.
+write. Folders that the pointer no longer names stay, and are listed for their owner to remove.
 """
 
 import json
+import re
 from collections.abc import Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -27,6 +28,7 @@ from docmirror.sources.files import SharedPath
 from docmirror.sources.partitioning import Partitioning
 
 _PARTITION = "_partition"
+_WRITTEN_FOLDER = re.compile(r"/v(?P<version>\d+)-[0-9a-f]{32}$")
 
 
 class Version:
@@ -61,6 +63,22 @@ class Version:
         """The folders of a written table, or just those that may hold the keys of ``near``."""
         return self._paths(self._partitions(name, near))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither this version nor any later one can need.
+
+        A folder's name starts with the version that it was written for, so the folders of a job
+        that is still running are never among them.
+        """
+        needed = {folder for name in self._tables for folder in self.folders(name)}
+        partly_needed = {folder.rpartition("/")[0] for folder in needed}
+        superseded = []
+        for table in self._subfolders(f"{self.store.path}/data"):
+            for folder in self._subfolders(table):
+                written = _WRITTEN_FOLDER.search(folder)
+                if written and int(written["version"]) <= self.number:
+                    superseded += self._subfolders(folder) if folder in partly_needed else [folder]
+        return sorted(set(superseded) - needed)
+
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Commit all writes of the block together on top of this version, or none if it fails."""
@@ -83,6 +101,9 @@ class Version:
     def _paths(self, partitions: dict[str, list[str]]) -> list[str]:
         return [f"{self.store.path}/{each}" for found in partitions.values() for each in found]
 
+    def _subfolders(self, path: str) -> list[str]:
+        return [f"{path}/{name}" for name in SharedPath(self.store.spark, path).subfolders()]
+
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         return self.store.spark.read.schema(schema).parquet(*paths)
@@ -151,7 +172,8 @@ class Transaction(Version):
 
     def _start_write(self, name: str, rows: DataFrame) -> None:
         table, partitioning = self._tables[name], self._partitioning(name)
-        table["schema"], folder = rows.schema.jsonValue(), f"data/{name}/{uuid4().hex}"
+        table["schema"] = rows.schema.jsonValue()
+        folder = f"data/{name}/v{self.number + 1}-{uuid4().hex}"
 
         def write() -> None:
             for partition, made in self.store.write_folder(folder, rows, partitioning).items():

@@ -52,6 +52,15 @@ def test_a_full_load_and_a_sync_leave_nothing_to_reconcile(spark, run, odd_dir,
         assert spark.read.parquet(f"{tmp_path}/{check}").isEmpty()
 
 
+def test_superseded_folders_are_printed_one_per_line(spark, run, tmp_path, capsys):
+    store = Store(spark, str(tmp_path))
+    store.save("numbers", spark.range(1))
+    replaced = store.version().folders("numbers")
+    store.save("numbers", spark.range(2))
+    run(f"superseded --target {tmp_path}")
+    assert capsys.readouterr().out.splitlines() == replaced
+
+
 @pytest.mark.usefixtures("own_signal_handlers")
 def test_the_daemon_finishes_its_run_when_asked_to_stop(spark, run, odd_dir, tmp_path, monkeypatch):
     follow_feeds = cli.follow_feeds

@@ -34,6 +34,25 @@ def labels(rows):
     return "".join(label for _, label in sorted(rows.select("id", "label").collect()))
 
 
+def test_exactly_the_folders_that_no_version_from_now_on_needs_are_superseded(strained, tmp_path):
+    store = Store(strained, str(tmp_path))
+    assert store.version().superseded_folders() == []
+    with store.transaction() as first:
+        first.overwrite("ranged", labelled(strained, 0, 80, "a"), key="id")
+        first.overwrite("plain", labelled(strained, 0, 2, "a"))
+    changed = labelled(strained, 0, 2, "b")
+    with store.transaction() as tx:
+        tx.replace("ranged", changed.select("id"), changed)
+        tx.overwrite("plain", changed)
+        assert labels(tx.read("plain")) == "bb"
+        assert store.version().superseded_folders() == []
+    (tmp_path / "data" / "plain" / "notes").mkdir()
+
+    replaced_range, _ = first.folders("ranged")
+    assert store.version().superseded_folders() == [*first.folders("plain"), replaced_range]
+    assert labels(first.read("ranged")) == "a" * 80
+
+
 def test_a_failed_write_shows_in_none_of_the_tables(spark, store):
     store.save("first", labelled(spark, 0, 2, "a"))
     with pytest.raises(Exception, match="disk full"), store.transaction() as tx:
