@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages of ``docmirror.llm``.
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``. Every stage reads texts whole, however
+long, ignores any further columns, whatever their names, and turns an empty table into one.
 """
 
 import argparse
@@ -20,14 +21,20 @@ from docmirror.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, too short, repetitive or odd for their language and source."""
+    """Drop documents that are null, too short, repetitive or odd for their language and source.
+
+    A null ``lang`` or ``source`` is a value of its own, and a null ``doc_id`` or ``n_chars``
+    makes no difference. A value on a threshold passes, and repeated rows stay or go together.
+    """
     return keep_good_documents(docs.select(*DOCUMENT_COLUMNS))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and the documents that had no others.
 
-    Of an article that was copied whole to that many sources, the first copy stays.
+    Of an article that was copied whole to that many sources, the first copy stays. Null and empty
+    texts pass unchanged, a null ``source`` is one source, and repeated rows stay repeated without
+    adding to a line's spread. ``n_chars`` is counted anew.
     """
     cleaned = remove_boilerplate(docs.select(*DOCUMENT_COLUMNS), spare_originals=True)
     survives = (F.col("n_lines_removed") == 0) | F.col("text").rlike(WORD)
@@ -35,17 +42,29 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact or near copies, once."""
+    """Keep the document with the smallest id of each group of exact or near copies, once.
+
+    Null and blank texts are copies of nothing, so they stay. Repeated rows become one, and a null
+    ``doc_id`` stays only if its group has no other. Only ``doc_id`` and ``text`` decide.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share; empty ones are left out."""
+    """Repeat or leave out documents until each source has its share; empty ones are left out.
+
+    A null text is empty, a null ``source`` is the last source, and rows with a repeated or null
+    ``doc_id`` are separate documents. A document at the end of a quota is cut between two words.
+    """
     return mixed_documents(docs.select(*DOCUMENT_COLUMNS), RECIPE).select(*DOCUMENT_COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the ids of every row, repeats included, into the pieces of full sequences."""
+    """Cut the ids of every row, repeats included, into the pieces of full sequences.
+
+    A null or empty text gives just the end id, a long one spans several sequences, and a null
+    ``doc_id`` is carried to its pieces.
+    """
     return pack_documents(docs)
 
 
