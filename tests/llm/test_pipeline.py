@@ -4,9 +4,10 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from docmirror.llm.corpus import DOCUMENT_COLUMNS
+from docmirror.llm.corpus import DOCUMENT_COLUMNS, DOCUMENTS
 from docmirror.llm.fingerprints import add_fingerprints
 from docmirror.llm.line_dedup import remove_boilerplate
 from docmirror.llm.quality import keep_good_documents
@@ -61,6 +62,51 @@ def test_one_copy_of_an_article_on_every_source_survives_both_dedup_stages(spark
     assert docs["doc_id", "text"].collect() == [(0, article)]
 
 
+@pytest.fixture(scope="module")
+def untidy(spark):
+    """Nulls, an empty text, a repeated row and its copy, beside columns named like working ones."""
+    rows = [
+        (1, None, "en", "a", None),
+        (2, "", "en", "a", 0),
+        *[(3, prose(1, 120), "en", "a", None)] * 2,
+        (4, prose(1, 120), "en", "a", None),
+        (None, prose(2, 120), None, None, None),
+    ]
+    clashing = "row key line site size draw node component shard start length ids kept".split()
+    return spark.createDataFrame(rows, DOCUMENTS).withColumns(dict.fromkeys(clashing, F.lit("x")))
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_rules", [3, 3, 4, None]),
+        ("line_dedup", [1, 2, 3, 3, 4, None]),
+        ("near_dedup", [1, 2, 3, None]),
+    ],
+)
+def test_a_filter_by_itself_decides_on_untidy_rows(spark, untidy, name, kept):
+    result = dict(corpus_pipeline.STAGES)[name](spark, untidy, "")
+    texts = dict(untidy["doc_id", "text"].collect())
+    assert tuple(result.columns) == DOCUMENT_COLUMNS
+    assert Counter(result["doc_id", "text"].collect()) == Counter((key, texts[key]) for key in kept)
+
+
+def test_mixing_by_itself_takes_every_untidy_row_that_has_words(spark, untidy):
+    mixed = rows_of(corpus_pipeline.mix(spark, untidy, ""))
+    assert tuple(mixed[0]) == DOCUMENT_COLUMNS
+    assert {row["doc_id"] for row in mixed} == {3, 4, None}
+    assert sum(len(words_of(row["text"])) for row in mixed) == 1.5 * 4 * 120
+
+
+def test_packing_by_itself_ends_every_untidy_row(spark, untidy):
+    packed, expected = Counter(), Counter()
+    for piece in rows_of(corpus_pipeline.pack(spark, untidy, "")):
+        packed[piece["doc_id"]] += piece["length"]
+    for key, text in untidy["doc_id", "text"].collect():
+        expected[key] += len(library_ids(WORD_BPE, text or "")) + 1
+    assert packed == expected
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     assert run_on(spark, [], tmp_path) == []
 
