@@ -5,11 +5,13 @@ See Putze, Sanders and Singler, "Cache-, Hash- and Space-Efficient Bloom Filters
 """
 
 from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docmirror.sources.store import Store
+if TYPE_CHECKING:
+    from docmirror.sources.store import Store
 
 _WORDS = tuple(f"word_{index}" for index in range(8))
 _BLOCK_BYTES = 8 * (1 + len(_WORDS))
@@ -34,11 +36,11 @@ class KeyFilter:
         return cls(blocks, block_count)
 
     @classmethod
-    def load(cls, store: Store) -> "KeyFilter":
+    def load(cls, store: "Store") -> "KeyFilter":
         version = store.version()
         return cls(version.read("filter_blocks"), version.read("filter_shape").first().block_count)
 
-    def save(self, store: Store) -> None:
+    def save(self, store: "Store") -> None:
         shape = store.spark.sql(f"SELECT {self.block_count}L AS block_count")
         with store.transaction() as tx:
             tx.overwrite("filter_blocks", self.blocks)
@@ -51,9 +53,16 @@ class KeyFilter:
 
     def admit(self, rows: DataFrame, key: str) -> DataFrame:
         """The ``rows`` whose ``key`` may be in the set."""
+        return rows.join(self.blocks, self._probe(key), "left_semi")
+
+    def refuse(self, rows: DataFrame, key: str, stranger: Column) -> DataFrame:
+        """The ``rows`` whose ``key`` cannot be in the set, or is known to be a ``stranger``."""
+        return rows.join(self.blocks, [*self._probe(key), ~stranger], "left_anti")
+
+    def _probe(self, key: str) -> list[Column]:
         own_block = _block(key, self.block_count) == self.blocks["block"]
         bits_set = [self.blocks[word].bitwiseAND(_bit(key, word)) != 0 for word in _WORDS]
-        return rows.join(self.blocks, [own_block, *bits_set], "left_semi")
+        return [own_block, *bits_set]
 
 
 def _block(key: str, block_count: int) -> Column:

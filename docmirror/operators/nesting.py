@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docmirror.functions.times import iso_text
 from docmirror.functions.values import or_zero
+from docmirror.operators.sieve import split_by_keys
 from docmirror.operators.skew import lookup
 from docmirror.schemas import TIME_COLUMNS
 from docmirror.sources.partitioning import Partitioning
@@ -40,7 +41,7 @@ def priced_lines(
     """
     wanted = lines
     if of_orders is not None:
-        wanted = lines.join(of_orders.selectExpr("id AS order_id"), "order_id", "left_semi")
+        wanted, _ = split_by_keys(lines, of_orders.selectExpr("id AS order_id"))
     catalogue = products.selectExpr("id AS product_id", "name", "price")
     priced = lookup(wanted, catalogue, "product_id", spread="order_id", drawn_from=lines)
     return priced.select("order_id", *PRODUCT_FIELDS)

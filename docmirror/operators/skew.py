@@ -83,7 +83,7 @@ def lookup(
     the table that they are ``drawn_from``. None are sought where Spark finds a side small.
     """
     counted = rows if drawn_from is None else drawn_from
-    hot = None if _is_small(table) or _is_small(counted) else HotKeys.find(counted, key)
+    hot = None if is_small(table) or is_small(counted) else HotKeys.find(counted, key)
     if hot is None:
         return rows.join(table, key, how)
     if rows.schema[key].dataType != table.schema[key].dataType:
@@ -102,7 +102,7 @@ def with_children(
     return childless.unionByName(families, allowMissingColumns=True)
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether Spark's own estimate puts ``rows`` within its limit for broadcasts."""
     spark = rows.sparkSession
     # The filter keeps Spark from dropping a cache of ``rows`` along with its temporary view.

@@ -30,8 +30,10 @@ class Interruption(RuntimeError):
 class InterruptedStore(Store):
     """A store whose writes die after leaving half of the documents on disk."""
 
-    def write_folder(self, folder: str, rows: DataFrame, partitioning: Partitioning | None):
-        super().write_folder(folder, rows.sample(0.5, seed=0), partitioning)
+    def write_folder(
+        self, folder: str, rows: DataFrame, partitioning: Partitioning | None, placed: bool = False
+    ):
+        super().write_folder(folder, rows.sample(0.5, seed=0), partitioning, placed)
         raise Interruption(f"died while writing {folder}")
 
 

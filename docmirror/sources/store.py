@@ -5,8 +5,9 @@ replaced in a single step. It names the folders of each table's partitions, and
 their rows: any Parquet reader can open them. Readers see a whole version, a failed job shows
 nothing, and a job may overwrite the very table that it reads.
 
-Replacing rows by key writes only the partitions of those keys anew. One job at a time may
-write. Folders that the pointer no longer names stay, and are listed for their owner to remove.
+Replacing rows by key writes only the partitions of those keys anew, and the rows that stay are
+copied without a shuffle. One job at a time may write. Folders that the pointer no longer names
+stay, and are listed for their owner to remove.
 """
 
 import json
@@ -22,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from docmirror.operators.keyed import union_all
+from docmirror.operators.sieve import split_by_keys
 from docmirror.operators.staging import scratch_folder
 from docmirror.session import submit
 from docmirror.sources.files import SharedPath
 from docmirror.sources.partitioning import Partitioning
 
 _PARTITION = "_partition"
+# Each replacement adds files. With more than this many a partition, its rows are dealt out anew.
+_MAX_FILES = 128
 _WRITTEN_FOLDER = re.compile(r"/v(?P<version>\d+)-[0-9a-f]{32}$")
 
 
@@ -123,9 +127,7 @@ class Transaction(Version):
 
     def overwrite(self, name: str, rows: DataFrame, key: str | None = None) -> None:
         """Make ``rows`` the whole table, partitioned by the column ``key`` if there is one."""
-        self._finish_write(name)
-        partitioning = key and asdict(Partitioning.of(rows, key))
-        self._tables[name] = {"partitioning": partitioning, "partitions": {}}
+        self._clear(name, rows, key)
         self._start_write(name, rows)
 
     def append(self, name: str, rows: DataFrame, key: str | None = None) -> None:
@@ -141,20 +143,24 @@ class Transaction(Version):
 
         A table that is not yet partitioned by the first of the key columns is written whole.
         """
-
-        def merged(stored: DataFrame) -> DataFrame:
-            kept = stored.join(keys, keys.columns, "left_anti").select(stored.columns)
-            return union_all([kept, rows])
-
         partitioning = self._partitioning(name)
         if partitioning is None or partitioning.key != keys.columns[0]:
-            self.overwrite(name, merged(self.read(name, like=rows)), keys.columns[0])
-            return
-        self._finish_write(name)
-        touched = self._partitions(name, keys)
-        for partition in touched:
-            del self._tables[name]["partitions"][partition]
-        self._start_write(name, merged(self._scan(name, self._paths(touched))))
+            stored, in_place = self.read(name, like=rows), False
+            self._clear(name, union_all([stored, rows]), keys.columns[0])
+        else:
+            self._finish_write(name)
+            touched = self._partitions(name, keys)
+            for partition in touched:
+                del self._tables[name]["partitions"][partition]
+            stored = self._scan(name, self._paths(touched))
+            in_place = len(stored.inputFiles()) <= _MAX_FILES * len(touched)
+
+        file = self._partitioning(name).file
+        _, kept = split_by_keys(stored, keys)
+        # Placed before the union, rows that were built in their places need no further shuffle.
+        added = union_all([stored.limit(0), rows]).repartition(file)
+        merged = union_all([kept if in_place else kept.repartition(file), added])
+        self._start_write(name, merged, placed=True)
 
     def remove(self, name: str, keys: DataFrame) -> None:
         """Remove all rows that match one of ``keys``."""
@@ -170,13 +176,19 @@ class Transaction(Version):
         self.store.pointer.replace(json.dumps(pointer))
         self.number += 1
 
-    def _start_write(self, name: str, rows: DataFrame) -> None:
+    def _clear(self, name: str, like: DataFrame, key: str | None) -> None:
+        self._finish_write(name)
+        partitioning = key and asdict(Partitioning.of(like, key))
+        self._tables[name] = {"partitioning": partitioning, "partitions": {}}
+
+    def _start_write(self, name: str, rows: DataFrame, placed: bool = False) -> None:
         table, partitioning = self._tables[name], self._partitioning(name)
         table["schema"] = rows.schema.jsonValue()
         folder = f"data/{name}/v{self.number + 1}-{uuid4().hex}"
 
         def write() -> None:
-            for partition, made in self.store.write_folder(folder, rows, partitioning).items():
+            written = self.store.write_folder(folder, rows, partitioning, placed)
+            for partition, made in written.items():
                 table["partitions"].setdefault(partition, []).append(made)
 
         self._writes[name] = submit(self._pool, self.store.spark, write)
@@ -224,14 +236,18 @@ class Store:
         return self.version().transaction()
 
     def write_folder(
-        self, folder: str, rows: DataFrame, partitioning: Partitioning | None
+        self, folder: str, rows: DataFrame, partitioning: Partitioning | None, placed: bool = False
     ) -> dict[str, str]:
-        """Write a new folder that no reader sees yet, and return where its partitions lie."""
+        """Write a new folder that no reader sees yet, and return where its partitions lie.
+
+        The rows are first dealt out to their files, unless they are ``placed`` already.
+        """
         path = f"{self.path}/{folder}"
         if partitioning is None:
             rows.write.parquet(path)
             return {"all": folder}
-        placed = rows.withColumn(_PARTITION, partitioning.name).repartition(partitioning.file)
-        placed.write.partitionBy(_PARTITION).parquet(path)
+        named = rows.withColumn(_PARTITION, partitioning.name)
+        dealt = named if placed else named.repartition(partitioning.file)
+        dealt.write.partitionBy(_PARTITION).parquet(path)
         made = (child for child in SharedPath(self.spark, path).children() if "=" in child)
         return {child.partition("=")[2]: f"{folder}/{child}" for child in made}

@@ -1,8 +1,8 @@
 """Moving small tables between lists of dictionaries, Parquet files, Spark and DuckDB."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from unittest.mock import patch
 
@@ -85,6 +85,27 @@ def recorded_writes() -> Iterator[list[DataFrame]]:
         yield written
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The size of the shuffle files that appear while ``job`` runs in a local session."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+    seen, write = {}, DataFrameWriter.parquet
+
+    def look() -> int:
+        for path in (path for each in folders for path in Path(each).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                seen[path] = path.stat().st_size
+        return sum(seen.values())
+
+    def watched(writer, path, **options):
+        write(writer, path, **options)
+        look()
+
+    before = look()
+    with patch.object(DataFrameWriter, "parquet", watched):
+        job()
+    return look() - before
+
+
 def run_sql(sql: str, data_dir: str) -> Rows:
     """What DuckDB returns for ``sql`` over the input tables of a folder."""
     with duckdb.connect() as database:
