@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from docmirror.functions.values import let
 from docmirror.llm.corpus import boxed, row_key, unboxed_with_text
+from docmirror.operators.keyed import union_all
+from docmirror.operators.sieve import split_by_keys
 from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage
 
@@ -49,11 +51,12 @@ def remove_boilerplate(
         F.min("site").alias("first_site"),
         F.max("site").alias("last_site"),
     )
+    removals = stage(removals)
     if spare_originals:
-        removals = stage(removals)
         removals = removals.join(_originals(removals), "key", "left_anti")
 
-    marked = boxed(docs, row_key("text")).join(removals.select("key", "places"), "key", "left")
+    losing, whole = split_by_keys(boxed(docs, row_key("text")), removals.select("key"))
+    marked = union_all([losing.join(removals.select("key", "places"), "key", "left"), whole])
     places, text = F.col("places"), F.col("row.text")
 
     def remaining(lines: Column) -> Column:

@@ -26,6 +26,7 @@ from docmirror.llm.arrays import by_bytes
 from docmirror.llm.corpus import boxed, row_key, unboxed, whole_text
 from docmirror.llm.minmax_hash import band_keys, shingle_sets, signatures
 from docmirror.operators.components import connected_components
+from docmirror.operators.sieve import split_by_keys
 from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage, staging_folder, staging_scope
 
@@ -75,9 +76,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``docs`` with one row of each component: a kept one, of which there may be copies."""
-    winners = _grouped(docs, similarity).where("key = first.key").select("key")
-    staying = boxed(docs, row_key("text")).join(winners, "key", "left_semi")
-    return unboxed(staying.dropDuplicates(["key"]))
+    verdicts = _grouped(docs, similarity).selectExpr("key", "key = first.key AS wins")
+    contested = stage(verdicts.groupBy("key", "wins").count().where("NOT wins OR count > 1"))
+    copies, staying = split_by_keys(boxed(docs, row_key("text")), contested.select("key"))
+    repeated = copies.join(stage(contested.where("wins").select("key")), "key", "left_semi")
+    return unboxed(staying.unionByName(repeated.dropDuplicates(["key"])))
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -112,7 +115,9 @@ def _merges(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Itera
     hubs = stage(ends.where("hub < last").drop("last"))
     members = stage(lookup(postings, hubs, "bucket", spread="node"))
     candidates = nodes.join(members.select("node").distinct(), "node").select("first.key", "node")
-    sets = stage(_sets(texts.join(candidates, "key").dropDuplicates(["key"]), similarity))
+    candidates = stage(candidates)
+    needed, _ = split_by_keys(texts, candidates.select("key"))
+    sets = stage(_sets(needed.join(candidates, "key").dropDuplicates(["key"]), similarity))
 
     others = members.where("node != hub")
     pairs = others.selectExpr("hub", "node", "hub AS a", "node AS b")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docmirror.functions.values import all_labels, let
 from docmirror.llm.corpus import WORD, boxed, row_key, unboxed, whole_text, words
+from docmirror.operators.sieve import split_by_keys
 from docmirror.operators.skew import lookup
 from docmirror.operators.staging import stage
 
@@ -155,7 +156,8 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def keep_good_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
     rejected = judge_quality(docs, rules).where("NOT kept").select("key")
-    return unboxed(boxed(docs, _key()).join(stage(rejected), "key", "left_anti"))
+    _, kept = split_by_keys(boxed(docs, _key()), stage(rejected))
+    return unboxed(kept)
 
 
 def _key() -> Column:

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from docmirror.llm.corpus import DOCUMENT_COLUMNS, DOCUMENTS
 from docmirror.llm.fingerprints import add_fingerprints
 from docmirror.llm.line_dedup import remove_boilerplate
 from docmirror.llm.quality import keep_good_documents
+from docmirror.operators import staging
 from tests.llm.corpora import WORD_BPE, documents, library_ids, odd_rows, prose, words_of
-from tests.support.tables import plan_of, recorded_writes, rows_of
+from tests.support.tables import plan_of, recorded_writes, rows_of, shuffled_bytes
 
 
 def run_on(spark, rows, folder):
@@ -117,3 +119,23 @@ def test_no_step_uses_python_or_pairs_all_rows(spark, operator):
         result = operator(documents(spark, odd_rows()[:5]))
     plans = "".join(map(plan_of, [*written, result]))
     assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop", plans)
+
+
+@pytest.mark.parametrize(
+    "name, left", [("quality_rules", 120), ("line_dedup", 121), ("near_dedup", 120)]
+)
+def test_a_filter_does_not_shuffle_the_texts_that_it_leaves_alone(strained, name, left):
+    # Made-up words that do not compress, a footer on ten sources, one copy and one stub.
+    def noise(key):
+        return " ".join(sha256(f"{key} {place}".encode()).hexdigest() for place in range(300))
+
+    texts = [noise(key) + "\nAll rights reserved" * (key < 10) for key in range(119)]
+    texts += [texts[-1], "too short"]
+    rows = [dict(doc_id=key, text=text, source=f"s{key % 10}") for key, text in enumerate(texts)]
+    docs = staging.stage(documents(strained, rows))
+
+    def apply():
+        result = dict(corpus_pipeline.STAGES)[name](strained, docs, "")
+        assert staging.stage(result).count() == left
+
+    assert shuffled_bytes(strained, apply) < sum(map(len, texts)) / 3
